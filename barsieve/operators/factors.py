@@ -205,6 +205,8 @@ def _at_age(field: str, age: int) -> Column:
 
 
 def _return_on(day: date | None) -> Column:
-    dt = F.col("dt")
-    close = F.max(F.when(dt == date_literal(day), F.col("close")))
-    return bar_return(close, F.max_by("close", F.when(dt < date_literal(day), dt)))
+    """Aggregate: the return of the symbol's bar on ``day``, or null if it has none."""
+    dt, that_day = F.col("dt"), date_literal(day)
+    close = F.max(F.when(dt == that_day, F.col("close")))
+    previous = F.max_by("close", F.when(dt < that_day, dt))
+    return F.when(F.bool_or(dt == that_day), bar_return(close, previous))
