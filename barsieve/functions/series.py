@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barsieve.functions.numeric import bar_return, finite, fractional_change
+from barsieve.functions.numeric import finite, fractional_change
 
 
 def in_date_order() -> WindowSpec:
@@ -37,11 +37,6 @@ def diff(field: str, bars: int = 1) -> Column:
     return F.col(field) - shift(field, bars)
 
 
-def one_bar_return() -> Column:
-    """Return of the close since the previous bar, and 0 on a symbol's first bar."""
-    return bar_return(F.col("close"), shift("close"))
-
-
 def forward_return(bars: int) -> Column:
     """Return of the close over the next ``bars`` bars; null where that is not known."""
     return fractional_change(shift("close", -bars), F.col("close"))

@@ -7,7 +7,7 @@ symbols or rows, which is why these frames may be collected and broadcast.
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 import pyarrow as pa
@@ -22,11 +22,13 @@ class Sessions:
     """Distinct dates in rising order. As literals they let scans skip whole partitions."""
 
     dates: tuple[date, ...]
+    table_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> Sessions:
-        """The dates in the ``dt`` column of a table."""
-        return cls(tuple(sorted(row.dt for row in rows.select("dt").distinct().collect())))
+        """The dates in the ``dt`` column of a table, and how many rows that table has."""
+        counts = dict(rows.groupBy("dt").count().collect())
+        return cls(tuple(sorted(counts)), sum(counts.values()))
 
     def __len__(self) -> int:
         return len(self.dates)
@@ -41,15 +43,15 @@ class Sessions:
 
     def last(self, count: int) -> Sessions:
         """The ``count`` latest dates, or all if there are fewer."""
-        return Sessions(self.dates[max(len(self) - count, 0) :])
+        return replace(self, dates=self.dates[max(len(self) - count, 0) :])
 
     def before(self, day: date) -> Sessions:
         """The dates earlier than ``day``."""
-        return Sessions(self.dates[: bisect_left(self.dates, day)])
+        return replace(self, dates=self.dates[: bisect_left(self.dates, day)])
 
     def through(self, day: date) -> Sessions:
         """The dates no later than ``day``."""
-        return Sessions(self.dates[: bisect_right(self.dates, day)])
+        return replace(self, dates=self.dates[: bisect_right(self.dates, day)])
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per date: ``dt``, its ``session_no`` from 0, and the ``next_dt`` if any."""

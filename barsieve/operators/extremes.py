@@ -19,28 +19,30 @@ def with_rolling_extremes(
     bar does not depend on ``days``. With ``include_own`` off a bar sees only the earlier ones.
     """
     in_block = Window.partitionBy("code", "_block")
-    tail = in_block.orderBy(F.desc("dt")).rowsBetween(Window.unboundedPreceding, 0)
     head = in_block.orderBy("dt").rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
+    tail = in_block.orderBy(F.desc("dt")).rowsBetween(Window.unboundedPreceding, 0)
     carried = ("_block", "_tail_high", "_tail_low")
 
     # SQL text, because the DataFrame API offers no day offsets on a date column.
-    expired = f"(PARTITION BY code ORDER BY dt RANGE BETWEEN UNBOUNDED PRECEDING AND {days} PRECEDING)"
+    expired = f"PARTITION BY code ORDER BY dt RANGE BETWEEN UNBOUNDED PRECEDING AND {days} PRECEDING"
+    after_expired = {f"_after{name}": F.expr(f"last(_next{name}) OVER ({expired})") for name in carried}
+    on_first_bar = {f"_first{name}": F.first(name).over(so_far()) for name in carried}
 
-    def at_oldest_bar(name: str) -> Column:
-        after_last_expired = F.expr(f"last(_next{name}) OVER {expired}")
-        any_expired = F.expr(f"count(1) OVER {expired}") > 0
-        return F.when(any_expired, after_last_expired).otherwise(F.first(name).over(so_far()))
+    def on_oldest_bar(name: str) -> Column:
+        """The window's oldest bar follows the last that has expired, or is the symbol's first."""
+        none_expired = F.col("_after_block").isNull()
+        return F.when(none_expired, F.col(f"_first{name}")).otherwise(F.col(f"_after{name}"))
 
     def previous_block(name: str) -> Column:
-        return F.when(F.col("_oldest_block") < F.col("_block"), F.col(f"_oldest{name}"))
+        return F.when(on_oldest_bar("_block") < F.col("_block"), on_oldest_bar(name))
 
     return (
         bars.repartition("code")
         .withColumn("_block", F.floor(F.unix_date("dt") / days))
-        .withColumns({"_tail_high": F.max("high").over(tail), "_tail_low": F.min("low").over(tail)})
         .withColumns({"_head_high": F.max("high").over(head), "_head_low": F.min("low").over(head)})
+        .withColumns({"_tail_high": F.max("high").over(tail), "_tail_low": F.min("low").over(tail)})
         .withColumns({f"_next{name}": shift(name, -1) for name in carried})
-        .withColumns({f"_oldest{name}": at_oldest_bar(name) for name in carried})
+        .withColumns({**after_expired, **on_first_bar})
         .select(
             *bars.columns,
             F.greatest("_head_high", previous_block("_tail_high")).alias(high_name),

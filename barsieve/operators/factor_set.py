@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from barsieve.arguments import require_choice
 from barsieve.functions.dates import date_literal
 from barsieve.functions.numeric import not_nan
+from barsieve.limits import broadcast_if_small, is_small
 from barsieve.operators.as_of import values_in_force_on, with_values_in_force
 from barsieve.operators.calendar import Sessions
 from barsieve.operators.factors import Factor, Latest
-from barsieve.operators.slicing import broadcast_if_small
 from barsieve.schemas import BAR_KEY
 from barsieve.sources.scratch import materialize
 
@@ -91,10 +91,13 @@ class FactorSet:
         day = date_literal(sessions.latest)
         wanted = {name: factor.latest(sessions) for name, factor in self._of_kind(Factor).items()}
         bars = bars.where(F.col("dt") <= day)
-        if symbols is None:
-            table = _latest_of_market(bars, sessions, wanted)
+        if symbols is not None:
+            table = _latest_by_sorting(bars.join(symbols, "code", "left_semi"), wanted)
+        elif is_small(bars, sessions.table_rows):
+            table = _latest_by_sorting(bars, wanted)
         else:
-            table = _latest_of_symbols(bars, symbols, wanted).where(F.col("dt") == day)
+            table = _latest_by_calendar(bars, sessions, wanted)
+        table = table.where(F.col("dt") == day)
         for values, names in self._supplied():
             table = table.join(values_in_force_on(day, values, names), "code", "left")
         return self._with_derived(table).select(*BAR_KEY, *self.names)
@@ -117,7 +120,7 @@ class FactorSet:
         return table
 
 
-def _latest_of_market(
+def _latest_by_calendar(
     bars: DataFrame, sessions: Sessions, wanted: Mapping[str, Latest]
 ) -> DataFrame:
     """Latest values of all symbols, without sorting or even reading most of the history.
@@ -142,15 +145,13 @@ def _latest_of_market(
     count = with_gaps.count()
     if not count:
         return settled
-    with_gaps = broadcast_if_small(with_gaps, count)
-    return settled.unionByName(_latest_of_symbols(bars, with_gaps, wanted))
+    their_bars = bars.join(broadcast_if_small(with_gaps, count), "code", "left_semi")
+    return settled.unionByName(_latest_by_sorting(their_bars, wanted))
 
 
-def _latest_of_symbols(
-    bars: DataFrame, symbols: DataFrame, wanted: Mapping[str, Latest]
-) -> DataFrame:
+def _latest_by_sorting(bars: DataFrame, wanted: Mapping[str, Latest]) -> DataFrame:
     age = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("dt"))) - 1
-    return _aggregate(bars.join(symbols, "code", "left_semi").withColumn("age", age), wanted)
+    return _aggregate(bars.withColumn("age", age), wanted)
 
 
 def _aggregate(aged: DataFrame, wanted: Mapping[str, Latest], *extra: Column) -> DataFrame:

@@ -145,8 +145,11 @@ class Momentum(Factor):
 class BarReturn(Factor):
     """Return of the close since the symbol's previous bar, however old that is."""
 
+    def prepare(self, bars: DataFrame, name: str) -> DataFrame:
+        return with_returns(bars, f"_return_{name}")
+
     def history(self, name: str) -> Column:
-        return series.one_bar_return()
+        return F.col(f"_return_{name}")
 
     def latest(self, sessions: Sessions) -> Latest:
         return Latest(_return_on(sessions.latest), bars=2)
@@ -166,10 +169,10 @@ class RelativeStrength(Factor):
 
     def prepare(self, bars: DataFrame, name: str) -> DataFrame:
         returns = benchmark_returns(self.index_bars, self.benchmark).toDF("dt", f"_index_{name}")
-        return bars.join(F.broadcast(returns), "dt", "left")
+        return with_returns(bars, f"_return_{name}").join(F.broadcast(returns), "dt", "left")
 
     def history(self, name: str) -> Column:
-        return F.try_divide(series.one_bar_return(), F.col(f"_index_{name}"))
+        return F.try_divide(F.col(f"_return_{name}"), F.col(f"_index_{name}"))
 
     def latest(self, sessions: Sessions) -> Latest:
         shared, index_return = self.last_shared(sessions)
@@ -178,16 +181,24 @@ class RelativeStrength(Factor):
 
     def last_shared(self, sessions: Sessions) -> tuple[Sessions, Column]:
         """The sessions through the latest one with a benchmark bar, and that bar's return."""
-        returns = dict(benchmark_returns(self.index_bars, self.benchmark).collect())
-        day = max(returns.keys() & set(sessions.dates), default=None)
-        shared = sessions.through(day) if day else Sessions(())
-        return shared, F.lit(returns.get(day)).cast("double")
+        own_bars = self.index_bars.where(F.col("code") == self.benchmark)
+        closes = dict(own_bars.select("dt", "close").collect())
+        day = max(closes.keys() & set(sessions.dates), default=date.min)
+        day_before = max((other for other in closes if other < day), default=None)
+        close, previous = (F.lit(closes.get(each)).cast("double") for each in (day, day_before))
+        return sessions.through(day), bar_return(close, previous)
+
+
+def with_returns(bars: DataFrame, name: str) -> DataFrame:
+    """Add the return of the close since each symbol's previous bar, which is 0 on its first."""
+    with_previous = bars.withColumn(name, series.shift("close"))
+    return with_previous.withColumn(name, bar_return(F.col("close"), F.col(name)))
 
 
 def benchmark_returns(index_bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """``(dt, index_return)`` of one series. With one row a day, it is safe to broadcast."""
     own_bars = index_bars.where(F.col("code") == benchmark)
-    return own_bars.select("dt", series.one_bar_return().alias("index_return"))
+    return with_returns(own_bars, "index_return").select("dt", "index_return")
 
 
 # Indicators that can be asked for by name. Each takes a window and a field.

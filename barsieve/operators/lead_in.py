@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsieve.limits import broadcast_if_small, is_small
 from barsieve.operators.calendar import Sessions
-from barsieve.operators.slicing import broadcast_if_small
 from barsieve.sources.scratch import materialize
 
 
@@ -24,14 +24,18 @@ def with_lead_in(bars: DataFrame, starts: DataFrame, bars_back: int, days_back:
     and the ``days_back`` days before it. Gaps can stretch a number of bars over any span, so
     symbols with too few bars in the recent dates are given their whole history.
     """
-    starts_joinable = broadcast_if_small(starts, starts.count())
-    earliest = starts.agg(F.min("since")).first()[0]
-    earlier = Sessions.of(bars).before(earliest) if earliest else Sessions(())
-    if len(earlier) <= bars_back:
-        return bars.join(starts_joinable, "code")
-
-    cutoff = min(earlier.last(bars_back).earliest, earliest - timedelta(days_back))
-    recent = bars.where(F.col("dt") >= cutoff).join(starts_joinable, "code")
+    symbols, earliest = starts.agg(F.count("*"), F.min("since")).first()
+    starts = broadcast_if_small(starts, symbols)
+    if not symbols:
+        return bars.join(starts, "code").limit(0)
+    sessions = Sessions.of(bars)
+    by_bars = sessions.before(earliest).last(bars_back).earliest or earliest
+    cutoff = min(by_bars, earliest - timedelta(days_back))
+    # Finding the short symbols takes a pass, which pays only if most dates can then be left out.
+    if 2 * len(sessions.before(cutoff)) < len(sessions) or is_small(bars, sessions.table_rows):
+        return bars.join(starts, "code")
+
+    recent = bars.where(F.col("dt") >= cutoff).join(starts, "code")
     lead_in = recent.groupBy("code", "since").agg(F.count_if(F.col("dt") < F.col("since")).alias("n"))
     short = materialize(lead_in.where(F.col("n") < bars_back).drop("n"))
     older = bars.where(F.col("dt") < cutoff).join(broadcast_if_small(short, short.count()), "code")

@@ -77,14 +77,18 @@ def fit_clusters(
     """Learn up to ``k`` clusters; give each row's number, from 0 by rising mean of ``along``.
 
     Lloyd's k-means, started from equally large bands of ``along``. No step makes the fit worse, so
-    it cannot end in a poor optimum as a random start can. A step is one aggregate over ``rows``,
-    which should be materialized; they end once one gains less than ``min_gain`` of the error.
+    it ends at least as well as those bands, which a random start does not promise. A step is one
+    aggregate over ``rows``, which should be materialized. Steps end when one removes less than
+    ``min_gain`` of the squared error.
     """
 
     def summarize(label: Column) -> list[Row]:
-        error = F.count("*") * reduce(add, map(F.var_pop, features))
-        centre = F.array(*map(F.avg, features))
-        clusters = rows.groupBy(label.alias("label")).agg(centre.alias("centre"), error.alias("error"))
+        clusters = rows.groupBy(label.alias("label")).agg(
+            F.array(*map(F.avg, features)).alias("centre"),
+            F.array(*map(F.min, features)).alias("lowest"),
+            F.array(*map(F.max, features)).alias("highest"),
+            (F.count("*") * reduce(add, map(F.var_pop, features))).alias("error"),
+        )
         return sorted(clusters.collect(), key=lambda row: row.centre[features.index(along)])
 
     cuts = rows.approxQuantile(along, [band / k for band in range(1, k)], 1e-4)
@@ -92,14 +96,28 @@ def fit_clusters(
     clusters, error = summarize(label), math.inf
     for _ in range(max_steps):
         previous, error = error, sum(cluster.error for cluster in clusters)
-        if not clusters or error >= previous * (1 - min_gain):
+        spares = _spare_centres(clusters)[: k - len(clusters)]
+        if not clusters or (not spares and error >= previous * (1 - min_gain)):
             break
-        label = _nearest(features, [cluster.centre for cluster in clusters])
+        label = _nearest(features, [*(cluster.centre for cluster in clusters), *spares])
         clusters = summarize(label)
     ordered = F.lit([cluster.label for cluster in clusters]).cast("array<bigint>")
     return (F.array_position(ordered, label.cast("long")) - 1).cast("int")
 
 
+def _spare_centres(clusters: Sequence[Row]) -> list[list[float]]:
+    """Centres for clusters that ties left empty: the far edges of the worst fitted ones."""
+    spares = []
+    for cluster in sorted(clusters, key=lambda cluster: -cluster.error):
+        if cluster.lowest != cluster.highest:
+            centre = list(cluster.centre)
+            edges = [*enumerate(cluster.lowest), *enumerate(cluster.highest)]
+            axis, edge = max(edges, key=lambda each: abs(each[1] - centre[each[0]]))
+            centre[axis] = edge
+            spares.append(centre)
+    return spares
+
+
 def _nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     def distance(centre: Sequence[float]) -> str:
         gaps = (f"({name} - {position!r}D)" for name, position in zip(features, centre))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -18,7 +20,23 @@ def apply_per_symbol(
     columns that the calculation needs first: Spark cannot see into it to prune them.
     """
 
-    def in_date_order(history: pd.DataFrame) -> pd.DataFrame:
-        return calculation(history.sort_values("dt", ignore_index=True))
-
-    return bars.groupBy("code").applyInPandas(in_date_order, schema)
+    # Histories are short, so sending each to Python alone would cost more than most calculations.
+    # Sorted rows go over in large batches instead, and are cut where the code changes.
+    def histories(batches: Iterator[pd.DataFrame]) -> Iterator[list[pd.DataFrame]]:
+        unfinished = None
+        for batch in batches:
+            rows = batch if unfinished is None else pd.concat([unfinished, batch])
+            codes = rows["code"].to_numpy()
+            starts = [0, *(np.flatnonzero(codes[1:] != codes[:-1]) + 1)]
+            yield [rows.iloc[start:end] for start, end in pairwise(starts)]
+            unfinished = rows.iloc[starts[-1] :]
+        if unfinished is not None:
+            yield [unfinished]
+
+    def calculate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for finished in histories(batches):
+            results = (calculation(history.reset_index(drop=True)) for history in finished)
+            if filled := [result for result in results if len(result)]:
+                yield pd.concat(filled, ignore_index=True)
+
+    return bars.repartition("code").sortWithinPartitions("code", "dt").mapInPandas(calculate, schema)

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsieve.functions.numeric import not_nan
-from barsieve.operators.slicing import TASK_ROWS, broadcast_if_small, with_slices
+from barsieve.limits import TASK_ROWS, broadcast_if_small, limit
+from barsieve.operators.slicing import with_slices
 from barsieve.sources.scratch import materialize
 
 _HEATS = 256
@@ -40,24 +41,19 @@ def top_per_group(rows: DataFrame, value: str, k: int, group: Sequence[str] = ("
 
 
 def with_standing(
-    rows: DataFrame,
-    value: str,
-    group: Sequence[str] = ("dt",),
-    *,
-    sizes: DataFrame | None = None,
-    task_rows: int = TASK_ROWS,
+    rows: DataFrame, value: str, group: Sequence[str] = ("dt",), *, sizes: DataFrame | None = None
 ) -> DataFrame:
     """The rows with a value, each with its group's size ``peers`` and how many are ``lower``.
 
-    Both counts are exact. Groups are measured first, and if one exceeds ``task_rows`` they are
+    Both counts are exact. Groups are measured first, and if one is too large for a task they are
     ranked in slices. Where ``rows`` is costly to compute, pass ``sizes``: any frame whose
     ``count`` column gives an upper bound for each group.
     """
     sizes = rows.groupBy(*group).count() if sizes is None else sizes
     largest = sizes.agg(F.max("count")).first()[0] or 0
     rows = rows.where(F.col(value).isNotNull())
-    if largest > task_rows:
-        return _standing_by_slice(materialize(rows), value, group, task_rows)
+    if largest > limit(rows.sparkSession, TASK_ROWS):
+        return _standing_by_slice(materialize(rows), value, group)
     order = Window.partitionBy(*group).orderBy(value)
     everyone = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns(
@@ -65,10 +61,8 @@ def with_standing(
     )
 
 
-def _standing_by_slice(
-    rows: DataFrame, value: str, group: Sequence[str], task_rows: int
-) -> DataFrame:
-    sliced = with_slices(rows, group, value, "code", task_rows)
+def _standing_by_slice(rows: DataFrame, value: str, group: Sequence[str]) -> DataFrame:
+    sliced = with_slices(rows, group, value, "code")
     slice_key = [*group, "_slice"]
     in_group = Window.partitionBy(*group)
     offsets = materialize(
@@ -100,9 +94,7 @@ def quantile_number(parts: int) -> Column:
     return F.expr(f"CAST(1 + ({parts} * lower) DIV peers AS INT)")
 
 
-def among_top(
-    snapshot: DataFrame, value: Column, k: int, *, task_rows: int = TASK_ROWS
-) -> Column:
+def among_top(snapshot: DataFrame, value: Column, k: int) -> Column:
     """Rule: the row's value is among the ``k`` highest of the whole ``snapshot``.
 
     The rule compares each row with the one in last place, so it combines with any other column,
@@ -112,9 +104,9 @@ def among_top(
     value = not_nan(value)
     order = F.struct((0.0 - value).alias("negated"), "code")
     entrants = snapshot.where(value.isNotNull()).select("dt", "code", order.alias("order"))
-    if k <= task_rows:
+    if k <= limit(snapshot.sparkSession, TASK_ROWS):
         top = entrants.orderBy("order").limit(k)
     else:
-        standings = with_standing(entrants, "order", task_rows=task_rows)
+        standings = with_standing(entrants, "order")
         top = standings.where(F.col("lower") < float(k))
     return value.isNotNull() & (order <= top.agg(F.max("order")).scalar())

@@ -64,6 +64,10 @@ class RuleReader:
         return all_of(tests)
 
     def _value(self, node: Any) -> Column:
+        # An overflow times 0 is NaN, which has to fail comparisons as null does.
+        return not_nan(self._product(node))
+
+    def _product(self, node: Any) -> Column:
         match node:
             case {"op": "factor", "name": str(name)}:
                 if name not in self._names:
@@ -72,7 +76,7 @@ class RuleReader:
             case {"op": "constant", "value": float(number)}:
                 return F.lit(number)
             case {"op": "mult", "args": [left, right]}:
-                return not_nan(self._value(left) * self._value(right))
+                return self._product(left) * self._product(right)
         raise RuleError(f"expected a value, found {_describe(node)}")
 
     def _among_top(self, value: Any, k: float) -> Column:

@@ -10,19 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsieve.limits import BROADCAST_ROWS, TASK_ROWS, broadcast_if_small, limit
 from barsieve.sources.scratch import materialize
 
-# The most rows of one group that a single task is asked to sort.
-TASK_ROWS = 250_000
-
-# The most rows, or array items, that may be broadcast after they have been counted.
-BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
-    """Mark a frame of at most ``rows`` rows for broadcast, or leave it to a shuffled join."""
-    return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
-
 
 def with_cuts_below(rows: DataFrame, value: str, cuts: str, most_cuts: int, name: str) -> DataFrame:
     """Add how many items of the sorted array ``cuts`` are below ``value``, by binary search."""
@@ -35,9 +25,7 @@ def with_cuts_below(rows: DataFrame, value: str, cuts: str, most_cuts: int, name
     return rows
 
 
-def with_slices(
-    rows: DataFrame, group: Sequence[str], value: str, identity: str, task_rows: int = TASK_ROWS
-) -> DataFrame:
+def with_slices(rows: DataFrame, group: Sequence[str], value: str, identity: str) -> DataFrame:
     """Add ``_slice``, a number that never falls as ``value`` rises within a group.
 
     The cuts are the values of rows picked by a hash of ``identity``, a column that tells a group's
@@ -45,7 +33,9 @@ def with_slices(
     Rows that equal a cut form a slice of their own, with an odd number: a value that very many
     rows share ends up alone, where it needs no sorting. ``rows`` is read three times.
     """
-    spacing = max(task_rows // 4, 4 * rows.count() // BROADCAST_ROWS, 1)
+    spark = rows.sparkSession
+    # Slices grow beyond a task's share only where their cuts would outgrow a broadcast.
+    spacing = max(limit(spark, TASK_ROWS) // 4, 4 * rows.count() // limit(spark, BROADCAST_ROWS), 1)
     picked = rows.where(F.pmod(F.xxhash64(*group, identity), F.lit(spacing)) == 0)
     cuts = materialize(picked.groupBy(*group).agg(F.sort_array(F.collect_set(value)).alias("_cuts")))
     longest, count = cuts.agg(F.max(F.size("_cuts")), F.sum(F.size("_cuts"))).first()

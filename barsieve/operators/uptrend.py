@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, fields
 from datetime import date
 from functools import reduce
 from operator import or_
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.arguments import require_count
+from barsieve.functions.series import bar_number
+from barsieve.limits import broadcast_if_small, is_small
 from barsieve.operators.calendar import Sessions
 from barsieve.operators.factor_set import FactorSet
 from barsieve.operators.factors import Extreme, Momentum, MovingAverage, Price, RelativeStrength
 from barsieve.operators.ranking import top_per_group, top_symbols
-from barsieve.operators.slicing import broadcast_if_small
 from barsieve.schemas import BAR_KEY, BENCHMARK
 from barsieve.sources.scratch import materialize
 
+_WINDOW_SETTINGS = ("fast_window", "medium_window", "slow_window", "weeks")
+
 
 def all_of(rules: Iterable[Column]) -> Column:
     """The conjunction of one or more rules, nested evenly so that long lists stay shallow."""
@@ -37,13 +40,6 @@ def strength_history(bars: DataFrame, index_bars: DataFrame, benchmark: str = BE
     return strength.history(bars).select(*BAR_KEY, "rs")
 
 
-def with_factors(chosen: DataFrame, bars: DataFrame, factors: FactorSet) -> DataFrame:
-    """Add factors to a few chosen bars, computing them for the chosen symbols only."""
-    chosen = materialize(chosen)
-    history = factors.history(bars.join(chosen.select("code"), "code", "left_semi"))
-    return history.select(*BAR_KEY, *factors.names).join(chosen, list(BAR_KEY))
-
-
 @dataclass(frozen=True)
 class UptrendScreen:
     """Windows, thresholds and benchmark of the screen.
@@ -64,7 +60,7 @@ class UptrendScreen:
     benchmark: str = BENCHMARK
 
     def __post_init__(self):
-        for name in ("fast_window", "medium_window", "slow_window", "weeks", "top_k"):
+        for name in (*_WINDOW_SETTINGS, "top_k"):
             require_count(name, getattr(self, name))
         require_count("momentum_period", self.momentum_period, least=0)
 
@@ -88,8 +84,12 @@ class UptrendScreen:
         """All eight factors."""
         return self.price_factors().register("rs", RelativeStrength(index_bars, self.benchmark))
 
-    def price_rules(self) -> dict[str, Column]:
-        """Rules ``r1`` to ``r7``, over the columns of ``price_factors``."""
+    def price_rules(self, thresholds: Column | None = None) -> dict[str, Column]:
+        """Rules ``r1`` to ``r7``, over the columns of ``price_factors``.
+
+        ``thresholds``, a struct column with fields named like the settings, stands in for these.
+        """
+        limits = asdict(self) if thresholds is None else thresholds
         close = F.col("close")
         fast, medium, slow = (F.col(f"sma{window}") for window in self.windows)
         high, low = F.col(f"high{self.weeks}"), F.col(f"low{self.weeks}")
@@ -99,13 +99,13 @@ class UptrendScreen:
             "r3": F.col("sma_momentum") > 0,
             "r4": (fast > medium) & (fast > slow),
             "r5": close > fast,
-            "r6": close > low * self.low_multiple,
-            "r7": (close > high * self.high_floor) & (close < high * self.high_ceiling),
+            "r6": close > low * limits["low_multiple"],
+            "r7": (close > high * limits["high_floor"]) & (close < high * limits["high_ceiling"]),
         }
 
-    def passes_price_rules(self) -> Column:
+    def passes_price_rules(self, thresholds: Column | None = None) -> Column:
         """Whether all of ``price_rules`` hold."""
-        return all_of(self.price_rules().values())
+        return all_of(self.price_rules(thresholds).values())
 
     def latest_leaders(
         self, bars: DataFrame, index_bars: DataFrame, sessions: Sessions | None = None
@@ -119,23 +119,22 @@ class UptrendScreen:
     ) -> DataFrame:
         """The symbols that pass on the latest date, or the latest up to ``as_of``, with factors.
 
-        At most ``top_k`` symbols can pass, and relative strength needs only two bars. So the
-        leaders are found first, and the long windows are computed for them alone.
+        At most ``top_k`` symbols can pass, and relative strength needs only two bars. So in a large
+        table the leaders are found first, and the long windows are computed for them alone.
         """
         sessions = Sessions.of(bars if as_of is None else bars.where(F.col("dt") <= as_of))
+        if is_small(bars, sessions.table_rows):
+            snapshot = self.factors(index_bars).snapshot(bars, sessions)
+            return top_symbols(snapshot, "rs", self.top_k).where(self.passes_price_rules())
         leaders = materialize(self.latest_leaders(bars, index_bars, sessions))
         leaders = broadcast_if_small(leaders, self.top_k)
-        factors = self.price_factors().snapshot(bars, sessions, symbols=leaders)
-        return factors.join(leaders, list(BAR_KEY)).where(self.passes_price_rules())
-
-    def leaders_by_date(self, bars: DataFrame, index_bars: DataFrame) -> DataFrame:
-        """Each date's ``top_k`` bars by relative strength, with ``rs`` and ``place``."""
-        return top_per_group(strength_history(bars, index_bars, self.benchmark), "rs", self.top_k)
+        snapshot = self.price_factors().snapshot(bars, sessions, symbols=leaders)
+        return snapshot.join(leaders, list(BAR_KEY)).where(self.passes_price_rules())
 
     def picks_by_date(self, bars: DataFrame, index_bars: DataFrame) -> DataFrame:
         """The bars that pass on any date, with factors. A date without a benchmark bar has none."""
-        leaders = self.leaders_by_date(bars, index_bars).drop("place")
-        return with_factors(leaders, bars, self.price_factors()).where(self.passes_price_rules())
+        contenders = _contenders([self], self.price_factors(), bars, index_bars)
+        return contenders.where(self.passes_price_rules()).drop("place")
 
 
 def picks_of_variants(
@@ -149,24 +148,54 @@ def picks_of_variants(
     The bars are ranked once, as deep as the widest variant looks, and each factor is computed
     once. ``extra`` names further columns over a symbol's history to return with each pick.
     """
-    if len({variant.benchmark for variant in variants}) != 1:
-        raise ValueError("one or more variants with the same benchmark are needed")
     extra = FactorSet(extra or {})
-    widest = max(variants, key=lambda variant: variant.top_k)
-    factors = reduce(or_, (variant.price_factors() for variant in variants), extra)
-    leaders = with_factors(widest.leaders_by_date(bars, index_bars), bars, factors)
-    passed = [
-        F.when(variant.passes_price_rules() & (F.col("place") <= variant.top_k), number)
-        for number, variant in enumerate(variants)
+    by_windows = {(*variant.windows, variant.weeks): variant for variant in variants}
+    factors = reduce(or_, (variant.price_factors() for variant in by_windows.values()), extra)
+
+    # Thresholds are data, so the plan grows with the sets of windows and not with the variants.
+    settings = F.col("settings")
+    windows = F.array(*(settings[name] for name in _WINDOW_SETTINGS))
+    passes = [
+        (windows == F.lit(list(lengths))) & variant.passes_price_rules(settings)
+        for lengths, variant in by_windows.items()
     ]
-    tagged = leaders.select(F.explode(F.array(*passed)).alias("variant"), *BAR_KEY, *extra.names)
-    return tagged.where(F.col("variant").isNotNull())
+    return (
+        _contenders(variants, factors, bars, index_bars)
+        .withColumn("settings", F.explode(settings_array(variants)))
+        .where((F.col("place") <= settings["top_k"]) & reduce(or_, passes))
+        .select("settings.variant", *BAR_KEY, *extra.names)
+    )
+
+
+def settings_array(variants: Sequence[UptrendScreen]) -> Column:
+    """A constant array with one struct per screen: its position as ``variant`` and its settings."""
+    types = {int: "INT", float: "DOUBLE", str: "STRING"}
+    members = (f"{field.name}: {types[type(field.default)]}" for field in fields(UptrendScreen))
+    rows = [{"variant": number, **asdict(variant)} for number, variant in enumerate(variants)]
+    return F.from_json(F.lit(json.dumps(rows)), f"ARRAY<STRUCT<variant: INT, {', '.join(members)}>>")
 
 
-def describe_variants(spark: SparkSession, variants: Sequence[UptrendScreen]) -> DataFrame:
-    """One row per screen: its position as ``variant``, and its settings."""
-    types = {int: pa.int32(), float: pa.float64(), str: pa.string()}
-    settings = [(field.name, types[type(field.default)]) for field in fields(UptrendScreen)]
-    rows = [{"variant": number, **asdict(variant)} for number, variant in enumerate(variants)]
-    schema = pa.schema([("variant", pa.int32()), *settings])
-    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+def _contenders(
+    variants: Sequence[UptrendScreen], factors: FactorSet, bars: DataFrame, index_bars: DataFrame
+) -> DataFrame:
+    """Each date's leaders that a variant might pick, with ``factors``, ``rs`` and ``place``.
+
+    Their number is bounded by the dates, not by the symbols. So a large table is first ranked on
+    the close alone, and the factors are computed only for the symbols that ever contend.
+    """
+    if len({(variant.benchmark, variant.momentum_period) for variant in variants}) != 1:
+        raise ValueError("variants have to share their benchmark and momentum period")
+    widest = max(variants, key=lambda variant: variant.top_k)
+    columns = [*BAR_KEY, *factors.names, "rs", "place"]
+    if is_small(bars, bars.count()):
+        history = (factors | widest.factors(index_bars).only("rs")).history(bars)
+        return top_per_group(history, "rs", widest.top_k).select(*columns)
+
+    fewest_bars = min(max(variant.windows) for variant in variants)
+    might_pass = (bar_number() >= fewest_bars) & widest.price_rules()["r3"]
+    first_look = widest.factors(index_bars).only("sma_momentum", "rs").history(bars)
+    leaders = top_per_group(first_look.withColumn("might_pass", might_pass), "rs", widest.top_k)
+    leaders = materialize(leaders.where("might_pass").select(*BAR_KEY, "rs", "place"))
+    leaders = broadcast_if_small(leaders, leaders.count())
+    history = factors.history(bars.join(leaders, "code", "left_semi"))
+    return history.join(leaders, list(BAR_KEY)).select(*columns)

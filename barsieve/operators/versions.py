@@ -2,41 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsieve.operators.slicing import TASK_ROWS, broadcast_if_small, with_slices
+from barsieve.limits import TASK_ROWS, broadcast_if_small, limit
+from barsieve.operators.slicing import with_slices
 from barsieve.schemas import BAR_KEY, FIGURES
 from barsieve.sources.scratch import materialize
 
 
-def keep_last(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], *totals: Column
-) -> DataFrame:
-    """One whole row per key: the last by ``order``, beside any further aggregates in ``totals``.
+def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One whole row per key: the last by ``order``, in which null is lowest.
 
     Rows that tie in ``order`` have to be copies, and a lone order column must not be null. This is
     an aggregate, not a window, so each task reduces a flooded key to one row before the shuffle.
     """
-    others = [name for name in rows.columns if name not in key]
-    if len(order) == 1:
-        # Column by column, which keeps numeric rows in Spark's compiled hash aggregate.
-        last = [F.max_by(name, order[0]).alias(name) for name in others]
-        return rows.groupBy(*key).agg(*last, *totals)
-    return _keep_extreme(rows, key, order, F.max, totals)
+    if len(order) > 1:
+        return _keep_extreme(rows, key, order, F.max)
+    # Column by column, which keeps numeric rows in Spark's compiled hash aggregate.
+    last = (F.max_by(name, order[0]).alias(name) for name in rows.columns if name not in key)
+    return rows.groupBy(*key).agg(*last)
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the first by ``order``."""
-    return _keep_extreme(rows, key, order, F.min, ())
+    return _keep_extreme(rows, key, order, F.min)
 
 
-def _keep_extreme(rows, key, order, extreme, totals) -> DataFrame:
+def _keep_extreme(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
+) -> DataFrame:
     rest = [name for name in rows.columns if name not in (*key, *order)]
-    kept = rows.groupBy(*key).agg(extreme(F.struct(*order, *rest)).alias("_kept"), *totals)
-    return kept.select("*", "_kept.*").drop("_kept")
+    kept = rows.groupBy(*key).agg(extreme(F.struct(*order, *rest)).alias("_kept"))
+    return kept.select(*key, "_kept.*")
 
 
 def describe_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -57,26 +57,27 @@ def describe_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def revisions(log: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
-    """The successive distinct states of each bar in a log ordered by ``seq``, null first.
+def revisions(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The successive distinct states of each updated bar: the stored one, then those by ``seq``.
 
     Each state has its ``version_no`` and holds from ``from_seq`` until ``to_seq``. A bar that was
-    fetched more than ``task_rows`` times is split by ranges of ``seq`` and stitched together again.
+    fetched too often for one task is split by ranges of ``seq`` and stitched together again.
     """
-    log = log.select(*BAR_KEY, "seq", F.struct(*FIGURES).alias("figures"))
-    sizes = log.groupBy(*BAR_KEY).count()
-    flooded = materialize(sizes.where(F.col("count") > task_rows).select(*BAR_KEY))
+    key = list(BAR_KEY)
+    sizes = materialize(updates.groupBy(*key).count())
+    log = updates.unionByName(stored.join(sizes, key, "left_semi"), allowMissingColumns=True)
+    log = log.select(*key, "seq", F.struct(*FIGURES).alias("figures"))
+
+    flooded = sizes.where(F.col("count") > limit(log.sparkSession, TASK_ROWS))
     flooded_count = flooded.count()
     if flooded_count:
         flooded = broadcast_if_small(flooded, flooded_count)
-        quiet = _number_changes(log.join(flooded, list(BAR_KEY), "left_anti"), BAR_KEY)
-        flood = materialize(log.join(flooded, list(BAR_KEY), "left_semi").distinct())
-        versions = quiet.unionByName(_number_changes_by_slice(flood, task_rows))
+        quiet = _number_changes(log.join(flooded, key, "left_anti"), key)
+        flood = materialize(log.join(flooded, key, "left_semi").distinct())
+        versions = quiet.unionByName(_number_changes_by_slice(flood))
     else:
-        versions = _number_changes(log, BAR_KEY)
-    return versions.select(
-        *BAR_KEY, "version_no", F.col("seq").alias("from_seq"), "to_seq", "figures.*"
-    )
+        versions = _number_changes(log, key)
+    return versions.select(*key, "version_no", F.col("seq").alias("from_seq"), "to_seq", "figures.*")
 
 
 def _number_changes(log: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -92,9 +93,9 @@ def _number_changes(log: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _number_changes_by_slice(log: DataFrame, task_rows: int) -> DataFrame:
+def _number_changes_by_slice(log: DataFrame) -> DataFrame:
     slice_key = [*BAR_KEY, "_slice"]
-    sliced = with_slices(log, BAR_KEY, "seq", "seq", task_rows)
+    sliced = with_slices(log, BAR_KEY, "seq", "seq")
     local = materialize(_number_changes(sliced, slice_key))
 
     # A slice's first state is no new version if the slice before ended in the same state.

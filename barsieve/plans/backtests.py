@@ -15,7 +15,7 @@ from barsieve.operators.calendar import Sessions
 from barsieve.operators.factor_set import FactorSet
 from barsieve.operators.factors import Momentum, RelativeStrength
 from barsieve.operators.ranking import quantile_number, rating, top_per_group, with_standing
-from barsieve.operators.uptrend import UptrendScreen, all_of, describe_variants, picks_of_variants
+from barsieve.operators.uptrend import UptrendScreen, all_of, picks_of_variants, settings_array
 from barsieve.schemas import BAR_KEY
 from barsieve.sources.scratch import materialize
 from barsieve.sources.tables import read_index_bars, read_stock_bars
@@ -148,7 +148,8 @@ def threshold_sweep(
         )
     )
     return (
-        describe_variants(spark, variants)
+        spark.range(1)
+        .select(F.inline(settings_array(variants)))
         .join(counts, "variant", "left")
         .select("low_multiple", "high_floor", F.col("top_k").alias("k"), "picks", "codes", "dates")
         .fillna(0, ["picks", "codes", "dates"])

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsieve.functions.series import one_bar_return
 from barsieve.operators.comovement import (
     TILE_SYMBOLS,
     first_component,
@@ -13,6 +12,7 @@ from barsieve.operators.comovement import (
     return_vectors,
     similar_pairs,
 )
+from barsieve.operators.factors import with_returns
 from barsieve.operators.ranking import top_symbols
 from barsieve.plans.snapshots import rs_factor
 from barsieve.schemas import BENCHMARK
@@ -49,4 +49,4 @@ def leader_groups(
         raise ValueError(f"leaders are compared in one matrix, so k can be at most {TILE_SYMBOLS}")
     leaders = top_symbols(rs_factor(spark, data_dir, benchmark=benchmark), "rs", k).select("code")
     bars = read_stock_bars(spark, data_dir).join(F.broadcast(leaders), "code", "left_semi")
-    return linked_groups(bars.withColumn("gain", one_bar_return()), min_dates, min_correlation)
+    return linked_groups(with_returns(bars, "gain"), min_dates, min_correlation)

@@ -32,7 +32,7 @@ def approx_rs_rating(spark: SparkSession, data_dir: str, *, benchmark: str = BEN
     Bars are never shuffled by date: each looks itself up among a fixed number of quantiles per
     day. Those are written first, so that every task and every retry sees the same ones.
     """
-    strength = read_strength(spark, data_dir, benchmark).dropna()
+    strength = materialize(read_strength(spark, data_dir, benchmark).dropna())
     shares = [band / _RATING_BANDS for band in range(1, _RATING_BANDS)]
     scales = materialize(
         strength.groupBy("dt").agg(_quantiles("rs", shares).alias("cuts"), F.count("*").alias("peers"))
@@ -92,7 +92,7 @@ def approx_active_symbols(
     )
 
 
-def busiest_symbols(spark: SparkSession, data_dir: str, *, min_percent: float = 1) -> DataFrame:
+def busiest_symbols(spark: SparkSession, data_dir: str, *, min_percent: float = 1.0) -> DataFrame:
     """Find the symbols that hold at least ``min_percent`` of a session's fetched rows.
 
     The counts are exact. Each task counts before the shuffle, so a flood crosses it as one row.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barsieve.functions import series
 from barsieve.operators.factor_set import FactorSet, Supplied
-from barsieve.operators.factors import MovingAverage, indicator
+from barsieve.operators.factors import MovingAverage, indicator, with_returns
 from barsieve.operators.lead_in import first_changes, with_lead_in
 from barsieve.operators.per_symbol import apply_per_symbol
 from barsieve.operators.uptrend import UptrendScreen
@@ -75,12 +75,12 @@ def factor_refresh(
 
 def daily_return(spark: SparkSession, data_dir: str, *, lookback: int = 20) -> DataFrame:
     """Number each symbol's bars and give their changes, shifted closes and one-bar returns."""
-    return read_stock_bars(spark, data_dir).select(
+    return with_returns(read_stock_bars(spark, data_dir), "daily_return").select(
         *BAR_KEY,
         series.bar_number().alias("bar_no"),
         series.diff("close").alias("close_diff"),
         series.shift("close", lookback).alias(f"close_{lookback}_back"),
-        series.one_bar_return().alias("daily_return"),
+        "daily_return",
     )
 
 

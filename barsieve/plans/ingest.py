@@ -11,11 +11,11 @@ from barsieve.operators.versions import keep_last
 from barsieve.schemas import BAR_COLUMNS, BAR_KEY
 from barsieve.sources.reports import append_new
 from barsieve.sources.responses import (
-    KINDS,
     RECORD_ORDER,
     holiday_entries,
     lenient_bars,
     listed_holidays,
+    of_kind,
     stack_kinds,
     strict_rows,
 )
@@ -24,21 +24,14 @@ from barsieve.sources.store import BarStore
 from barsieve.sources.tables import read_table
 
 
-def accepted_bars(store: BarStore, responses: Mapping[str, DataFrame]) -> DataFrame:
-    """Parse responses by kind once, quarantine the rejected ones and return the others' bars."""
+def accepted_bars(store: BarStore, responses: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Parse responses once, quarantine the rejected ones, and give the others' bars by kind."""
     parsed = materialize(
         stack_kinds({kind: strict_rows(rows, kind) for kind, rows in responses.items()})
     )
     store.quarantine(parsed)
-    return parsed.where(F.col("fault").isNull()).select("kind", *RECORD_ORDER, *BAR_COLUMNS)
-
-
-def newest_by_kind(bars: DataFrame) -> dict[str, DataFrame]:
-    """Split accepted bars by kind, keeping the newest record of each bar."""
-    return {
-        kind: keep_last(bars.where(F.col("kind") == kind).drop("kind"), BAR_KEY, RECORD_ORDER)
-        for kind in KINDS
-    }
+    bars = parsed.where(F.col("fault").isNull()).select("kind", *RECORD_ORDER, *BAR_COLUMNS)
+    return {kind: of_kind(bars, kind) for kind in responses}
 
 
 def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +53,7 @@ def ingest_stock_bars(
     and repeated bars stay; only a response that was delivered twice counts once.
     """
     responses = {"stock": read_distinct_stock_responses(spark, data_dir)}
-    return accepted_bars(BarStore(spark, store_dir), responses).drop("kind")
+    return accepted_bars(BarStore(spark, store_dir), responses)["stock"]
 
 
 def ingest_stock_bars_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +67,8 @@ def ingest_index_bars(
 ) -> DataFrame:
     """Give the benchmark's newest bar of each date; rejects go to ``store_dir/quarantine``."""
     responses = {"index": read_table(spark, data_dir, "index_responses")}
-    records = accepted_bars(BarStore(spark, store_dir), responses)
-    return newest_by_kind(records)["index"].select(*BAR_COLUMNS)
+    records = accepted_bars(BarStore(spark, store_dir), responses)["index"]
+    return keep_last(records, BAR_KEY, RECORD_ORDER).select(*BAR_COLUMNS)
 
 
 def ingest_holidays(

@@ -11,7 +11,7 @@ from barsieve.functions import series
 from barsieve.functions.dates import request_keys
 from barsieve.operators.calendar import on_latest_date, on_trading_days
 from barsieve.operators.factor_set import FactorSet
-from barsieve.operators.factors import Extreme, Factor, Momentum, MovingAverage
+from barsieve.operators.factors import BarReturn, Extreme, Factor, Momentum, MovingAverage
 from barsieve.operators.uptrend import UptrendScreen
 from barsieve.plans.ingest import read_distinct_stock_responses, read_holidays
 from barsieve.schemas import BAR_COLUMNS, BAR_KEY
@@ -94,7 +94,7 @@ def earlier_closes(spark: SparkSession, data_dir: str, *, bars: int = 20) -> Dat
 
 def filled_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace one-bar returns, marking those that are 0 only because a close is missing."""
-    columns = {"daily_return": series.one_bar_return(), "is_filled": series.diff("close").isNull()}
+    columns = {"daily_return": BarReturn(), "is_filled": series.diff("close").isNull()}
     return _trace(spark, data_dir, columns)
 
 

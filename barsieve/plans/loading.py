@@ -18,10 +18,12 @@ from barsieve.functions.dates import date_literal
 from barsieve.functions.parsing import parse_iso_date
 from barsieve.operators.calendar import latest_date, on_trading_days
 from barsieve.operators.uptrend import UptrendScreen
-from barsieve.plans.ingest import accepted_bars, newest_by_kind, read_holidays
+from barsieve.operators.versions import keep_last
+from barsieve.plans.ingest import accepted_bars, read_holidays
 from barsieve.schemas import BAR_COLUMNS, BAR_KEY
+from barsieve.sources.files import same_place
 from barsieve.sources.reports import append_new
-from barsieve.sources.responses import KINDS, stack_kinds
+from barsieve.sources.responses import KINDS, RECORD_ORDER, stack_kinds
 from barsieve.sources.scratch import materialize, scratch_scope
 from barsieve.sources.store import BarStore
 from barsieve.sources.tables import read_index_bars, read_stock_bars, read_table
@@ -35,7 +37,7 @@ def write_bars(spark: SparkSession, data_dir: str, *, store_dir: str | None = No
     The dates that the data folder holds are replaced; the store's other dates stay.
     """
     store = BarStore(spark, store_dir)
-    if store.root == data_dir.rstrip("/"):
+    if same_place(spark, store.root, data_dir):
         raise ValueError("bars cannot be imported into the folder that they are read from")
     store.table("stock").replace(read_stock_bars(spark, data_dir))
     store.table("index").replace(read_index_bars(spark, data_dir))
@@ -109,12 +111,13 @@ def backfill_missing_bars(
     """
     store = BarStore(spark, store_dir, copy_of=data_dir)
     last = date_literal(latest_date(store.bars("stock")))
-    landed = _newest_bars(store, data_dir, lambda responses: responses.where(F.col("dt") <= last))
+    landed = _landed_bars(store, data_dir, lambda responses: responses.where(F.col("dt") <= last))
 
     def missing(kind: str) -> DataFrame:
         table = store.table(kind)
         stored = table.read(table.partitions_of(landed[kind]))
-        return landed[kind].join(stored, list(BAR_KEY), "left_anti")
+        unknown = landed[kind].join(stored, list(BAR_KEY), "left_anti")
+        return keep_last(unknown, BAR_KEY, RECORD_ORDER)
 
     added = materialize(stack_kinds({kind: missing(kind) for kind in KINDS}))
     for kind in KINDS:
@@ -135,16 +138,16 @@ def _caught_up(
 
 def _load(store: BarStore, data_dir: str, on_dates: DateFilter) -> None:
     with scratch_scope():
-        for kind, bars in _newest_bars(store, data_dir, on_dates).items():
-            store.table(kind).upsert(bars)
+        for kind, bars in _landed_bars(store, data_dir, on_dates).items():
+            store.table(kind).upsert(bars, RECORD_ORDER)
 
 
-def _newest_bars(store: BarStore, data_dir: str, on_dates: DateFilter) -> dict[str, DataFrame]:
-    """By kind, the newest accepted version of each bar on the chosen dates that are open."""
+def _landed_bars(store: BarStore, data_dir: str, on_dates: DateFilter) -> dict[str, DataFrame]:
+    """By kind, every accepted version of the bars on the chosen dates that are open."""
     holidays = read_holidays(store.spark, data_dir)
 
     def due(kind: str) -> DataFrame:
         landed = read_table(store.spark, data_dir, f"{kind}_responses")
         return on_trading_days(on_dates(landed), holidays)
 
-    return newest_by_kind(accepted_bars(store, {kind: due(kind) for kind in KINDS}))
+    return accepted_bars(store, {kind: due(kind) for kind in KINDS})

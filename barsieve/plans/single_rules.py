@@ -58,7 +58,7 @@ def strength_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return UptrendScreen().latest_leaders(bars, index_bars)
 
 
-def above_price_floor(spark: SparkSession, data_dir: str, *, floor: float = 10_000) -> DataFrame:
+def above_price_floor(spark: SparkSession, data_dir: str, *, floor: float = 10_000.0) -> DataFrame:
     """List the symbols that closed above a fixed price."""
     latest = on_latest_date(read_stock_bars(spark, data_dir))
     return latest.where(F.col("close") > floor).select(*BAR_KEY, "close")

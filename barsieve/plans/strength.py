@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.functions.numeric import varies
-from barsieve.functions.series import one_bar_return
+from barsieve.limits import broadcast_if_small
 from barsieve.operators.clipping import clip_outliers
-from barsieve.operators.factors import benchmark_returns
+from barsieve.operators.factors import benchmark_returns, with_returns
 from barsieve.operators.ranking import rating, top_per_group, with_standing
-from barsieve.operators.slicing import broadcast_if_small
 from barsieve.operators.uptrend import strength_history
 from barsieve.schemas import BAR_KEY, BENCHMARK
 from barsieve.sources.tables import read_index_bars, read_stock_bars
@@ -28,12 +27,9 @@ def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns are taken before dates are matched, so after a gap several days meet one.
     """
     index_bars = read_index_bars(spark, data_dir)
-    indexes = index_bars.select(
-        "dt", F.col("code").alias("benchmark"), one_bar_return().alias("index_return")
-    )
+    indexes = with_returns(index_bars, "index_return").withColumnRenamed("code", "benchmark")
     return (
-        read_stock_bars(spark, data_dir)
-        .select(*BAR_KEY, one_bar_return().alias("stock_return"))
+        with_returns(read_stock_bars(spark, data_dir), "stock_return")
         .join(broadcast_if_small(indexes, index_bars.count()), "dt")
         .select(*BAR_KEY, "benchmark", "stock_return", "index_return")
         .withColumn("rs", F.try_divide("stock_return", "index_return"))
@@ -43,9 +39,8 @@ def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 def paired_returns(spark: SparkSession, data_dir: str, *, benchmark: str = BENCHMARK) -> DataFrame:
     """Pair every bar's return with the benchmark's, on the dates that both tables have."""
     index = benchmark_returns(read_index_bars(spark, data_dir), benchmark)
-    bars = read_stock_bars(spark, data_dir)
-    stocks = bars.select(*BAR_KEY, one_bar_return().alias("stock_return"))
-    return stocks.join(F.broadcast(index), "dt")
+    stocks = with_returns(read_stock_bars(spark, data_dir), "stock_return")
+    return stocks.select(*BAR_KEY, "stock_return").join(F.broadcast(index), "dt")
 
 
 def strongest_by_date(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsieve.functions.series import forward_return, shift
-from barsieve.operators.uptrend import UptrendScreen, describe_variants, picks_of_variants
+from barsieve.operators.uptrend import UptrendScreen, picks_of_variants, settings_array
 from barsieve.sources.tables import read_index_bars, read_stock_bars
 
 _TUNED = ("fast_window", "medium_window", "slow_window", "low_multiple", "high_floor", "top_k")
@@ -63,11 +63,11 @@ def walk_forward_tuning(
         )
         .where((F.col("place") == 1) & (F.col("train_picks") > 0))
         .where(F.col("test_start") <= bars.agg(F.max("dt")).scalar())
-        .join(describe_variants(spark, variants), "variant")
+        .withColumn("settings", F.get(settings_array(variants), "variant"))
         .select(
             F.add_months("test_start", -train_months).alias("train_start"),
             "test_start",
-            *_TUNED,
+            *(f"settings.{name}" for name in _TUNED),
             *_record("train"),
             *_record("test"),
             *_record("baseline"),

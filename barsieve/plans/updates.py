@@ -19,7 +19,9 @@ def last_versions(updates: DataFrame) -> DataFrame:
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the log to the last appended version of each bar, and count its ``versions``."""
     updates = read_bar_updates(spark, data_dir)
-    return keep_last(updates, BAR_KEY, ["seq"], F.count_distinct("seq").alias("versions"))
+    # Counted apart, because a distinct count shuffles every version and should carry no figures.
+    versions = updates.groupBy(*BAR_KEY).agg(F.count_distinct("seq").alias("versions"))
+    return keep_last(updates, BAR_KEY, ["seq"]).join(versions, list(BAR_KEY))
 
 
 def upsert_bars(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -43,9 +45,7 @@ def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     is an open end.
     """
     updates = read_bar_updates(spark, data_dir)
-    stored = _on_dates_of(read_stock_bars(spark, data_dir), updates)
-    stored = stored.join(updates.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
-    return revisions(updates.unionByName(stored, allowMissingColumns=True))
+    return revisions(_on_dates_of(read_stock_bars(spark, data_dir), updates), updates)
 
 
 def _on_dates_of(bars: DataFrame, updates: DataFrame) -> DataFrame:

@@ -12,6 +12,13 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def same_place(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths are the same once their scheme and working folder are filled in."""
+    resolved = (_resolve(spark, path) for path in (one, other))
+    first, second = (system.makeQualified(location).toString() for system, location in resolved)
+    return first == second
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; a missing folder has none."""
     file_system, location = _resolve(spark, folder)

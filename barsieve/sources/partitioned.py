@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barsieve.limits import is_small
 from barsieve.operators.versions import keep_first, keep_last
 from barsieve.schemas import BAR_KEY
 from barsieve.sources.files import OwnFolder, names_in, touch
@@ -17,9 +18,6 @@ _STAGING = "_staged"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 
-# Up to this many rows a write is limited by the files it opens, not by the bytes in them.
-_SMALL_WRITE_ROWS = 1_000_000
-
 
 class PartitionedTable:
     """Plain partitioned Parquet with one row per key, for one writer at a time.
@@ -54,8 +52,10 @@ class PartitionedTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the named partitions, in which case no others are listed."""
         prefix = f"{self.partition}="
-        names = names_in(self.spark, self.path)
-        own = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        names = [name for name in names_in(self.spark, self.path) if name[0] not in "._"]
+        if not all(name.startswith(prefix) for name in names):
+            raise ValueError(f"{self.path} is not divided by {self.partition}; import it first")
+        own = {name.removeprefix(prefix) for name in names}
         if partitions is not None:
             own &= set(partitions)
         rows = self._base
@@ -83,30 +83,29 @@ class PartitionedTable:
         self._recover()
         self._overwrite(self._conform(rows), row_count)
 
-    def upsert(self, batch: DataFrame, newest_by: Sequence[str] = ()) -> None:
-        """Merge a batch with one row per key. Its rows replace the stored ones whole.
+    def upsert(self, batch: DataFrame, order: Sequence[str] = ()) -> None:
+        """Add a batch's rows, replacing stored ones whole. Of a repeated key, ``order``'s last wins."""
+        self._merge(batch, keep_last, ["_incoming", *order])
 
-        With ``newest_by``, a stored row stays if it is higher in those columns, null being lowest.
-        That makes the outcome independent of the order in which batches arrive.
-        """
+    def keep_newest(self, batch: DataFrame, order: Sequence[str]) -> None:
+        """Merge a batch so that each key holds its last row by ``order``, whenever that arrived."""
+        self._merge(batch, keep_last, [*order, "_incoming"])
+
+    def keep_earliest(self, batch: DataFrame, order: Sequence[str]) -> None:
+        """Merge a batch so that each key holds its first row by ``order``, whenever that arrived."""
+        self._merge(batch, keep_first, order)
+
+    def _merge(self, batch: DataFrame, keep: Callable[..., DataFrame], order: Sequence[str]) -> None:
+        self._recover()
         touched = self.partitions_of(batch)
         if touched:
             stored = self.read(touched).withColumn("_incoming", F.lit(0))
             both = stored.unionByName(self._conform(batch).withColumn("_incoming", F.lit(1)))
-            self._commit(keep_last(both, self.key, [*newest_by, "_incoming"]))
-
-    def keep_earliest(self, batch: DataFrame, earliest_by: Sequence[str]) -> None:
-        """Merge a batch so that each key holds its lowest row by ``earliest_by``."""
-        touched = self.partitions_of(batch)
-        if touched:
-            both = self.read(touched).unionByName(self._conform(batch))
-            self._commit(keep_first(both, self.key, earliest_by))
+            self._commit(keep(both, self.key, order))
 
     def _commit(self, merged: DataFrame) -> None:
         staged = OwnFolder(self.spark, f"{self.path}/{_STAGING}", "merge")
         self._conform(merged).write.parquet(staged.path)
-        # An earlier merge has to be in place before this one can be marked as the newer.
-        self._recover()
         touch(self.spark, f"{staged.path}/{_READY}")
         self._overwrite(self._read_staged(staged.path))
         staged.remove(marker=_READY)
@@ -129,7 +128,8 @@ class PartitionedTable:
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def _overwrite(self, rows: DataFrame, row_count: int | None = None) -> None:
-        if (row_count or rows.count()) <= _SMALL_WRITE_ROWS:
+        if is_small(rows, row_count or rows.count()):
+            # A small write is limited by the files that it opens, so all cores share them.
             spread = rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition)
         else:
             # Adaptive execution splits a large partition over as many writers as it needs.

@@ -85,6 +85,11 @@ def stack_kinds(frames: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
 
+def of_kind(rows: DataFrame, kind: str) -> DataFrame:
+    """The rows of one kind out of a stacked frame."""
+    return rows.where(F.col("kind") == kind).drop("kind")
+
+
 def with_verdict(responses: DataFrame, kind: str) -> DataFrame:
     """Add each response's used ``records``, its count of ``bad_records`` and its ``fault``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.schemas import BAR_COLUMNS, BARS
-from barsieve.sources.files import names_in, touch
+from barsieve.sources.files import names_in, same_place, touch
 from barsieve.sources.partitioned import PartitionedTable
 from barsieve.sources.reports import append_new
 from barsieve.sources.responses import KINDS, stack_kinds
@@ -35,7 +35,7 @@ class BarStore:
     def __init__(self, spark: SparkSession, root: str | None = None, *, copy_of: str | None = None):
         self.spark = spark
         self.root = (root or new_folder(spark, "store")).rstrip("/")
-        self._source = None if copy_of is None or copy_of.rstrip("/") == self.root else copy_of
+        self._source = None if copy_of is None or same_place(spark, copy_of, self.root) else copy_of
         self._tables: dict[str, PartitionedTable] = {}
 
     def table(self, kind: str) -> PartitionedTable:

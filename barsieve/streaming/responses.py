@@ -9,16 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsieve.functions.series import one_bar_return, shift
+from barsieve.functions.series import shift
 from barsieve.operators.calendar import on_trading_days
-from barsieve.operators.factors import benchmark_returns
+from barsieve.operators.factors import benchmark_returns, with_returns
 from barsieve.operators.lead_in import first_changes, with_lead_in
 from barsieve.operators.uptrend import UptrendScreen
-from barsieve.plans.ingest import accepted_bars, newest_by_kind, read_holidays
+from barsieve.plans.ingest import accepted_bars, read_holidays
 from barsieve.schemas import BAR_KEY, BENCHMARK
 from barsieve.sources.partitioned import PartitionedTable
 from barsieve.sources.reports import publish, read_published
-from barsieve.sources.responses import KINDS, RECORD_ORDER, stack_kinds
+from barsieve.sources.responses import KINDS, RECORD_ORDER, of_kind, stack_kinds
 from barsieve.sources.scratch import materialize
 from barsieve.sources.store import BarStore
 from barsieve.streaming.runner import Pace
@@ -80,9 +80,9 @@ def stream_trend_screen(
         publish(settings.latest_picks(store.bars("stock"), store.bars("index")), picks_path)
 
     def screen(batch: DataFrame) -> None:
-        merge_updates(store, _of_kind(batch, "stock"))
-        index_bars = newest_by_kind(accepted_bars(store, {"index": _of_kind(batch, "index")}))
-        store.table("index").upsert(index_bars["index"], newest_by=RECORD_ORDER)
+        merge_updates(store, of_kind(batch, "stock"))
+        index_bars = accepted_bars(store, {"index": of_kind(batch, "index")})["index"]
+        store.table("index").keep_newest(index_bars, RECORD_ORDER)
         publish_picks()
 
     feeds = {
@@ -99,16 +99,12 @@ def _read_responses(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame
     return stack_kinds({kind: pace.read(spark, data_dir, f"{kind}_responses") for kind in KINDS})
 
 
-def _of_kind(batch: DataFrame, kind: str) -> DataFrame:
-    return batch.where(F.col("kind") == kind)
-
-
 def _load(store: BarStore, data_dir: str, batch: DataFrame) -> dict[str, DataFrame]:
     """Merge a batch of responses into both tables, and return its bars by kind."""
     due = on_trading_days(batch, read_holidays(store.spark, data_dir))
-    changed = newest_by_kind(accepted_bars(store, {kind: _of_kind(due, kind) for kind in KINDS}))
+    changed = accepted_bars(store, {kind: of_kind(due, kind) for kind in KINDS})
     for kind, bars in changed.items():
-        store.table(kind).upsert(bars, newest_by=RECORD_ORDER)
+        store.table(kind).keep_newest(bars, RECORD_ORDER)
     return changed
 
 
@@ -116,7 +112,7 @@ def _streamed_returns(store: BarStore, changed: DataFrame) -> DataFrame:
     """Returns of each changed symbol's streamed bars, from its earliest change on."""
     bars = with_lead_in(store.table("stock").read(), first_changes(changed), bars_back=1)
     is_affected = (F.col("dt") >= F.col("since")) & F.col("seq").isNotNull()
-    returns = bars.withColumn("stock_return", one_bar_return()).where(is_affected)
+    returns = with_returns(bars, "stock_return").where(is_affected)
     return materialize(returns.select(*BAR_KEY, "stock_return"))
 
 

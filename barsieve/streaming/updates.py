@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.functions.dates import date_literal, half_hour_start
+from barsieve.limits import broadcast_if_small
 from barsieve.operators.calendar import Sessions
 from barsieve.operators.factors import Extreme
-from barsieve.operators.slicing import broadcast_if_small
 from barsieve.operators.versions import keep_first, keep_last
 from barsieve.plans.updates import last_versions
 from barsieve.schemas import BAR_KEY
@@ -31,7 +31,7 @@ _HEALTH = (
 
 def merge_updates(store: BarStore, updates: DataFrame) -> None:
     """Merge fetched bars into the stock table, never letting a lower ``seq`` replace a higher."""
-    store.table("stock").upsert(materialize(last_versions(updates)), newest_by=["seq"])
+    store.table("stock").keep_newest(materialize(last_versions(updates)), ["seq"])
 
 
 def stream_upsert_bars(
@@ -60,7 +60,7 @@ def stream_price_factor(
     def post(batch: DataFrame) -> None:
         shard = F.pmod(F.hash("code"), F.lit(_BOARD_SHARDS))
         newest = keep_last(last_versions(batch), ["code"], ["dt"]).withColumn("shard", shard)
-        board.upsert(materialize(newest), newest_by=["dt", "seq"])
+        board.keep_newest(materialize(newest), ["dt", "seq"])
 
     pace.run(pace.read(spark, data_dir, "bar_updates"), store, "price_board", post)
     prices = board.read().drop("shard")

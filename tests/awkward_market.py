@@ -77,7 +77,7 @@ def _stock_bars(rng, moves):
         "SKIPS": SESSIONS[:-3] + SESSIONS[-2:],
         "AWAY": SESSIONS[:210] + SESSIONS[-25:],
         "SPARSE": SESSIONS[::-3],
-        "CLOSED": [FIRST, *SESSIONS[5:370], HOLIDAYS[0], *SESSIONS[400:420], date(2024, 1, 7)],
+        "CLOSED": [FIRST, *SESSIONS[5:370], HOLIDAYS[0], *SESSIONS[400:420], date(2023, 8, 6)],
     }
     for code, days in lives.items():
         bars += _walk(rng, code, moves, sorted(days))

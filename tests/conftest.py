@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from barsieve import limits
 from barsieve.session import local_session
 from tests.awkward_market import write_awkward_market
 
@@ -34,8 +35,28 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_market(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward"])
+@pytest.fixture
+def large_plans(spark):
+    """Lower the size limits, so that small tables take the plans that are meant for large ones."""
+    settings = {limits.TASK_ROWS: 8, limits.SMALL_TABLE_ROWS: 0}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.fixture(params=["small_plans", "large_plans"])
+def either_plan(request):
+    if request.param == "large_plans":
+        request.getfixturevalue("large_plans")
+
+
+@pytest.fixture(params=["sample", "awkward"])
 def data_dir(request):
+    """The sample tables with the default plans, and the awkward ones with the large plans."""
+    if request.param == "awkward":
+        request.getfixturevalue("large_plans")
     return request.getfixturevalue(f"{request.param}_dir")
 
 

@@ -148,3 +148,18 @@ def test_job_matches_sql(spark, data_dir, job):
     expected = run_sql(data_dir, STATEMENTS[job])
     assert len(expected) > 0
     assert_same_rows(job(spark, data_dir).toArrow(), expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        snapshots.align_factors,
+        screens.trend_screen,
+        backtests.threshold_sweep,
+        strength.rs_rating,
+        updates.bar_revision_history,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_plans_for_small_tables_also_handle_awkward_rows(spark, awkward_dir, job):
+    assert_same_rows(job(spark, awkward_dir).toArrow(), run_sql(awkward_dir, STATEMENTS[job]))
