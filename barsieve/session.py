@@ -13,6 +13,8 @@ def local_session(cores: int | str = "*", **settings: str) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         # Listing a few hundred local date folders is quicker than starting a task for each.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        # A load compiles more stages than the default cache holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python call site of every column takes longer than a small job runs.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -157,4 +157,5 @@ def test_refresh_rewrites_only_dates_from_the_earliest_update_on(spark, tmp_path
     assert {path.parent.name[-2:] for path in files() - before} == {"26", "27", "28", "29"}
     factors = settings.price_factors()
     afresh = factors.history(BarStore(spark, store_dir, copy_of=data_dir).bars("stock"))
-    assert refreshed == refresh() == rows_of(afresh, "dt", "code", *factors.names)
+    assert refreshed == rows_of(afresh, "dt", "code", *factors.names)
+    assert refresh() == refreshed
