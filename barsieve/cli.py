@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 from barsieve.arguments import as_date
 from barsieve.catalog import JOBS
 from barsieve.session import local_session
+from barsieve.sources.scratch import scratch_scope
 
 # A command has to say which day it means; only a catch-up has a natural end.
 _REQUIRED_DATES = ("day", "as_of", "train_until")
@@ -29,12 +30,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         options = _chosen_options(args)
     except ValueError as error:
         parser.error(str(error))
-    spark = local_session() if args.local else SparkSession.builder.appName("barsieve").getOrCreate()
-    result = args.job(spark, args.data_dir, **options)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show(args.show, truncate=False)
+    submitted = SparkSession.builder.appName("barsieve")
+    spark = local_session() if args.local else submitted.getOrCreate()
+    with scratch_scope():
+        result = args.job(spark, args.data_dir, **options)
+        if args.out:
+            result.write.parquet(args.out)
+        else:
+            result.show(args.show, truncate=False)
 
 
 def _build_parser() -> argparse.ArgumentParser:

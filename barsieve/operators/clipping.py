@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsieve.functions.numeric import varies
 from barsieve.sources.scratch import materialize, scratch_scope
 
 _RANGES = pa.schema([("dt", pa.date32()), ("floor", pa.float64()), ("ceiling", pa.float64())])
@@ -33,31 +34,25 @@ def clip_outliers(rows: DataFrame, value: str, deviations: float) -> DataFrame:
     What is kept is always a range, so the values are written once and each pass is an aggregate
     over them that returns one summary per unsettled date. No date is gathered in one task.
     """
-    if deviations < 1:
-        raise ValueError("clipping at less than one standard deviation could drop every value")
+    if deviations <= 1:
+        raise ValueError("clipping at one standard deviation or less could drop every value")
     spark = rows.sparkSession
-    summaries, totals, passes, ranges = {}, {}, Counter(), {}
+    summaries, totals, passes = {}, {}, Counter()
     with scratch_scope():
-        values = materialize(rows.select("dt", value).dropna())
-        inside = values
+        values = inside = materialize(rows.select("dt", value).dropna())
         while True:
-            unsettled = {}
-            for summary in _summarize(inside, value).collect():
-                day = summary.dt
-                summaries[day] = summary
-                totals.setdefault(day, summary.kept)
-                reach = deviations * summary.deviation
-                floor, ceiling = summary.mean - reach, summary.mean + reach
-                if summary.min < summary.max and (summary.min < floor or summary.max > ceiling):
-                    passes[day] += 1
-                    unsettled[day] = (max(floor, summary.min), min(ceiling, summary.max))
+            unsettled = []
+            for summary in _summarize(inside, value, deviations).collect():
+                summaries[summary.dt] = summary
+                totals.setdefault(summary.dt, summary.kept)
+                if summary.has_outliers:
+                    passes[summary.dt] += 1
+                    unsettled.append(summary.asDict())
             if not unsettled:
                 break
-            limits = [{"dt": day, "floor": low, "ceiling": high} for day, (low, high) in unsettled.items()]
-            ranges = spark.createDataFrame(pa.Table.from_pylist(limits, _RANGES))
-            inside = values.join(F.broadcast(ranges), "dt").where(
-                F.col(value).between(F.col("floor"), F.col("ceiling"))
-            )
+            ranges = spark.createDataFrame(pa.Table.from_pylist(unsettled, _RANGES))
+            is_inside = F.col(value).between(F.col("floor"), F.col("ceiling"))
+            inside = values.join(F.broadcast(ranges), "dt").where(is_inside)
     result = [
         {**summary.asDict(), "values": totals[day], "passes": passes[day]}
         for day, summary in summaries.items()
@@ -65,11 +60,17 @@ def clip_outliers(rows: DataFrame, value: str, deviations: float) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(result, _RESULT))
 
 
-def _summarize(values: DataFrame, value: str) -> DataFrame:
+def _summarize(values: DataFrame, value: str, deviations: float) -> DataFrame:
+    """Each date's statistics, and the range from ``floor`` to ``ceiling`` that stays next."""
+    mean, reach = F.avg(value), deviations * F.stddev_pop(value)
+    lowest, highest = F.min(value), F.max(value)
+    sticks_out = (lowest < mean - reach) | (highest > mean + reach)
     return values.groupBy("dt").agg(
         F.count("*").alias("kept"),
-        F.avg(value).alias("mean"),
-        F.stddev_pop(value).alias("deviation"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
+        mean.alias("mean"),
+        lowest.alias("min"),
+        highest.alias("max"),
+        F.greatest(lowest, mean - reach).alias("floor"),
+        F.least(highest, mean + reach).alias("ceiling"),
+        (varies(value) & sticks_out).alias("has_outliers"),
     )

@@ -101,15 +101,17 @@ def _hashed(vectors: DataFrame, planes: np.ndarray) -> DataFrame:
             buckets = np.stack([(matrix @ band > 0) @ place_values for band in planes], axis=1)
             scale = _BYTE_RANGE / np.abs(matrix).max(axis=1, keepdims=True)
             rounded = [row.tobytes() for row in np.rint(matrix * scale).astype(np.int8)]
-            yield pa.record_batch({"code": batch["code"], "rounded": rounded, "buckets": list(buckets)})
+            columns = {"code": batch["code"], "rounded": rounded, "buckets": list(buckets)}
+            yield pa.record_batch(columns)
 
     return vectors.mapInArrow(hash_batches, "code STRING, rounded BINARY, buckets ARRAY<BIGINT>")
 
 
 def _into_tiles(hashed: DataFrame, tile_symbols: int) -> DataFrame:
-    """Split crowded buckets into parts, and send each symbol to its part's meeting with every part."""
+    """Split crowded buckets into parts. In a tile two parts meet, or one meets itself."""
     members = hashed.select("code", "rounded", F.posexplode("buckets").alias("band", "bucket"))
-    sizes = members.groupBy("band", "bucket").agg(F.ceil(F.count("*") / tile_symbols).alias("parts"))
+    needed = F.ceil(F.count("*") / tile_symbols)
+    sizes = members.groupBy("band", "bucket").agg(needed.alias("parts"))
     crowded = materialize(sizes.where(F.col("parts") > 1))
     parts = F.coalesce("parts", F.lit(1))
     return (

@@ -24,8 +24,11 @@ def with_rolling_extremes(
     carried = ("_block", "_tail_high", "_tail_low")
 
     # SQL text, because the DataFrame API offers no day offsets on a date column.
-    expired = f"PARTITION BY code ORDER BY dt RANGE BETWEEN UNBOUNDED PRECEDING AND {days} PRECEDING"
-    after_expired = {f"_after{name}": F.expr(f"last(_next{name}) OVER ({expired})") for name in carried}
+    expired = f"ORDER BY dt RANGE BETWEEN UNBOUNDED PRECEDING AND {days} PRECEDING"
+    after_expired = {
+        f"_after{name}": F.expr(f"last(_next{name}) OVER (PARTITION BY code {expired})")
+        for name in carried
+    }
     on_first_bar = {f"_first{name}": F.first(name).over(so_far()) for name in carried}
 
     def on_oldest_bar(name: str) -> Column:

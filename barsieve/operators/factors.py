@@ -29,7 +29,7 @@ class Latest:
     """A factor's latest value, and how far back it looks.
 
     ``value`` aggregates one symbol's bars, which have an ``age`` of 0 for the newest, 1 for the one
-    before and so on. It may depend on the last ``bars`` bars and on those of the last ``days`` days.
+    before and so on. It may read the last ``bars`` bars and those of the last ``days`` days.
     """
 
     value: Column

@@ -17,7 +17,9 @@ def first_changes(changed: DataFrame) -> DataFrame:
     return materialize(changed.groupBy("code").agg(F.min("dt").alias("since")))
 
 
-def with_lead_in(bars: DataFrame, starts: DataFrame, bars_back: int, days_back: int = 0) -> DataFrame:
+def with_lead_in(
+    bars: DataFrame, starts: DataFrame, bars_back: int, days_back: int = 0
+) -> DataFrame:
     """The bars of the symbols in ``starts`` that windows need from each one's ``since`` date on.
 
     Rows get that ``since`` column. Every bar from then on keeps at least the ``bars_back`` bars
@@ -36,7 +38,8 @@ def with_lead_in(bars: DataFrame, starts: DataFrame, bars_back: int, days_back:
         return bars.join(starts, "code")
 
     recent = bars.where(F.col("dt") >= cutoff).join(starts, "code")
-    lead_in = recent.groupBy("code", "since").agg(F.count_if(F.col("dt") < F.col("since")).alias("n"))
+    is_earlier = F.col("dt") < F.col("since")
+    lead_in = recent.groupBy("code", "since").agg(F.count_if(is_earlier).alias("n"))
     short = materialize(lead_in.where(F.col("n") < bars_back).drop("n"))
     older = bars.where(F.col("dt") < cutoff).join(broadcast_if_small(short, short.count()), "code")
     return recent.unionByName(older)

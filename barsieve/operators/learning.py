@@ -51,7 +51,8 @@ def least_squares(rows: DataFrame, group: str, features: Sequence[str], target:
     fit = fit.withColumns({f"variance{i}": cell(i, i) for i in range(len(names))})
     for pivot in range(last):
         unique = F.col("unique") & (cell(pivot, pivot) > _COLLINEAR * F.col(f"variance{pivot}"))
-        fit = fit.withColumn("inverse", F.when(unique, F.try_divide(F.lit(1.0), cell(pivot, pivot))))
+        inverse = F.try_divide(F.lit(1.0), cell(pivot, pivot))
+        fit = fit.withColumn("inverse", F.when(unique, inverse))
         fit = fit.withColumns({f"c{i}_{j}": swept(i, j, pivot) for i, j in cells})
 
     explained_mean = reduce(add, (cell(i, last) * F.col(f"mean{i}") for i in range(last)))
@@ -138,7 +139,8 @@ def fit_probability(
     """
     cell = F.array(*(F.rint(F.col(name) / grid) * grid for name in features))
     with scratch_scope():
-        counts = rows.groupBy(cell.alias("cell"), F.col(label).cast("double").alias("label")).count()
+        outcome = F.col(label).cast("double")
+        counts = rows.groupBy(cell.alias("cell"), outcome.alias("label")).count()
         counts = materialize(counts)
         outcomes = dict(counts.groupBy("label").sum("count").collect())
         if len(outcomes) < 2:
@@ -147,5 +149,6 @@ def fit_probability(
         model = solver.fit(counts.withColumn("features", array_to_vector("cell")))
 
     # Rounding hides the order in which partial sums met, so equal data gives equal chances.
-    terms = (F.col(name) * round(float(weight), 6) for name, weight in zip(features, model.coefficients))
+    weights = model.coefficients.toArray().round(6).tolist()
+    terms = (F.col(name) * weight for name, weight in zip(features, weights))
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, 6)))))

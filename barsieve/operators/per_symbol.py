@@ -39,4 +39,5 @@ def apply_per_symbol(
             if filled := [result for result in results if len(result)]:
                 yield pd.concat(filled, ignore_index=True)
 
-    return bars.repartition("code").sortWithinPartitions("code", "dt").mapInPandas(calculate, schema)
+    in_order = bars.repartition("code").sortWithinPartitions("code", "dt")
+    return in_order.mapInPandas(calculate, schema)

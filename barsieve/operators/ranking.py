@@ -20,6 +20,9 @@ _HEATS = 256
 
 def top_symbols(snapshot: DataFrame, value: str, k: int) -> DataFrame:
     """The ``k`` rows with the highest value. Each task passes on only its own best ``k``."""
+    if k > limit(snapshot.sparkSession, TASK_ROWS):
+        snapshot = materialize(snapshot)
+        return snapshot.where(among_top(snapshot, F.col(value), k))
     ranked = snapshot.where(not_nan(F.col(value)).isNotNull())
     return ranked.orderBy(F.desc(value), "code").limit(k)
 

@@ -37,7 +37,8 @@ def with_slices(rows: DataFrame, group: Sequence[str], value: str, identity: str
     # Slices grow beyond a task's share only where their cuts would outgrow a broadcast.
     spacing = max(limit(spark, TASK_ROWS) // 4, 4 * rows.count() // limit(spark, BROADCAST_ROWS), 1)
     picked = rows.where(F.pmod(F.xxhash64(*group, identity), F.lit(spacing)) == 0)
-    cuts = materialize(picked.groupBy(*group).agg(F.sort_array(F.collect_set(value)).alias("_cuts")))
+    in_order = F.sort_array(F.collect_set(value))
+    cuts = materialize(picked.groupBy(*group).agg(in_order.alias("_cuts")))
     longest, count = cuts.agg(F.max(F.size("_cuts")), F.sum(F.size("_cuts"))).first()
     longest, count = longest or 0, count or 0
 

@@ -34,7 +34,9 @@ def all_of(rules: Iterable[Column]) -> Column:
     return all_of(rules[:half]) & all_of(rules[half:]) if half else rules[0]
 
 
-def strength_history(bars: DataFrame, index_bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
+def strength_history(
+    bars: DataFrame, index_bars: DataFrame, benchmark: str = BENCHMARK
+) -> DataFrame:
     """``(dt, code, rs)`` for every bar."""
     strength = FactorSet({"rs": RelativeStrength(index_bars, benchmark)})
     return strength.history(bars).select(*BAR_KEY, "rs")
@@ -172,7 +174,8 @@ def settings_array(variants: Sequence[UptrendScreen]) -> Column:
     types = {int: "INT", float: "DOUBLE", str: "STRING"}
     members = (f"{field.name}: {types[type(field.default)]}" for field in fields(UptrendScreen))
     rows = [{"variant": number, **asdict(variant)} for number, variant in enumerate(variants)]
-    return F.from_json(F.lit(json.dumps(rows)), f"ARRAY<STRUCT<variant: INT, {', '.join(members)}>>")
+    schema = f"ARRAY<STRUCT<variant: INT, {', '.join(members)}>>"
+    return F.from_json(F.lit(json.dumps(rows)), schema)
 
 
 def _contenders(

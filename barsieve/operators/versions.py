@@ -77,7 +77,8 @@ def revisions(stored: DataFrame, updates: DataFrame) -> DataFrame:
         versions = quiet.unionByName(_number_changes_by_slice(flood))
     else:
         versions = _number_changes(log, key)
-    return versions.select(*key, "version_no", F.col("seq").alias("from_seq"), "to_seq", "figures.*")
+    from_seq = F.col("seq").alias("from_seq")
+    return versions.select(*key, "version_no", from_seq, "to_seq", "figures.*")
 
 
 def _number_changes(log: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -26,7 +26,9 @@ _RATING_BANDS = 128
 _REGISTER_BITS = 14
 
 
-def approx_rs_rating(spark: SparkSession, data_dir: str, *, benchmark: str = BENCHMARK) -> DataFrame:
+def approx_rs_rating(
+    spark: SparkSession, data_dir: str, *, benchmark: str = BENCHMARK
+) -> DataFrame:
     """Rate every bar from 1 to 99 by relative strength, within two points of the exact rating.
 
     Bars are never shuffled by date: each looks itself up among a fixed number of quantiles per
@@ -34,10 +36,10 @@ def approx_rs_rating(spark: SparkSession, data_dir: str, *, benchmark: str = BEN
     """
     strength = materialize(read_strength(spark, data_dir, benchmark).dropna())
     shares = [band / _RATING_BANDS for band in range(1, _RATING_BANDS)]
-    scales = materialize(
-        strength.groupBy("dt").agg(_quantiles("rs", shares).alias("cuts"), F.count("*").alias("peers"))
-    )
-    placed = with_cuts_below(strength.join(F.broadcast(scales), "dt"), "rs", "cuts", len(shares), "band")
+    cuts = _quantiles("rs", shares).alias("cuts")
+    scales = materialize(strength.groupBy("dt").agg(cuts, F.count("*").alias("peers")))
+    with_scale = strength.join(F.broadcast(scales), "dt")
+    placed = with_cuts_below(with_scale, "rs", "cuts", len(shares), "band")
     lower = F.ceil(F.col("band") * F.col("peers") / _RATING_BANDS)
     return placed.withColumn("lower", lower).select(*BAR_KEY, "rs", rating().alias("rating"))
 
@@ -50,7 +52,10 @@ def approx_factor_quantiles(
     weeks: int = 52,
 ) -> DataFrame:
     """Estimate each date's quantiles of the close over its high and low of the last weeks."""
-    ratios = {"near_high": F.try_divide("close", "peak"), "off_low": F.try_divide("close", "trough")}
+    ratios = {
+        "near_high": F.try_divide("close", "peak"),
+        "off_low": F.try_divide("close", "trough"),
+    }
     factors = FactorSet({"peak": Extreme("high", weeks), "trough": Extreme("low", weeks), **ratios})
     estimates = _quantiles("value", [percent / 100 for percent in percents])
     by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
@@ -74,21 +79,20 @@ def approx_active_symbols(
     ends on each day, and such weeks, laid end to end, into the longer spans.
     """
     traded = F.when(F.col("volume") > 0, F.xxhash64("code"))
-    bars = read_stock_bars(spark, data_dir)
-    days = materialize(bars.groupBy("dt").agg(F.hll_sketch_agg(traded, _REGISTER_BITS).alias("sketch")))
+    by_day = read_stock_bars(spark, data_dir).groupBy("dt")
+    days = materialize(by_day.agg(F.hll_sketch_agg(traded, _REGISTER_BITS).alias("sketch")))
+    merged = F.hll_union_agg("sketch")
 
-    def merged_forward(sketches: DataFrame, step: int, count: Column) -> DataFrame:
-        offsets = F.explode(F.sequence(F.lit(0), count - 1))
-        return sketches.withColumn("offset", offsets).withColumn(
-            "dt", F.date_add("dt", step * F.col("offset"))
-        )
+    def copied_forward(sketches: DataFrame, days_apart: int, copies: Column) -> DataFrame:
+        numbered = sketches.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+        return numbered.withColumn("dt", F.date_add("dt", days_apart * F.col("copy")))
 
-    weeks = merged_forward(days, 1, F.lit(7)).groupBy("dt").agg(F.hll_union_agg("sketch").alias("sketch"))
+    weeks = copied_forward(days, 1, F.lit(7)).groupBy("dt").agg(merged.alias("sketch"))
     return (
-        merged_forward(weeks.withColumn("weeks", F.explode(F.lit(list(spans)))), 7, F.col("weeks"))
+        copied_forward(weeks.withColumn("weeks", F.explode(F.lit(list(spans)))), 7, F.col("weeks"))
         .join(F.broadcast(days.select("dt")), "dt", "left_semi")
         .groupBy("dt", "weeks")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("symbols"))
+        .agg(F.hll_sketch_estimate(merged).alias("symbols"))
     )
 
 

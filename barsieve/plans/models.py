@@ -82,4 +82,5 @@ def _trend_features(bars: DataFrame, outcome: Mapping[str, Column]) -> DataFrame
 
 def _limited(features: DataFrame) -> DataFrame:
     floor, ceiling = F.lit(-_FEATURE_LIMIT), F.lit(_FEATURE_LIMIT)
-    return features.withColumns({name: F.least(F.greatest(name, floor), ceiling) for name in _FEATURES})
+    limited = {name: F.least(F.greatest(name, floor), ceiling) for name in _FEATURES}
+    return features.withColumns(limited)

@@ -40,7 +40,9 @@ def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bar_quality_audit(spark: SparkSession, data_dir: str, *, jump_percent: float = 30.0) -> DataFrame:
+def bar_quality_audit(
+    spark: SparkSession, data_dir: str, *, jump_percent: float = 30.0
+) -> DataFrame:
     """List stored bars that would distort the factors, one row per bar and issue.
 
     A ``jump`` is a move of the close by more than ``jump_percent``, as unadjusted splits cause.

@@ -32,7 +32,8 @@ checked AS (
   FROM stocks {BY_DATE}
 )
 SELECT dt, code, issue
-FROM checked UNPIVOT (holds FOR issue IN (null_figure, negative_figure, zero_price, bad_range, jump))
+FROM checked
+UNPIVOT (holds FOR issue IN (null_figure, negative_figure, zero_price, bad_range, jump))
 WHERE holds
 """
 

@@ -19,7 +19,8 @@ UNION ALL SELECT dt, code, 'low', low, lowest FROM earlier WHERE low < lowest
 
 _CROSSINGS = (
     f"""
-SELECT dt, code, '{fast}' AS fast, '{slow}' AS slow, if("{fast}" > {slow}, 'up', 'down') AS direction
+SELECT dt, code, '{fast}' AS fast, '{slow}' AS slow,
+  if("{fast}" > {slow}, 'up', 'down') AS direction
 FROM history {BY_DATE} QUALIFY ("{fast}" > {slow}) <> lag("{fast}" > {slow}) OVER w
 """
     for fast, slow in (("close", "sma50"), ("sma50", "sma200"), ("sma150", "sma200"))

@@ -80,7 +80,9 @@ def align_factors(
     return factors.snapshot(read_stock_bars(spark, data_dir))
 
 
-def market_leaders(spark: SparkSession, data_dir: str, *, k: int = 10, weeks: int = 52) -> DataFrame:
+def market_leaders(
+    spark: SparkSession, data_dir: str, *, k: int = 10, weeks: int = 52
+) -> DataFrame:
     """List each market's ``k`` symbols that closed nearest to their high of the last weeks.
 
     Bars do not store the market, so it comes from the symbol's newest landed record.

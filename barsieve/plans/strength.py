@@ -60,7 +60,7 @@ def rs_rating(spark: SparkSession, data_dir: str, *, benchmark: str = BENCHMARK)
 def rs_outlier_clipping(
     spark: SparkSession, data_dir: str, *, deviations: float = 4.0, benchmark: str = BENCHMARK
 ) -> DataFrame:
-    """Find each date's normal range of relative strength by dropping outliers until none is left."""
+    """Find each date's normal range of relative strength by dropping outliers repeatedly."""
     clipped = clip_outliers(read_strength(spark, data_dir, benchmark), "rs", deviations)
     return clipped.toDF("dt", "bars", "kept", "rounds", "mean_rs", "min_rs", "max_rs")
 

@@ -43,7 +43,7 @@ def walk_forward_tuning(
     # The untuned screen comes first, so it is the baseline and wins ties.
     variants = list(dict.fromkeys([settings, *grid]))
     bars = read_stock_bars(spark, data_dir)
-    outcome = {"gain": forward_return(horizon), "days_held": F.datediff(shift("dt", -horizon), "dt")}
+    outcome = {"gain": forward_return(horizon), "sold_on": shift("dt", -horizon)}
     picks = picks_of_variants(variants, bars, read_index_bars(spark, data_dir), outcome)
 
     score = F.round(F.try_divide("train_gain", F.col("train_picks") + prior_picks), 10)
@@ -77,19 +77,19 @@ def walk_forward_tuning(
 
 def _records_by_month(picks: DataFrame, train_months: int) -> DataFrame:
     """Per variant and test month, the number and total gain of its training and test picks."""
-    sold = F.date_add("dt", F.col("days_held").cast("int"))
+    gain = F.col("gain")
     roles = {
-        "train": (F.col("months_later") > 0) & (sold < F.col("test_start")),
+        "train": (F.col("months_later") > 0) & (F.col("sold_on") < F.col("test_start")),
         "test": F.col("months_later") == 0,
     }
     return (
-        picks.where(F.col("gain").isNotNull())
+        picks.where(gain.isNotNull())
         .withColumn("months_later", F.explode(F.sequence(F.lit(0), F.lit(train_months))))
         .withColumn("test_start", F.add_months(F.trunc("dt", "month"), "months_later"))
         .groupBy("test_start", "variant")
         .agg(
             *(F.count_if(role).alias(f"{name}_picks") for name, role in roles.items()),
-            *(F.sum(F.when(role, F.col("gain"))).alias(f"{name}_gain") for name, role in roles.items()),
+            *(F.sum(F.when(role, gain)).alias(f"{name}_gain") for name, role in roles.items()),
         )
     )
 

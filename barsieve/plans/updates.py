@@ -12,8 +12,9 @@ from barsieve.sources.tables import read_bar_updates, read_stock_bars
 
 
 def last_versions(updates: DataFrame) -> DataFrame:
-    """Each updated bar's last appended figures, with their ``seq``."""
-    return keep_last(updates.select(*BAR_KEY, "seq", *FIGURES), BAR_KEY, ["seq"])
+    """Each updated bar's last appended figures, with their ``seq`` as ``update_seq``."""
+    versions = updates.select(*BAR_KEY, F.col("seq").alias("update_seq"), *FIGURES)
+    return keep_last(versions, BAR_KEY, ["update_seq"])
 
 
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what merging the log would insert, update or leave unchanged. Nothing is written."""
     updates = read_bar_updates(spark, data_dir)
     stored = _on_dates_of(read_stock_bars(spark, data_dir), updates)
-    return describe_changes(stored, last_versions(updates))
+    return describe_changes(stored, keep_last(updates, BAR_KEY, ["seq"]))
 
 
 def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

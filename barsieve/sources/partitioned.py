@@ -84,7 +84,7 @@ class PartitionedTable:
         self._overwrite(self._conform(rows), row_count)
 
     def upsert(self, batch: DataFrame, order: Sequence[str] = ()) -> None:
-        """Add a batch's rows, replacing stored ones whole. Of a repeated key, ``order``'s last wins."""
+        """Add a batch, replacing stored rows whole. Within the batch the last by ``order`` wins."""
         self._merge(batch, keep_last, ["_incoming", *order])
 
     def keep_newest(self, batch: DataFrame, order: Sequence[str]) -> None:
@@ -92,10 +92,10 @@ class PartitionedTable:
         self._merge(batch, keep_last, [*order, "_incoming"])
 
     def keep_earliest(self, batch: DataFrame, order: Sequence[str]) -> None:
-        """Merge a batch so that each key holds its first row by ``order``, whenever that arrived."""
+        """Merge a batch so that each key holds its first row by ``order``, whenever it arrived."""
         self._merge(batch, keep_first, order)
 
-    def _merge(self, batch: DataFrame, keep: Callable[..., DataFrame], order: Sequence[str]) -> None:
+    def _merge(self, batch: DataFrame, keep: Callable, order: Sequence[str]) -> None:
         self._recover()
         touched = self.partitions_of(batch)
         if touched:

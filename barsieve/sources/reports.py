@@ -1,15 +1,18 @@
-"""Outputs that are only ever added to: logs of rejected input, and editions of a small result."""
+"""Logs of rejected input, and results that are replaced as a whole."""
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsieve.sources.files import names_in, touch
+from barsieve.sources.files import OwnFolder, names_in, touch
 
 _PUBLISHED = "_PUBLISHED"
-_EDITION = "edition-"
+
+# A reader may still be at an edition that has just been replaced.
+_EDITIONS_KEPT = 3
 
 
 def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> None:
@@ -23,23 +26,34 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> None:
     fresh.write.mode("append").parquet(path)
 
 
-def publish(rows: DataFrame, path: str) -> None:
-    """Replace a result by a new edition. Readers see the old one until the new one is whole."""
-    spark = rows.sparkSession
-    number = max(_editions(spark, path), default=0) + 1
-    rows.write.parquet(f"{path}/{_EDITION}{number}")
-    touch(spark, f"{path}/{_EDITION}{number}/{_PUBLISHED}")
-
-
-def read_published(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest whole edition of a result, or None if there is none yet."""
-    for number in sorted(_editions(spark, path), reverse=True):
-        folder = f"{path}/{_EDITION}{number}"
-        if _PUBLISHED in names_in(spark, folder):
-            return spark.read.parquet(folder)
-    return None
-
-
-def _editions(spark: SparkSession, path: str) -> list[int]:
-    names = names_in(spark, path)
-    return [int(name.removeprefix(_EDITION)) for name in names if name.startswith(_EDITION)]
+class Publication:
+    """A result that is replaced by numbered editions. Readers see the newest whole one.
+
+    Of the editions that it published itself, an instance keeps only the last few.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._own: deque[OwnFolder] = deque()
+
+    def publish(self, rows: DataFrame) -> None:
+        """Replace the result, even by one without rows."""
+        number = max(self._editions(), default=0) + 1
+        edition = OwnFolder(self.spark, self.path, f"edition-{number}")
+        rows.write.parquet(edition.path)
+        touch(self.spark, f"{edition.path}/{_PUBLISHED}")
+        self._own.append(edition)
+        if len(self._own) > _EDITIONS_KEPT:
+            self._own.popleft().remove(marker=_PUBLISHED)
+
+    def read(self) -> DataFrame | None:
+        """The current result, or None if none was published yet."""
+        for _, folder in sorted(self._editions().items(), reverse=True):
+            if _PUBLISHED in names_in(self.spark, folder):
+                return self.spark.read.parquet(folder)
+        return None
+
+    def _editions(self) -> dict[int, str]:
+        names = (name for name in names_in(self.spark, self.path) if name.startswith("edition-"))
+        return {int(name.split("-")[1]): f"{self.path}/{name}" for name in names}

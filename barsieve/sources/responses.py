@@ -159,7 +159,7 @@ def text_records(responses: DataFrame, kind: str) -> DataFrame:
 
 
 def lenient_bars(responses: DataFrame, kind: str) -> DataFrame:
-    """Every readable record as a bar. Malformed figures become null and count as ``bad_figures``."""
+    """Every readable record as a bar. Malformed figures turn null and count as ``bad_figures``."""
     bad_figures = reduce(add, (is_malformed_figure(F.col(name)).cast("int") for name in FIGURES))
     figures = {name: parse_figure(F.col(name)) for name in FIGURES}
     return text_records(responses, kind).withColumns({**figures, "bad_figures": bad_figures})

@@ -18,8 +18,9 @@ from barsieve.sources.responses import KINDS, stack_kinds
 from barsieve.sources.scratch import new_folder
 from barsieve.sources.tables import read_index_bars, read_stock_bars
 
-# A stored bar remembers the update or response record that it came from; imported bars have none.
-STORED_BARS = f"{BARS}, seq BIGINT, record_no INT"
+# A stored bar remembers the response record or the update that it came from. The two feeds number
+# their rows independently, so each has its own columns; imported bars have neither.
+STORED_BARS = f"{BARS}, seq BIGINT, record_no INT, update_seq BIGINT"
 
 _READERS = {"stock": read_stock_bars, "index": read_index_bars}
 

@@ -17,7 +17,7 @@ from barsieve.operators.uptrend import UptrendScreen
 from barsieve.plans.ingest import accepted_bars, read_holidays
 from barsieve.schemas import BAR_KEY, BENCHMARK
 from barsieve.sources.partitioned import PartitionedTable
-from barsieve.sources.reports import publish, read_published
+from barsieve.sources.reports import Publication
 from barsieve.sources.responses import KINDS, RECORD_ORDER, of_kind, stack_kinds
 from barsieve.sources.scratch import materialize
 from barsieve.sources.store import BarStore
@@ -58,7 +58,8 @@ def stream_relative_strength(
         returns = recomputed.unionByName(kept.join(recomputed, list(BAR_KEY), "left_anti"))
         index = benchmark_returns(index_bars).withColumn("is_matched", F.lit(True))
         revised = returns.join(F.broadcast(index), "dt", "left")
-        strength.upsert(materialize(revised.withColumn("rs", F.try_divide("stock_return", "index_return"))))
+        ratio = F.try_divide("stock_return", "index_return")
+        strength.upsert(materialize(revised.withColumn("rs", ratio)))
 
     pace.run(_read_responses(spark, data_dir, pace), store, "strength", revise)
     return strength.read().where("is_matched").select(*BAR_KEY, "rs")
@@ -72,12 +73,12 @@ def stream_trend_screen(
     pace: Pace = Pace(),
     settings: UptrendScreen = UptrendScreen(),
 ) -> DataFrame:
-    """Replace the screen's picks in ``store_dir/picks`` as fetched bars and index responses land."""
+    """Replace the picks in ``store_dir/picks`` as fetched bars and index responses land."""
     store = BarStore(spark, store_dir, copy_of=data_dir)
-    picks_path = f"{store.root}/picks"
+    picks = Publication(spark, f"{store.root}/picks")
 
     def publish_picks() -> None:
-        publish(settings.latest_picks(store.bars("stock"), store.bars("index")), picks_path)
+        picks.publish(settings.latest_picks(store.bars("stock"), store.bars("index")))
 
     def screen(batch: DataFrame) -> None:
         merge_updates(store, of_kind(batch, "stock"))
@@ -90,9 +91,9 @@ def stream_trend_screen(
         "index": pace.read(spark, data_dir, "index_responses"),
     }
     pace.run(stack_kinds(feeds), store, "trend_screen", screen)
-    if read_published(spark, picks_path) is None:
+    if picks.read() is None:
         publish_picks()
-    return read_published(spark, picks_path)
+    return picks.read()
 
 
 def _read_responses(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

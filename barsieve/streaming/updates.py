@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.functions.dates import date_literal, half_hour_start
-from barsieve.limits import broadcast_if_small
 from barsieve.operators.calendar import Sessions
 from barsieve.operators.factors import Extreme
+from barsieve.operators.lookup import look_up
 from barsieve.operators.versions import keep_first, keep_last
 from barsieve.plans.updates import last_versions
 from barsieve.schemas import BAR_KEY
 from barsieve.sources.partitioned import PartitionedTable
-from barsieve.sources.reports import publish, read_published
+from barsieve.sources.reports import Publication
 from barsieve.sources.scratch import materialize
 from barsieve.sources.store import BarStore
 from barsieve.sources.tables import read_stock_bars
@@ -31,7 +31,7 @@ _HEALTH = (
 
 def merge_updates(store: BarStore, updates: DataFrame) -> None:
     """Merge fetched bars into the stock table, never letting a lower ``seq`` replace a higher."""
-    store.table("stock").keep_newest(materialize(last_versions(updates)), ["seq"])
+    store.table("stock").keep_newest(materialize(last_versions(updates)), ["update_seq"])
 
 
 def stream_upsert_bars(
@@ -59,7 +59,8 @@ def stream_price_factor(
 
     def post(batch: DataFrame) -> None:
         shard = F.pmod(F.hash("code"), F.lit(_BOARD_SHARDS))
-        newest = keep_last(last_versions(batch), ["code"], ["dt"]).withColumn("shard", shard)
+        sessions = keep_last(batch, BAR_KEY, ["seq"])
+        newest = keep_last(sessions, ["code"], ["dt"]).withColumn("shard", shard)
         board.keep_newest(materialize(newest), ["dt", "seq"])
 
     pace.run(pace.read(spark, data_dir, "bar_updates"), store, "price_board", post)
@@ -77,16 +78,15 @@ def stream_new_high_alerts(
     """
     store = BarStore(spark, store_dir)
     alerts = PartitionedTable(spark, f"{store.root}/alerts", _ALERTS)
-    levels_path = f"{store.root}/alert_levels"
-    if read_published(spark, levels_path) is None:
-        publish(_stored_highs(read_stock_bars(spark, data_dir)), levels_path)
-    levels = read_published(spark, levels_path)
-    levels = broadcast_if_small(levels, levels.count())
+    saved_levels = Publication(spark, f"{store.root}/alert_levels")
+    if saved_levels.read() is None:
+        saved_levels.publish(_stored_highs(read_stock_bars(spark, data_dir)))
+    levels = saved_levels.read()
     earliest = ["fetched_at", "seq"]
 
     def raise_alerts(batch: DataFrame) -> None:
         breaks_out = (F.col("dt") > F.col("stored_through")) & (F.col("high") > F.col("high52"))
-        breakouts = batch.join(levels, "code").where(breaks_out).select(*alerts.schema.names)
+        breakouts = look_up(batch, levels, "code").where(breaks_out).select(*alerts.schema.names)
         alerts.keep_earliest(materialize(keep_first(breakouts, BAR_KEY, earliest)), earliest)
 
     updates = pace.read(spark, data_dir, "bar_updates").select(*BAR_KEY, *earliest, "high")

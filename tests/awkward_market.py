@@ -106,7 +106,8 @@ def _updates(rng, stock_bars, last_close):
     rows = [update(1, LAST, "FLAT", 1_000), update(2, june(3), "IPO", 500)]
     for seq in range(10, 1_500, 2):
         day, code = rng.choice(COMING[:6]), rng.choice(REGULARS + REGULARS[:1] * 10)
-        close = rng.choice([None, *[round(last_close[code] * step) for step in (1, 1.02, 1.05)] * 9])
+        closes = [round(last_close[code] * step) for step in (1, 1.02, 1.05)]
+        close = rng.choice([None, *closes * 9])
         fetched_at = datetime.combine(day, time(9)) + timedelta(minutes=rng.randrange(0, 2_000, 15))
         rows.append(update(seq, day, code, close, fetched_at=fetched_at))
     for seq, stored in enumerate(rng.sample(stock_bars[-3_000:], 6), 2_000):

@@ -14,8 +14,6 @@ def spark(tmp_path_factory):
         # A zone far from UTC, with daylight saving, so that any dependence on it shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
-        # Hundreds of tiny jobs finish sooner without the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = local_session(**settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -20,7 +20,8 @@ def assert_finds_the_pairs(result, codes, correlations):
     true_pairs = {(codes[a], codes[b]): correlations[a, b] for a, b in zip(rows, columns)}
     found = result.collect()
     assert len({row[:2] for row in found}) == len(found) >= 0.9 * len(true_pairs) > 0
-    assert [row.correlation for row in found] == pytest.approx([true_pairs[row[:2]] for row in found])
+    expected = [true_pairs[row[:2]] for row in found]
+    assert [row.correlation for row in found] == pytest.approx(expected)
 
 
 def test_pairs_equal_those_of_the_full_correlation_matrix(spark, data_dir):
@@ -39,7 +40,8 @@ def test_pairs_near_the_threshold_and_in_a_crowded_bucket_are_found(spark):
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     codes = [f"{number:03d}" for number in range(len(matrix))]
     vectors = spark.createDataFrame(pa.table({"code": codes, "vector": list(matrix)}))
-    assert_finds_the_pairs(similar_pairs(vectors, 120, 0.9, tile_symbols=40), codes, matrix @ matrix.T)
+    result = similar_pairs(vectors, 120, 0.9, tile_symbols=40)
+    assert_finds_the_pairs(result, codes, matrix @ matrix.T)
 
 
 def test_market_component_equals_a_singular_value_decomposition(spark, data_dir):

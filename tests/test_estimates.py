@@ -1,6 +1,7 @@
 """The estimates stay within their stated error of the exact answers."""
 
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -18,7 +19,9 @@ def wide_dir(tmp_path_factory):
     bars = [
         bar(june(day), f"S{number}", float(close), volume=number % 5)
         for day, size in sizes.items()
-        for number, close in enumerate(np.where(rng.random(size) < 0.6, 500, rng.integers(1, 10**4, size)))
+        for number, close in enumerate(
+            np.where(rng.random(size) < 0.6, 500, rng.integers(1, 10**4, size))
+        )
     ]
     index_bars = [bar(june(day), "kospi", 100 + day % 3) for day in sizes]
     return write_tables(tmp_path_factory.mktemp("wide"), stock_bars=bars, index_bars=index_bars)
@@ -52,7 +55,8 @@ def test_quantiles_are_values_near_their_position(spark, any_dir):
     result = estimates.approx_factor_quantiles(spark, any_dir).toArrow().to_pandas()
     assert len(result) == 7 * len(exact)
     for row in result.itertuples():
-        values, target, slack = exact[row.dt, row.factor], row.n * row.percent / 100, row.n / 100 + 1
+        values = exact[row.dt, row.factor]
+        target, slack = row.n * row.percent / 100, row.n / 100 + 1
         positions = np.flatnonzero(values == row.estimate) + 1
         assert row.n == len(values)
         assert np.abs(positions - target).min() <= slack
@@ -61,16 +65,19 @@ def test_quantiles_are_values_near_their_position(spark, any_dir):
 
 
 def test_active_symbols_are_within_five_percent(spark, any_dir):
-    bars = run_sql(any_dir, "SELECT CAST(dt AS DATE) AS day, code, volume FROM stock_bars").to_pandas()
+    statement = "SELECT CAST(dt AS DATE) AS day, code, volume FROM stock_bars"
+    bars = run_sql(any_dir, statement).to_pandas()
     traded = bars[bars.volume > 0].groupby("day").code.agg(set).to_dict()
     result = estimates.approx_active_symbols(spark, any_dir).collect()
-    assert sorted(row[:2] for row in result) == [(d, w) for d in sorted(set(bars.day)) for w in (1, 4, 52)]
+    assert sorted(row[:2] for row in result) == sorted(product(set(bars.day), (1, 4, 52)))
     for day, weeks, symbols in result:
         exact = len(set().union(*(traded.get(day - timedelta(n), ()) for n in range(7 * weeks))))
         assert abs(symbols - exact) <= max(0.05 * exact, 2)
 
 
 def test_a_week_without_trades_counts_zero(spark, tmp_path):
-    bars = [bar(june(3), "A", 1), bar(june(9), "A", 1, volume=0), bar(june(10), "B", 1, volume=None)]
-    result = estimates.approx_active_symbols(spark, write_tables(tmp_path, stock_bars=bars), spans=[1])
+    volumes = {3: 1, 9: 0, 10: None}
+    bars = [bar(june(day), "A", 1, volume=volume) for day, volume in volumes.items()]
+    data_dir = write_tables(tmp_path, stock_bars=bars)
+    result = estimates.approx_active_symbols(spark, data_dir, spans=[1])
     assert {row.dt.day: row.symbols for row in result.collect()} == {3: 1, 9: 1, 10: 0}

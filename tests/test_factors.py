@@ -46,7 +46,7 @@ def as_bars(market, first=june(1)):
 
 def test_average_and_momentum_count_bars_not_days(spark):
     closes = {3: 10, 4: 20, 10: 30, 11: 25, 24: 50, 25: 60}
-    bars = bars_frame(spark, [bar(june(day), "A", close) for day, close in reversed(closes.items())])
+    bars = bars_frame(spark, [bar(june(day), "A", closes[day]) for day in reversed(closes)])
     history = FactorSet({"sma": MovingAverage(3), "momentum": Momentum(2)}).history(bars)
     assert [row[1:] for row in rows_of(history, "dt", "sma", "momentum")] == [
         (None, None),
@@ -102,7 +102,8 @@ def test_rolling_extremes_equal_a_scan_of_each_window(spark, market, days, inclu
 @given(market=markets)
 def test_snapshot_equals_the_last_date_of_the_history(spark, either_plan, market):
     every_day = dict(enumerate(range(46)))
-    bars = bars_frame(spark, as_bars([every_day, *({**prices, 45: 4} for prices in market), {0: 1}]))
+    current = [{**prices, 45: 4} for prices in market]
+    bars = bars_frame(spark, as_bars([every_day, *current, {0: 1}]))
     factors = FactorSet(
         {
             "close": Price(),
@@ -121,7 +122,8 @@ def test_snapshot_equals_the_last_date_of_the_history(spark, either_plan, market
 def lagging_index(spark):
     index = {3: 1000, 4: 1250, 5: 937.5, 7: 937.5}
     stocks = {"A": {3: 100, 4: 150, 5: 75, 6: 80, 7: 150}, "B": {3: 100, 5: 150}, "C": {6: 5}}
-    strength = RelativeStrength(bars_frame(spark, [bar(june(d), "kospi", c) for d, c in index.items()]))
+    index_bars = [bar(june(day), "kospi", close) for day, close in index.items()]
+    strength = RelativeStrength(bars_frame(spark, index_bars))
     bars = [bar(june(d), code, c) for code, closes in stocks.items() for d, c in closes.items()]
     return FactorSet({"rs": strength}), bars_frame(spark, bars)
 
@@ -152,9 +154,11 @@ def test_an_unusable_supplied_value_hides_older_ones(spark):
         (4, "roe", june(6), "A", math.inf),
         (5, "ROE", june(6), "A", 9.0),
     ]
-    factors = FactorSet({"quality": Supplied(frame(spark, INPUT_TABLES["user_factors"], stated), "roe")})
+    values = frame(spark, INPUT_TABLES["user_factors"], stated)
+    factors = FactorSet({"quality": Supplied(values, "roe")})
     bars = bars_frame(spark, [bar(day, "A", 1) for day in days_from(june(3), 4)])
-    assert [value for _, value in rows_of(factors.history(bars), "dt", "quality")] == [1, 3, None, None]
+    history = rows_of(factors.history(bars), "dt", "quality")
+    assert [value for _, value in history] == [1, 3, None, None]
     assert rows_of(factors.snapshot(bars)) == [(june(6), "A", None)]
 
 
@@ -180,7 +184,8 @@ def test_a_calculation_sees_whole_ordered_histories_across_arrow_batches(spark):
     bars = [bar(day, code, day.day) for code, n in lengths.items() for day in days_from(june(1), n)]
 
     def describe(history):
-        summary = history.tail(1).assign(bars=len(history), rising=history.close.is_monotonic_increasing)
+        rising = history.close.is_monotonic_increasing
+        summary = history.tail(1).assign(bars=len(history), rising=rising)
         return summary.loc[summary.code != "SKIPPED", ["rising", "bars", "code"]]
 
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)

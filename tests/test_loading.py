@@ -54,7 +54,10 @@ def week(tmp_path):
             *broken * 2,
         ],
         index_responses=[index_response(day, june(day), index_record(f"{day}.5")) for day in days],
-        holiday_responses=[holiday_response(1, "2024-06-06", "soon"), holiday_response(2, body="{")],
+        holiday_responses=[
+            holiday_response(1, "2024-06-06", "soon"),
+            holiday_response(2, body="{"),
+        ],
         load_requests=[(1, None, "2024-06-03"), (2, None, "2024-6-4"), (3, None, None)],
     )
 
@@ -63,9 +66,10 @@ def closes(tables):
     return {(row.kind, row.dt.day, row.code): row.close for row in tables.collect()}
 
 
-def test_catch_up_reloads_the_last_date_skips_closed_days_and_repeats_safely(spark, week, store_dir):
+def test_catch_up_reloads_the_last_date_skips_closed_days_and_can_repeat(spark, week, store_dir):
     for _ in range(2):
-        assert closes(loading.catch_up(spark, week, until=june(10), store_dir=store_dir)) == CAUGHT_UP
+        tables = loading.catch_up(spark, week, until=june(10), store_dir=store_dir)
+        assert closes(tables) == CAUGHT_UP
         assert rows_of(spark.read.parquet(f"{store_dir}/quarantine"), "seq", "reason") == [
             (20, "bad_status"),
             (21, "bad_body"),
@@ -139,13 +143,16 @@ def test_an_imported_store_is_a_data_folder_that_is_updated_in_place(spark, week
     assert rows_of(read_stock_bars(spark, store_dir), "dt", "code")[-1] == (june(7), "C")
 
 
-def test_refresh_rewrites_only_dates_from_the_earliest_update_on(spark, tmp_path, store_dir, either_plan):
+def test_refresh_rewrites_only_dates_from_the_earliest_update_on(
+    spark, tmp_path, store_dir, either_plan
+):
     settings = UptrendScreen(2, 3, 4, weeks=1, momentum_period=1)
     bars = [bar(day, code, day.day) for day in days_from(june(1), 28) for code in "AB"]
     data_dir = write_tables(tmp_path / "data", stock_bars=bars)
 
     def refresh():
-        return rows_of(histories.factor_refresh(spark, data_dir, store_dir=store_dir, settings=settings))
+        table = histories.factor_refresh(spark, data_dir, store_dir=store_dir, settings=settings)
+        return rows_of(table)
 
     def files():
         return set(Path(store_dir, "price_factors").rglob("*.parquet"))

@@ -61,7 +61,8 @@ def test_stages_rise_with_the_trend_and_fit_better_than_equal_bands(spark, data_
     pd.testing.assert_frame_equal(staged[FEATURES], expected[FEATURES].clip(-0.5, 0.5))
 
     def error(labels):
-        return ((staged[FEATURES] - staged[FEATURES].groupby(labels).transform("mean")) ** 2).values.sum()
+        centres = staged[FEATURES].groupby(labels).transform("mean")
+        return ((staged[FEATURES] - centres) ** 2).values.sum()
 
     bands = 4 * (staged.x200.rank(method="first") - 1) // len(staged)
     means = staged.groupby("stage").x200.mean()

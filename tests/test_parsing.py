@@ -28,7 +28,10 @@ def test_figures(spark):
     assert flags == {**dict.fromkeys(good, False), **dict.fromkeys(bad, True)}
 
 
-INVALID_DATES = ["2023-02-29", "2024-6-5", "20240605", " 2024-06-05", "2024-06-05\n", "0000-01-01", ""]
+INVALID_DATES = [
+    *("2023-02-29", "0000-01-01"),
+    *("2024-6-5", "20240605", " 2024-06-05", "2024-06-05\n", ""),
+]
 
 
 def test_date_columns(spark):
@@ -46,7 +49,8 @@ def test_date_arguments():
 def test_a_body_is_readable_only_as_one_whole_json_object(spark):
     readable = {
         '{"rows": []}': [],
-        ' {"more": {"a": 1},\n "rows": [{"x": "\\u0031"}, {"x": null}, {"y": "2"}]} ': ["1", None, None],
+        ' {"more": {"a": 1},\n "rows": [{"x": "\\u0031"}]} ': ["1"],
+        '{"rows": [{"x": null}, {"y": "2"}]}': [None, None],
     }
     unreadable = [
         *(None, "", "null", "{}", "<html>", '{"ROWS": []}', '{"rows": "x"}', '{"rows": {}}'),
@@ -54,4 +58,5 @@ def test_a_body_is_readable_only_as_one_whole_json_object(spark):
         *('{"rows": []} x', '{"rows": []}]', '{"rows": []},null', '{"rows": [], "n": NaN}'),
     ]
     expected = {**readable, **dict.fromkeys(unreadable)}
-    assert evaluate(spark, lambda body: json_records(body, "rows", ["x"])["x"], expected) == expected
+    values = evaluate(spark, lambda body: json_records(body, "rows", ["x"])["x"], expected)
+    assert values == expected

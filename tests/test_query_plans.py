@@ -33,7 +33,9 @@ def test_all_eight_factors_share_one_shuffle_of_the_stocks(spark, sample_dir, pl
     assert not re.search("Python|Pandas|Arrow", stock_side)
 
 
-@pytest.mark.parametrize("job", [histories.weekly_bars, signals.uptrend_spells, signals.sma_crossovers])
+@pytest.mark.parametrize(
+    "job", [histories.weekly_bars, signals.uptrend_spells, signals.sma_crossovers]
+)
 def test_work_after_the_windows_reuses_their_partitioning(spark, sample_dir, plan_of, job):
     assert plan_of(job(spark, sample_dir)).count("Exchange hashpartitioning") == 1
 
@@ -41,12 +43,13 @@ def test_work_after_the_windows_reuses_their_partitioning(spark, sample_dir, pla
 def test_a_large_screen_sorts_only_the_leaders_bars(spark, sample_dir, large_plans, plan_of):
     plan = plan_of(screens.trend_screen(spark, sample_dir))
     assert plan.count("Exchange hashpartitioning") == 1
-    assert re.search(r"Exchange hashpartitioning.*BroadcastHashJoin [^\n]*LeftSemi", plan, re.DOTALL)
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", plan.split("Exchange hashpartitioning")[1])
 
 
 def test_top_lists_are_cut_before_each_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(strength.strongest_by_date(spark, sample_dir))
-    assert len(re.findall(r"Exchange hashpartitioning\(dt.*\n.*WindowGroupLimit.*Partial", plan)) == 2
+    cut_first = re.findall(r"Exchange hashpartitioning\(dt.*\n.*WindowGroupLimit.*Partial", plan)
+    assert len(cut_first) == 2
 
 
 def test_large_dates_are_never_sorted_whole(spark, sample_dir, large_plans, plan_of):

@@ -23,7 +23,9 @@ def snapshot(spark):
 def crowded():
     """Two dates, one far larger, on which a third of the symbols share a value."""
     rng = random.Random(1)
-    values = [rng.choice([0.0, -0.0, *(rng.gauss(0, 1) ** 5 for _ in range(4))]) for _ in range(3000)]
+    values = [
+        rng.choice([0.0, -0.0, *(rng.gauss(0, 1) ** 5 for _ in range(4))]) for _ in range(3000)
+    ]
     rows = [(june(3), f"{number:04d}", value) for number, value in enumerate(values)]
     return [*rows, (june(3), "top", math.inf), (june(4), "alone", -1.0)]
 
@@ -45,11 +47,13 @@ def test_all_top_lists_agree_and_take_negative_zero_for_zero(spark, crowded, eit
     best = [code for _, code, _ in sorted(crowded[:-1], key=lambda row: (-row[2], row[1]))[:k]]
     assert rows_of(top_per_group(rows, "value", k), "place", "code") == list(enumerate(best, 1))
     assert {row.code for row in top_symbols(rows, "value", k).collect()} == set(best)
-    assert {row.code for row in rows.where(among_top(rows, F.col("value"), k)).collect()} == set(best)
+    passing = rows.where(among_top(rows, F.col("value"), k))
+    assert {row.code for row in passing.collect()} == set(best)
 
 
 def test_standing_counts_strictly_lower_values(spark, crowded, either_plan):
-    by_date = {day: sorted(row[2] for row in crowded if row[0] == day) for day in (june(3), june(4))}
+    days = (june(3), june(4))
+    by_date = {day: sorted(row[2] for row in crowded if row[0] == day) for day in days}
     expected = [(code, bisect_left(by_date[day], x), len(by_date[day])) for day, code, x in crowded]
     standings = with_standing(frame(spark, SCHEMA, [*crowded, (june(3), "none", None)]), "value")
     assert rows_of(standings, "code", "lower", "peers") == sorted(expected)

@@ -13,7 +13,8 @@ from tests.support import frame, june, rows_of, run_sql
 
 def test_price_thresholds_are_strict(spark):
     closes = [75, 76, 124, 125, 130, 131]
-    rows = frame(spark, "close DOUBLE, high52 DOUBLE, low52 DOUBLE", [(c, 100, 100) for c in closes])
+    schema = "close DOUBLE, high52 DOUBLE, low52 DOUBLE"
+    rows = frame(spark, schema, [(close, 100, 100) for close in closes])
     rules = UptrendScreen().price_rules()
     assert rows_of(rows.where(rules["r6"]), "close") == [(131,)]
     assert rows_of(rows.where(rules["r7"]), "close") == [(76,), (124,)]
@@ -69,7 +70,8 @@ def test_saved_screens_equal_a_row_by_row_evaluation(spark, data_dir, store_dir)
 
 @pytest.fixture
 def snapshot(spark):
-    return frame(spark, "dt DATE, code STRING, close DOUBLE", [(june(3), "A", 60), (june(3), "B", 0)])
+    rows = [(june(3), "A", 60), (june(3), "B", 0)]
+    return frame(spark, "dt DATE, code STRING, close DOUBLE", rows)
 
 
 CLOSE = factor("close")

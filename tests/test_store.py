@@ -6,7 +6,7 @@ import pytest
 
 from barsieve import materialize, scratch_scope
 from barsieve.sources.partitioned import PartitionedTable
-from barsieve.sources.reports import append_new, publish, read_published
+from barsieve.sources.reports import Publication, append_new
 from barsieve.sources.scratch import shared_folder
 from tests.support import frame, june, rows_of
 
@@ -89,12 +89,21 @@ def test_a_log_takes_each_key_once(spark, store_dir):
 
 
 def test_readers_see_the_newest_whole_edition(spark, store_dir):
-    assert read_published(spark, store_dir) is None
-    publish(frame(spark, SCHEMA, STORED), store_dir)
-    frame(spark, SCHEMA, BATCH).write.parquet(f"{store_dir}/edition-9")
-    assert rows_of(read_published(spark, store_dir)) == STORED
-    publish(frame(spark, SCHEMA, []), store_dir)
-    assert rows_of(read_published(spark, store_dir)) == []
+    result = Publication(spark, store_dir)
+    assert result.read() is None
+    result.publish(frame(spark, SCHEMA, STORED))
+    frame(spark, SCHEMA, BATCH).write.parquet(f"{store_dir}/edition-9-unfinished")
+    assert rows_of(result.read()) == STORED
+    result.publish(frame(spark, SCHEMA, []))
+    assert rows_of(result.read()) == []
+
+
+def test_a_publisher_removes_only_its_own_old_editions(spark, store_dir):
+    Publication(spark, store_dir).publish(spark.range(1))
+    result = Publication(spark, store_dir)
+    for _ in range(5):
+        result.publish(spark.range(1))
+    assert sorted(path.name.split("-")[1] for path in Path(store_dir).iterdir()) == list("1456")
 
 
 def test_a_scope_removes_its_own_tables_and_no_others(spark):

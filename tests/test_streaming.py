@@ -103,7 +103,9 @@ def test_a_correction_of_an_old_session_drops_the_last_pick(spark, tmp_path, sto
 
     def picks():
         settings = UptrendScreen(2, 3, 4, momentum_period=1)
-        result = responses.stream_trend_screen(spark, data_dir, store_dir=store_dir, settings=settings)
+        result = responses.stream_trend_screen(
+            spark, data_dir, store_dir=store_dir, settings=settings
+        )
         return rows_of(result, "code")
 
     assert picks() == picks() == [("A",)]

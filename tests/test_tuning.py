@@ -17,7 +17,8 @@ def picks_of(data_dir, settings):
     return run_sql(
         data_dir,
         f"""WITH {MARKET}
-        SELECT date_trunc('month', dt) AS bought, CAST(lead(dt, 20) OVER w AS TIMESTAMP) AS sold, gain,
+        SELECT gain, date_trunc('month', dt) AS bought,
+          CAST(lead(dt, 20) OVER w AS TIMESTAMP) AS sold,
           {mean_of_last(fast)} AS a, {mean_of_last(medium)} AS b, {mean_of_last(slow)} AS c
         FROM ranked {BY_DATE}
         QUALIFY "close" > a AND a > b AND b > c AND sma_momentum > 0 AND place <= {top_k}
