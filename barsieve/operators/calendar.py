@@ -73,6 +73,11 @@ def on_latest_date(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("dt") == date_literal(latest_date(rows)))
 
 
+def on_dates_of(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows whose date occurs in ``other``. This keeps all other dates out of a later join."""
+    return rows.join(F.broadcast(other.select("dt").distinct()), "dt", "left_semi")
+
+
 def days_spanned(rows: DataFrame) -> DataFrame:
     """Every calendar day from the table's earliest date through its latest."""
     bounds = rows.agg(F.min("dt").alias("first"), F.max("dt").alias("last"))

@@ -2,27 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.functions.numeric import varies
-from barsieve.sources.scratch import materialize, scratch_scope
-
-_RANGES = pa.schema([("dt", pa.date32()), ("floor", pa.float64()), ("ceiling", pa.float64())])
-_RESULT = pa.schema(
-    [
-        ("dt", pa.date32()),
-        ("values", pa.int64()),
-        ("kept", pa.int64()),
-        ("passes", pa.int32()),
-        ("mean", pa.float64()),
-        ("min", pa.float64()),
-        ("max", pa.float64()),
-    ]
-)
+from barsieve.sources.scratch import materialize
 
 
 def clip_outliers(rows: DataFrame, value: str, deviations: float) -> DataFrame:
@@ -32,32 +18,26 @@ def clip_outliers(rows: DataFrame, value: str, deviations: float) -> DataFrame:
     any, and the ``mean``, ``min`` and ``max`` of the rest.
 
     What is kept is always a range, so the values are written once and each pass is an aggregate
-    over them that returns one summary per unsettled date. No date is gathered in one task.
+    over them that leaves one summary per unsettled date. No date is gathered in one task.
     """
     if deviations <= 1:
         raise ValueError("clipping at one standard deviation or less could drop every value")
-    spark = rows.sparkSession
-    summaries, totals, passes = {}, {}, Counter()
-    with scratch_scope():
-        values = inside = materialize(rows.select("dt", value).dropna())
-        while True:
-            unsettled = []
-            for summary in _summarize(inside, value, deviations).collect():
-                summaries[summary.dt] = summary
-                totals.setdefault(summary.dt, summary.kept)
-                if summary.has_outliers:
-                    passes[summary.dt] += 1
-                    unsettled.append(summary.asDict())
-            if not unsettled:
-                break
-            ranges = spark.createDataFrame(pa.Table.from_pylist(unsettled, _RANGES))
-            is_inside = F.col(value).between(F.col("floor"), F.col("ceiling"))
-            inside = values.join(F.broadcast(ranges), "dt").where(is_inside)
-    result = [
-        {**summary.asDict(), "values": totals[day], "passes": passes[day]}
-        for day, summary in summaries.items()
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(result, _RESULT))
+    values = materialize(rows.select("dt", value).dropna())
+    is_inside = F.col(value).between(F.col("floor"), F.col("ceiling"))
+    passes = [materialize(_summarize(values, value, deviations))]
+    while not (unsettled := passes[-1].where("has_outliers")).isEmpty():
+        inside = values.join(F.broadcast(unsettled.select("dt", "floor", "ceiling")), "dt")
+        passes.append(materialize(_summarize(inside.where(is_inside), value, deviations)))
+    return (
+        reduce(DataFrame.unionByName, passes)
+        .groupBy("dt")
+        .agg(
+            F.max("kept").alias("values"),
+            F.min("kept").alias("kept"),
+            F.count_if("has_outliers").cast("int").alias("passes"),
+            *(F.min_by(name, "kept").alias(name) for name in ("mean", "min", "max")),
+        )
+    )
 
 
 def _summarize(values: DataFrame, value: str, deviations: float) -> DataFrame:

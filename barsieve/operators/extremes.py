@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsieve.functions.series import shift, so_far
+from barsieve.functions.numeric import not_nan
+from barsieve.functions.series import in_date_order
 
 
 def with_rolling_extremes(
@@ -20,35 +23,48 @@ def with_rolling_extremes(
     """
     in_block = Window.partitionBy("code", "_block")
     head = in_block.orderBy("dt").rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
-    tail = in_block.orderBy(F.desc("dt")).rowsBetween(Window.unboundedPreceding, 0)
-    carried = ("_block", "_tail_high", "_tail_low")
-
-    # SQL text, because the DataFrame API offers no day offsets on a date column.
-    expired = f"ORDER BY dt RANGE BETWEEN UNBOUNDED PRECEDING AND {days} PRECEDING"
-    after_expired = {
-        f"_after{name}": F.expr(f"last(_next{name}) OVER (PARTITION BY code {expired})")
-        for name in carried
-    }
-    on_first_bar = {f"_first{name}": F.first(name).over(so_far()) for name in carried}
+    tail = in_block.orderBy(F.desc("dt")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = in_date_order().rowsBetween(Window.unboundedPreceding, -1)
+
+    def on_last_expired_bar(name: str) -> Column:
+        # SQL text, because the DataFrame API offers no day offsets on a date column.
+        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {days} PRECEDING"
+        return F.expr(f"last({name}) OVER (PARTITION BY code ORDER BY dt {frame})")
 
-    def on_oldest_bar(name: str) -> Column:
-        """The window's oldest bar follows the last that has expired, or is the symbol's first."""
-        none_expired = F.col("_after_block").isNull()
-        return F.when(none_expired, F.col(f"_first{name}")).otherwise(F.col(f"_after{name}"))
+    def on_last_block_end(value: Column) -> Column:
+        return F.last(F.when(F.col("_ends_block"), value), ignorenulls=True).over(earlier)
 
-    def previous_block(name: str) -> Column:
-        return F.when(on_oldest_bar("_block") < F.col("_block"), on_oldest_bar(name))
+    def of_previous_block(side: str) -> Column:
+        """What follows that block's last expired bar, or all of it if none has expired."""
+        previous = F.col("_block") - 1
+        partly_inside = F.when(F.col("_expired_block") == previous, F.col(f"_rest_{side}"))
+        return partly_inside.when(F.col("_ended_block") == previous, not_nan(F.col(f"_all_{side}")))
 
+    heads = {"_head_high": F.max("high").over(head), "_head_low": F.min("low").over(head)}
+    tails = {
+        "_tail_high": F.max("high").over(tail),
+        "_tail_low": F.min("low").over(tail),
+        "_ends_block": F.count("*").over(tail) == 0,
+    }
+    # A block without values is marked, since a null would let an older block's extreme through.
+    no_value = F.lit(math.nan)
+    lookbacks = {
+        "_expired_block": on_last_expired_bar("_block"),
+        "_rest_high": on_last_expired_bar("_tail_high"),
+        "_rest_low": on_last_expired_bar("_tail_low"),
+        "_ended_block": on_last_block_end(F.col("_block")),
+        "_all_high": on_last_block_end(F.coalesce(F.greatest("_head_high", "high"), no_value)),
+        "_all_low": on_last_block_end(F.coalesce(F.least("_head_low", "low"), no_value)),
+    }
     return (
         bars.repartition("code")
         .withColumn("_block", F.floor(F.unix_date("dt") / days))
-        .withColumns({"_head_high": F.max("high").over(head), "_head_low": F.min("low").over(head)})
-        .withColumns({"_tail_high": F.max("high").over(tail), "_tail_low": F.min("low").over(tail)})
-        .withColumns({f"_next{name}": shift(name, -1) for name in carried})
-        .withColumns({**after_expired, **on_first_bar})
+        .withColumns(heads)
+        .withColumns(tails)
+        .withColumns(lookbacks)
         .select(
             *bars.columns,
-            F.greatest("_head_high", previous_block("_tail_high")).alias(high_name),
-            F.least("_head_low", previous_block("_tail_low")).alias(low_name),
+            F.greatest("_head_high", of_previous_block("high")).alias(high_name),
+            F.least("_head_low", of_previous_block("low")).alias(low_name),
         )
     )

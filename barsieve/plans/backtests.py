@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsieve.functions import series
@@ -123,6 +123,33 @@ def screen_forward_returns(
     )
 
 
+def pick_portfolio(
+    spark: SparkSession, data_dir: str, *, settings: UptrendScreen = UptrendScreen()
+) -> DataFrame:
+    """Follow money that is spread evenly over each date's picks, beside the benchmark.
+
+    Picks are bought at the close and sold at their next close, without costs, and money rests on
+    dates without any. From the first pick on, each series has its ``growth`` of 1 and its
+    ``drawdown`` from the best growth so far, both counting the ``gain`` of that date's purchase.
+    """
+    bars, index_bars = read_stock_bars(spark, data_dir), read_index_bars(spark, data_dir)
+    gain = series.forward_return(1)
+    picks = picks_of_variants([settings], bars, index_bars, {"gain": gain})
+    held = materialize(picks.groupBy("dt").agg(F.avg("gain").alias("picks")))
+    so_far = Window.partitionBy("series").orderBy("dt")
+    peak = F.greatest(F.max("growth").over(so_far), F.lit(1.0))
+    return (
+        index_bars.where(F.col("code") == settings.benchmark)
+        .select("dt", gain.alias("benchmark"))
+        .where(F.col("dt") >= held.agg(F.min("dt")).scalar())
+        .join(held, "dt", "left")
+        .unpivot("dt", ["picks", "benchmark"], "series", "gain")
+        .fillna({"gain": 0.0})
+        .withColumn("growth", F.product(1 + F.col("gain")).over(so_far))
+        .withColumn("drawdown", F.col("growth") / peak - 1)
+    )
+
+
 def threshold_sweep(
     spark: SparkSession,
     data_dir: str,

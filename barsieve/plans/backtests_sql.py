@@ -39,6 +39,25 @@ SELECT dt, coalesce({rules_except()}, false) AS passed, count(*) AS bars,
 FROM ranked WHERE gain IS NOT NULL GROUP BY ALL
 """
 
+_NEXT_GAIN = '(lead("close") OVER w - "close") / nullif("close", 0)'
+
+PORTFOLIO_GROWTH = f"""
+WITH {MARKET},
+picks AS (SELECT dt, {_NEXT_GAIN} AS earned FROM ranked {BY_DATE} QUALIFY {rules_except()}),
+market AS (
+  SELECT dt, {_NEXT_GAIN} AS earned FROM indexes WHERE code = 'kospi' {BY_DATE}
+  QUALIFY dt >= (SELECT min(dt) FROM picks)
+),
+gains AS (
+  SELECT dt, 'benchmark' AS series, coalesce(earned, 0) AS gain FROM market
+  UNION ALL
+  SELECT dt, 'picks', coalesce(avg(picks.earned), 0)
+  FROM market LEFT JOIN picks USING (dt) GROUP BY dt
+)
+SELECT *, growth / greatest(max(growth) OVER (PARTITION BY series ORDER BY dt), 1) - 1 AS drawdown
+FROM (SELECT *, product(1 + gain) OVER (PARTITION BY series ORDER BY dt) AS growth FROM gains)
+"""
+
 PICKS_BY_THRESHOLDS = f"""
 WITH {MARKET},
 grid AS (

@@ -37,7 +37,7 @@ def factor_history(
     factors = settings.factors(read_index_bars(spark, data_dir))
     table = _factor_table(BarStore(spark, store_dir), "factors", factors)
     bars = read_stock_bars(spark, data_dir)
-    table.replace(factors.history(bars), bars.count())
+    table.replace(factors.history(bars), sized_like=bars)
     return table.read()
 
 
@@ -58,7 +58,7 @@ def factor_refresh(
     table = _factor_table(store, "price_factors", factors)
     if _BUILT not in names_in(spark, table.path):
         stored = store.bars("stock")
-        table.replace(factors.history(stored), stored.count())
+        table.replace(factors.history(stored), sized_like=stored)
         touch(spark, f"{table.path}/{_BUILT}")
 
     updates = read_bar_updates(spark, data_dir)

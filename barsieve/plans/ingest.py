@@ -26,9 +26,10 @@ from barsieve.sources.tables import read_table
 
 def accepted_bars(store: BarStore, responses: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Parse responses once, quarantine the rejected ones, and give the others' bars by kind."""
-    parsed = materialize(
-        stack_kinds({kind: strict_rows(rows, kind) for kind, rows in responses.items()})
-    )
+    # Dropping repeated deliveries first also spreads a single date's bodies over all tasks.
+    distinct = {kind: rows.dropDuplicates(["seq"]) for kind, rows in responses.items()}
+    parsed = stack_kinds({kind: strict_rows(rows, kind) for kind, rows in distinct.items()})
+    parsed = materialize(parsed)
     store.quarantine(parsed)
     bars = parsed.where(F.col("fault").isNull()).select("kind", *RECORD_ORDER, *BAR_COLUMNS)
     return {kind: of_kind(bars, kind) for kind in responses}
@@ -39,11 +40,6 @@ def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed_holidays(read_table(spark, data_dir, "holiday_responses"))
 
 
-def read_distinct_stock_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed stock responses, each once however often it was delivered."""
-    return read_table(spark, data_dir, "stock_responses").dropDuplicates(["seq"])
-
-
 def ingest_stock_bars(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
@@ -52,7 +48,7 @@ def ingest_stock_bars(
     One bad record rejects its whole response, which goes to ``store_dir/quarantine``. Closed days
     and repeated bars stay; only a response that was delivered twice counts once.
     """
-    responses = {"stock": read_distinct_stock_responses(spark, data_dir)}
+    responses = {"stock": read_table(spark, data_dir, "stock_responses")}
     return accepted_bars(BarStore(spark, store_dir), responses)["stock"]
 
 

@@ -13,7 +13,7 @@ from barsieve.operators.calendar import on_latest_date, on_trading_days
 from barsieve.operators.factor_set import FactorSet
 from barsieve.operators.factors import BarReturn, Extreme, Factor, Momentum, MovingAverage
 from barsieve.operators.uptrend import UptrendScreen
-from barsieve.plans.ingest import read_distinct_stock_responses, read_holidays
+from barsieve.plans.ingest import read_holidays
 from barsieve.schemas import BAR_COLUMNS, BAR_KEY
 from barsieve.sources.responses import lenient_bars, stack_kinds, text_records
 from barsieve.sources.tables import read_bar_updates, read_index_bars, read_stock_bars, read_table
@@ -33,12 +33,12 @@ def response_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_records_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the landed stock records under the bar's column names, their figures as they came."""
-    return text_records(read_distinct_stock_responses(spark, data_dir), "stock")
+    return text_records(_distinct_stock_responses(spark, data_dir), "stock")
 
 
 def stock_records_as_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the numbers read from each landed stock record, and how many were malformed."""
-    return lenient_bars(read_distinct_stock_responses(spark, data_dir), "stock")
+    return lenient_bars(_distinct_stock_responses(spark, data_dir), "stock")
 
 
 def merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,5 +120,9 @@ def momentum_history(spark: SparkSession, data_dir: str, *, period: int = 20) ->
     return _trace(spark, data_dir, {"sma_momentum": Momentum(period)})
 
 
+def _distinct_stock_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "stock_responses").dropDuplicates(["seq"])
+
+
 def _trace(spark: SparkSession, data_dir: str, factors: Mapping[str, Factor | Column]) -> DataFrame:
     return FactorSet(factors).history(read_stock_bars(spark, data_dir)).select(*BAR_KEY, *factors)

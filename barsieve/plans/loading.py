@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barsieve.arguments import as_date
 from barsieve.functions.dates import date_literal
 from barsieve.functions.parsing import parse_iso_date
-from barsieve.operators.calendar import latest_date, on_trading_days
+from barsieve.operators.calendar import latest_date, on_dates_of, on_trading_days
 from barsieve.operators.uptrend import UptrendScreen
 from barsieve.operators.versions import keep_last
 from barsieve.plans.ingest import accepted_bars, read_holidays
@@ -97,8 +97,8 @@ def reload_sessions(
     requests = read_table(spark, data_dir, "load_requests").where(F.col("dt_text").isNotNull())
     day = parse_iso_date(F.col("dt_text"))
     append_new(requests.where(day.isNull()), f"{store.root}/invalid_requests", ["request_id"])
-    days = F.broadcast(requests.select(day.alias("dt")).distinct())
-    _load(store, data_dir, lambda responses: responses.join(days, "dt", "left_semi"))
+    days = requests.select(day.alias("dt"))
+    _load(store, data_dir, lambda responses: on_dates_of(responses, days))
     return store.all_bars()
 
 

@@ -39,12 +39,12 @@ def rise_classifier(
     *,
     train_until: date | str = "2024-02-29",
     horizon: int = 20,
-    ridge: float = 1.0,
+    ridge: float = 0.02,
 ) -> DataFrame:
     """Score the bars after ``train_until`` with the chance of a higher close ``horizon`` bars on.
 
-    The model learns only from bars whose outcome was known by that day. Neighbouring bars share
-    most of their outcome and the features overlap, so the default ``ridge`` penalty is strong.
+    The model learns only from bars whose outcome was known by that day. The features overlap,
+    so a light ``ridge`` penalty keeps their weights steady when there are few symbols.
     """
     cutoff = date_literal(as_date(train_until))
     outcome = {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -9,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsieve.functions.series import shift
-from barsieve.operators.calendar import with_closed_flags
+from barsieve.operators.calendar import on_dates_of, on_trading_days, with_closed_flags
+from barsieve.operators.splits import adjust_for_splits
+from barsieve.operators.versions import describe_changes, keep_last
 from barsieve.plans.ingest import read_holidays
-from barsieve.schemas import BAR_KEY, FIGURES, PRICES
-from barsieve.sources.responses import KINDS, stack_kinds, with_verdict
+from barsieve.schemas import BAR_COLUMNS, BAR_KEY, FIGURES, PRICES
+from barsieve.sources.responses import KINDS, RECORD_ORDER, stack_kinds, strict_rows, with_verdict
 from barsieve.sources.tables import read_index_bars, read_stock_bars, read_table
 
 
@@ -76,6 +79,35 @@ def bar_quality_audit(
     return within_bar.unionByName(jumps)
 
 
+def stale_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List stored stock bars that differ from the exchange's newest sound answer for their date.
+
+    A catch-up does not go back to older dates, so these are the dates to ask the loader for again.
+    """
+    landed = read_table(spark, data_dir, "stock_responses")
+    stored = read_stock_bars(spark, data_dir)
+    answers = on_trading_days(on_dates_of(landed, stored), read_holidays(spark, data_dir))
+    records = strict_rows(answers, "stock").where(F.col("fault").isNull())
+    newest = keep_last(records.select(*RECORD_ORDER, *BAR_COLUMNS), BAR_KEY, RECORD_ORDER)
+    changes = describe_changes(on_dates_of(stored, landed), newest)
+    return changes.where(F.col("outcome") == "update").drop("outcome")
+
+
+def split_adjusted_bars(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ratios: Sequence[float] = (2.0, 3.0, 4.0, 5.0, 10.0),
+    tolerance: float = 0.1,
+    max_gap_days: int = 10,
+) -> DataFrame:
+    """Restate the stock bars for the share splits that their prices reveal.
+
+    Left as stored, a split looks like a crash and keeps a symbol out of the screen for a year.
+    """
+    return adjust_for_splits(read_stock_bars(spark, data_dir), ratios, tolerance, max_gap_days)
+
+
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how far each series reaches, and how many stored stock sessions it is behind."""
     tables = {"stock": read_stock_bars(spark, data_dir), "index": read_index_bars(spark, data_dir)}

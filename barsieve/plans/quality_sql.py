@@ -1,6 +1,7 @@
 """What the audits return, in DuckDB SQL."""
 
 from barsieve.plans.shared_sql import BARS, BY_DATE, FIGURES, HOLIDAYS, IS_OPEN, RESPONSES
+from barsieve.plans.updates_sql import CHANGED_FIELDS
 
 RESPONSE_VERDICTS = f"""
 WITH {HOLIDAYS}, {RESPONSES},
@@ -37,6 +38,37 @@ UNPIVOT (holds FOR issue IN (null_figure, negative_figure, zero_price, bad_range
 WHERE holds
 """
 
+STALE_BARS = f"""
+WITH {BARS}, {HOLIDAYS}, {RESPONSES},
+answered AS (
+  FROM sound_records WHERE kind = 'stock' AND {IS_OPEN}
+  QUALIFY row_number() OVER (PARTITION BY dt, code ORDER BY seq DESC, record_no DESC) = 1
+)
+SELECT dt, code, seq, {CHANGED_FIELDS} AS changed_fields,
+  s."close" AS old_close, u."close" AS new_close
+FROM answered u JOIN stocks s USING (dt, code) WHERE changed_fields <> ''
+"""
+
+SPLIT_ADJUSTED_BARS = f"""
+WITH {BARS},
+moves AS (
+  SELECT *, open / nullif(lag(open) OVER w, 0) AS open_move,
+    "close" / nullif(lag("close") OVER w, 0) AS close_move, dt - lag(dt) OVER w AS gap
+  FROM stocks {BY_DATE}
+),
+steps AS (SELECT unnest([2, 3, 4, 5, 10, 1 / 2, 1 / 3, 1 / 4, 1 / 5, 1 / 10]) AS step),
+adjusted AS (
+  SELECT *, coalesce(product(step) OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1)
+    AS adjustment
+  FROM moves LEFT JOIN steps
+    ON abs(open_move / step - 1) <= 0.1 AND abs(close_move / step - 1) <= 0.1 AND gap <= 10
+  {BY_DATE}
+)
+SELECT dt, code, COLUMNS(['open', 'high', 'low', 'close']) * adjustment,
+  volume / adjustment AS volume, volume_valued, adjustment
+FROM adjusted
+"""
+
 SERIES_REACH = f"""
 WITH {BARS},
 series AS (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsieve.operators.calendar import on_dates_of
 from barsieve.operators.versions import describe_changes, keep_last, revisions
 from barsieve.schemas import BAR_KEY, FIGURES
 from barsieve.sources.store import BarStore
@@ -35,7 +36,7 @@ def upsert_bars(spark: SparkSession, data_dir: str, *, store_dir: str | None = N
 def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what merging the log would insert, update or leave unchanged. Nothing is written."""
     updates = read_bar_updates(spark, data_dir)
-    stored = _on_dates_of(read_stock_bars(spark, data_dir), updates)
+    stored = on_dates_of(read_stock_bars(spark, data_dir), updates)
     return describe_changes(stored, keep_last(updates, BAR_KEY, ["seq"]))
 
 
@@ -46,9 +47,4 @@ def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     is an open end.
     """
     updates = read_bar_updates(spark, data_dir)
-    return revisions(_on_dates_of(read_stock_bars(spark, data_dir), updates), updates)
-
-
-def _on_dates_of(bars: DataFrame, updates: DataFrame) -> DataFrame:
-    # One row per day is broadcast, and keeps all other dates out of the join by key.
-    return bars.join(F.broadcast(updates.select("dt").distinct()), "dt", "left_semi")
+    return revisions(on_dates_of(read_stock_bars(spark, data_dir), updates), updates)

@@ -14,11 +14,12 @@ UPDATED_STOCK_TABLE = f"WITH {STORED}, {UPDATES} FROM updated_stocks"
 _CHANGED = ", ".join(
     f"""if(u."{name}" IS DISTINCT FROM s."{name}", '{name}', NULL)""" for name in schemas.FIGURES
 )
+CHANGED_FIELDS = f"concat_ws(',', {_CHANGED})"
 
 CHANGE_LOG = f"""
 WITH {STORED}, {UPDATES},
 compared AS (
-  SELECT dt, code, seq, s.code IS NULL AS is_new, concat_ws(',', {_CHANGED}) AS changed,
+  SELECT dt, code, seq, s.code IS NULL AS is_new, {CHANGED_FIELDS} AS changed,
     s."close" AS old_close, u."close" AS new_close
   FROM last_updates u LEFT JOIN stored_stocks s USING (dt, code)
 )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barsieve.limits import is_small
+from barsieve.limits import TASK_ROWS, limit
 from barsieve.operators.versions import keep_first, keep_last
 from barsieve.schemas import BAR_KEY
 from barsieve.sources.files import OwnFolder, names_in, touch
@@ -69,19 +69,19 @@ class PartitionedTable:
             rows = rows.where(~self._within(self.partitions_of(staged))).unionByName(staged)
         return rows if partitions is None else rows.where(self._within(partitions))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """Names of the partitions that the rows fall in."""
-        values = rows.select(self.partition).distinct().select(F.col(self.partition).cast("string"))
-        return [value for (value,) in values.collect()]
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """The partitions that the rows fall in, by name, each with its number of rows."""
+        counts = rows.groupBy(self.partition).count()
+        return dict(counts.select(F.col(self.partition).cast("string"), "count").collect())
 
-    def replace(self, rows: DataFrame, row_count: int | None = None) -> None:
+    def replace(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
         """Replace the partitions that ``rows`` has and keep the others.
 
-        The rows must not be read from this table; use ``upsert`` for that. If they are costly to
-        count, give ``row_count``; it only decides how the write is spread over tasks.
+        The rows must not be read from this table; use ``upsert`` for that. They are counted to
+        spread the write over tasks, unless a cheaper frame that they are ``sized_like`` is given.
         """
         self._recover()
-        self._overwrite(self._conform(rows), row_count)
+        self._overwrite(self._conform(rows), sized_like)
 
     def upsert(self, batch: DataFrame, order: Sequence[str] = ()) -> None:
         """Add a batch, replacing stored rows whole. Within the batch the last by ``order`` wins."""
@@ -127,10 +127,14 @@ class PartitionedTable:
     def _read_staged(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder)
 
-    def _overwrite(self, rows: DataFrame, row_count: int | None = None) -> None:
-        if is_small(rows, row_count or rows.count()):
-            # A small write is limited by the files that it opens, so all cores share them.
-            spread = rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition)
+    def _overwrite(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
+        sizes = self.partitions_of(rows if sized_like is None else sized_like)
+        if not sizes:
+            return
+        if max(sizes.values()) <= limit(self.spark, TASK_ROWS):
+            # Small partitions cost by the file, not by the byte, so all cores share them.
+            tasks = min(len(sizes), self.spark.sparkContext.defaultParallelism)
+            spread = rows.repartition(tasks, self.partition)
         else:
             # Adaptive execution splits a large partition over as many writers as it needs.
             spread = rows.hint("rebalance", self.partition)

@@ -1,8 +1,9 @@
 import math
+import random
 from datetime import date, timedelta
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -24,8 +25,13 @@ from barsieve.plans import histories, snapshots
 from barsieve.schemas import INPUT_TABLES
 from tests.support import bar, bars_frame, days_from, frame, june, rows_of
 
+# Each example is a Spark job, so there are few of them and failures are not shrunk.
 few_examples = settings(
-    max_examples=6, deadline=None, database=None, suppress_health_check=list(HealthCheck)
+    max_examples=6,
+    phases=[Phase.explicit, Phase.generate],
+    deadline=None,
+    database=None,
+    suppress_health_check=list(HealthCheck),
 )
 
 # Per symbol, its price on each day that it traded, counted from some first day.
@@ -36,6 +42,15 @@ markets = st.lists(
 )
 
 
+def patchy_market(seed):
+    """Hundreds of symbols, from ones that trade daily to ones that hardly ever have a price."""
+    rng = random.Random(seed)
+    return [
+        {day: rng.choice([None, rng.randrange(9)]) for day in rng.sample(range(46), 1 + size % 46)}
+        for size in range(400)
+    ]
+
+
 def as_bars(market, first=june(1)):
     return [
         bar(first + timedelta(offset), f"S{number}", price)
@@ -81,6 +96,8 @@ def test_a_bar_exactly_52_weeks_old_is_outside_the_window(spark, either_plan):
 
 @few_examples
 @given(market=markets, days=st.integers(1, 15), include_own=st.booleans())
+@example(market=patchy_market(1), days=3, include_own=False)
+@example(market=patchy_market(2), days=8, include_own=True)
 def test_rolling_extremes_equal_a_scan_of_each_window(spark, market, days, include_own):
     # These dates straddle 1970, where day numbers change their sign.
     bars = as_bars(market, first=date(1969, 12, 10))
@@ -100,6 +117,7 @@ def test_rolling_extremes_equal_a_scan_of_each_window(spark, market, days, inclu
 
 @few_examples
 @given(market=markets)
+@example(market=patchy_market(3))
 def test_snapshot_equals_the_last_date_of_the_history(spark, either_plan, market):
     every_day = dict(enumerate(range(46)))
     current = [{**prices, 45: 4} for prices in market]

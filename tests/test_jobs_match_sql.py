@@ -62,6 +62,8 @@ STATEMENTS = {
     quality.response_audit: quality_sql.RESPONSE_VERDICTS,
     quality.bar_quality_audit: quality_sql.BAR_ISSUES,
     quality.high_water_mark: quality_sql.SERIES_REACH,
+    quality.stale_bars: quality_sql.STALE_BARS,
+    quality.split_adjusted_bars: quality_sql.SPLIT_ADJUSTED_BARS,
     snapshots.price_factor: snapshots_sql.LATEST_FIELDS,
     snapshots.sma_factor: snapshots_sql.LATEST_AVERAGES,
     snapshots.extreme_factor: snapshots_sql.LATEST_EXTREMES,
@@ -94,6 +96,7 @@ STATEMENTS = {
     backtests.rule_breadth: backtests_sql.RULE_BREADTH,
     backtests.screen_entries_exits: backtests_sql.ENTRIES_AND_EXITS,
     backtests.screen_forward_returns: backtests_sql.FORWARD_RETURNS,
+    backtests.pick_portfolio: backtests_sql.PORTFOLIO_GROWTH,
     backtests.threshold_sweep: backtests_sql.PICKS_BY_THRESHOLDS,
     backtests.factor_decile_returns: backtests_sql.DECILE_RETURNS,
     response_streams.stream_load_responses: response_streams_sql.STREAMED_TABLES,
