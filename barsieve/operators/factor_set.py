@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -80,19 +80,19 @@ class FactorSet:
         bars: DataFrame,
         sessions: Sessions | None = None,
         *,
-        symbols: DataFrame | None = None,
+        symbols: Sequence[str] | None = None,
     ) -> DataFrame:
         """``dt``, ``code`` and the factors of each symbol that has a bar on the latest session.
 
         ``sessions`` are the table's dates; cut them short to see the factors of an earlier day.
-        ``symbols`` narrows the work to the codes in that frame.
+        A short list of ``symbols`` narrows the work, and lets the scan skip what lacks them.
         """
         sessions = Sessions.of(bars) if sessions is None else sessions
         day = date_literal(sessions.latest)
         wanted = {name: factor.latest(sessions) for name, factor in self._of_kind(Factor).items()}
         bars = bars.where(F.col("dt") <= day)
         if symbols is not None:
-            table = _latest_by_sorting(bars.join(symbols, "code", "left_semi"), wanted)
+            table = _latest_by_sorting(bars.where(F.col("code").isin(list(symbols))), wanted)
         elif is_small(bars, sessions.table_rows):
             table = _latest_by_sorting(bars, wanted)
         else:

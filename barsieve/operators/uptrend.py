@@ -24,6 +24,9 @@ from barsieve.sources.scratch import materialize
 
 _WINDOW_SETTINGS = ("fast_window", "medium_window", "slow_window", "weeks")
 
+# A top list up to this long is collected, so that its codes can be pushed into a scan.
+_MOST_LISTED_SYMBOLS = 2_000
+
 
 def all_of(rules: Iterable[Column]) -> Column:
     """The conjunction of one or more rules, nested evenly so that long lists stay shallow."""
@@ -125,13 +128,17 @@ class UptrendScreen:
         table the leaders are found first, and the long windows are computed for them alone.
         """
         sessions = Sessions.of(bars if as_of is None else bars.where(F.col("dt") <= as_of))
-        if is_small(bars, sessions.table_rows):
+        if is_small(bars, sessions.table_rows) or self.top_k > _MOST_LISTED_SYMBOLS:
             snapshot = self.factors(index_bars).snapshot(bars, sessions)
             return top_symbols(snapshot, "rs", self.top_k).where(self.passes_price_rules())
-        leaders = materialize(self.latest_leaders(bars, index_bars, sessions))
-        leaders = broadcast_if_small(leaders, self.top_k)
-        snapshot = self.price_factors().snapshot(bars, sessions, symbols=leaders)
-        return snapshot.join(leaders, list(BAR_KEY)).where(self.passes_price_rules())
+        leaders = self.latest_leaders(bars, index_bars, sessions).toArrow()
+        codes = leaders["code"].to_pylist()
+        return (
+            self.price_factors()
+            .snapshot(bars, sessions, symbols=codes)
+            .join(bars.sparkSession.createDataFrame(leaders), list(BAR_KEY))
+            .where(self.passes_price_rules())
+        )
 
     def picks_by_date(self, bars: DataFrame, index_bars: DataFrame) -> DataFrame:
         """The bars that pass on any date, with factors. A date without a benchmark bar has none."""

@@ -47,6 +47,7 @@ def leader_groups(
     """Group the ``k`` relative-strength leaders into families whose returns move together."""
     if k > TILE_SYMBOLS:
         raise ValueError(f"leaders are compared in one matrix, so k can be at most {TILE_SYMBOLS}")
-    leaders = top_symbols(rs_factor(spark, data_dir, benchmark=benchmark), "rs", k).select("code")
-    bars = read_stock_bars(spark, data_dir).join(F.broadcast(leaders), "code", "left_semi")
+    leaders = top_symbols(rs_factor(spark, data_dir, benchmark=benchmark), "rs", k)
+    codes = [leader.code for leader in leaders.collect()]
+    bars = read_stock_bars(spark, data_dir).where(F.col("code").isin(codes))
     return linked_groups(with_returns(bars, "gain"), min_dates, min_correlation)

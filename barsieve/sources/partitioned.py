@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from barsieve.limits import TASK_ROWS, limit
 from barsieve.operators.versions import keep_first, keep_last
@@ -24,7 +24,7 @@ class PartitionedTable:
 
     Only the partitions that a batch touches are read and rewritten. Spark replaces a partition by
     dropping the old one first, so a merge is saved whole under ``_staged`` before it is applied.
-    If the job stops in between, readers see the staged rows and the next writer applies them.
+    If the job stops in between, ``read`` shows the staged rows and the next writer applies them.
 
     With a ``base`` the table is a writable copy of that read-only frame, made lazily: a partition
     is copied when it is first written to, and is read from the base until then.
@@ -151,10 +151,9 @@ class PartitionedTable:
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order and types; columns that they lack are null."""
         present = set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({f'`{field.name}`' if field.name in present else 'NULL'} "
-                f"AS {field.dataType.simpleString()}) AS `{field.name}`"
-                for field in self.schema
-            )
-        )
+
+        def cast(field: StructField) -> str:
+            value = f"`{field.name}`" if field.name in present else "NULL"
+            return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
+
+        return rows.selectExpr(*map(cast, self.schema))

@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         # A zone far from UTC, with daylight saving, so that any dependence on it shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
+        "spark.sql.maxMetadataStringLength": "1000",
     }
     session = local_session(**settings)
     session.sparkContext.setLogLevel("ERROR")

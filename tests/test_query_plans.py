@@ -40,10 +40,10 @@ def test_work_after_the_windows_reuses_their_partitioning(spark, sample_dir, pla
     assert plan_of(job(spark, sample_dir)).count("Exchange hashpartitioning") == 1
 
 
-def test_a_large_screen_sorts_only_the_leaders_bars(spark, sample_dir, large_plans, plan_of):
+def test_a_large_screen_reads_only_the_leaders_bars(spark, sample_dir, large_plans, plan_of):
     plan = plan_of(screens.trend_screen(spark, sample_dir))
     assert plan.count("Exchange hashpartitioning") == 1
-    assert re.search(r"BroadcastHashJoin .*LeftSemi", plan.split("Exchange hashpartitioning")[1])
+    assert re.search(r"PushedFilters: .*In\(code", plan)
 
 
 def test_top_lists_are_cut_before_each_shuffle(spark, sample_dir, plan_of):
