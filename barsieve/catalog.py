@@ -30,11 +30,25 @@ from barsieve.streaming import responses as response_streams
 from barsieve.streaming import updates as update_streams
 
 _MODULES = (
-    *(loading, ingest, updates, calendar, quality),
-    *(snapshots, histories, strength, signals),
-    *(screens, single_rules, backtests, tuning),
-    *(response_streams, update_streams),
-    *(estimates, comovement, models, inspection),
+    loading,
+    ingest,
+    updates,
+    calendar,
+    quality,
+    snapshots,
+    histories,
+    strength,
+    signals,
+    screens,
+    single_rules,
+    backtests,
+    tuning,
+    response_streams,
+    update_streams,
+    estimates,
+    comovement,
+    models,
+    inspection,
 )
 
 # A job is a public function of these modules whose first parameters are ``spark, data_dir``.

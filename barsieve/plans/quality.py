@@ -119,18 +119,16 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     # One row per kind and date of either table: bounded by the calendar, and so broadcast.
     newest_first = Window.partitionBy("kind").orderBy(F.desc("dt"))
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-    own_date = F.when(F.array_contains("held_by", F.col("kind")), F.col("dt"))
     dates = (
-        bars.select("kind", "dt")
-        .distinct()
-        .groupBy("dt")
-        .agg(F.collect_set("kind").alias("held_by"))
-        .withColumn("kind", F.explode(F.lit(list(tables))))
+        bars.groupBy("dt")
+        .agg(*(F.bool_or(F.col("kind") == kind).alias(kind) for kind in tables))
+        .withColumn("is_session", F.col("stock"))
+        .unpivot(["dt", "is_session"], list(tables), "kind", "is_held")
         .select(
             "kind",
             F.col("dt").alias("last_dt"),
-            F.max(own_date).over(newest_first).alias("table_last_dt"),
-            F.count_if(F.array_contains("held_by", "stock")).over(later).alias("sessions_behind"),
+            F.max(F.when(F.col("is_held"), F.col("dt"))).over(newest_first).alias("table_last_dt"),
+            F.count_if("is_session").over(later).alias("sessions_behind"),
         )
     )
     return series.join(F.broadcast(dates), ["kind", "last_dt"]).select(
