@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,20 +27,29 @@ def with_lead_in(
     and the ``days_back`` days before it. Gaps can stretch a number of bars over any span, so
     symbols with too few bars in the recent dates are given their whole history.
     """
-    symbols, earliest = starts.agg(F.count("*"), F.min("since")).first()
-    starts = broadcast_if_small(starts, symbols)
-    if not symbols:
-        return bars.join(starts, "code").limit(0)
     sessions = Sessions.of(bars)
-    by_bars = sessions.before(earliest).last(bars_back).earliest or earliest
-    cutoff = min(by_bars, earliest - timedelta(days_back))
-    # Finding the short symbols takes a pass, which pays only if most dates can then be left out.
-    if 2 * len(sessions.before(cutoff)) < len(sessions) or is_small(bars, sessions.table_rows):
-        return bars.join(starts, "code")
-
-    recent = bars.where(F.col("dt") >= cutoff).join(starts, "code")
-    is_earlier = F.col("dt") < F.col("since")
-    lead_in = recent.groupBy("code", "since").agg(F.count_if(is_earlier).alias("n"))
-    short = materialize(lead_in.where(F.col("n") < bars_back).drop("n"))
-    older = bars.where(F.col("dt") < cutoff).join(broadcast_if_small(short, short.count()), "code")
-    return recent.unionByName(older)
+    symbols_by_start = dict(starts.groupBy("since").count().collect())
+    symbols = sum(symbols_by_start.values())
+
+    def cutoff(since: date) -> date:
+        by_bars = sessions.before(since).last(bars_back).earliest or since
+        return min(by_bars, since - timedelta(days_back))
+
+    # Finding the short symbols takes a pass, which pays only if most bars can then be left out.
+    left_out = sum(n * len(sessions.before(cutoff(since))) for since, n in symbols_by_start.items())
+    if 2 * left_out <= symbols * len(sessions) or is_small(bars, sessions.table_rows):
+        return bars.join(broadcast_if_small(starts, symbols), "code")
+
+    cutoffs = {"since": list(symbols_by_start), "cutoff": list(map(cutoff, symbols_by_start))}
+    starts = starts.join(F.broadcast(bars.sparkSession.createDataFrame(pa.table(cutoffs))), "since")
+    is_recent = F.col("dt") >= F.col("cutoff")
+    recent = (
+        bars.where(F.col("dt") >= min(cutoffs["cutoff"]))
+        .join(broadcast_if_small(starts, symbols), "code")
+        .where(is_recent)
+    )
+    lead_in = F.count_if(F.col("dt") < F.col("since"))
+    counted = recent.groupBy(*starts.columns).agg(lead_in.alias("lead_in"))
+    short = materialize(counted.where(F.col("lead_in") < bars_back).drop("lead_in"))
+    older = bars.join(broadcast_if_small(short, short.count()), "code").where(~is_recent)
+    return recent.unionByName(older).drop("cutoff")

@@ -23,6 +23,9 @@ from barsieve.schemas import BAR_KEY
 # Rules checked in one pass over the snapshot. More would outgrow Spark's generated code.
 _RULES_PER_PASS = 50
 
+# Deeper products would overflow the stack of Spark's planner and take all other rules down.
+_DEEPEST_PRODUCT = 300
+
 
 class RuleError(ValueError):
     """A rule is not well-formed; the message says why."""
@@ -67,7 +70,9 @@ class RuleReader:
         # An overflow times 0 is NaN, which has to fail comparisons as null does.
         return not_nan(self._product(node))
 
-    def _product(self, node: Any) -> Column:
+    def _product(self, node: Any, depth: int = 0) -> Column:
+        if depth > _DEEPEST_PRODUCT:
+            raise RuleError("the rule is nested too deeply")
         match node:
             case {"op": "factor", "name": str(name)}:
                 if name not in self._names:
@@ -76,7 +81,7 @@ class RuleReader:
             case {"op": "constant", "value": float(number)}:
                 return F.lit(number)
             case {"op": "mult", "args": [left, right]}:
-                return self._product(left) * self._product(right)
+                return self._product(left, depth + 1) * self._product(right, depth + 1)
         raise RuleError(f"expected a value, found {_describe(node)}")
 
     def _among_top(self, value: Any, k: float) -> Column:

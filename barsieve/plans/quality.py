@@ -27,9 +27,9 @@ def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def counted(kind: str) -> DataFrame:
-        judged = with_verdict(read_table(spark, data_dir, f"{kind}_responses"), kind)
+        checked = with_verdict(read_table(spark, data_dir, f"{kind}_responses"), kind)
         records = F.array_size("records").alias("records")
-        return judged.select("seq", "dt", records, "bad_records", "fault")
+        return checked.select("seq", "dt", records, "bad_records", "fault")
 
     deliveries = stack_kinds({kind: counted(kind) for kind in KINDS})
     responses = deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("deliveries"))

@@ -72,6 +72,7 @@ def saved_screens(
     reader = RuleReader(snapshot, factors.names)
     rules, invalid = {}, []
     saved = read_table(spark, data_dir, "saved_screens").select("screen_id", "rule_json")
+    # Rules are written by hand and become part of the plan, so they are read here.
     for screen_id, rule_json in saved.collect():
         try:
             rules[screen_id] = reader.read(rule_json)

@@ -192,7 +192,7 @@ def test_lead_in_leaves_out_old_bars_except_across_gaps(spark, large_plans):
     bars = bars_frame(spark, [bar(day, code, 1) for code, life in lives.items() for day in life])
     starts = frame(spark, "code STRING, since DATE", [("DAILY", june(30)), ("GAP", june(29))])
     assert rows_of(with_lead_in(bars, starts, bars_back=2, days_back=4), "code", "dt") == [
-        *(("DAILY", day) for day in days[-6:]),
+        *(("DAILY", day) for day in days[-5:]),
         *(("GAP", day) for day in lives["GAP"]),
     ]
 

@@ -1,5 +1,6 @@
 import json
 from datetime import date
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,10 @@ def snapshot(spark):
 CLOSE = factor("close")
 
 
+def nested_product(depth):
+    return reduce(lambda product, _: rule("mult", constant(1), product), range(depth), CLOSE)
+
+
 @pytest.mark.parametrize(
     ("malformed", "reason"),
     [
@@ -91,6 +96,7 @@ CLOSE = factor("close")
         (rule("gt", CLOSE, factor("code")), "unknown factor"),
         (rule("topk", CLOSE, constant(2.5)), "positive whole"),
         (rule("topk", CLOSE, CLOSE), "topk"),
+        (rule("gt", nested_product(400), CLOSE), "too deeply"),
     ],
 )
 def test_malformed_rules_are_explained(snapshot, malformed, reason):
@@ -104,9 +110,6 @@ def test_many_rules_are_all_run(snapshot):
 
 
 def test_deeply_nested_rules_run(snapshot):
-    product = CLOSE
-    for _ in range(100):
-        product = rule("mult", constant(1), product)
-    text = json.dumps(rule("gt", product, constant(0)))
+    text = json.dumps(rule("gt", nested_product(300), constant(0)))
     text = '{"op": "and", "args": [' * 1_000 + text + "]}" * 1_000
     assert rows_of(snapshot.where(RuleReader(snapshot, ["close"]).read(text)), "code") == [("A",)]
