@@ -81,7 +81,7 @@ def similar_pairs(
     # Rounding moves each coordinate by at most half a step, which bounds how far a vector turns.
     turn = math.asin(min(math.sqrt(length) / (2 * _BYTE_RANGE), 1))
     tiles = _into_tiles(materialize(_hashed(vectors, planes)), tile_symbols)
-    candidates = _close_in_tiles(tiles, math.cos(min(angle + 2 * turn, math.pi))).distinct()
+    candidates = _close_in_tiles(tiles, math.cos(min(angle + 2 * turn, math.pi)))
     return (
         candidates.join(vectors.toDF("code_a", "a"), "code_a")
         .join(vectors.toDF("code_b", "b"), "code_b")
@@ -109,7 +109,7 @@ def _hashed(vectors: DataFrame, planes: np.ndarray) -> DataFrame:
 
 def _into_tiles(hashed: DataFrame, tile_symbols: int) -> DataFrame:
     """Split crowded buckets into parts. In a tile two parts meet, or one meets itself."""
-    members = hashed.select("code", "rounded", F.posexplode("buckets").alias("band", "bucket"))
+    members = hashed.select("*", F.posexplode("buckets").alias("band", "bucket"))
     needed = F.ceil(F.count("*") / tile_symbols)
     sizes = members.groupBy("band", "bucket").agg(needed.alias("parts"))
     crowded = materialize(sizes.where(F.col("parts") > 1))
@@ -119,23 +119,31 @@ def _into_tiles(hashed: DataFrame, tile_symbols: int) -> DataFrame:
         .withColumn("part", F.pmod(F.xxhash64("code"), parts))
         .withColumn("met", F.explode(F.sequence(F.lit(0), parts - 1)))
         .withColumns({"left": F.least("part", "met"), "right": F.greatest("part", "met")})
-        .drop("parts", "met")
+        .withColumn("earlier_buckets", F.slice("buckets", 1, F.col("band")))
+        .drop("parts", "met", "buckets")
     )
 
 
 def _close_in_tiles(tiles: DataFrame, min_cosine: float) -> DataFrame:
-    def close_pairs(tile: pd.DataFrame) -> pd.DataFrame:
-        rounded = np.frombuffer(b"".join(tile["rounded"]), np.int8).reshape(len(tile), -1)
-        matrix = rounded.astype(np.float32)
+    """The close pairs, each given once: by the first band in which the two share a bucket."""
+
+    def close_pairs(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("part")
+        rounded = np.frombuffer(b"".join(tile["rounded"].to_pylist()), np.int8)
+        matrix = rounded.reshape(len(tile), -1).astype(np.float32)
         matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-        left, right = (np.flatnonzero(tile["part"] == tile[side]) for side in ("left", "right"))
+        part = tile["part"].to_numpy()
+        left, right = (np.flatnonzero(part == tile[side].to_numpy()) for side in ("left", "right"))
         rows, columns = np.nonzero(matrix[left] @ matrix[right].T >= min_cosine)
-        codes = tile["code"].to_numpy()
-        apart = left[rows] != right[columns]
-        return pd.DataFrame({"a": codes[left[rows[apart]]], "b": codes[right[columns[apart]]]})
+        a, b = left[rows], right[columns]
+        is_new = a < b
+        earlier = tile["earlier_buckets"].combine_chunks().flatten().to_numpy()
+        for buckets in earlier.reshape(len(tile), -1).T:
+            is_new &= buckets[a] != buckets[b]
+        return pa.table({"a": tile["code"].take(a[is_new]), "b": tile["code"].take(b[is_new])})
 
     by_tile = tiles.groupBy("band", "bucket", "left", "right")
-    pairs = by_tile.applyInPandas(close_pairs, "a STRING, b STRING")
+    pairs = by_tile.applyInArrow(close_pairs, "a STRING, b STRING")
     return pairs.select(F.least("a", "b").alias("code_a"), F.greatest("a", "b").alias("code_b"))
 
 

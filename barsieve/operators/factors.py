@@ -182,6 +182,7 @@ class RelativeStrength(Factor):
     def last_shared(self, sessions: Sessions) -> tuple[Sessions, Column]:
         """The sessions through the latest one with a benchmark bar, and that bar's return."""
         own_bars = self.index_bars.where(F.col("code") == self.benchmark)
+        # One series has at most one bar a day, so it is as small as ``sessions``.
         closes = dict(own_bars.select("dt", "close").collect())
         day = max(closes.keys() & set(sessions.dates), default=date.min)
         day_before = max((other for other in closes if other < day), default=None)
