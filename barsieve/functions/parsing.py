@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts also take padding, exponents, "NaN" and partial dates, so text is matched first.
-_FIGURE = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
+_FIGURE = r"-?[0-9]+(?:\.[0-9]+)?"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -20,7 +20,13 @@ def _without_commas(text: Column) -> Column:
 
 def is_malformed_figure(text: Column) -> Column:
     """Whether the text is present but is no number such as ``-27,150.5``. Never null."""
-    return text.isNotNull() & ~_without_commas(text).rlike(_FIGURE)
+    return text.isNotNull() & ~_without_commas(text).rlike(rf"\A{_FIGURE}\z")
+
+
+def any_malformed_figure(texts: Sequence[Column]) -> Column:
+    """Whether any of several figures is malformed, found with one match instead of one each."""
+    joined = F.concat_ws(" ", *(F.coalesce(text, F.lit("0")) for text in texts))
+    return ~_without_commas(joined).rlike(rf"\A{' '.join([_FIGURE] * len(texts))}\z")
 
 
 def cast_figure(text: Column) -> Column:

@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
-from operator import add, or_
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.functions.parsing import (
+    any_malformed_figure,
     cast_figure,
     is_malformed_figure,
     json_records,
@@ -99,8 +100,8 @@ def with_verdict(responses: DataFrame, kind: str) -> DataFrame:
     layout = FORMATS[kind]
 
     def is_bad(record: Column) -> Column:
-        figures = (is_malformed_figure(record[field]) for field in layout.figure_fields.values())
-        return reduce(or_, figures, record[layout.name_field].isNull())
+        figures = [record[field] for field in layout.figure_fields.values()]
+        return record[layout.name_field].isNull() | any_malformed_figure(figures)
 
     parsed = _computed_once(responses, "records", _used_records(layout))
     counted = _computed_once(parsed, "bad_records", F.array_size(F.filter("records", is_bad)))

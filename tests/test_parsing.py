@@ -1,12 +1,14 @@
 """The malformed texts here are made up for the tests."""
 
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from barsieve.arguments import as_date
 from barsieve.functions.parsing import (
+    any_malformed_figure,
     is_malformed_figure,
     json_records,
     parse_figure,
@@ -28,6 +30,14 @@ def test_figures(spark):
     assert flags == {**dict.fromkeys(good, False), **dict.fromkeys(bad, True)}
 
 
+def test_checking_figures_together_equals_checking_each(spark):
+    texts = ["1", "-2,000.5", None, "", " ", "1 2", "3 ", "-", "4\n"]
+    rows = frame(spark, "a STRING, b STRING, c STRING", product(texts, repeat=3))
+    figures = [rows[name] for name in rows.columns]
+    one_by_one = F.greatest(*map(is_malformed_figure, figures))
+    assert rows.where(any_malformed_figure(figures) == one_by_one).count() == len(texts) ** 3
+
+
 INVALID_DATES = [
     *("2023-02-29", "0000-01-01"),
     *("2024-6-5", "20240605", " 2024-06-05", "2024-06-05\n", ""),
