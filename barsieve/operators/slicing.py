@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsieve.functions.planning import computed_once
 from barsieve.limits import BROADCAST_ROWS, TASK_ROWS, broadcast_if_small, limit
 from barsieve.sources.scratch import materialize
 
@@ -21,7 +22,7 @@ def with_cuts_below(rows: DataFrame, value: str, cuts: str, most_cuts: int, name
     for power in reversed(range(most_cuts.bit_length())):
         step = 1 << power
         is_below = F.get(cuts, found + (step - 1)) < F.col(value)
-        rows = rows.withColumn(name, F.when(is_below, found + step).otherwise(found))
+        rows = rows.withColumn(name, computed_once(F.when(is_below, found + step).otherwise(found)))
     return rows
 
 

@@ -22,6 +22,7 @@ from barsieve.functions.parsing import (
     parse_figure,
     parse_iso_date,
 )
+from barsieve.functions.planning import computed_once
 from barsieve.schemas import BENCHMARK, FIGURES
 
 HTTP_OK = 200
@@ -103,8 +104,9 @@ def with_verdict(responses: DataFrame, kind: str) -> DataFrame:
         figures = [record[field] for field in layout.figure_fields.values()]
         return record[layout.name_field].isNull() | any_malformed_figure(figures)
 
-    parsed = _computed_once(responses, "records", _used_records(layout))
-    counted = _computed_once(parsed, "bad_records", F.array_size(F.filter("records", is_bad)))
+    parsed = responses.withColumn("records", computed_once(_used_records(layout)))
+    bad_records = F.array_size(F.filter("records", is_bad))
+    counted = parsed.withColumn("bad_records", computed_once(bad_records))
     return counted.withColumn(
         "fault",
         F.when(~F.col("status").eqNullSafe(HTTP_OK), "bad_status")
@@ -188,7 +190,7 @@ def holiday_entries(holiday_responses: DataFrame) -> DataFrame:
     text = F.col("record")[HOLIDAY_FIELD]
     day = parse_iso_date(text)
     return (
-        _computed_once(holiday_responses, "records", records)
+        holiday_responses.withColumn("records", computed_once(records))
         .select("*", F.posexplode_outer("records").alias("position", "record"))
         .where(unreadable | F.col("position").isNotNull())
         .select(
@@ -220,8 +222,3 @@ def _record_identity(layout: ResponseFormat) -> list[Column]:
         code = F.create_map(*(F.lit(text) for pair in layout.series.items() for text in pair))[code]
     record_no = F.col("position") + 1
     return [F.col("seq"), record_no.alias("record_no"), F.col("dt"), code.alias("code")]
-
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    # Spark copies a projected expression into every filter on it, but not a generated one.
-    return rows.withColumn(name, F.explode(F.array(value)))

@@ -100,17 +100,15 @@ def test_a_bar_exactly_52_weeks_old_is_outside_the_window(spark, either_plan):
 @example(market=patchy_market(2), days=8, include_own=True)
 def test_rolling_extremes_equal_a_scan_of_each_window(spark, market, days, include_own):
     # These dates straddle 1970, where day numbers change their sign.
-    bars = as_bars(market, first=date(1969, 12, 10))
+    first = date(1969, 12, 10)
+    bars = as_bars(market, first)
     expected = {}
-    for row in bars:
-        window = [
-            other["high"]
-            for other in bars
-            if other["code"] == row["code"]
-            and other["high"] is not None
-            and (0 if include_own else 1) <= (row["dt"] - other["dt"]).days < days
-        ]
-        expected[row["dt"], row["code"]] = (max(window, default=None), min(window, default=None))
+    for number, prices in enumerate(market):
+        for day in prices:
+            ages = range(0 if include_own else 1, days)
+            window = {prices.get(day - age) for age in ages} - {None}
+            extremes = (max(window, default=None), min(window, default=None))
+            expected[first + timedelta(day), f"S{number}"] = extremes
     result = with_rolling_extremes(bars_frame(spark, bars), days, "h", "l", include_own=include_own)
     assert {(row.dt, row.code): (row.h, row.l) for row in result.collect()} == expected
 

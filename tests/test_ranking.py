@@ -68,3 +68,9 @@ def test_slices_are_ordered_and_only_those_of_one_value_are_large(spark, crowded
     assert all(earlier[2] < later[1] for earlier, later in zip(slices, slices[1:]))
     assert all(low == high for number, low, high, _ in slices if number % 2)
     assert max(size for number, _, _, size in slices if number % 2 == 0) <= 200
+
+
+def test_a_date_with_tens_of_thousands_of_slices_is_still_planned_and_ranked(spark, large_plans):
+    size = 100_000
+    rows = spark.range(size).selectExpr("1 AS dt", "string(id) AS code", "double(id) AS value")
+    assert with_standing(rows, "value").where("lower = value").count() == size
