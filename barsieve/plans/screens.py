@@ -60,14 +60,19 @@ def saved_screens(
     spark: SparkSession,
     data_dir: str,
     *,
+    user_factors: Sequence[str] = (),
     store_dir: str | None = None,
     settings: UptrendScreen = UptrendScreen(),
 ) -> DataFrame:
-    """Run all users' saved rules over one snapshot of the eight factors.
+    """Run all users' saved rules over the eight factors and any named ``user_factors``.
 
     A rule that is not well-formed is logged, reported in ``store_dir/invalid_screens`` and skipped.
     """
     factors = settings.factors(read_index_bars(spark, data_dir))
+    if user_factors:
+        values = read_table(spark, data_dir, "user_factors")
+        for name in user_factors:
+            factors = factors.register(name, Supplied(values, name))
     snapshot = materialize(factors.snapshot(read_stock_bars(spark, data_dir)))
     reader = RuleReader(snapshot, factors.names)
     rules, invalid = {}, []

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from barsieve import (
     Extreme,
+    Factor,
     FactorSet,
+    Latest,
     Momentum,
     MovingAverage,
     Price,
@@ -19,6 +21,7 @@ from barsieve import (
     apply_per_symbol,
     indicator,
 )
+from barsieve.functions.series import shift
 from barsieve.operators.extremes import with_rolling_extremes
 from barsieve.operators.lead_in import with_lead_in
 from barsieve.plans import histories, snapshots
@@ -178,6 +181,22 @@ def test_an_unusable_supplied_value_hides_older_ones(spark):
     assert rows_of(factors.snapshot(bars)) == [(june(6), "A", None)]
 
 
+def test_a_new_kind_of_factor_works_in_histories_and_snapshots(spark, either_plan):
+    class PreviousVolume(Factor):
+        def history(self, name):
+            return shift("volume")
+
+        def latest(self, sessions):
+            return Latest(F.max(F.when(F.col("age") == 1, F.col("volume"))), bars=2)
+
+    lives = {"DAILY": (3, 4, 5), "GAP": (3, 5)}
+    bars = bars_frame(spark, [bar(june(day), code, day) for code in lives for day in lives[code]])
+    factors = FactorSet({"before": PreviousVolume()})
+    last_date = factors.history(bars).where(F.col("dt") == june(5))
+    for table in (last_date, factors.snapshot(bars)):
+        assert rows_of(table, "code", "before") == [("DAILY", 4), ("GAP", 3)]
+
+
 def test_a_users_nan_becomes_null(spark):
     factors = FactorSet({"close": Price()}).register("root", F.sqrt("close"))
     bars = bars_frame(spark, [bar(june(3), "A", 4), bar(june(3), "B", -4)])

@@ -9,7 +9,7 @@ from barsieve import UptrendScreen, read_index_bars, read_stock_bars
 from barsieve.operators.saved_rules import RuleError, RuleReader, matches
 from barsieve.plans import screens, snapshots_sql
 from tests.awkward_market import constant, factor, rule
-from tests.support import frame, june, rows_of, run_sql
+from tests.support import bar, frame, june, rows_of, run_sql, write_tables
 
 
 def test_price_thresholds_are_strict(spark):
@@ -69,6 +69,18 @@ def test_saved_screens_equal_a_row_by_row_evaluation(spark, data_dir, store_dir)
     assert rows_of(report, "screen_id") == sorted(invalid)
 
 
+def test_saved_rules_can_use_a_users_factor_once_it_is_registered(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        stock_bars=[bar(june(3), code, 1) for code in "AB"],
+        user_factors=[(1, "roe", june(1), "A", 0.1), (2, "roe", june(1), "B", 0.2)],
+        saved_screens=[(7, None, json.dumps(rule("topk", factor("roe"), constant(1))))],
+    )
+    assert rows_of(screens.saved_screens(spark, data_dir)) == []
+    picks = screens.saved_screens(spark, data_dir, user_factors=["roe"])
+    assert rows_of(picks) == [(7, june(3), "B")]
+
+
 @pytest.fixture
 def snapshot(spark):
     rows = [(june(3), "A", 60), (june(3), "B", 0)]
