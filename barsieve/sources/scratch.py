@@ -6,6 +6,8 @@ broadcasts it only when it is under ``spark.sql.autoBroadcastJoinThreshold``.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,36 +21,57 @@ _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope",
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a one-machine session may go without the setting."""
+    """The session's checkpoint folder.
+
+    Only a one-machine session may go without the setting. It gets a temporary folder, which is
+    removed when the process ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="barsieve-"))
+    temporary = tempfile.mkdtemp(prefix="barsieve-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """An unused folder in the shared one, which the enclosing ``scratch_scope`` will remove."""
+    folder = OwnFolder(spark, shared_folder(spark), label)
+    made = _made_in_scope.get()
+    if made is not None:
+        made.append(folder)
+    return folder
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for jobs that were given nowhere to write."""
-    return OwnFolder(spark, shared_folder(spark), label).path
+    return scratch_folder(spark, label).path
+
+
+class ScratchTable:
+    """``rows`` computed once and written to the shared folder. A loop removes its spent ones."""
+
+    def __init__(self, rows: DataFrame):
+        self._folder = scratch_folder(rows.sparkSession, "table")
+        rows.write.parquet(self._folder.path)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._folder.path)
+
+    def remove(self) -> None:
+        self._folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, write them to the shared folder and return them as read back."""
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), "table")
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(folder)
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return ScratchTable(rows).rows
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables materialized inside the block when it ends."""
+    """Remove the scratch tables and folders made inside the block when it ends."""
     made: list[OwnFolder] = []
     token = _made_in_scope.set(made)
     try:
