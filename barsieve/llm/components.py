@@ -1,0 +1,52 @@
+"""Connected components of a graph of any size, by alternating large-star and small-star steps.
+
+See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barsieve.llm.steps import spread_join, step_table
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """``(node, root)`` for each node but the least of its component, which is the ``root``.
+
+    ``links`` has two columns of nodes. The rounds needed grow with the logarithm of a component's
+    size, also along chains, and the number of links never grows.
+    """
+    ends = links.columns
+    downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    table = step_table(downward.where("node != root").distinct())
+    while not _only_stars(table.rows):
+        for step in (_large_star, _small_star):
+            spent, table = table, step_table(step(table.rows).distinct())
+            spent.remove()
+    return table.rows
+
+
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("least"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move the lower end of each link to that end's least neighbour."""
+    least = _least_neighbours(links).withColumnRenamed("node", "root")
+    moved = spread_join(links, least, "root", "left")
+    return moved.select("node", F.coalesce("least", "root").alias("root"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its lower neighbours to the least of them."""
+    joined = spread_join(links, _least_neighbours(links), "node")
+    upper = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
+    return joined.select(upper.alias("node"), F.col("least").alias("root"))
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether no node that points down has a second link."""
+    ends = links.select(F.posexplode(F.array("root", "node")).alias("points_down", "end"))
+    per_node = ends.groupBy("end").agg(F.max("points_down").alias("down"), F.count("*").alias("n"))
+    return per_node.where("down = 1 AND n > 1").count() == 0

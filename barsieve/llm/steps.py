@@ -1,0 +1,68 @@
+"""Building blocks of jobs that take many steps: written tables, broadcasts and salted joins."""
+
+from __future__ import annotations
+
+import pickle
+from typing import Any
+
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barsieve.limits import TASK_ROWS, broadcast_if_small, limit
+from barsieve.sources.scratch import ScratchTable
+
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def step_table(rows: DataFrame) -> ScratchTable:
+    """Write one step's result to the shared folder and let Spark free the step's shuffle files.
+
+    Left alone they stay until a garbage collection, so a job would need disk for all of its steps.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLE_FILES)
+    settings.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        return ScratchTable(rows)
+    finally:
+        settings.set(_FREE_SHUFFLE_FILES, before)
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """``rows`` as read back from a ``step_table``."""
+    return step_table(rows).rows
+
+
+class _WithCode:
+    """Unpickles as the value that it wraps, even where that value's class cannot be imported."""
+
+    def __init__(self, value: Any):
+        self.value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_object(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast an object of this package. The caller has to know a bound on its size."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+def spread_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``table`` that has one row per key, salting the keys that flood ``rows``.
+
+    A flooded key gets as many lanes as its rows need tasks. ``rows`` is read up to three times.
+    """
+    task_rows = limit(rows.sparkSession, TASK_ROWS)
+    if rows.count() <= task_rows:
+        return rows.join(table, key, how)
+    needed = F.ceil(F.count("*") / task_rows)
+    flooded = written(rows.groupBy(key).agg(needed.alias("_lanes")).where("_lanes > 1"))
+    flooded = broadcast_if_small(flooded, flooded.count())
+    lanes = F.coalesce("_lanes", F.lit(1))
+    one_lane = F.pmod(F.xxhash64(*rows.columns), lanes).alias("_lane")
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane")
+    spread = rows.join(flooded, key, "left").select(*rows.columns, one_lane)
+    copied = table.join(flooded, key, "left").select(*table.columns, every_lane)
+    return spread.join(copied, [key, "_lane"], how).drop("_lane")
