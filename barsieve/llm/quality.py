@@ -120,21 +120,13 @@ def _with_gain(ngrams: DataFrame, total: Column, if_unseen: Column) -> DataFrame
     return ngrams.select("gram", "seen", probability.alias("probability"), gain.alias("gain"))
 
 
+@dataclass(frozen=True)
 class _ModelSummary:
-    """The frequent n-grams and the Bloom filter: ten megabytes at the default limits."""
-
-    def __init__(self, weights: DataFrame):
-        most = limit(weights.sparkSession, BROADCAST_ROWS) // 8
-        frequent = weights.orderBy(F.desc("seen"), "gram").limit(most).drop("seen").toArrow()
-        self.frequent = frequent["gram"].combine_chunks()
-        self.weights = np.append(frequent["weight"].to_numpy(), 0)
+    """The frequent n-grams with their weights, and the Bloom filter: ten megabytes by default."""
 
-        word = F.shiftrightunsigned("gram", 64 - _FILTER_BITS).alias("word")
-        bits = F.expr("shiftleft(1L, int(gram >> 32 & 63)) | shiftleft(1L, int(gram >> 38 & 63))")
-        words = weights.groupBy(word).agg(F.bit_or(bits).alias("bits"))
-        words = written(words).toArrow()
-        self.filter = np.zeros(1 << _FILTER_BITS, np.uint64)
-        self.filter[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    frequent: pa.Array
+    weights: np.ndarray
+    filter: np.ndarray
 
     def resolve(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weight of each frequent n-gram, else 0, and which others the model may know."""
@@ -144,6 +136,17 @@ class _ModelSummary:
         return self.weights[places], (places < 0) & (may_be_known > 0)
 
 
+def _summarize(weights: DataFrame) -> _ModelSummary:
+    most = limit(weights.sparkSession, BROADCAST_ROWS) // 8
+    frequent = written(weights.orderBy(F.desc("seen"), "gram").limit(most)).toArrow()
+    word = F.shiftrightunsigned("gram", 64 - _FILTER_BITS).alias("word")
+    bits = F.expr("shiftleft(1L, int(gram >> 32 & 63)) | shiftleft(1L, int(gram >> 38 & 63))")
+    words = written(weights.groupBy(word).agg(F.bit_or(bits).alias("bits"))).toArrow()
+    bloom = np.zeros(1 << _FILTER_BITS, np.uint64)
+    bloom[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return _ModelSummary(frequent["gram"].combine_chunks(), np.append(frequent["weight"], 0), bloom)
+
+
 def _tokens_to_score(texts: pa.Array, order: int) -> Tokens:
     """A word that repeats the two before it is unknown, or stuffing would pass for fluency."""
     tokens = Tokens(texts, order)
@@ -157,7 +160,7 @@ def _perplexities(docs: DataFrame, key: Column, model: TrustedModel) -> DataFram
     spark, order = docs.sparkSession, model.order
     keyed = docs.select(key.alias("key"), F.col("doc_id").cast("long"), "lang", "text")
     texts = keyed.select("key.*", "doc_id", F.col("lang").cast("string"), "text")
-    summary = broadcast_object(spark, _ModelSummary(model.weights))
+    summary = broadcast_object(spark, _summarize(model.weights))
 
     # Each shard is copied to as many lanes as the corpus needs, and a chunk of texts uses one lane.
     # So a group of the join is bounded on both sides, however often some n-gram occurs.
