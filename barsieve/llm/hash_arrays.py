@@ -1,6 +1,6 @@
 """Read-only tables from 64-bit hashes to a few integers, kept as sorted arrays and memory-mapped.
 
-A table has one Arrow file per shard. Its entries are sorted by bucket, a few to each, and then by
+A table is a folder with one Arrow file per shard. Entries are sorted by bucket and then by
 32 bits of their hash, which are all that is stored of it. Equal values are stored once. An entry
 takes about six bytes, and about one absent hash in 500 million is mistaken for a present one.
 
@@ -41,7 +41,7 @@ def _narrow(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max()))
 
 
-def write_shard(folder: str, name: str, shard: int, hashes: np.ndarray, values: np.ndarray) -> None:
+def write_shard(folder: str, shard: int, hashes: np.ndarray, values: np.ndarray) -> None:
     """In a task: store distinct ``hashes`` with ``values``, which has one line per field.
 
     The file appears whole or not at all, and a task that is run again writes the same content.
@@ -66,7 +66,7 @@ def write_shard(folder: str, name: str, shard: int, hashes: np.ndarray, values:
     draft = f"{path}/_{uuid.uuid4().hex}"
     with system.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
         writer.write_batch(batch)
-    system.move(draft, f"{path}/{name}-{shard}.arrow")
+    system.move(draft, f"{path}/{shard}.arrow")
 
 
 def make_mappable(spark: SparkSession, folder: str) -> None:
@@ -80,7 +80,6 @@ class HashTable:
     """Where a table's shards are. Shards that got no entry are ``empty`` and have no file."""
 
     folder: str
-    name: str
     fields: int
     shards: int
     empty: frozenset[int]
@@ -109,7 +108,7 @@ class MappedTable:
         if shard not in self.mapped:
             if len(self.mapped) >= _MOST_MAPPED:
                 self.mapped.popitem()
-            with pa.memory_map(f"{self.folder}/{self.table.name}-{shard}.arrow") as file:
+            with pa.memory_map(f"{self.folder}/{shard}.arrow") as file:
                 batch = pa.ipc.open_file(file).get_batch(0)
             self.mapped[shard] = [column.values.to_numpy() for column in batch.columns]
         return self.mapped[shard]

@@ -36,7 +36,8 @@ _START_ID, _FIRST_WORD_ID = 1, 2
 # What the unigram baseline adds to every count.
 _BASELINE_SMOOTHING = 0.1
 
-# What a task reports of its shard: entries, their total count, and how many have counts 1 to 4.
+# What a task reports of its shard: the entries that have a count, their total, and how many have
+# counts 1 to 4. N-grams of start tokens are contexts only, and have no count.
 _TALLIES = ("entries", "total", "n1", "n2", "n3", "n4")
 _REPORT = ", ".join(f"{name} long" for name in ("shard", *_TALLIES))
 
@@ -68,8 +69,7 @@ def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
     """
     require_count("order", order)
     spark, texts = docs.sparkSession, docs.select("text")
-    folder = new_folder(spark, "language-model")
-    vocabulary = _count_words(texts, folder)
+    vocabulary = _count_words(texts)
     longest = Grouping(shards_for(spark, vocabulary.tally.total), partial(_summed, order))
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,21 +81,22 @@ def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
 
     blocks, grouping, levels, spent = texts.mapInArrow(count_ngrams, BLOCKS), longest, [], None
     for length in range(order, 0, -1):
+        folder = new_folder(spark, f"{length}-grams")
         lower = Grouping(longest.shards, partial(_summed, length - 1))
         finish = partial(_finish_shard, folder, length, lower)
         stored = step_table(grouping.apply(blocks, finish, f"{_REPORT}, {BLOCKS}"))
         if spent:
             spent.remove()
         fields = 1 if length == order else 5
-        levels.insert(0, _level(stored.rows, folder, f"{length}-grams", fields, grouping.shards))
+        levels.insert(0, _level(stored.rows, folder, fields, grouping.shards))
         blocks, grouping, spent = stored.rows, lower, stored
     spent.remove()
-    make_mappable(spark, folder)
     return LanguageModel(vocabulary, tuple(levels))
 
 
-def _count_words(texts: DataFrame, folder: str) -> Level:
+def _count_words(texts: DataFrame) -> Level:
     """Frequent words get small ids, which makes the records of n-grams pack well."""
+    folder = new_folder(texts.sparkSession, "words")
     shards = shards_for(texts.sparkSession, estimated_words(texts))
     grouping = Grouping(shards, partial(_summed, 1))
 
@@ -110,11 +111,11 @@ def _count_words(texts: DataFrame, folder: str) -> Level:
         hashes, (_, counts) = _totals(1, records)
         ranks = np.argsort(np.argsort(counts, kind="stable")[::-1])
         ids = (ranks * shards + shard + _FIRST_WORD_ID).astype(np.uint64)
-        write_shard(folder, "words", shard, hashes, np.array([ids, counts]))
+        write_shard(folder, shard, hashes, np.array([ids, counts]))
         return _report(shard, counts)
 
     reports = written(grouping.apply(texts.mapInArrow(count, BLOCKS), finish, _REPORT))
-    return _level(reports, folder, "words", 2, shards)
+    return _level(reports, folder, 2, shards)
 
 
 def _ids_and_counts(tokens: Tokens, vocabulary: MappedTable) -> tuple[np.ndarray, np.ndarray]:
@@ -149,28 +150,30 @@ def _finish_shard(
 ) -> pa.Table:
     """Store one shard of n-grams, and send on what they tell about the next shorter ones."""
     hashes, records = _totals(length, records)
-    write_shard(folder, f"{length}-grams", shard, hashes, records[length:])
+    write_shard(folder, shard, hashes, records[length:])
     counts = records[length]
     if length == 1:
         return with_blocks(_report(shard, counts))
     zero = np.zeros_like(counts)
-    suffixes = [*records[1:length], zero + 1, zero, zero, zero, zero]
+    suffixes = [*records[1:length], counts > 0, zero, zero, zero, zero]
     contexts = [*records[: length - 1], zero, counts, counts == 1, counts == 2, counts > 2]
     sent = (lower.send(np.array(fields, np.uint64)) for fields in (suffixes, contexts))
     return with_blocks(_report(shard, counts), *sent)
 
 
 def _report(shard: int, counts: np.ndarray) -> pa.Table:
-    figures = shard, len(counts), counts.sum(), *((counts == n).sum() for n in (1, 2, 3, 4))
+    figures = shard, (counts > 0).sum(), counts.sum(), *((counts == n).sum() for n in (1, 2, 3, 4))
     return pa.table({name: [int(value)] for name, value in zip(("shard", *_TALLIES), figures)})
 
 
-def _level(reports: DataFrame, folder: str, name: str, fields: int, shards: int) -> Level:
+def _level(reports: DataFrame, folder: str, fields: int, shards: int) -> Level:
     """Add up the reports, of which there is one for each shard."""
     sums = (F.coalesce(F.sum(figure), F.lit(0)).alias(figure) for figure in _TALLIES)
     tally, filled = reports.agg(F.struct(*sums), F.collect_list("shard")).first()
     empty = frozenset(range(shards)).difference(filled)
-    return Level(HashTable(folder, name, fields, shards, empty), tally)
+    if filled:
+        make_mappable(reports.sparkSession, folder)
+    return Level(HashTable(folder, fields, shards, empty), tally)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
