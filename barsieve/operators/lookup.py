@@ -6,27 +6,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.limits import BROADCAST_ROWS, TASK_ROWS, broadcast_if_small, limit
-from barsieve.sources.scratch import materialize
+from barsieve.sources.scratch import written
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Inner join to a stored ``table`` with one row per key. Copies of a row may come back as one.
 
-    A small table is broadcast. Otherwise each flooded key is spread over as many tasks as its rows
-    need, by a hash of the whole row, and its one row of the table is copied to each of them.
+    A small table is broadcast, and a larger one takes a ``spread_join``.
     """
-    spark = rows.sparkSession
-    if table.count() <= limit(spark, BROADCAST_ROWS):
+    if table.count() <= limit(rows.sparkSession, BROADCAST_ROWS):
         return rows.join(F.broadcast(table), key)
+    return spread_join(rows.distinct(), table, key)
 
-    needed = F.ceil(F.count("*") / limit(spark, TASK_ROWS))
-    flooded = materialize(rows.groupBy(key).agg(needed.alias("_tasks")).where("_tasks > 1"))
-    flooded = broadcast_if_small(flooded, flooded.count())
-    tasks = F.coalesce("_tasks", F.lit(1))
 
-    def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        return frame.join(flooded, key, "left").withColumn("_salt", salt).drop("_tasks")
+def spread_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``table`` that has one row per key, salting the keys that flood ``rows``.
 
-    spread = salted(rows.distinct(), F.pmod(F.xxhash64(*rows.columns), tasks))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return spread.join(copied, [key, "_salt"]).drop("_salt")
+    A flooded key gets as many lanes as its rows need tasks. ``rows`` is read up to three times.
+    """
+    task_rows = limit(rows.sparkSession, TASK_ROWS)
+    if rows.count() <= task_rows:
+        return rows.join(table, key, how)
+    needed = F.ceil(F.count("*") / task_rows)
+    flooded = written(rows.groupBy(key).agg(needed.alias("_lanes")).where("_lanes > 1"))
+    flooded = broadcast_if_small(flooded, flooded.count())
+    lanes = F.coalesce("_lanes", F.lit(1))
+    one_lane = F.pmod(F.xxhash64(*rows.columns), lanes).alias("_lane")
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane")
+    spread = rows.join(flooded, key, "left").select(*rows.columns, one_lane)
+    copied = table.join(flooded, key, "left").select(*table.columns, every_lane)
+    return spread.join(copied, [key, "_lane"], how).drop("_lane")
