@@ -24,8 +24,9 @@ from tokenizers import Tokenizer
 from barsieve.arguments import require_count
 from barsieve.llm.arrays import offsets_of, run_starts
 from barsieve.llm.corpus import whole_text
-from barsieve.llm.steps import broadcast_object, written
+from barsieve.llm.shipping import broadcast_object
 from barsieve.llm.words import text_chunks
+from barsieve.sources.scratch import written
 
 # So many tokens at each end of a window have to agree. Cutting a text moves the boundaries of the
 # splitting rule by a few characters at most, and within a word BPE is settled by neighbouring pairs.

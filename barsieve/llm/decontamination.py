@@ -23,8 +23,9 @@ from barsieve.limits import BROADCAST_ROWS, limit
 from barsieve.llm.arrays import find_sorted, hash_columns, run_starts
 from barsieve.llm.corpus import document_key, estimated_words, without
 from barsieve.llm.expressions import SPANS, merged_spans
-from barsieve.llm.steps import broadcast_object, written
+from barsieve.llm.shipping import broadcast_object
 from barsieve.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, Words, text_chunks
+from barsieve.sources.scratch import written
 
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 

@@ -26,9 +26,8 @@ from barsieve.llm.blocks import BLOCKS, Grouping, shards_for, with_blocks
 from barsieve.llm.corpus import estimated_words
 from barsieve.llm.hash_arrays import HashTable, MappedTable, make_mappable, write_shard
 from barsieve.llm.kneser_ney import START, Tokens, discounts
-from barsieve.llm.steps import step_table, written
 from barsieve.llm.words import text_chunks
-from barsieve.sources.scratch import new_folder
+from barsieve.sources.scratch import new_folder, step_table, written
 
 # Unknown words have id 0.
 _START_ID, _FIRST_WORD_ID = 1, 2

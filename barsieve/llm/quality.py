@@ -28,8 +28,9 @@ from barsieve.llm.arrays import find_sorted, hash_columns, run_starts
 from barsieve.llm.blocks import BLOCKS, pack, unpack, with_blocks
 from barsieve.llm.corpus import document_key, estimated_words, sample_ids, sampled_texts, without
 from barsieve.llm.kneser_ney import UNKNOWN, Tokens, discounts
-from barsieve.llm.steps import broadcast_object, step_table, written
+from barsieve.llm.shipping import broadcast_object
 from barsieve.llm.words import text_chunks
+from barsieve.sources.scratch import step_table, written
 
 # Weights are whole multiples of this, so that their sums do not depend on the order of adding.
 _WEIGHT_UNIT = 2.0**-24

@@ -25,8 +25,8 @@ from barsieve.llm.arrays import find_sorted, hash_columns, mix, offsets_of, run_
 from barsieve.llm.blocks import BLOCKS, Grouping, shards_for, with_blocks
 from barsieve.llm.corpus import document_key, estimated_words
 from barsieve.llm.expressions import SPANS
-from barsieve.llm.steps import step_table, written
 from barsieve.llm.words import Words, text_chunks
+from barsieve.sources.scratch import step_table, written
 
 # The fields of a window's record.
 _DOC, _TAG, _START, _HASH, _STATE = range(5)
