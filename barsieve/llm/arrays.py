@@ -32,6 +32,38 @@ def hash_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
     return reduce(mix, columns, SEED)
 
 
+def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A hash of two hashes in order. It is much cheaper than ``mix``, but Spark has no equal."""
+    state = first * _P1
+    state ^= state >> 32
+    state += second
+    state *= _P2
+    return state
+
+
+def sort_order(*columns: np.ndarray) -> np.ndarray:
+    """The indexes that sort rows by their ``uint64`` columns, the first one leading.
+
+    NumPy sorts values several times faster than indexes. So each row's leading bits and its index
+    are put in one value, and only if the bits did not all fit is the result sorted once more.
+    """
+    count = len(columns[0])
+    keys = np.arange(count, dtype=np.uint64)
+    index_bits, free_bits = count.bit_length(), 64 - count.bit_length()
+    for column in columns if count else ():
+        values = column - column.min()
+        width = int(values.max()).bit_length()
+        if width and free_bits > 0:
+            values >>= max(width - free_bits, 0)
+            values <<= max(free_bits - width, 0) + index_bits
+            keys |= values
+        free_bits -= width
+    keys.sort()
+    keys &= (1 << index_bits) - 1
+    order = keys.view(np.int64)
+    return order if free_bits >= 0 else order[np.lexsort([c[order] for c in reversed(columns)])]
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Where each run of equal neighbouring rows starts."""
     starts = np.ones(len(columns[0]), bool)
@@ -39,6 +71,22 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def equal_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes of the hashes that occur more than once, equal ones together, and each run's start."""
+    order = sort_order(hashes)
+    rising = hashes[order]
+    follows_equal = np.zeros(len(order) + 1, bool)
+    follows_equal[1:-1] = rising[1:] == rising[:-1]
+    repeated = np.flatnonzero(follows_equal[:-1] | follows_equal[1:])
+    return order[repeated], np.flatnonzero(~follows_equal[repeated])
+
+
+def sliding(values: np.ndarray, width: int) -> list[np.ndarray]:
+    """All windows of ``width`` neighbouring values, as one column for each place in the window."""
+    count = max(len(values) - width + 1, 0)
+    return [values[shift : shift + count] for shift in range(width)]
+
+
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """Where consecutive pieces of these sizes start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

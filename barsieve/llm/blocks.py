@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.limits import TASK_ROWS, limit
-from barsieve.llm.arrays import grouped
+from barsieve.llm.arrays import offsets_of
 
 BLOCKS = "route long, block binary"
 
 # The most blocks that one batch of records is cut into. Smaller ones would not compress.
 _FAN_OUT = 1024
 
+# So many records are dealt out at a time, which keeps them in the processor's cache.
+_CACHED_RECORDS = 1 << 15
+
 
 def shards_for(spark: SparkSession, records: int) -> int:
     """Enough shards for each to fit in a task, and to keep the cores busy if there is work."""
@@ -40,14 +44,32 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 def pack(routes: np.ndarray, records: np.ndarray) -> pa.Table:
     """One block per route. Blocks are smallest if the records' first field rises."""
     compressor = zstandard.ZstdCompressor(level=1)
+    first = routes.min() if len(routes) else 0
+    ordered, bounds = _in_route_order(routes - first, records)
     blocks = {
-        route: _compressed(records.take(members, axis=1), compressor)
-        for route, members in grouped(routes)
+        route: _compressed(ordered[:, start:end], compressor)
+        for route, (start, end) in enumerate(pairwise(bounds.tolist()), first)
+        if start < end
     }
     columns = pa.array(blocks, pa.int64()), pa.array(blocks.values(), pa.binary())
     return pa.table(columns, names=["route", "block"])
 
 
+def _in_route_order(routes: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable counting sort of the records, and where each route's records start."""
+    bounds = offsets_of(np.bincount(routes))
+    ordered, free = np.empty(records.shape, np.uint64), bounds[:-1].copy()
+    for start in range(0, len(routes), _CACHED_RECORDS):
+        piece = routes[start : start + _CACHED_RECORDS]
+        order = start + np.argsort(piece.astype(np.min_scalar_type(len(free))), kind="stable")
+        sizes = np.bincount(piece, minlength=len(free))
+        places = np.repeat(free - offsets_of(sizes)[:-1], sizes) + np.arange(len(piece))
+        for target, field in zip(ordered, records):
+            target[places] = field[order]
+        free += sizes
+    return ordered, bounds
+
+
 def _compressed(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     records[0, 1:] = np.diff(records[0])
     widths = [(most.bit_length() + 7) // 8 for most in records.max(axis=1).tolist()]
@@ -57,7 +79,7 @@ def _compressed(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> by
     # The n-th bytes of one field resemble each other, so they are coded together.
     for field, width in zip(records.view(np.uint8), widths):
         for byte in range(width):
-            parts.append(stream.compress(field[byte::8].tobytes()))
+            parts.append(stream.compress(field[byte::8].copy()))
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 
@@ -67,15 +89,14 @@ def unpack(table: pa.Table) -> np.ndarray:
     blocks = table["block"].to_pylist()
     counts = [int.from_bytes(block[:4]) for block in blocks]
     fields = blocks[0][4]
-    records = np.empty((fields, sum(counts)), np.uint64)
+    records = np.zeros((fields, sum(counts)), np.uint64)
     decompressor, start = zstandard.ZstdDecompressor(), 0
     for block, count in zip(blocks, counts):
-        used = np.arange(8) < np.frombuffer(block, np.uint8, fields, 5)[:, None]
-        planes = np.frombuffer(decompressor.decompress(block[5 + fields :]), np.uint8)
-        spread = np.zeros((fields, count, 8), np.uint8)
-        spread.transpose(0, 2, 1)[used] = planes.reshape(-1, count)
-        part = records[:, start : start + count]
-        part[:] = spread.view(np.uint64)[:, :, 0]
+        data = np.frombuffer(decompressor.decompress(block[5 + fields :]), np.uint8)
+        part, planes = records[:, start : start + count], iter(data.reshape(-1, count))
+        for field, width in zip(part.view(np.uint8), block[5 : 5 + fields]):
+            for byte in range(width):
+                field[byte::8] = next(planes)
         np.cumsum(part[0], out=part[0])
         start += count
     return records

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from barsieve.arguments import require_count
 from barsieve.limits import BROADCAST_ROWS, limit
-from barsieve.llm.arrays import find_sorted, hash_columns, run_starts
+from barsieve.llm.arrays import chain, find_sorted, run_starts, sliding
 from barsieve.llm.corpus import document_key, estimated_words, without
 from barsieve.llm.expressions import SPANS, merged_spans
 from barsieve.llm.shipping import broadcast_object
@@ -32,14 +32,9 @@ _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 def winnow(hashes: np.ndarray, window_words: int, gram_words: int) -> np.ndarray:
     """The least k-gram hash of the window that starts at each word, where one fits."""
-
-    def shifted(values: np.ndarray, width: int) -> list[np.ndarray]:
-        count = max(len(values) - width + 1, 0)
-        return [values[shift : shift + count] for shift in range(width)]
-
     gram_words = min(gram_words, window_words)
-    grams = hash_columns(shifted(hashes, gram_words))
-    return reduce(np.minimum, shifted(grams, window_words - gram_words + 1))
+    grams = reduce(chain, sliding(hashes, gram_words))
+    return reduce(np.minimum, sliding(grams, window_words - gram_words + 1))
 
 
 class _ItemWindows:

@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from barsieve.llm.arrays import grouped, hash_columns, offsets_of
+from barsieve.llm.arrays import grouped, hash_columns, offsets_of, sort_order
 from barsieve.llm.blocks import shard_of
 
 _BUCKET_ENTRIES = 8
@@ -48,8 +48,10 @@ def write_shard(folder: str, shard: int, hashes: np.ndarray, values: np.ndarray)
     """
     count = len(hashes) // _BUCKET_ENTRIES + 1
     buckets, checks = shard_of(hashes * _SCATTER, count), hashes.astype(np.uint32)
-    order = np.argsort(buckets << 32 | checks)
-    _, examples, kinds = np.unique(hash_columns(values), return_index=True, return_inverse=True)
+    order = sort_order((buckets << 32 | checks).view(np.uint64))
+    kinds = pa.array(hash_columns(values)).dictionary_encode().indices.to_numpy()
+    examples = np.empty(kinds.max() + 1, np.int64)
+    examples[kinds] = np.arange(len(kinds))
     arrays = {
         "bounds": _narrow(offsets_of(np.bincount(buckets, minlength=count))),
         "checks": checks[order],

@@ -124,13 +124,12 @@ def token_round_trip(
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a checksum of the words that stay."""
-    result = remove_repeated_passages(read_corpus_table(spark, data_dir))
-    single_spaced = F.trim(F.regexp_replace(whole_text(), r"\s{2,}|[\x09-\x0D]", " "))
+    result = remove_repeated_passages(read_corpus_table(spark, data_dir), keep_layout=False)
     return result.select(
         "doc_id",
         "n_words",
         _covered("removed").alias("n_removed"),
-        F.sha2(single_spaced, 256).alias("kept_sha256"),
+        F.sha2(whole_text(), 256).alias("kept_sha256"),
         "longest_shared",
     )
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from barsieve.arguments import require_count
-from barsieve.llm.arrays import SEED, hash_columns, mix, run_starts
+from barsieve.llm.arrays import SEED, hash_columns, mix, run_starts, sort_order
 from barsieve.llm.blocks import BLOCKS, Grouping, shards_for, with_blocks
 from barsieve.llm.corpus import estimated_words
 from barsieve.llm.hash_arrays import HashTable, MappedTable, make_mappable, write_shard
@@ -126,7 +126,7 @@ def _ids_and_counts(tokens: Tokens, vocabulary: MappedTable) -> tuple[np.ndarray
 def _totals(length: int, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the distinct n-grams, and one record for each with its figures added up."""
     hashes = hash_columns(records[:length])
-    order = np.argsort(hashes)
+    order = sort_order(hashes)
     starts = run_starts(hashes[order])
     examples = order[starts]
     totals = np.zeros((len(records), len(starts)), np.uint64)
@@ -140,7 +140,7 @@ def _totals(length: int, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _summed(length: int, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``_totals`` in the order that packs best."""
     hashes, totals = _totals(length, records)
-    order = np.argsort(totals[0])
+    order = sort_order(totals[0])
     return hashes[order], totals.take(order, axis=1)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from barsieve.arguments import require_count
 from barsieve.limits import TASK_ROWS, broadcast_if_small, limit
-from barsieve.llm.arrays import grouped, run_starts
+from barsieve.llm.arrays import chain, equal_runs, grouped, run_starts
 from barsieve.llm.corpus import document_key
 from barsieve.llm.expressions import constant_array
 from barsieve.llm.words import LOWER_CASE, Words, text_chunks
@@ -120,14 +120,13 @@ def _meetings(rows: DataFrame, groups: int, free_bits: int, reach: int) -> DataF
         by_spare = grouped(reach - np.bitwise_count((sources ^ stems).view(np.uint64)))
         variants = np.concatenate([(stems[at, None] ^ masks[n]).ravel() for n, at in by_spare])
         owners = np.concatenate([sources[at].repeat(len(masks[n])) for n, at in by_spare])
-        order = np.argsort(variants)
-        sizes = np.diff(run_starts(variants[order]), append=len(order))
-        met = order[np.repeat(sizes > 1, sizes)]
-        variants, owners = variants[met], owners[met]
+        # Variants of one fingerprint are too alike to sort well. Scrambling keeps them distinct.
+        met, starts = equal_runs(chain(variants.view(np.uint64), np.uint64(0)))
+        variants, owners, sizes = variants[met], owners[met], np.diff(starts, append=len(met))
 
         distances = np.bitwise_count((variants ^ owners).view(np.uint64))
-        owners = owners[np.lexsort([owners, distances, variants])]
-        nearest = np.repeat(owners[run_starts(variants)], sizes[sizes > 1])
+        owners = owners[np.lexsort([owners, distances, np.repeat(starts, sizes)])]
+        nearest = np.repeat(owners[starts], sizes)
         pairs = pa.table({"one": nearest, "other": owners}).filter(nearest != owners)
         return pairs.group_by(["one", "other"], use_threads=False).aggregate([])
 

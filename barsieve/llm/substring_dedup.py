@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsieve.arguments import require_count
-from barsieve.llm.arrays import find_sorted, hash_columns, mix, offsets_of, run_starts
+from barsieve.llm.arrays import chain, equal_runs, offsets_of, run_starts, sliding, sort_order
 from barsieve.llm.blocks import BLOCKS, Grouping, shards_for, with_blocks
 from barsieve.llm.corpus import document_key, estimated_words
 from barsieve.llm.expressions import SPANS
@@ -41,25 +41,24 @@ _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 def _compare(windows: np.ndarray) -> None:
     """Note in the windows' states what they show about each other."""
-    undecided = np.flatnonzero(windows[_STATE] != _REPEAT)
-    order = undecided[np.argsort(windows[_HASH][undecided])]
-    sizes = np.diff(run_starts(windows[_HASH][order]), append=len(order))
-    order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
-    docs, starts = windows[_DOC].view(np.int64)[order], offsets_of(sizes)[:-1]
-    windows[_STATE, order[docs < np.repeat(np.maximum.reduceat(docs, starts), sizes)]] = _ORIGINAL
-    windows[_STATE, order[docs > np.repeat(np.minimum.reduceat(docs, starts), sizes)]] = _REPEAT
+    order, starts = equal_runs(windows[_HASH])
+    docs, sizes = windows[_DOC].view(np.int64)[order], np.diff(starts, append=len(order))
+    known = windows[_STATE][order]
+    has_later = docs < np.repeat(np.maximum.reduceat(docs, starts), sizes)
+    has_earlier = docs > np.repeat(np.minimum.reduceat(docs, starts), sizes)
+    windows[_STATE][order] = np.where(has_earlier, _REPEAT, np.maximum(known, has_later))
 
 
 def _by_content(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A known repeat need not meet its equals, so a passage that floods the corpus is scattered."""
     _compare(windows)
     hashes, repeats = windows[_HASH].copy(), windows[_STATE] == _REPEAT
-    hashes[repeats] = mix(hashes[repeats], windows[_DOC][repeats])
+    hashes[repeats] = chain(windows[_DOC][repeats], hashes[repeats])
     return hashes, windows
 
 
 def _by_document(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return mix(windows[_TAG], windows[_DOC]), windows
+    return chain(windows[_DOC], windows[_TAG]), windows
 
 
 @dataclass(frozen=True)
@@ -78,15 +77,19 @@ class _Level:
 
     def extend(self, _: int, windows: np.ndarray) -> pa.Table:
         """From some documents' shared windows: a finding for each document, and the candidates."""
-        windows = windows.take(np.lexsort(windows[[_START, _TAG, _DOC]]), axis=1)
-        windows = windows.take(run_starts(*windows[:_HASH]), axis=1)
+        windows = windows.take(sort_order(*windows[:_HASH]), axis=1)
+        distinct = run_starts(*windows[:_HASH])
+        if len(distinct) < windows.shape[1]:
+            windows = windows.take(distinct, axis=1)
         firsts = run_starts(windows[_DOC], windows[_TAG])
         owners = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=windows.shape[1]))
         places = owners << 32 | windows[_START].astype(np.int64)
 
-        extended, second_halves = find_sorted(places, places + (self.next_length - self.length))
-        candidates = windows.compress(extended, axis=1)
-        candidates[_HASH] = mix(candidates[_HASH], windows[_HASH][second_halves])
+        # Not only its halves but every window between them has to be shared.
+        step = self.next_length - self.length
+        extended = np.flatnonzero(places[step:] - places[:-step] == step)
+        candidates = windows.take(extended, axis=1)
+        candidates[_HASH] = chain(candidates[_HASH], windows[_HASH][extended + step])
         candidates[_STATE] = _ALONE
 
         repeats = places[(windows[_STATE] == _REPEAT) & self.reports_spans]
@@ -116,9 +119,9 @@ def _first_windows(texts: DataFrame, length: int, grouping: Grouping) -> DataFra
             words = Words(chunk["text"].take(distinct))
             (owners, starts), hashes = words.windows(length), words.hashes()
             records = np.zeros((5, len(starts)), np.uint64)
-            records[:_START] = keys.take(owners, axis=1)
+            keys.take(owners, axis=1, out=records[:_START], mode="clip")
             records[_START] = starts - words.firsts[owners]
-            records[_HASH] = hash_columns(hashes[starts + shift] for shift in range(length))
+            records[_HASH] = reduce(chain, sliding(hashes, length))[starts]
             yield from grouping.send(records).to_batches()
 
     return texts.mapInArrow(windows, BLOCKS)
@@ -143,7 +146,8 @@ def _repeats(docs: DataFrame, key: Column, window_words: int, first_words: int)
             by_document=Grouping(shards, _by_document),
         )
         shared = grouping.apply(blocks, level.keep_shared, BLOCKS)
-        table = step_table(level.by_document.apply(shared, level.extend, f"{_FINDINGS}, {BLOCKS}"))
+        extended = level.by_document.apply(shared, level.extend, f"{_FINDINGS}, {BLOCKS}")
+        table = step_table(extended)
         if spent:
             spent.remove()
         findings = table.rows.where(F.col("doc").isNotNull())
@@ -167,17 +171,17 @@ def _cut_out(text: bytes, spans: list[dict[str, int]]) -> bytes:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window_words: int = 13, first_words: int = 4
+    docs: DataFrame, window_words: int = 13, first_words: int = 4, keep_layout: bool = True
 ) -> DataFrame:
     """Remove each word covered by a window that a document with a smaller id also has.
 
     Words end at ASCII white space and are compared unchanged. Windows are judged on the input, and
     repeats within one document stay. ``first_words``, the first level, changes only the cost.
 
-    Every row comes back with ``doc_id``, the remaining ``text`` in its old layout, ``n_words``
-    before the removal, the ``removed`` spans of words, and ``longest_shared``. That is the last
-    level at which it shares a window with any other document, 0 if none of ``window_words``; it
-    tells a quoted line from a wholesale copy.
+    Every row comes back with ``doc_id``, the remaining ``text`` in its old layout or else with
+    single spaces, ``n_words`` before the removal, the ``removed`` spans of words, and
+    ``longest_shared``. That is the last level at which it shares a window with any other document,
+    0 if none of ``window_words``; it tells a quoted line from a wholesale copy.
 
     Null texts stay null and have no words; long texts are read whole. A row with a null id is
     neither earlier nor later than another, so it stays whole and removes nothing. Neither do rows
@@ -198,11 +202,14 @@ def remove_repeated_passages(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             texts = chunk["text"].cast(pa.large_binary()).to_pylist()
-            counts = pa.array([len((text or b"").split()) for text in texts], pa.int64())
-            marks = zip(texts, chunk["removed"].to_pylist())
-            kept = [_cut_out(text, spans) if spans else text for text, spans in marks]
-            kept = pa.array(kept, pa.binary()).view(pa.string())
-            yield chunk.set_column(1, "text", kept).append_column("n_words", counts)
+            counts, kept = [], []
+            for text, spans in zip(texts, chunk["removed"].to_pylist()):
+                rest = _cut_out(text, spans) if spans else text
+                words = (rest or b"").split()
+                counts.append(len(words) + sum(span["end"] - span["start"] for span in spans))
+                kept.append(rest if keep_layout or rest is None else b" ".join(words))
+            chunk = chunk.set_column(1, "text", pa.array(kept, pa.binary()).view(pa.string()))
+            yield chunk.append_column("n_words", pa.array(counts, pa.int64()))
 
     result = marked.mapInArrow(cut, f"{marked.schema.toDDL()}, n_words long")
     return result.select("doc_id", "text", "n_words", "removed", "longest_shared")

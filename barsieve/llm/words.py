@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from barsieve.llm.arrays import SEED, offsets_of, run_starts
+from barsieve.llm.arrays import SEED, mix, offsets_of, run_starts
 
 # A task works on about this much text at a time, or on one longer text.
 CHUNK_BYTES = 6 << 20
@@ -21,6 +21,9 @@ LOWER_CASE_WITHOUT_PUNCTUATION = bytes(
     byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in LOWER_CASE
 )
 
+# The masks that keep the first 0 to 8 bytes of a little-endian value.
+_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def text_chunks(
     batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
@@ -53,18 +56,24 @@ class Words:
         spaces = np.flatnonzero(np.frombuffer(self.data, np.uint8) == ord(" "))
         self.offsets = np.concatenate([[0], spaces + 1])
 
-    def dictionary(self) -> tuple[np.ndarray, np.ndarray]:
-        """The 64-bit hashes of the distinct words, and every word's index among them."""
-        buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
-        coded = words.dictionary_encode()
-        hashes = map(xxhash.xxh64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False))
-        return np.fromiter(hashes, np.uint64), coded.indices.to_numpy()
-
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word."""
-        distinct, codes = self.dictionary()
-        return distinct[codes]
+        """A 64-bit hash of every word, taken eight bytes at a time for all but the longest."""
+        starts, lengths = self.offsets[:-1], np.diff(self.offsets) - 1
+        eights = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
+        hashes = mix(lengths.view(np.uint64), eights[starts] & _MASKS.take(lengths, mode="clip"))
+        longer = np.flatnonzero(lengths > 8)
+        for done in (8, 16, 24):
+            left = lengths[longer] - done
+            piece = eights[starts[longer] + done] & _MASKS.take(left, mode="clip")
+            hashes[longer] = mix(hashes[longer], piece)
+            longer = longer[left > 8]
+        hashes[longer] = self.passage_hashes(longer, longer + 1)
+        return hashes
+
+    def dictionary(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the distinct words, and every word's index among them."""
+        coded = pa.array(self.hashes()).dictionary_encode()
+        return coded.dictionary.to_numpy(), coded.indices.to_numpy()
 
     def windows(self, lengths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first word of every run of so many words within one text."""
