@@ -32,20 +32,30 @@ def hash_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
     return reduce(mix, columns, SEED)
 
 
-def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A hash of two hashes in order. It is much cheaper than ``mix``, but Spark has no equal."""
-    state = first * _P1
+def chain(first: np.ndarray | int, second: np.ndarray) -> np.ndarray:
+    """A hash of two hashes or ids in order: much cheaper than ``mix``, but Spark has no equal."""
+    state = np.multiply(first, _P1)
     state ^= state >> 32
     state += second
     state *= _P2
     return state
 
 
-def sort_order(*columns: np.ndarray) -> np.ndarray:
+def chain_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """One ``chain`` hash per row."""
+    return reduce(chain, columns, SEED)
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """The values, none negative, in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)), copy=False)
+
+
+def sort_order(*columns: np.ndarray, exact: bool = True) -> np.ndarray:
     """The indexes that sort rows by their ``uint64`` columns, the first one leading.
 
-    NumPy sorts values several times faster than indexes. So each row's leading bits and its index
-    are put in one value, and only if the bits did not all fit is the result sorted once more.
+    NumPy sorts values several times faster than indexes, so each row's leading forty-odd bits and
+    its index are put in one value. An ``exact`` order sorts the rows that tie in those once more.
     """
     count = len(columns[0])
     keys = np.arange(count, dtype=np.uint64)
@@ -59,9 +69,19 @@ def sort_order(*columns: np.ndarray) -> np.ndarray:
             keys |= values
         free_bits -= width
     keys.sort()
-    keys &= (1 << index_bits) - 1
-    order = keys.view(np.int64)
-    return order if free_bits >= 0 else order[np.lexsort([c[order] for c in reversed(columns)])]
+    order = (keys & (1 << index_bits) - 1).view(np.int64)
+    if exact and free_bits < 0:
+        tied, _ = _repeated(keys >> index_bits)
+        rows = order[tied]
+        order[tied] = rows[np.lexsort([column.take(rows) for column in reversed(columns)])]
+    return order
+
+
+def _repeated(rising: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    follows_equal = np.zeros(len(rising) + 1, bool)
+    follows_equal[1:-1] = rising[1:] == rising[:-1]
+    places = np.flatnonzero(follows_equal[:-1] | follows_equal[1:])
+    return places, np.flatnonzero(~follows_equal[places])
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -72,13 +92,16 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 
 def equal_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The indexes of the hashes that occur more than once, equal ones together, and each run's start."""
-    order = sort_order(hashes)
-    rising = hashes[order]
-    follows_equal = np.zeros(len(order) + 1, bool)
-    follows_equal[1:-1] = rising[1:] == rising[:-1]
-    repeated = np.flatnonzero(follows_equal[:-1] | follows_equal[1:])
-    return order[repeated], np.flatnonzero(~follows_equal[repeated])
+    """The indexes of all repeated hashes, equal ones together, and where each run starts."""
+    index_bits = len(hashes).bit_length()
+    keys = hashes >> index_bits << index_bits | np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    tied, _ = _repeated(keys >> index_bits)
+    suspects = (keys[tied] & (1 << index_bits) - 1).view(np.int64)
+    whole = hashes.take(suspects)
+    order = np.argsort(whole, kind="stable")
+    places, starts = _repeated(whole[order])
+    return suspects[order[places]], starts
 
 
 def sliding(values: np.ndarray, width: int) -> list[np.ndarray]:
@@ -105,7 +128,6 @@ def grouped(labels: np.ndarray) -> list[tuple[int, np.ndarray]]:
     if not len(labels):
         return []
     # NumPy sorts narrow integers in linear time.
-    narrow = labels - labels.min()
-    order = np.argsort(narrow.astype(np.min_scalar_type(narrow.max())), kind="stable")
+    order = np.argsort(narrowed(labels - labels.min()), kind="stable")
     starts = run_starts(labels[order])
     return list(zip(labels[order[starts]].tolist(), np.split(order, starts[1:])))

@@ -7,7 +7,7 @@ records are a two-dimensional ``uint64`` array with one line per field.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -22,6 +22,8 @@ from barsieve.llm.arrays import offsets_of
 
 BLOCKS = "route long, block binary"
 
+Records = np.ndarray | Sequence[np.ndarray]
+
 # The most blocks that one batch of records is cut into. Smaller ones would not compress.
 _FAN_OUT = 1024
 
@@ -118,9 +120,9 @@ class Grouping:
     """
 
     shards: int
-    combine: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+    combine: Callable[[Records], tuple[np.ndarray, np.ndarray]]
 
-    def send(self, records: np.ndarray) -> pa.Table:
+    def send(self, records: Records) -> pa.Table:
         """In a task: the blocks to return for these records."""
         hashes, records = self.combine(records)
         return pack(shard_of(hashes, self.shards) // self._spans()[0], records)

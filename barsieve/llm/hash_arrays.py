@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from barsieve.llm.arrays import grouped, hash_columns, offsets_of, sort_order
+from barsieve.llm.arrays import chain_columns, grouped, narrowed, offsets_of, sort_order
 from barsieve.llm.blocks import shard_of
 
 _BUCKET_ENTRIES = 8
@@ -37,10 +37,6 @@ def _mounted_path(folder: str) -> str | None:
     return folder if folder.startswith("/") else None
 
 
-def _narrow(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(values.max()))
-
-
 def write_shard(folder: str, shard: int, hashes: np.ndarray, values: np.ndarray) -> None:
     """In a task: store distinct ``hashes`` with ``values``, which has one line per field.
 
@@ -49,14 +45,14 @@ def write_shard(folder: str, shard: int, hashes: np.ndarray, values: np.ndarray)
     count = len(hashes) // _BUCKET_ENTRIES + 1
     buckets, checks = shard_of(hashes * _SCATTER, count), hashes.astype(np.uint32)
     order = sort_order((buckets << 32 | checks).view(np.uint64))
-    kinds = pa.array(hash_columns(values)).dictionary_encode().indices.to_numpy()
+    kinds = pa.array(chain_columns(values)).dictionary_encode().indices.to_numpy()
     examples = np.empty(kinds.max() + 1, np.int64)
     examples[kinds] = np.arange(len(kinds))
     arrays = {
-        "bounds": _narrow(offsets_of(np.bincount(buckets, minlength=count))),
-        "checks": checks[order],
-        "kinds": _narrow(kinds[order]),
-        "values": _narrow(values[:, examples].ravel()),
+        "bounds": narrowed(offsets_of(np.bincount(buckets, minlength=count))),
+        "checks": checks.take(order),
+        "kinds": narrowed(kinds).take(order),
+        "values": narrowed(values[:, examples].ravel()),
     }
     lists = {key: pa.LargeListArray.from_arrays([0, len(a)], a) for key, a in arrays.items()}
     batch = pa.record_batch(lists)

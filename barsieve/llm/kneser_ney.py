@@ -13,12 +13,12 @@ tokens and one unknown. A text starts with ``order - 1`` start tokens and has on
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from barsieve.llm.arrays import SEED, mix, offsets_of
+from barsieve.llm.arrays import SEED, mix, offsets_of, sliding
 from barsieve.llm.words import LOWER_CASE, Words
 
 # The codes of the tokens that are not words.
@@ -62,16 +62,16 @@ class Tokens:
 
     def ngrams(self, values: np.ndarray) -> list[np.ndarray]:
         """The longest n-gram that ends in each predicted token, as columns of the codes' values."""
-        ends = np.flatnonzero(self.predicted)
-        return [values[self.codes[ends - back]] for back in reversed(range(self.order))]
+        columns = sliding(values.take(self.codes), self.order)
+        return [column[self.predicted[self.order - 1 :]] for column in columns]
 
-    def ngram_hashes(self, values: np.ndarray) -> Iterator[np.ndarray]:
+    def ngram_hashes(self, values: np.ndarray, extend: Callable) -> Iterator[np.ndarray]:
         """For each length up to the order, the hash of the n-gram that ends at each position."""
-        row = values[self.codes]
-        hashes = mix(SEED, values)[self.codes]
+        row = values.take(self.codes)
+        hashes = extend(SEED, values).take(self.codes)
         yield hashes
         for _ in range(1, self.order):
-            hashes = mix(np.roll(hashes, 1), row)
+            hashes = extend(np.roll(hashes, 1), row)
             yield hashes
 
     def sums(self, values: np.ndarray) -> np.ndarray:

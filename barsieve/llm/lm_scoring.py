@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from barsieve.arguments import require_count
-from barsieve.llm.arrays import SEED, hash_columns, mix, run_starts, sort_order
-from barsieve.llm.blocks import BLOCKS, Grouping, shards_for, with_blocks
+from barsieve.llm.arrays import SEED, chain, chain_columns, narrowed, run_starts, sort_order
+from barsieve.llm.blocks import BLOCKS, Grouping, Records, shards_for, with_blocks
 from barsieve.llm.corpus import estimated_words
 from barsieve.llm.hash_arrays import HashTable, MappedTable, make_mappable, write_shard
 from barsieve.llm.kneser_ney import START, Tokens, discounts
@@ -76,7 +76,7 @@ def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
         for chunk in text_chunks(batches):
             tokens = Tokens(chunk["text"], order)
             ngrams = tokens.ngrams(_ids_and_counts(tokens, words)[0])
-            yield from longest.send(np.array([*ngrams, np.ones_like(ngrams[0])])).to_batches()
+            yield from longest.send([*ngrams, np.ones(len(ngrams[0]), np.uint8)]).to_batches()
 
     blocks, grouping, levels, spent = texts.mapInArrow(count_ngrams, BLOCKS), longest, [], None
     for length in range(order, 0, -1):
@@ -118,30 +118,32 @@ def _count_words(texts: DataFrame) -> Level:
 
 
 def _ids_and_counts(tokens: Tokens, vocabulary: MappedTable) -> tuple[np.ndarray, np.ndarray]:
-    ids, counts = vocabulary.look_up(mix(SEED, tokens.distinct))
+    ids, counts = vocabulary.look_up(chain(SEED, tokens.distinct))
     ids[START] = _START_ID
     return ids.astype(np.uint64), counts
 
 
-def _totals(length: int, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _totals(length: int, records: Records) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the distinct n-grams, and one record for each with its figures added up."""
-    hashes = hash_columns(records[:length])
-    order = sort_order(hashes)
-    starts = run_starts(hashes[order])
-    examples = order[starts]
-    totals = np.zeros((len(records), len(starts)), np.uint64)
-    totals[:length] = records[:length].take(examples, axis=1)
-    for total, figures in zip(totals[length:], records[length:]):
-        if figures.any():
-            np.add.reduceat(figures[order], starts, out=total)
-    return hashes[examples], totals
+    return _added_up(length, records, sort_order(chain_columns(records[:length])))
 
 
-def _summed(length: int, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``_totals`` in the order that packs best."""
-    hashes, totals = _totals(length, records)
-    order = sort_order(totals[0])
-    return hashes[order], totals.take(order, axis=1)
+def _summed(length: int, records: Records) -> tuple[np.ndarray, np.ndarray]:
+    """Nearly ``_totals``, in the order that packs best. A rare n-gram may keep several records."""
+    order = sort_order(records[0], chain_columns(records[:length]), exact=False)
+    return _added_up(length, records, order)
+
+
+def _added_up(length: int, records: Records, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    fields = [narrowed(field).take(order) for field in records]
+    starts = run_starts(*fields[:length])
+    totals = np.zeros((len(fields), len(starts)), np.uint64)
+    for number, field in enumerate(fields):
+        if number < length:
+            totals[number] = field.take(starts)
+        elif field.any():
+            np.add.reduceat(field.astype(np.uint64), starts, out=totals[number])
+    return chain_columns(totals[:length]), totals
 
 
 def _finish_shard(
@@ -153,11 +155,10 @@ def _finish_shard(
     counts = records[length]
     if length == 1:
         return with_blocks(_report(shard, counts))
-    zero = np.zeros_like(counts)
+    zero = np.zeros(len(counts), np.uint8)
     suffixes = [*records[1:length], counts > 0, zero, zero, zero, zero]
     contexts = [*records[: length - 1], zero, counts, counts == 1, counts == 2, counts > 2]
-    sent = (lower.send(np.array(fields, np.uint64)) for fields in (suffixes, contexts))
-    return with_blocks(_report(shard, counts), *sent)
+    return with_blocks(_report(shard, counts), lower.send(suffixes), lower.send(contexts))
 
 
 def _report(shard: int, counts: np.ndarray) -> pa.Table:
@@ -218,13 +219,13 @@ def _probabilities(
     probabilities = np.full(len(tokens.codes), 1 / (model.vocabulary.tally.entries + 1))
     root = model.levels[0].tally
     context = np.array([[root.total], [root.n1], [root.n2], [root.entries - root.n1 - root.n2]])
-    for level, table, hashes in zip(model.levels, tables, tokens.ngram_hashes(ids)):
+    for level, table, hashes in zip(model.levels, tables, tokens.ngram_hashes(ids, chain)):
         discount = level.discounts
         freed = sum(size * number for size, number in zip(discount[1:], context[1:]))
         # A token's context is the n-gram that ends one place earlier.
         total, freed = np.roll(context[0], 1), np.roll(freed, 1)
         if table is tables[0]:
-            counts, *context = table.look_up(mix(SEED, ids)).take(tokens.codes, axis=1)
+            counts, *context = table.look_up(chain(SEED, ids)).take(tokens.codes, axis=1)
         else:
             counts, *context = table.look_up(hashes)
         mass = counts - discount[np.minimum(counts, 3)] + freed * probabilities

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from barsieve.arguments import require_count
 from barsieve.limits import BROADCAST_ROWS, TASK_ROWS, broadcast_if_small, limit
-from barsieve.llm.arrays import find_sorted, hash_columns, run_starts
+from barsieve.llm.arrays import find_sorted, hash_columns, mix, run_starts
 from barsieve.llm.blocks import BLOCKS, pack, unpack, with_blocks
 from barsieve.llm.corpus import document_key, estimated_words, sample_ids, sampled_texts, without
 from barsieve.llm.kneser_ney import UNKNOWN, Tokens, discounts
@@ -175,7 +175,7 @@ def _perplexities(docs: DataFrame, key: Column, model: TrustedModel) -> DataFram
             keys = np.array([chunk["doc"], chunk["tag"]]).view(np.uint64)
             owners = np.repeat(np.arange(len(chunk)), tokens.counts + order - 1)
             scores, asked = np.zeros(len(chunk), np.int64), []
-            for length, grams in enumerate(tokens.ngram_hashes(tokens.distinct), 1):
+            for length, grams in enumerate(tokens.ngram_hashes(tokens.distinct, mix), 1):
                 # The last start token ends the contexts of the first word.
                 counts = tokens.predicted | (np.roll(tokens.predicted, -1) & (length < order))
                 weights, open_question = summary.value.resolve(grams)

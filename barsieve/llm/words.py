@@ -15,8 +15,9 @@ from barsieve.llm.arrays import SEED, mix, offsets_of, run_starts
 # A task works on about this much text at a time, or on one longer text.
 CHUNK_BYTES = 6 << 20
 
-# Byte translations that are applied before a text is split at ASCII white space.
-LOWER_CASE = bytes(range(256)).lower()
+# Byte translations that turn whatever ends a word into a space.
+UNCHANGED = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+LOWER_CASE = UNCHANGED.lower()
 LOWER_CASE_WITHOUT_PUNCTUATION = bytes(
     byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in LOWER_CASE
 )
@@ -43,18 +44,17 @@ class Words:
     ``t`` has the ``counts[t]`` words from ``firsts[t]`` on.
     """
 
-    def __init__(self, texts: pa.Array, translation: bytes | None = None):
-        counts, parts = [], []
-        for text in texts.cast(pa.large_binary()).to_pylist():
-            words = (text or b"").translate(translation).split()
-            counts.append(len(words))
-            words.append(b"")
-            parts.append(b" ".join(words))
-        self.data = b"".join(parts)
-        self.counts = np.array(counts, np.int64)
-        self.firsts = offsets_of(self.counts)
-        spaces = np.flatnonzero(np.frombuffer(self.data, np.uint8) == ord(" "))
-        self.offsets = np.concatenate([[0], spaces + 1])
+    def __init__(self, texts: pa.Array, translation: bytes = UNCHANGED):
+        parts = [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
+        data = np.frombuffer(b" ".join([b"", *parts, b""]).translate(translation), np.uint8)
+        is_space = data == ord(" ")
+        surplus = np.flatnonzero(is_space[1:] & is_space[:-1])
+        data = np.delete(data[1:], surplus)
+        self.data = data.tobytes()
+        self.offsets = np.concatenate([[0], np.flatnonzero(data == ord(" ")) + 1])
+        text_offsets = offsets_of([len(part) + 1 for part in parts])
+        self.firsts = self.offsets.searchsorted(text_offsets - surplus.searchsorted(text_offsets))
+        self.counts = np.diff(self.firsts)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, taken eight bytes at a time for all but the longest."""
