@@ -1,4 +1,4 @@
-"""Folder listings and marker files on any file system that Spark can reach."""
+"""Folder listings, moves and marker files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -33,6 +33,26 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that is free, creating that path's parents."""
+    (file_system, origin), (_, destination) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(origin, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
+class MovedFolder:
+    """A part of an ``OwnFolder`` that now lies where other writers can replace it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path, self._names = spark, path, names_in(spark, path)
+
+    def remove_if_unchanged(self) -> bool:
+        """Remove the folder if it holds just the files that it came with, and say whether it did."""
+        file_system, location = _resolve(self._spark, self._path)
+        return names_in(self._spark, self._path) == self._names and file_system.delete(location, True)
+
+
 class OwnFolder:
     """A folder with a fresh random name. Only the object that named it can remove it."""
 
@@ -40,6 +60,11 @@ class OwnFolder:
         self._spark = spark
         self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
+    def move_out(self, name: str, target: str) -> MovedFolder:
+        """Move one of its subfolders to a free path."""
+        move(self._spark, f"{self.path}/{name}", target)
+        return MovedFolder(self._spark, target)
+
     def remove(self, marker: str | None = None) -> None:
         """Remove the folder, its ``marker`` first so that a half-removed one never looks whole."""
         for path in [f"{self.path}/{marker}", self.path] if marker else [self.path]:

@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from barsieve.limits import TASK_ROWS, limit
+from barsieve.limits import BROADCAST_ROWS, TASK_ROWS, broadcast_if_small, limit
 from barsieve.operators.versions import keep_first, keep_last
 from barsieve.schemas import BAR_KEY
-from barsieve.sources.files import OwnFolder, names_in, touch
+from barsieve.sources.files import MovedFolder, OwnFolder, move, names_in, touch
 
 # Spark's readers skip names that start with an underscore.
 _STAGING = "_staged"
+_REPLACED = "_replaced"
 _READY = "_READY"
-_APPLIED = "_APPLIED"
 
 
 class PartitionedTable:
     """Plain partitioned Parquet with one row per key, for one writer at a time.
 
-    Only the partitions that a batch touches are read and rewritten. Spark replaces a partition by
-    dropping the old one first, so a merge is saved whole under ``_staged`` before it is applied.
-    If the job stops in between, ``read`` shows the staged rows and the next writer applies them.
+    Only the partitions that a batch touches are read and rewritten. They are written once, under
+    ``_staged``, marked as ready, and then moved into place. If the job stops in between, ``read``
+    shows the staged partitions and the next writer moves them.
+
+    A partition that this object wrote is removed when it is merged again. Any other is only set
+    aside under ``_replaced``, which the table's owner may clear at any time.
 
     With a ``base`` the table is a writable copy of that read-only frame, made lazily: a partition
     is copied when it is first written to, and is read from the base until then.
@@ -48,25 +51,20 @@ class PartitionedTable:
         self.key = list(key)
         self.partition = partition
         self._base = self._conform(spark.range(0).limit(0) if base is None else base)
+        self._own: dict[str, MovedFolder] = {}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the named partitions, in which case no others are listed."""
-        prefix = f"{self.partition}="
-        names = [name for name in names_in(self.spark, self.path) if name[0] not in "._"]
-        if not all(name.startswith(prefix) for name in names):
-            raise ValueError(f"{self.path} is not divided by {self.partition}; import it first")
-        own = {name.removeprefix(prefix) for name in names}
-        if partitions is not None:
-            own &= set(partitions)
-        rows = self._base
-        if own:
-            folders = [f"{self.path}/{prefix}{value}" for value in sorted(own)]
-            reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-            stored = reader.parquet(self.path) if partitions is None else reader.parquet(*folders)
-            rows = rows.where(~self._within(own)).unionByName(stored)
-        for folder in self._unapplied():
-            staged = self._read_staged(folder)
-            rows = rows.where(~self._within(self.partitions_of(staged))).unionByName(staged)
+        rows, prefix = self._base, f"{self.partition}="
+        for folder in (self.path, *self._ready()):
+            held = {name.removeprefix(prefix) for name in self._partition_names(folder)}
+            if partitions is not None:
+                held &= set(partitions)
+            if held:
+                chosen = [f"{folder}/{prefix}{value}" for value in sorted(held)]
+                reader = self.spark.read.schema(self.schema).option("basePath", folder)
+                stored = reader.parquet(folder) if partitions is None else reader.parquet(*chosen)
+                rows = rows.where(~self._within(held)).unionByName(stored)
         return rows if partitions is None else rows.where(self._within(partitions))
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
@@ -77,69 +75,98 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
         """Replace the partitions that ``rows`` has and keep the others.
 
-        The rows must not be read from this table; use ``upsert`` for that. They are counted to
-        spread the write over tasks, unless a cheaper frame that they are ``sized_like`` is given.
+        The rows may be read from this table. They are counted to spread the write over tasks,
+        unless a cheaper frame that they are ``sized_like`` is given.
         """
-        self._recover()
-        self._overwrite(self._conform(rows), sized_like)
+        sizes = self.partitions_of(rows if sized_like is None else sized_like)
+        if sizes:
+            self._commit(self._spread(self._conform(rows), sizes))
 
     def upsert(self, batch: DataFrame, order: Sequence[str] = ()) -> None:
-        """Add a batch, replacing stored rows whole. Within the batch the last by ``order`` wins."""
-        self._merge(batch, keep_last, ["_incoming", *order])
+        """Add a batch, replacing stored rows whole.
+
+        Within the batch the last by ``order`` wins; without an order, no key may repeat in it.
+        """
+
+        def winners(_: DataFrame, incoming: DataFrame) -> DataFrame:
+            return keep_last(incoming, self.key, order) if order else incoming
+
+        self._merge(batch, winners)
 
     def keep_newest(self, batch: DataFrame, order: Sequence[str]) -> None:
         """Merge a batch so that each key holds its last row by ``order``, whenever that arrived."""
-        self._merge(batch, keep_last, [*order, "_incoming"])
+
+        def winners(rivals: DataFrame, incoming: DataFrame) -> DataFrame:
+            sides = (each.withColumn("_side", F.lit(n)) for n, each in enumerate((rivals, incoming)))
+            return keep_last(DataFrame.unionByName(*sides), self.key, [*order, "_side"])
+
+        self._merge(batch, winners)
 
     def keep_earliest(self, batch: DataFrame, order: Sequence[str]) -> None:
         """Merge a batch so that each key holds its first row by ``order``, whenever it arrived."""
-        self._merge(batch, keep_first, order)
 
-    def _merge(self, batch: DataFrame, keep: Callable, order: Sequence[str]) -> None:
-        self._recover()
+        def winners(rivals: DataFrame, incoming: DataFrame) -> DataFrame:
+            return keep_first(rivals.unionByName(incoming), self.key, order)
+
+        self._merge(batch, winners)
+
+    def _merge(self, batch: DataFrame, winners: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Only the stored rows that share a key with the batch compete; the others pass through."""
         touched = self.partitions_of(batch)
-        if touched:
-            stored = self.read(touched).withColumn("_incoming", F.lit(0))
-            both = stored.unionByName(self._conform(batch).withColumn("_incoming", F.lit(1)))
-            self._commit(keep(both, self.key, order))
+        if not touched:
+            return
+        size = sum(touched.values())
+        batch, stored = self._conform(batch), self.read(touched)
+        keys = broadcast_if_small(batch.select(*self.key), size)
+        kept = self._conform(stored.join(keys, self.key, "left_anti"))
+        changed = self._conform(winners(stored.join(keys, self.key, "left_semi"), batch))
+        if size <= limit(self.spark, BROADCAST_ROWS):
+            self._commit(kept.union(self._spread(changed, touched)))
+        else:
+            self._commit(kept.union(changed).hint("rebalance", self.partition))
 
-    def _commit(self, merged: DataFrame) -> None:
+    def _spread(self, rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+        if max(sizes.values()) <= limit(self.spark, TASK_ROWS):
+            # Small partitions cost by the file, not by the byte, so all cores share them.
+            tasks = min(len(sizes), self.spark.sparkContext.defaultParallelism)
+            return rows.repartition(tasks, self.partition)
+        # Adaptive execution splits a large partition over as many writers as it needs.
+        return rows.hint("rebalance", self.partition)
+
+    def _commit(self, rows: DataFrame) -> None:
+        # The rows may be read from the merge of a stopped job, so that is moved after the write.
+        unfinished = self._ready()
         staged = OwnFolder(self.spark, f"{self.path}/{_STAGING}", "merge")
-        self._conform(merged).write.parquet(staged.path)
+        rows.write.partitionBy(self.partition).parquet(staged.path)
+        for folder in unfinished:
+            for name in self._make_room(folder):
+                move(self.spark, f"{folder}/{name}", f"{self.path}/{name}")
         touch(self.spark, f"{staged.path}/{_READY}")
-        self._overwrite(self._read_staged(staged.path))
+        for name in self._make_room(staged.path):
+            self._own[name] = staged.move_out(name, f"{self.path}/{name}")
         staged.remove(marker=_READY)
 
-    def _recover(self) -> None:
-        for folder in self._unapplied():
-            self._overwrite(self._read_staged(folder))
-            touch(self.spark, f"{folder}/{_APPLIED}")
-
-    def _unapplied(self) -> list[str]:
+    def _make_room(self, folder: str) -> Iterator[str]:
+        """Name a ready folder's partitions one by one, each after clearing its place."""
+        present = set(self._partition_names(self.path))
+        aside = f"{self.path}/{_REPLACED}/{folder.rpartition('/')[2]}"
+        for name in self._partition_names(folder):
+            removed = name in self._own and self._own.pop(name).remove_if_unchanged()
+            if name in present and not removed:
+                move(self.spark, f"{self.path}/{name}", f"{aside}/{name}")
+            yield name
+
+    def _ready(self) -> list[str]:
+        """The staged merges that were written whole. Only one at most still holds partitions."""
         staging = f"{self.path}/{_STAGING}"
         folders = (f"{staging}/{name}" for name in names_in(self.spark, staging))
-        return [
-            folder
-            for folder in folders
-            if {_READY, _APPLIED}.intersection(names_in(self.spark, folder)) == {_READY}
-        ]
-
-    def _read_staged(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder)
+        return [folder for folder in folders if _READY in names_in(self.spark, folder)]
 
-    def _overwrite(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
-        sizes = self.partitions_of(rows if sized_like is None else sized_like)
-        if not sizes:
-            return
-        if max(sizes.values()) <= limit(self.spark, TASK_ROWS):
-            # Small partitions cost by the file, not by the byte, so all cores share them.
-            tasks = min(len(sizes), self.spark.sparkContext.defaultParallelism)
-            spread = rows.repartition(tasks, self.partition)
-        else:
-            # Adaptive execution splits a large partition over as many writers as it needs.
-            spread = rows.hint("rebalance", self.partition)
-        writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition).parquet(self.path)
+    def _partition_names(self, folder: str) -> list[str]:
+        names = [name for name in names_in(self.spark, folder) if name[0] not in "._"]
+        if not all(name.startswith(f"{self.partition}=") for name in names):
+            raise ValueError(f"{folder} is not divided by {self.partition}; import it first")
+        return names
 
     def _within(self, partitions: Collection[str]) -> Column:
         if not partitions:

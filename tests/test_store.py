@@ -3,11 +3,13 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from barsieve import materialize, scratch_scope
+from barsieve.sources.files import OwnFolder
 from barsieve.sources.partitioned import PartitionedTable
 from barsieve.sources.reports import Publication, append_new
-from barsieve.sources.scratch import shared_folder
+from barsieve.sources.scratch import new_folder, shared_folder, written
 from tests.support import frame, june, rows_of
 
 SCHEMA = "dt DATE, code STRING, close DOUBLE, seq BIGINT"
@@ -56,16 +58,13 @@ def test_a_lazy_copy_writes_only_the_dates_that_change(spark, store_dir):
 
 
 def test_a_stop_while_partitions_are_swapped_loses_no_row(spark, table, monkeypatch):
-    overwrite = PartitionedTable._overwrite
-
-    def lose_rows_and_stop(self, rows, *_):
-        overwrite(self, rows.where("code = 'A' AND seq = 2"))
+    def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "_overwrite", lose_rows_and_stop)
+        patch.setattr(OwnFolder, "move_out", stop)
         table.upsert(frame(spark, SCHEMA, BATCH), ["seq"])
-    assert spark.read.parquet(table.path).count() == 2
+    assert spark.read.parquet(table.path).count() == 1
 
     reopened = PartitionedTable(spark, table.path, SCHEMA)
     assert rows_of(reopened.read()) == MERGED
@@ -75,6 +74,23 @@ def test_a_stop_while_partitions_are_swapped_loses_no_row(spark, table, monkeypa
         assert on_disk == rows_of(reopened.read()) == [*MERGED[:3], (june(7), "A", close, 4)]
 
 
+def test_a_merge_writes_its_rows_once(spark, table, monkeypatch):
+    writes, parquet = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *given: writes.append(parquet(*given)))
+    table.upsert(frame(spark, SCHEMA, BATCH), ["seq"])
+    assert len(writes) == 1
+
+
+def test_a_writer_removes_only_the_partitions_that_it_wrote(spark, table):
+    table.upsert(frame(spark, SCHEMA, BATCH[:1]))
+    assert files_in(f"{table.path}/_replaced") == []
+    for writer in (PartitionedTable(spark, table.path, SCHEMA), table):
+        foreign = {path.name for path in files_in(f"{table.path}/dt=2024-06-05")}
+        writer.upsert(frame(spark, SCHEMA, BATCH), ["seq"])
+        assert foreign <= {path.name for path in files_in(f"{table.path}/_replaced")}
+        assert rows_of(spark.read.parquet(table.path), *table.schema.names) == MERGED
+
+
 def test_a_table_that_is_not_divided_is_refused(spark, store_dir):
     frame(spark, SCHEMA, STORED).write.parquet(store_dir)
     with pytest.raises(ValueError, match="not divided"):
@@ -117,6 +133,20 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_scope_removes_default_stores_too(spark):
+    with scratch_scope():
+        folder = Path(urlparse(new_folder(spark, "store")).path)
+        folder.mkdir()
+    assert not folder.exists()
+
+
+def test_writing_a_step_leaves_the_settings_as_they_were(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    assert written(spark.range(3).repartition(2)).count() == 3
+    assert spark.conf.get(setting) == before
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
