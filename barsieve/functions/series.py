@@ -6,6 +6,10 @@ grows. They share one partitioning and one order, which costs one shuffle and on
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -42,23 +46,28 @@ def forward_return(bars: int) -> Column:
     return fractional_change(shift("close", -bars), F.col("close"))
 
 
-def running_totals(field: str) -> dict[str, Column]:
-    """The two helper columns that ``moving_average`` needs for a field."""
-    value = finite(F.col(field))
-    return {
-        f"_sum_{field}": F.sum(F.coalesce(value, F.lit(0.0))).over(so_far()),
-        f"_count_{field}": F.count(value).over(so_far()),
-    }
+def _block_length(bars: int) -> int:
+    """About the square root of a window, in steps of ten so that similar windows share it."""
+    return min(10 * math.ceil(math.sqrt(bars) / 20), bars)
+
+
+def block_sums(field: str, bars: int) -> dict[str, Column]:
+    """The helper column that ``moving_average`` needs: the sum of a block of the last few bars."""
+    value, length = finite(F.col(field)), _block_length(bars)
+    block = in_date_order().rowsBetween(1 - length, Window.currentRow)
+    whole = F.count(value).over(block) == length
+    return {f"_sum{length}_{field}": F.when(whole, F.sum(value).over(block))}
 
 
 def moving_average(field: str, bars: int) -> Column:
     """Mean of the field over the last ``bars`` bars; null unless all of them have a value.
 
-    Spark adds a sliding frame up again for every row. The difference of two ``running_totals``
-    costs the same for any window, and is exact for whole numbers that total less than 2**53.
+    Spark adds a sliding frame up again for every row, so a window is put together from a few
+    ``block_sums``. Only its own bars enter, always in the same order: an outlier leaves no trace
+    once it has left the window, and a flat price has a flat average.
     """
-
-    def gain(total: str) -> Column:
-        return F.col(total) - F.lag(total, bars, 0).over(in_date_order())
-
-    return F.when(gain(f"_count_{field}") == bars, gain(f"_sum_{field}") / bars)
+    length = _block_length(bars)
+    in_blocks = bars - bars % length
+    parts = [shift(f"_sum{length}_{field}", back) for back in range(0, in_blocks, length)]
+    parts += [finite(shift(field, back)) for back in range(in_blocks, bars)]
+    return reduce(add, parts) / bars

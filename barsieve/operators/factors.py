@@ -8,9 +8,10 @@ gives a value on every bar, and as an aggregate that gives only the latest value
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,8 +85,8 @@ class MovingAverage(Factor):
         require_choice("field", self.field, FIGURES)
 
     def prepare(self, bars: DataFrame, name: str) -> DataFrame:
-        totals = series.running_totals(self.field)
-        return bars if totals.keys() <= set(bars.columns) else bars.withColumns(totals)
+        sums = series.block_sums(self.field, self.window)
+        return bars if sums.keys() <= set(bars.columns) else bars.withColumns(sums)
 
     def history(self, name: str) -> Column:
         return series.moving_average(self.field, self.window)
@@ -212,6 +213,27 @@ def indicator(name: str, field: str, window: int) -> Factor:
     return INDICATORS[name](window, field)
 
 
+def factor_of_kind(
+    kind: str, settings: Mapping[str, Any], read_index_bars: Callable[[], DataFrame]
+) -> Factor:
+    """A factor from plain data, such as ``"average", {"window": 20, "field": "volume"}``.
+
+    The settings are the fields of the kind's class. The index is read only if the kind needs it.
+    """
+    kinds = {
+        "field": Price,
+        "average": MovingAverage,
+        "extreme": Extreme,
+        "momentum": Momentum,
+        "relative_strength": lambda **given: RelativeStrength(read_index_bars(), **given),
+    }
+    require_choice("kind of factor", kind, tuple(kinds))
+    try:
+        return kinds[kind](**settings)
+    except TypeError as error:
+        raise ValueError(f"a factor of kind {kind!r} cannot take {dict(settings)}") from error
+
+
 def _at_age(field: str, age: int) -> Column:
     return F.max(F.when(F.col("age") == age, F.col(field)))
 
