@@ -3,12 +3,16 @@
 A value is ``{"op": "factor", "name": ...}``, ``{"op": "constant", "value": ...}`` or a ``mult`` of
 two values. A condition is a ``gt`` or ``lt`` of two values, a ``topk`` of a value and a positive
 whole constant, or an ``and`` of one or more conditions. Operands stand in ``"args"``.
+
+Rules may be nested to any depth. Nothing here recurses, and a rule that is too large to be an
+expression of the plan enters it as data.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -23,8 +27,12 @@ from barsieve.schemas import BAR_KEY
 # Rules checked in one pass over the snapshot. More would outgrow Spark's generated code.
 _RULES_PER_PASS = 50
 
-# Deeper products would overflow the stack of Spark's planner and take all other rules down.
-_DEEPEST_PRODUCT = 300
+# Up to this many steps are written out as expressions.
+_MOST_INLINED_STEPS = 100
+
+# A value in postfix order. A step is a factor's name, a number, or None to multiply the last two.
+Steps = tuple[str | float | None, ...]
+_STEPS = "ARRAY<STRUCT<factor: INT, number: DOUBLE>>"
 
 
 class RuleError(ValueError):
@@ -37,82 +45,137 @@ class RuleReader:
     def __init__(self, snapshot: DataFrame, names: Sequence[str]):
         self._snapshot = snapshot
         self._names = list(names)
-        self._top_rules: dict[str, Column] = {}
+        self._top_rules: dict[tuple[Steps, int], Column] = {}
 
     def read(self, rule_json: str | None) -> Column:
         """The rule as a column. Raises ``RuleError`` unless it is one well-formed condition."""
         if rule_json is None:
             raise RuleError("the rule is missing")
-        try:
-            return self._condition(json.loads(rule_json, parse_int=float, parse_constant=_refuse))
-        except json.JSONDecodeError as error:
-            raise RuleError(f"invalid JSON: {error}") from error
-        except RecursionError as error:
-            raise RuleError("the rule is nested too deeply") from error
-
-    def _condition(self, root: Any) -> Column:
-        tests, pending = [], [root]
+        comparisons, rankings, pending = [], [], [_load_json(rule_json)]
         while pending:
             match node := pending.pop():
                 case {"op": "and", "args": [_, *_] as conditions}:
                     pending.extend(reversed(conditions))
-                case {"op": "gt", "args": [left, right]}:
-                    tests.append(self._value(left) > self._value(right))
-                case {"op": "lt", "args": [left, right]}:
-                    tests.append(self._value(left) < self._value(right))
+                case {"op": "gt", "args": [high, low]} | {"op": "lt", "args": [low, high]}:
+                    comparisons.append((self._steps(high), self._steps(low)))
                 case {"op": "topk", "args": [value, {"op": "constant", "value": float(k)}]}:
-                    tests.append(self._among_top(value, k))
+                    if k < 1 or not k.is_integer():
+                        raise RuleError(f"topk needs a positive whole number, found {k:g}")
+                    rankings.append((self._steps(value), int(k)))
                 case _:
                     raise RuleError(f"expected a condition, found {_describe(node)}")
-        return all_of(tests)
+        tests = self._all_greater(dict.fromkeys(comparisons))
+        return all_of([*tests, *(self._among_top(*each) for each in dict.fromkeys(rankings))])
 
-    def _value(self, node: Any) -> Column:
+    def _steps(self, value: Any) -> Steps:
+        steps, pending = [], [value]
+        while pending:
+            match node := pending.pop():
+                case {"op": "factor", "name": str(name)}:
+                    if name not in self._names:
+                        raise RuleError(f"unknown factor {name!r}")
+                    steps.append(name)
+                case {"op": "constant", "value": float(number)}:
+                    steps.append(number)
+                # Swapping two operands changes no result, and keeps few values waiting in a chain.
+                case {"op": "mult", "args": [second, {"op": "mult"} as first] | [first, second]}:
+                    steps.append(None)
+                    pending += [first, second]
+                case _:
+                    raise RuleError(f"expected a value, found {_describe(node)}")
+        return tuple(reversed(steps))
+
+    def _all_greater(self, pairs: Collection[tuple[Steps, Steps]]) -> list[Column]:
+        if sum(len(high) + len(low) for high, low in pairs) <= _MOST_INLINED_STEPS:
+            return [self._value(high) > self._value(low) for high, low in pairs]
+        listed = json.dumps([[self._as_data(steps) for steps in pair] for pair in pairs])
+        table = F.from_json(F.lit(listed), f"ARRAY<ARRAY<{_STEPS}>>")
+        return [F.forall(table, lambda pair: self._folded(pair[0]) > self._folded(pair[1]))]
+
+    def _among_top(self, steps: Steps, k: int) -> Column:
+        if (steps, k) not in self._top_rules:
+            self._top_rules[steps, k] = among_top(self._snapshot, self._value(steps), k)
+        return self._top_rules[steps, k]
+
+    def _value(self, steps: Steps) -> Column:
+        if len(steps) > _MOST_INLINED_STEPS:
+            return self._folded(F.from_json(F.lit(json.dumps(self._as_data(steps))), _STEPS))
+        waiting = []
+        for step in steps:
+            if step is None:
+                waiting.append(waiting.pop() * waiting.pop())
+            else:
+                waiting.append(F.col(step) if isinstance(step, str) else F.lit(step))
         # An overflow times 0 is NaN, which has to fail comparisons as null does.
-        return not_nan(self._product(node))
-
-    def _product(self, node: Any, depth: int = 0) -> Column:
-        if depth > _DEEPEST_PRODUCT:
-            raise RuleError("the rule is nested too deeply")
-        match node:
-            case {"op": "factor", "name": str(name)}:
-                if name not in self._names:
-                    raise RuleError(f"unknown factor {name!r}")
-                return F.col(name)
-            case {"op": "constant", "value": float(number)}:
-                return F.lit(number)
-            case {"op": "mult", "args": [left, right]}:
-                return self._product(left, depth + 1) * self._product(right, depth + 1)
-        raise RuleError(f"expected a value, found {_describe(node)}")
-
-    def _among_top(self, value: Any, k: float) -> Column:
-        if k < 1 or not k.is_integer():
-            raise RuleError(f"topk needs a positive whole number, found {k:g}")
-        ranking = json.dumps([value, k], sort_keys=True)
-        if ranking not in self._top_rules:
-            self._top_rules[ranking] = among_top(self._snapshot, self._value(value), int(k))
-        return self._top_rules[ranking]
-
-
-def matches(snapshot: DataFrame, rules: Mapping[int, Column]) -> DataFrame:
-    """``(screen_id, dt, code)`` for each rule and each row of the snapshot that satisfies it."""
+        return not_nan(waiting[0])
+
+    def _as_data(self, steps: Steps) -> list[dict]:
+        return [
+            {"factor": self._names.index(step)} if isinstance(step, str) else {"number": step}
+            for step in steps
+        ]
+
+    def _folded(self, steps: Column) -> Column:
+        """``_value`` for steps that are data: the same products in the same order."""
+        factors = F.array(*self._names).cast("array<double>")
+
+        def take(waiting: Column, step: Column) -> Column:
+            multiplies = step["factor"].isNull() & step["number"].isNull()
+            operand = F.coalesce(step["number"], factors[step["factor"]])
+            newest = F.when(multiplies, F.get(waiting, 0) * F.get(waiting, 1)).otherwise(operand)
+            rest = F.slice(waiting, F.when(multiplies, 3).otherwise(1), F.size(waiting))
+            return F.concat(F.array(newest), rest)
+
+        return not_nan(F.aggregate(steps, F.array().cast("array<double>"), take)[0])
+
+
+def matches(
+    snapshot: DataFrame, rules: Mapping[int, Column], shown: Sequence[str] = ()
+) -> DataFrame:
+    """``screen_id``, ``dt``, ``code`` and the ``shown`` factors of each rule's passing rows."""
     hits = [F.when(rule, F.lit(screen_id)) for screen_id, rule in rules.items()]
 
     def one_pass(start: int) -> DataFrame:
         passed = F.array(*hits[start : start + _RULES_PER_PASS]).cast("array<bigint>")
-        return snapshot.select(F.explode(passed).alias("screen_id"), *BAR_KEY)
+        return snapshot.select(F.explode(passed).alias("screen_id"), *BAR_KEY, *shown)
 
     passes = map(one_pass, range(0, max(len(hits), 1), _RULES_PER_PASS))
     return reduce(DataFrame.unionByName, passes).where(F.col("screen_id").isNotNull())
 
 
+def _load_json(text: str) -> Any:
+    """``json.loads`` at any depth: inner lists and objects go first, and leave a numbered stub."""
+    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse)
+    loaded, unclosed = [], [[]]
+
+    def restore(item: Any) -> Any:
+        return loaded[int(item[0])] if isinstance(item, list) else item
+
+    try:
+        for piece in re.findall(r'(?s)"(?:[^"\\]|\\.)*+"?|[][{}]|[^][{}"]+', text):
+            if piece in ("[", "{"):
+                unclosed.append([])
+            unclosed[-1].append(piece)
+            if piece in ("]", "}") and len(unclosed) > 1:
+                flat = decoder.decode("".join(unclosed.pop()))
+                unclosed[-1].append(f"[{len(loaded)}]")
+                if isinstance(flat, dict):
+                    loaded.append({key: restore(item) for key, item in flat.items()})
+                else:
+                    loaded.append(list(map(restore, flat)))
+        return restore(decoder.decode("".join(unclosed[-1])))
+    except json.JSONDecodeError as error:
+        raise RuleError(f"invalid JSON: {error.msg}") from error
+
+
 def _refuse(word: str):
     raise RuleError(f"invalid JSON: {word} is not a number")
 
 
 def _describe(node: Any) -> str:
     match node:
-        case {"op": op, "args": list(args)}:
+        case {"op": str(op), "args": list(args)}:
             return f"{op!r} with {len(args)} argument(s)"
-        case {"op": op}:
+        case {"op": str(op)}:
             return f"a misplaced or incomplete {op!r}"
     return "something without an operator"

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 from operator import add
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsieve.arguments import as_date
+from barsieve.arguments import as_date, require_choice
 from barsieve.operators.factor_set import FactorSet, Supplied
-from barsieve.operators.factors import MovingAverage, Price
+from barsieve.operators.factors import MovingAverage, Price, factor_of_kind
 from barsieve.operators.ranking import among_top
 from barsieve.operators.saved_rules import RuleError, RuleReader, matches
 from barsieve.operators.uptrend import UptrendScreen
@@ -26,6 +28,26 @@ from barsieve.sources.tables import read_index_bars, read_stock_bars, read_table
 
 _log = logging.getLogger(__name__)
 
+# A factor to register: its name, its kind and the kind's settings.
+FactorSpec = tuple[str, str, Mapping[str, Any]]
+
+_EXAMPLE_FACTORS = (
+    ("close", "field", {"field": "close"}),
+    ("volume", "field", {"field": "volume"}),
+    *((f"sma{window}", "average", {"window": window}) for window in (20, 50, 75, 150, 200)),
+    ("high13", "extreme", {"field": "high", "weeks": 13}),
+    ("high52", "extreme", {"field": "high", "weeks": 52}),
+    ("low52", "extreme", {"field": "low", "weeks": 52}),
+    ("sma_momentum", "momentum", {"period": 20}),
+)
+
+_LIQUID_AND_NEAR_ITS_HIGH = """{"op": "and", "args": [
+  {"op": "gt", "args": [{"op": "factor", "name": "volume"}, {"op": "constant", "value": 5000}]},
+  {"op": "gt", "args": [{"op": "factor", "name": "close"}, {"op": "factor", "name": "sma20"}]},
+  {"op": "gt", "args": [{"op": "factor", "name": "close"}, {"op": "mult", "args": [
+    {"op": "constant", "value": 0.875}, {"op": "factor", "name": "high13"}]}]}
+]}"""
+
 
 def trend_screen(
     spark: SparkSession, data_dir: str, *, settings: UptrendScreen = UptrendScreen()
@@ -61,35 +83,86 @@ def saved_screens(
     spark: SparkSession,
     data_dir: str,
     *,
+    factors: Sequence[FactorSpec] = (),
     user_factors: Sequence[str] = (),
     store_dir: str | None = None,
     settings: UptrendScreen = UptrendScreen(),
 ) -> DataFrame:
-    """Run all users' saved rules over the eight factors and any named ``user_factors``.
+    """Run all users' saved rules over the eight factors, further ``factors`` and ``user_factors``.
 
     A rule that is not well-formed is logged, reported in ``store_dir/invalid_screens`` and skipped.
     """
-    factors = settings.factors(read_index_bars(spark, data_dir))
+    known = _register(settings.factors(read_index_bars(spark, data_dir)), factors, spark, data_dir)
     if user_factors:
         values = read_table(spark, data_dir, "user_factors")
         for name in user_factors:
-            factors = factors.register(name, Supplied(values, name))
-    snapshot = materialize(factors.snapshot(read_stock_bars(spark, data_dir)))
-    reader = RuleReader(snapshot, factors.names)
-    rules, invalid = {}, []
-    saved = read_table(spark, data_dir, "saved_screens").select("screen_id", "rule_json")
+            known = known.register(name, Supplied(values, name))
+    snapshot = materialize(known.snapshot(read_stock_bars(spark, data_dir)))
+    report = f"{store_dir or new_folder(spark, 'store')}/invalid_screens"
+    return matches(snapshot, _well_formed(_saved_rules(spark, data_dir), snapshot, report))
+
+
+def registered_factor_screen(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    factors: Sequence[FactorSpec] = _EXAMPLE_FACTORS,
+    rules: Sequence[str | dict] = (_LIQUID_AND_NEAR_ITS_HIGH,),
+    shown: Sequence[str] = ("volume", "sma20", "sma75", "high13"),
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Run the saved rules and the caller's own over factors that the caller registers.
+
+    Each factor is ``(name, kind, settings)``, and only these names exist. The kinds are ``field``,
+    ``average``, ``extreme``, ``momentum`` and ``relative_strength``. The caller's ``rules`` have the
+    saved form and are numbered from 0. Each match comes with its ``origin`` and the ``shown``
+    factors. Rules that are not well-formed are reported in ``store_dir/invalid_rules`` and skipped.
+    """
+    known = _register(FactorSet({}), factors, spark, data_dir)
+    for name in shown:
+        require_choice("factor to show", name, known.names)
+    snapshot = materialize(known.snapshot(read_stock_bars(spark, data_dir)))
+    reports = f"{store_dir or new_folder(spark, 'store')}/invalid_rules"
+
+    def run(origin: str, texts: Iterable[tuple[int, str | None]]) -> DataFrame:
+        readable = _well_formed(texts, snapshot, f"{reports}/origin={origin}")
+        return matches(snapshot, readable, shown).select(F.lit(origin).alias("origin"), "*")
+
+    own = enumerate(each if isinstance(each, str) else json.dumps(each) for each in rules)
+    return run("saved", _saved_rules(spark, data_dir)).union(run("caller", own))
+
+
+def _register(
+    known: FactorSet, specs: Sequence[FactorSpec], spark: SparkSession, data_dir: str
+) -> FactorSet:
+    for name, kind, settings in specs:
+        factor = factor_of_kind(kind, settings, lambda: read_index_bars(spark, data_dir))
+        known = known.register(name, factor)
+    return known
+
+
+def _saved_rules(spark: SparkSession, data_dir: str) -> Iterable[tuple[int, str | None]]:
     # Rules are written by hand and become part of the plan, so they are read here.
-    for screen_id, rule_json in saved.collect():
+    saved = read_table(spark, data_dir, "saved_screens")
+    return saved.select("screen_id", "rule_json").toLocalIterator()
+
+
+def _well_formed(
+    texts: Iterable[tuple[int, str | None]], snapshot: DataFrame, report_path: str
+) -> dict[int, Column]:
+    """The numbered rules that can run on the snapshot. The others are logged and reported."""
+    reader = RuleReader(snapshot, [name for name in snapshot.columns if name not in BAR_KEY])
+    rules, invalid = {}, []
+    for screen_id, rule_json in texts:
         try:
             rules[screen_id] = reader.read(rule_json)
         except RuleError as error:
             _log.warning("skipping screen %s: %s", screen_id, error)
             invalid.append({"screen_id": screen_id, "reason": str(error)})
     if invalid:
-        report = spark.createDataFrame(pa.Table.from_pylist(invalid))
-        folder = store_dir or new_folder(spark, "store")
-        append_new(report, f"{folder}/invalid_screens", report.columns)
-    return matches(snapshot, rules)
+        report = snapshot.sparkSession.createDataFrame(pa.Table.from_pylist(invalid))
+        append_new(report, report_path, report.columns)
+    return rules
 
 
 def growth_screen(spark: SparkSession, data_dir: str, *, k: int = 99) -> DataFrame:

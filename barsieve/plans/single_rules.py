@@ -1,7 +1,8 @@
 """Watch lists of one rule each, on the latest stored date.
 
-The first eight are the uptrend screen's rules taken alone. The others are common short screens, and
-show that a rule is an ordinary Spark column over a factor snapshot.
+The first eight are the uptrend screen's rules taken alone, described here with its default
+``settings``. The others are common short screens, and show that a rule is an ordinary Spark column
+over a factor snapshot.
 """
 
 from __future__ import annotations
@@ -17,45 +18,61 @@ from barsieve.schemas import BAR_KEY
 from barsieve.sources.tables import read_index_bars, read_stock_bars
 
 
-def above_long_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def above_long_averages(
+    spark: SparkSession, data_dir: str, *, settings: UptrendScreen = UptrendScreen()
+) -> DataFrame:
     """Rule 1: the close is above the 150- and the 200-bar average."""
-    return _passing(spark, data_dir, "r1")
+    return _passing(spark, data_dir, settings, "r1")
 
 
-def long_averages_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def long_averages_in_order(
+    spark: SparkSession, data_dir: str, *, settings: UptrendScreen = UptrendScreen()
+) -> DataFrame:
     """Rule 2: the 150-bar average is above the 200-bar average."""
-    return _passing(spark, data_dir, "r2")
+    return _passing(spark, data_dir, settings, "r2")
 
 
-def positive_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+def positive_momentum(
+    spark: SparkSession, data_dir: str, *, settings: UptrendScreen = UptrendScreen()
+) -> DataFrame:
     """Rule 3: the close rose on the bar that lies 20 bars back."""
-    return _passing(spark, data_dir, "r3")
+    return _passing(spark, data_dir, settings, "r3")
 
 
-def short_average_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def short_average_leads(
+    spark: SparkSession, data_dir: str, *, settings: UptrendScreen = UptrendScreen()
+) -> DataFrame:
     """Rule 4: the 50-bar average is above both long averages."""
-    return _passing(spark, data_dir, "r4")
+    return _passing(spark, data_dir, settings, "r4")
 
 
-def above_short_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def above_short_average(
+    spark: SparkSession, data_dir: str, *, settings: UptrendScreen = UptrendScreen()
+) -> DataFrame:
     """Rule 5: the close is above the 50-bar average."""
-    return _passing(spark, data_dir, "r5")
+    return _passing(spark, data_dir, settings, "r5")
 
 
-def off_the_low(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_the_low(
+    spark: SparkSession, data_dir: str, *, settings: UptrendScreen = UptrendScreen()
+) -> DataFrame:
     """Rule 6: the close is more than 30% above the 52-week low."""
-    return _passing(spark, data_dir, "r6")
+    return _passing(spark, data_dir, settings, "r6")
 
 
-def near_the_high(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_the_high(
+    spark: SparkSession, data_dir: str, *, settings: UptrendScreen = UptrendScreen()
+) -> DataFrame:
     """Rule 7: the close is less than 25% away from the 52-week high."""
-    return _passing(spark, data_dir, "r7")
+    return _passing(spark, data_dir, settings, "r7")
 
 
-def strength_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def strength_leaders(
+    spark: SparkSession, data_dir: str, *, settings: UptrendScreen = UptrendScreen()
+) -> DataFrame:
     """Rule 8: relative strength is among the 99 highest of all current symbols."""
     bars, index_bars = read_stock_bars(spark, data_dir), read_index_bars(spark, data_dir)
-    return UptrendScreen().latest_leaders(bars, index_bars)
+    return settings.latest_leaders(bars, index_bars)
 
 
 def above_price_floor(spark: SparkSession, data_dir: str, *, floor: float = 10_000.0) -> DataFrame:
@@ -85,8 +102,7 @@ def overextended(spark: SparkSession, data_dir: str, *, multiple: float = 1.1) -
     return _close_and_averages(spark, data_dir).where(F.col("close") > F.col("sma50") * multiple)
 
 
-def _passing(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
-    screen = UptrendScreen()
+def _passing(spark: SparkSession, data_dir: str, screen: UptrendScreen, rule: str) -> DataFrame:
     snapshot = screen.price_factors().snapshot(read_stock_bars(spark, data_dir))
     return snapshot.where(screen.price_rules()[rule])
 

@@ -1,15 +1,16 @@
 import json
+from contextlib import suppress
 from datetime import date
-from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
 
 from barsieve import UptrendScreen, read_index_bars, read_stock_bars
 from barsieve.operators.saved_rules import RuleError, RuleReader, matches
-from barsieve.plans import screens, snapshots_sql
+from barsieve.plans import screens, single_rules, snapshots_sql
+from barsieve.plans.shared_sql import BY_DATE, MARKET, mean_of_last
 from tests.awkward_market import constant, factor, rule
-from tests.support import bar, frame, june, rows_of, run_sql, write_tables
+from tests.support import bar, days_from, frame, june, rows_of, run_sql, write_tables
 
 
 def test_price_thresholds_are_strict(spark):
@@ -90,10 +91,6 @@ def snapshot(spark):
 CLOSE = factor("close")
 
 
-def nested_product(depth):
-    return reduce(lambda product, _: rule("mult", constant(1), product), range(depth), CLOSE)
-
-
 @pytest.mark.parametrize(
     ("malformed", "reason"),
     [
@@ -108,7 +105,6 @@ def nested_product(depth):
         (rule("gt", CLOSE, factor("code")), "unknown factor"),
         (rule("topk", CLOSE, constant(2.5)), "positive whole"),
         (rule("topk", CLOSE, CLOSE), "topk"),
-        (rule("gt", nested_product(400), CLOSE), "too deeply"),
     ],
 )
 def test_malformed_rules_are_explained(snapshot, malformed, reason):
@@ -121,7 +117,86 @@ def test_many_rules_are_all_run(snapshot):
     assert rows_of(matches(snapshot, rules), "screen_id", "code") == [(n, "A") for n in range(60)]
 
 
-def test_deeply_nested_rules_run(snapshot):
-    text = json.dumps(rule("gt", nested_product(300), constant(0)))
-    text = '{"op": "and", "args": [' * 1_000 + text + "]}" * 1_000
-    assert rows_of(snapshot.where(RuleReader(snapshot, ["close"]).read(text)), "code") == [("A",)]
+def nested(op, siblings, innermost):
+    """JSON text in which each sibling shares a node with all that follows it."""
+    opened = [f'{{"op": "{op}", "args": [{json.dumps(sibling)}, ' for sibling in siblings]
+    return "".join(opened) + json.dumps(innermost) + "]}" * len(opened)
+
+
+def test_deeply_nested_rules_run_beside_ordinary_ones(spark, tmp_path, store_dir):
+    same = nested("mult", map(constant, [2, 0.5] * 1_000), CLOSE)
+    # Multiplied in the order written, 60 overflows before it could shrink again.
+    overflowing = nested("mult", map(constant, [0.5] * 1_100 + [2] * 1_100), CLOSE)
+    floors = (rule("gt", CLOSE, constant(number / 1_000)) for number in range(10_000))
+    texts = [
+        json.dumps(rule("lt", CLOSE, constant(1))),
+        f'{{"op": "gt", "args": [{same}, {json.dumps(constant(59))}]}}',
+        f'{{"op": "topk", "args": [{same}, {json.dumps(constant(1))}]}}',
+        f'{{"op": "gt", "args": [{overflowing}, {json.dumps(constant(1e300))}]}}',
+        nested("and", floors, rule("lt", CLOSE, constant(61))),
+    ]
+    data_dir = write_tables(
+        tmp_path / "data",
+        stock_bars=[bar(june(3), "A", 60), bar(june(3), "B", 0), bar(june(3), "C", None)],
+        saved_screens=[(number, None, text) for number, text in enumerate(texts)],
+    )
+    picks = screens.saved_screens(spark, data_dir, store_dir=store_dir)
+    assert rows_of(picks, "screen_id", "code") == list(enumerate("BAAAA"))
+
+
+@pytest.mark.parametrize("tail", ["", "]", "}}", "} []", '} "', ', "x": [1}}', ', "x": [[1] [2]]}'])
+def test_broken_json_is_refused_at_any_depth(snapshot, tail):
+    unclosed = json.dumps({"note": ["{[\\\"", {}], **rule("gt", CLOSE, constant(1))})[:-1]
+    reader = RuleReader(snapshot, ["close"])
+    assert rows_of(snapshot.where(reader.read(unclosed + "}")), "code") == [("A",)]
+    with pytest.raises(RuleError, match="invalid JSON"):
+        reader.read(unclosed + tail)
+
+
+def test_registered_factors_replace_the_built_in_names(spark, data_dir):
+    rows = run_sql(
+        data_dir,
+        f"""WITH {MARKET}
+        SELECT dt, code, "close", volume, sma50, sma150, sma200, high52, low52, sma_momentum,
+          {mean_of_last(20)} AS sma20, {mean_of_last(75)} AS sma75,
+          max(high) OVER (w RANGE INTERVAL 90 DAYS PRECEDING) AS high13
+        FROM history {BY_DATE} QUALIFY dt = (SELECT max(dt) FROM stocks)""",
+    ).to_pylist()
+    near_high = rule("gt", CLOSE, rule("mult", constant(0.875), factor("high13")))
+    liquid, rising = rule("gt", factor("volume"), constant(5000)), rule("gt", CLOSE, factor("sma20"))
+    texts = {("caller", 0): json.dumps(rule("and", liquid, rising, near_high))}
+    for saved in run_sql(data_dir, "FROM saved_screens").to_pylist():
+        texts["saved", saved["screen_id"]] = saved["rule_json"]
+    expected, shown = [], ("dt", "code", "volume", "sma20", "sma75", "high13")
+    for key, text in texts.items():
+        with suppress(KeyError, TypeError, ValueError):
+            codes = passing(json.loads(text), rows)
+            expected += [(*key, *map(row.get, shown)) for row in rows if row["code"] in codes]
+    assert rows_of(screens.registered_factor_screen(spark, data_dir)) == sorted(expected)
+
+
+def test_callers_choose_factors_rules_and_settings(spark, tmp_path, store_dir):
+    days = days_from(june(3), 2)
+    data_dir = write_tables(
+        tmp_path / "data",
+        stock_bars=[bar(day, "A", day.day, volume=7) for day in days] + [bar(days[1], "B", 1)],
+        index_bars=[bar(day, "other", day.day) for day in days],
+        saved_screens=[(7, None, json.dumps(rule("gt", factor("volume"), constant(5))))],
+    )
+    volume = ("volume", "field", {"field": "volume"})
+    assert rows_of(screens.saved_screens(spark, data_dir, factors=[volume])) == [(7, days[1], "A")]
+    picks = screens.registered_factor_screen(
+        spark,
+        data_dir,
+        factors=[("power", "relative_strength", {"benchmark": "other"})],
+        rules=["{", rule("gt", factor("power"), constant(0))],
+        shown=["power"],
+        store_dir=store_dir,
+    )
+    assert rows_of(picks) == [("caller", 1, days[1], "A", 1.0)]
+    report = spark.read.parquet(f"{store_dir}/invalid_rules")
+    assert rows_of(report, "origin", "screen_id") == [("caller", 0), ("saved", 7)]
+    with pytest.raises(ValueError, match="cannot take"):
+        screens.registered_factor_screen(spark, data_dir, factors=[("x", "average", {"span": 3})])
+    above = single_rules.above_short_average(spark, data_dir, settings=UptrendScreen(fast_window=2))
+    assert rows_of(above, "code", "sma2") == [("A", 3.5)]
