@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -13,6 +14,9 @@ _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# No body can know this, and so none can imitate the item that ends its list.
+_END_MARK = uuid.uuid4().hex
+
 
 def _without_commas(text: Column) -> Column:
     return F.replace(text, F.lit(","))
@@ -48,13 +52,17 @@ def json_records(body: Column, array: str, fields: Iterable[str]) -> Column:
     """The records of ``{array: [...]}``, or null unless the whole body is such a JSON object.
 
     ``from_json`` stops after the first value and ignores whatever follows. Parsing the body as the
-    first of two list items makes trailing text an error, still in a single pass.
+    first of two list items, the second a mark of ours, shows trailing text in the same pass.
     """
     record = ", ".join(f"{field}: STRING" for field in fields)
     items = F.from_json(
-        F.concat(F.lit("["), body, F.lit(",null]")),
-        f"ARRAY<STRUCT<{array}: ARRAY<STRUCT<{record}>>>>",
+        F.concat(F.lit("["), body, F.lit(f',{{"_end":"{_END_MARK}"}}]')),
+        f"ARRAY<STRUCT<{array}: ARRAY<STRUCT<{record}>>, _end: STRING>>",
         _STANDARD_JSON,
     )
-    whole = F.filter(F.array(items), lambda parsed: F.size(parsed) == 2)
+
+    def is_whole(parsed: Column) -> Column:
+        return (F.size(parsed) == 2) & (F.get(parsed, 1)["_end"] == _END_MARK)
+
+    whole = F.filter(F.array(items), is_whole)
     return F.get(F.get(whole, 0), 0)[array]

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsieve.functions.series import shift, so_far
+from barsieve.operators.calendar import on_trading_days
 from barsieve.operators.versions import keep_last
 from barsieve.schemas import BAR_COLUMNS, BAR_KEY
 from barsieve.sources.reports import append_new
@@ -15,7 +17,9 @@ from barsieve.sources.responses import (
     holiday_entries,
     lenient_bars,
     listed_holidays,
+    market_listings,
     of_kind,
+    parsed_once,
     stack_kinds,
     strict_rows,
 )
@@ -25,14 +29,18 @@ from barsieve.sources.tables import read_table
 
 
 def accepted_bars(store: BarStore, responses: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Parse responses once, quarantine the rejected ones, and give the others' bars by kind."""
-    # Dropping repeated deliveries first also spreads a single date's bodies over all tasks.
-    distinct = {kind: rows.dropDuplicates(["seq"]) for kind, rows in responses.items()}
-    parsed = stack_kinds({kind: strict_rows(rows, kind) for kind, rows in distinct.items()})
-    parsed = materialize(parsed)
-    store.quarantine(parsed)
-    bars = parsed.where(F.col("fault").isNull()).select("kind", *RECORD_ORDER, *BAR_COLUMNS)
-    return {kind: of_kind(bars, kind) for kind in responses}
+    """Parse responses once, quarantine the rejected ones, and give the others' bars by kind.
+
+    A response that was delivered twice gives its bars twice; a merge drops the copies.
+    """
+    return _accept(store, {kind: strict_rows(rows, kind) for kind, rows in responses.items()})
+
+
+def _accept(store: BarStore, parsed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    rows = materialize(stack_kinds(parsed))
+    store.quarantine(rows)
+    bars = rows.where(F.col("fault").isNull()).select("kind", *RECORD_ORDER, *BAR_COLUMNS)
+    return {kind: of_kind(bars, kind) for kind in parsed}
 
 
 def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +56,9 @@ def ingest_stock_bars(
     One bad record rejects its whole response, which goes to ``store_dir/quarantine``. Closed days
     and repeated bars stay; only a response that was delivered twice counts once.
     """
-    responses = {"stock": read_table(spark, data_dir, "stock_responses")}
-    return accepted_bars(BarStore(spark, store_dir), responses)["stock"]
+    responses = read_table(spark, data_dir, "stock_responses")
+    parsed = parsed_once(responses, lambda rows: strict_rows(rows, "stock"))
+    return _accept(BarStore(spark, store_dir), {"stock": parsed})["stock"]
 
 
 def ingest_stock_bars_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +88,22 @@ def ingest_holidays(
     report = faulty.select(*RECORD_ORDER, "text", F.col("fault").alias("reason"))
     append_new(report, f"{BarStore(spark, store_dir).root}/invalid_holidays", RECORD_ORDER)
     return listed_holidays(responses)
+
+
+def market_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the unbroken periods in which each symbol belonged to one market.
+
+    Stored bars drop the market, so it is read from the newest record of each open date that names
+    one. Dates without a record break no period, and ``next_dt`` is where the next one starts.
+    """
+    landed = read_table(spark, data_dir, "stock_responses")
+    listings = market_listings(on_trading_days(landed, read_holidays(spark, data_dir)))
+    daily = keep_last(listings.dropna(subset="market"), BAR_KEY, RECORD_ORDER)
+    periods = (
+        daily.withColumn("moved", F.col("market") != shift("market"))
+        .withColumn("moves", F.count_if("moved").over(so_far()))
+        .groupBy("code", "market", "moves")
+        .agg(F.min("dt").alias("dt"), F.max("dt").alias("last_dt"), F.count("*").alias("sessions"))
+    )
+    first_dt, next_dt = F.col("dt").alias("first_dt"), shift("dt", -1).alias("next_dt")
+    return periods.select("code", "market", first_dt, "last_dt", "sessions", next_dt)

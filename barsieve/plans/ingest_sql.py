@@ -1,6 +1,6 @@
 """What the ingest jobs return, in DuckDB SQL."""
 
-from barsieve.plans.shared_sql import FIGURES, HOLIDAYS, RESPONSES
+from barsieve.plans.shared_sql import FIGURES, HOLIDAYS, IS_OPEN, RESPONSES
 
 SOUND_STOCK_RECORDS = f"""
 WITH {RESPONSES}
@@ -18,3 +18,19 @@ WITH {RESPONSES} SELECT dt, code, {FIGURES} FROM newest_bars WHERE kind = 'index
 """
 
 LISTED_HOLIDAYS = f"WITH {HOLIDAYS} SELECT dt FROM holidays"
+
+MARKET_PERIODS = f"""
+WITH {HOLIDAYS}, {RESPONSES},
+daily AS (
+  FROM readable_stock_records WHERE market IS NOT NULL AND {IS_OPEN}
+  QUALIFY row_number() OVER (PARTITION BY dt, code ORDER BY seq DESC, record_no DESC) = 1
+),
+islands AS (
+  SELECT *, row_number() OVER (PARTITION BY code ORDER BY dt)
+    - row_number() OVER (PARTITION BY code, market ORDER BY dt) AS island
+  FROM daily
+)
+SELECT code, market, min(dt) AS first_dt, max(dt) AS last_dt, count(*) AS sessions,
+  lead(min(dt)) OVER (PARTITION BY code ORDER BY min(dt)) AS next_dt
+FROM islands GROUP BY code, market, island
+"""

@@ -15,30 +15,33 @@ from barsieve.operators.factors import BarReturn, Extreme, Factor, Momentum, Mov
 from barsieve.operators.uptrend import UptrendScreen
 from barsieve.plans.ingest import read_holidays
 from barsieve.schemas import BAR_COLUMNS, BAR_KEY
-from barsieve.sources.responses import lenient_bars, stack_kinds, text_records
+from barsieve.sources.responses import lenient_bars, parsed_once, stack_kinds, text_records
 from barsieve.sources.tables import read_bar_updates, read_index_bars, read_stock_bars, read_table
 
 
 def responses_on_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landed stock responses that a load does not skip as dated on a closed day."""
     landed = read_table(spark, data_dir, "stock_responses")
-    return on_trading_days(landed, read_holidays(spark, data_dir)).select("seq", "dt", "status")
+    due = on_trading_days(landed, read_holidays(spark, data_dir))
+    return due.select("seq", "dt", "status").distinct()
 
 
 def response_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each landed stock response the keys with which it can be asked for again."""
-    landed = read_table(spark, data_dir, "stock_responses").select("seq", "dt")
+    landed = read_table(spark, data_dir, "stock_responses").select("seq", "dt").distinct()
     return landed.withColumns(request_keys(F.col("dt")))
 
 
 def stock_records_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the landed stock records under the bar's column names, their figures as they came."""
-    return text_records(_distinct_stock_responses(spark, data_dir), "stock")
+    landed = read_table(spark, data_dir, "stock_responses")
+    return parsed_once(landed, lambda responses: text_records(responses, "stock"))
 
 
 def stock_records_as_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the numbers read from each landed stock record, and how many were malformed."""
-    return lenient_bars(_distinct_stock_responses(spark, data_dir), "stock")
+    landed = read_table(spark, data_dir, "stock_responses")
+    return parsed_once(landed, lambda responses: lenient_bars(responses, "stock"))
 
 
 def merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +123,5 @@ def momentum_history(spark: SparkSession, data_dir: str, *, period: int = 20) ->
     return _trace(spark, data_dir, {"sma_momentum": Momentum(period)})
 
 
-def _distinct_stock_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stock_responses").dropDuplicates(["seq"])
-
-
 def _trace(spark: SparkSession, data_dir: str, factors: Mapping[str, Factor | Column]) -> DataFrame:
     return FactorSet(factors).history(read_stock_bars(spark, data_dir)).select(*BAR_KEY, *factors)

@@ -3,11 +3,11 @@
 from barsieve.plans.shared_sql import BARS, BY_DATE, FIGURES, HOLIDAYS, IS_OPEN, MARKET, RESPONSES
 
 RESPONSES_ON_TRADING_DAYS = f"""
-WITH {HOLIDAYS} SELECT seq, dt, status FROM stock_responses WHERE {IS_OPEN}
+WITH {HOLIDAYS} SELECT DISTINCT seq, dt, status FROM stock_responses WHERE {IS_OPEN}
 """
 
 RESPONSE_REQUEST_KEYS = """
-SELECT seq, dt, strftime(dt, '%Y%m%d') AS day_key, strftime(dt, '%Y') AS year_key
+SELECT DISTINCT seq, dt, strftime(dt, '%Y%m%d') AS day_key, strftime(dt, '%Y') AS year_key
 FROM stock_responses
 """
 

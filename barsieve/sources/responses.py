@@ -6,7 +6,7 @@ the date that was asked for. A higher ``seq`` is newer, and so is a later record
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -23,7 +23,9 @@ from barsieve.functions.parsing import (
     parse_iso_date,
 )
 from barsieve.functions.planning import computed_once
+from barsieve.limits import BROADCAST_ROWS, limit
 from barsieve.schemas import BENCHMARK, FIGURES
+from barsieve.sources.scratch import materialize
 
 HTTP_OK = 200
 
@@ -92,6 +94,20 @@ def of_kind(rows: DataFrame, kind: str) -> DataFrame:
     return rows.where(F.col("kind") == kind).drop("kind")
 
 
+def parsed_once(responses: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``parse(responses)`` as if no response had been delivered twice.
+
+    The repeats are found from ``seq`` alone, and only their bodies are shuffled. If they are too
+    many to broadcast, the copies are dropped among the parsed rows, which are far smaller.
+    """
+    repeated = materialize(responses.groupBy("seq").count().where("count > 1").select("seq"))
+    if repeated.count() > limit(responses.sparkSession, BROADCAST_ROWS):
+        return parse(responses).distinct()
+    once = responses.join(F.broadcast(repeated), "seq", "left_anti")
+    again = responses.join(F.broadcast(repeated), "seq", "left_semi")
+    return parse(once.union(again.distinct()))
+
+
 def with_verdict(responses: DataFrame, kind: str) -> DataFrame:
     """Add each response's used ``records``, its count of ``bad_records`` and its ``fault``.
 

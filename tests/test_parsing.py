@@ -66,6 +66,7 @@ def test_a_body_is_readable_only_as_one_whole_json_object(spark):
         *(None, "", "null", "{}", "<html>", '{"ROWS": []}', '{"rows": "x"}', '{"rows": {}}'),
         *('{"rows": [{"x": "1"}]', '{"rows": [{"x": "1"}', "{'rows': []}", '[{"rows": []}]'),
         *('{"rows": []} x', '{"rows": []}]', '{"rows": []},null', '{"rows": [], "n": NaN}'),
+        *('{"rows": []},null]', '{"rows": []},{}] <html>', '{"rows": []},{"_end": ""}]'),
     ]
     expected = {**readable, **dict.fromkeys(unreadable)}
     values = evaluate(spark, lambda body: json_records(body, "rows", ["x"])["x"], expected)

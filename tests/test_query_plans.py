@@ -7,7 +7,7 @@ import pytest
 
 from barsieve import UptrendScreen, limits, read_index_bars, read_stock_bars
 from barsieve.plans import histories, loading, screens, signals, snapshots, strength
-from barsieve.sources.responses import strict_rows
+from barsieve.sources.responses import parsed_once, strict_rows
 from barsieve.sources.tables import read_table
 from tests.support import bar, days_from, write_tables
 
@@ -68,6 +68,13 @@ def test_a_response_body_is_parsed_once(spark, sample_dir, plan_of):
     assert "Exchange" not in plan
 
 
+def test_only_bodies_that_were_delivered_twice_are_shuffled(spark, sample_dir, plan_of):
+    plan = plan_of(parsed_once(read_table(spark, sample_dir, "stock_responses"), lambda rows: rows))
+    above_the_others = plan[: plan.index("FileScan")]
+    assert "LeftAnti" in above_the_others
+    assert "Exchange" not in above_the_others and "Sort" not in plan
+
+
 def test_the_latest_prices_of_a_store_come_from_one_partition(spark, tmp_path, store_dir, plan_of):
     bars = [bar(day, "A", 1) for day in days_from(date(2024, 6, 3), 3)]
     loading.write_bars(spark, write_tables(tmp_path / "data", stock_bars=bars), store_dir=store_dir)
