@@ -1,4 +1,4 @@
-"""Recognise share splits in unadjusted bars, and restate the bars before them."""
+"""Share splits: those that unadjusted prices reveal, and those that companies announced."""
 
 from __future__ import annotations
 
@@ -7,12 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsieve.functions.series import shift
+from barsieve.functions.numeric import fractional_change
+from barsieve.functions.series import shift, so_far
+from barsieve.operators.versions import keep_last
 from barsieve.schemas import PRICES
 
+COMMON_RATIOS = (2.0, 3.0, 4.0, 5.0, 10.0)
+
 
 def adjust_for_splits(
-    bars: DataFrame, ratios: Sequence[float], tolerance: float, max_gap_days: int
+    bars: DataFrame,
+    ratios: Sequence[float] = COMMON_RATIOS,
+    tolerance: float = 0.1,
+    max_gap_days: int = 10,
 ) -> DataFrame:
     """Bars in terms of each symbol's newest shares, with the ``adjustment`` applied to prices.
 
@@ -42,3 +49,41 @@ def adjust_for_splits(
         .withColumn("volume", F.col("volume") / adjustment)
         .select(*bars.columns, adjustment)
     )
+
+
+def with_holding_value(bars: DataFrame) -> DataFrame:
+    """Add ``holding_value``: the close as a holder of the shares would feel it.
+
+    Splits are taken out. A close that is missing, not positive, or off its own bar's range by more
+    than a factor of 2 is no price, so the last real one stands. The bars' figures do not change.
+    """
+    close = F.col("close")
+    mistyped = (F.col("low") > 0) & ((close > 2 * F.col("high")) | (2 * close < F.col("low")))
+    is_price = (close > 0) & ~mistyped.eqNullSafe(True)
+    prices = {"open": F.when(F.col("open") > 0, F.col("open")).otherwise(close), "close": close}
+    carried = {
+        name: F.last(F.when(is_price, price), ignorenulls=True).over(so_far())
+        for name, price in prices.items()
+    }
+    restated = (*PRICES, "volume")
+    set_aside = bars.withColumn("_stored", F.struct(*restated))
+    stored = {name: F.col("_stored")[name] for name in restated}
+    adjusted = adjust_for_splits(set_aside.withColumns(carried))
+    return adjusted.withColumns({"holding_value": close, **stored}).drop("_stored", "adjustment")
+
+
+def holding_return(bars: int) -> Column:
+    """What holding for the next ``bars`` bars earns, over ``with_holding_value``; null if unknown."""
+    return fractional_change(shift("holding_value", -bars), F.col("holding_value"))
+
+
+def standing_splits(actions: DataFrame) -> DataFrame:
+    """``(code, effective_dt, old_shares, new_shares)`` of the announced splits that still stand.
+
+    Only the newest notice of a symbol and day counts, even if it is withdrawn or unusable.
+    """
+    key = ["code", "effective_dt"]
+    notices = actions.where(F.col("action") == "split").dropna(subset=key)
+    newest = keep_last(notices.select(*key, "seq", "old_shares", "new_shares", "withdrawn"), key, ["seq"])
+    stands = "withdrawn IS NOT TRUE AND old_shares > 0 AND new_shares > 0"
+    return newest.where(stands).drop("seq", "withdrawn")

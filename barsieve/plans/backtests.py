@@ -15,6 +15,7 @@ from barsieve.operators.calendar import Sessions
 from barsieve.operators.factor_set import FactorSet
 from barsieve.operators.factors import Momentum, RelativeStrength
 from barsieve.operators.ranking import quantile_number, rating, top_per_group, with_standing
+from barsieve.operators.splits import holding_return, with_holding_value
 from barsieve.operators.uptrend import UptrendScreen, all_of, picks_of_variants, settings_array
 from barsieve.schemas import BAR_KEY
 from barsieve.sources.scratch import materialize
@@ -131,15 +132,20 @@ def pick_portfolio(
     Picks are bought at the close and sold at their next close, without costs, and money rests on
     dates without any. From the first pick on, each series has its ``growth`` of 1 and its
     ``drawdown`` from the best growth so far, both counting the ``gain`` of that date's purchase.
+
+    The screen sees the prices as stored, but gains are a holder's: a split earns nothing, and over
+    a missing or zero close the last real one stands.
     """
     bars, index_bars = read_stock_bars(spark, data_dir), read_index_bars(spark, data_dir)
-    gain = series.forward_return(1)
-    picks = picks_of_variants([settings], bars, index_bars, {"gain": gain})
+    gain = holding_return(1)
+    picks = picks_of_variants([settings], with_holding_value(bars), index_bars, {"gain": gain})
+    level = F.last(F.when(F.col("close") > 0, F.col("close")), ignorenulls=True)
     held = materialize(picks.groupBy("dt").agg(F.avg("gain").alias("picks")))
     so_far = Window.partitionBy("series").orderBy("dt")
     peak = F.greatest(F.max("growth").over(so_far), F.lit(1.0))
     return (
         index_bars.where(F.col("code") == settings.benchmark)
+        .withColumn("holding_value", level.over(series.so_far()))
         .select("dt", gain.alias("benchmark"))
         .where(F.col("dt") >= held.agg(F.min("dt")).scalar())
         .join(held, "dt", "left")

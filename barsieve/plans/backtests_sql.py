@@ -39,13 +39,37 @@ SELECT dt, coalesce({rules_except()}, false) AS passed, count(*) AS bars,
 FROM ranked WHERE gain IS NOT NULL GROUP BY ALL
 """
 
-_NEXT_GAIN = '(lead("close") OVER w - "close") / nullif("close", 0)'
+HOLDING_VALUES = f"""
+real_prices AS (
+  SELECT code, dt, "close" AS price, if(open > 0, open, "close") AS opening FROM stocks
+  WHERE "close" > 0 AND (low > 0 AND ("close" > 2 * high OR 2 * "close" < low)) IS NOT TRUE
+),
+price_moves AS (
+  SELECT *, price / lag(price) OVER w AS close_move, opening / lag(opening) OVER w AS open_move,
+    dt - lag(dt) OVER w AS gap
+  FROM (SELECT code, dt, price, opening FROM stocks ASOF LEFT JOIN real_prices USING (code, dt))
+  {BY_DATE}
+),
+holdings AS (
+  SELECT code, dt, price / coalesce(product(step) OVER w, 1) AS worth
+  FROM price_moves
+  LEFT JOIN (SELECT unnest([2, 3, 4, 5, 10, 1 / 2, 1 / 3, 1 / 4, 1 / 5, 1 / 10]) AS step)
+    ON abs(open_move / step - 1) <= 0.1 AND abs(close_move / step - 1) <= 0.1 AND gap <= 10
+  {BY_DATE}
+)"""
+
+_NEXT_GAIN = "lead(worth) OVER w / worth - 1"
 
 PORTFOLIO_GROWTH = f"""
-WITH {MARKET},
-picks AS (SELECT dt, {_NEXT_GAIN} AS earned FROM ranked {BY_DATE} QUALIFY {rules_except()}),
+WITH {MARKET}, {HOLDING_VALUES},
+picks AS (
+  SELECT dt, {_NEXT_GAIN} AS earned FROM ranked JOIN holdings USING (code, dt) {BY_DATE}
+  QUALIFY {rules_except()}
+),
+levels AS (SELECT code, dt, "close" AS worth FROM indexes WHERE "close" > 0),
 market AS (
-  SELECT dt, {_NEXT_GAIN} AS earned FROM indexes WHERE code = 'kospi' {BY_DATE}
+  SELECT dt, {_NEXT_GAIN} AS earned FROM indexes ASOF LEFT JOIN levels USING (code, dt)
+  WHERE code = 'kospi' {BY_DATE}
   QUALIFY dt >= (SELECT min(dt) FROM picks)
 ),
 gains AS (

@@ -9,7 +9,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsieve.functions.series import forward_return, shift
+from barsieve.functions.series import shift
+from barsieve.operators.splits import holding_return, with_holding_value
 from barsieve.operators.uptrend import UptrendScreen, picks_of_variants, settings_array
 from barsieve.sources.tables import read_index_bars, read_stock_bars
 
@@ -35,6 +36,7 @@ def walk_forward_tuning(
     ``prior_picks`` picks that returned nothing, so that a few lucky ones do not win. Training uses
     only returns that were complete before the test month began. Each row gives the choice, its
     record in training and in the test month, and that of the untuned ``settings`` as a baseline.
+    Returns are a holder's, so splits and unusable closes neither earn nor cost anything.
     """
     grid = (
         replace(settings, **dict(zip(_TUNED, (*lengths, *thresholds))))
@@ -42,9 +44,9 @@ def walk_forward_tuning(
     )
     # The untuned screen comes first, so it is the baseline and wins ties.
     variants = list(dict.fromkeys([settings, *grid]))
-    bars = read_stock_bars(spark, data_dir)
-    outcome = {"gain": forward_return(horizon), "sold_on": shift("dt", -horizon)}
-    picks = picks_of_variants(variants, bars, read_index_bars(spark, data_dir), outcome)
+    bars, index_bars = read_stock_bars(spark, data_dir), read_index_bars(spark, data_dir)
+    outcome = {"gain": holding_return(horizon), "sold_on": shift("dt", -horizon)}
+    picks = picks_of_variants(variants, with_holding_value(bars), index_bars, outcome)
 
     score = F.round(F.try_divide("train_gain", F.col("train_picks") + prior_picks), 10)
     month = Window.partitionBy("test_start")

@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 from barsieve.plans import tuning
+from barsieve.plans.backtests_sql import HOLDING_VALUES
 from barsieve.plans.shared_sql import BY_DATE, MARKET, mean_of_last
 from tests.support import rows_of, run_sql
 
@@ -16,11 +17,11 @@ def picks_of(data_dir, settings):
     fast, medium, slow, low_multiple, high_floor, top_k = settings
     return run_sql(
         data_dir,
-        f"""WITH {MARKET}
-        SELECT gain, date_trunc('month', dt) AS bought,
+        f"""WITH {MARKET}, {HOLDING_VALUES}
+        SELECT lead(worth, 20) OVER w / worth - 1 AS gain, date_trunc('month', dt) AS bought,
           CAST(lead(dt, 20) OVER w AS TIMESTAMP) AS sold,
           {mean_of_last(fast)} AS a, {mean_of_last(medium)} AS b, {mean_of_last(slow)} AS c
-        FROM ranked {BY_DATE}
+        FROM (SELECT * EXCLUDE (gain) FROM ranked) JOIN holdings USING (code, dt) {BY_DATE}
         QUALIFY "close" > a AND a > b AND b > c AND sma_momentum > 0 AND place <= {top_k}
           AND "close" > {low_multiple} * low52 AND "close" > {high_floor} * high52
           AND "close" < 1.25 * high52 AND gain IS NOT NULL""",
