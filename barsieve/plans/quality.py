@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import product
 from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsieve.functions.series import shift
 from barsieve.operators.calendar import on_dates_of, on_trading_days, with_closed_flags
-from barsieve.operators.splits import adjust_for_splits
+from barsieve.operators.splits import COMMON_RATIOS, adjust_for_splits, standing_splits
 from barsieve.operators.versions import describe_changes, keep_last
 from barsieve.plans.ingest import read_holidays
 from barsieve.schemas import BAR_COLUMNS, BAR_KEY, FIGURES, PRICES
@@ -43,6 +44,39 @@ def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pages of open sessions that were asked for and never got a sound response.
+
+    ``reason`` tells how the last request ended: ``no_response``, ``bad_status``, ``bad_body`` or
+    ``bad_record``. Bodies are reduced to verdicts before anything is shuffled.
+    """
+    requests = read_table(spark, data_dir, "page_requests")
+    asked = (
+        on_trading_days(requests, read_holidays(spark, data_dir))
+        .groupBy("dt", "page", F.col("response_seq").alias("seq"))
+        .agg(F.count_distinct("request_id").alias("attempts"), F.max("request_id").alias("last"))
+    )
+    checked = with_verdict(read_table(spark, data_dir, "stock_responses"), "stock")
+    verdicts = checked.select("seq", F.coalesce("fault", F.lit("ok")).alias("verdict")).distinct()
+
+    # Requests without an answer all have the same null key, so they go around the join.
+    unanswered = F.col("seq").isNull()
+    answered = asked.where(~unanswered).join(verdicts, "seq", "left")
+    return (
+        answered.unionByName(asked.where(unanswered), allowMissingColumns=True)
+        .fillna({"verdict": "no_response"})
+        .groupBy("dt", "page")
+        .agg(
+            F.sum("attempts").alias("attempts"),
+            F.max("last").alias("last_request_id"),
+            F.max_by("verdict", "last").alias("reason"),
+            F.bool_or(F.col("verdict") == "ok").alias("has_landed"),
+        )
+        .where("NOT has_landed")
+        .drop("has_landed")
+    )
+
+
 def bar_quality_audit(
     spark: SparkSession, data_dir: str, *, jump_percent: float = 30.0
 ) -> DataFrame:
@@ -97,7 +131,7 @@ def split_adjusted_bars(
     spark: SparkSession,
     data_dir: str,
     *,
-    ratios: Sequence[float] = (2.0, 3.0, 4.0, 5.0, 10.0),
+    ratios: Sequence[float] = COMMON_RATIOS,
     tolerance: float = 0.1,
     max_gap_days: int = 10,
 ) -> DataFrame:
@@ -108,6 +142,55 @@ def split_adjusted_bars(
     return adjust_for_splits(read_stock_bars(spark, data_dir), ratios, tolerance, max_gap_days)
 
 
+def split_audit(spark: SparkSession, data_dir: str, *, jump_percent: float = 30.0) -> DataFrame:
+    """Check the splits that the prices reveal against the announced ones.
+
+    Between two positive closes a split is ``recognised`` if both closes from there on differ from
+    both before by more than ``jump_percent``, which a single mistyped close does not. The verdict
+    is ``unannounced`` without a standing notice, ``contradicted`` if the price still jumps after
+    applying the announced ratio, and else ``consistent``.
+    """
+
+    def jumps(later: Column, earlier: Column) -> Column:
+        return F.abs(later - earlier) * 100 > earlier * jump_percent
+
+    def shares(kind: str) -> Column:
+        return F.aggregate(F.col("due")[f"{kind}_shares"], F.lit(1.0), lambda total, n: total * n)
+
+    # A symbol has at most one standing split a day, so the calendar bounds its list.
+    split = F.struct("effective_dt", "old_shares", "new_shares")
+    splits = standing_splits(read_table(spark, data_dir, "corporate_actions"))
+    by_symbol = splits.groupBy("code").agg(F.sort_array(F.collect_list(split)).alias("splits"))
+
+    def is_due(split: Column) -> Column:
+        return (split["effective_dt"] > F.col("prev_dt")) & (split["effective_dt"] <= F.col("dt"))
+
+    close, previous = F.col("close"), F.col("previous")
+    around = product((close, shift("close", -1)), (shift("close"), shift("close", 2)))
+    recognised = reduce(and_, (F.coalesce(jumps(*pair), F.lit(True)) for pair in around))
+    announced = F.array_size("due") > 0
+    contradicted = jumps(close * shares("new"), previous * shares("old"))
+    verdict = F.when(announced & contradicted, "contradicted").when(announced, "consistent")
+    return (
+        read_stock_bars(spark, data_dir)
+        .where(close > 0)
+        .withColumns({"prev_dt": shift("dt"), "previous": shift("close"), "recognised": recognised})
+        .where(previous.isNotNull())
+        .join(by_symbol, "code", "left")
+        .withColumn("due", F.filter("splits", is_due))
+        .where(F.col("recognised") | announced)
+        .select(
+            "code",
+            "dt",
+            "prev_dt",
+            (previous / close).alias("price_ratio"),
+            F.when(announced, shares("new") / shares("old")).alias("announced_ratio"),
+            "recognised",
+            verdict.otherwise("unannounced").alias("verdict"),
+        )
+    )
+
+
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how far each series reaches, and how many stored stock sessions it is behind."""
     tables = {"stock": read_stock_bars(spark, data_dir), "index": read_index_bars(spark, data_dir)}

@@ -79,3 +79,51 @@ SELECT *, max(last_dt) OVER (PARTITION BY kind) AS table_last_dt,
   (SELECT count(*) FROM (SELECT DISTINCT dt FROM stocks) WHERE dt > last_dt) AS sessions_behind
 FROM series
 """
+
+UNANSWERED_PAGES = f"""
+WITH {HOLIDAYS}, {RESPONSES},
+outcomes AS (
+  SELECT DISTINCT asked.dt, page, request_id,
+    CASE WHEN seq IS NULL THEN 'no_response'
+         WHEN status IS DISTINCT FROM 200 THEN 'bad_status'
+         WHEN entries IS NULL THEN 'bad_body'
+         WHEN seq IN (SELECT seq FROM bad_records WHERE kind = 'stock') THEN 'bad_record'
+         ELSE 'ok' END AS outcome
+  FROM (FROM page_requests WHERE {IS_OPEN}) asked
+  LEFT JOIN responses ON seq = response_seq AND kind = 'stock'
+)
+SELECT dt, page, count(*) AS attempts, max(request_id) AS last_request_id,
+  arg_max(outcome, request_id) AS reason
+FROM outcomes GROUP BY dt, page HAVING NOT bool_or(outcome = 'ok')
+"""
+
+
+def _jumps(later: str, earlier: str) -> str:
+    return f"coalesce(10 * abs({later} - {earlier}) > 3 * {earlier}, true)"
+
+
+SPLIT_VERDICTS = f"""
+WITH {BARS},
+standing AS (
+  FROM corporate_actions WHERE action = 'split'
+  QUALIFY row_number() OVER (PARTITION BY code, effective_dt ORDER BY seq DESC) = 1
+    AND withdrawn IS NOT TRUE AND old_shares > 0 AND new_shares > 0
+),
+pairs AS (
+  SELECT code, dt, lag(dt) OVER w AS prev_dt, lag("close", 2) OVER w AS a, lag("close") OVER w AS b,
+    "close" AS c, lead("close") OVER w AS d
+  FROM stocks WHERE "close" > 0 {BY_DATE} QUALIFY prev_dt IS NOT NULL
+),
+announced AS (
+  SELECT pairs.*, product(new_shares / old_shares) AS announced_ratio
+  FROM pairs LEFT JOIN standing
+    ON pairs.code = standing.code AND effective_dt > prev_dt AND effective_dt <= dt
+  GROUP BY ALL
+)
+SELECT code, dt, prev_dt, b / c AS price_ratio, announced_ratio,
+  {" AND ".join(_jumps(later, earlier) for later in "cd" for earlier in "ab")} AS recognised,
+  CASE WHEN announced_ratio IS NULL THEN 'unannounced'
+       WHEN {_jumps("c * announced_ratio", "b")} THEN 'contradicted'
+       ELSE 'consistent' END AS verdict
+FROM announced WHERE recognised OR announced_ratio IS NOT NULL
+"""

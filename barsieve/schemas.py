@@ -27,4 +27,11 @@ INPUT_TABLES = {
     "load_requests": "request_id BIGINT, requested_at TIMESTAMP_NTZ, dt_text STRING",
     "user_factors": "seq BIGINT, factor STRING, dt DATE, code STRING, factor_value DOUBLE",
     "saved_screens": "screen_id BIGINT, title STRING, rule_json STRING",
+    "page_requests": (
+        "request_id BIGINT, requested_at TIMESTAMP_NTZ, dt DATE, page BIGINT, response_seq BIGINT"
+    ),
+    "corporate_actions": (
+        "seq BIGINT, announced_at TIMESTAMP_NTZ, code STRING, action STRING, effective_dt DATE, "
+        "old_shares INT, new_shares INT, withdrawn BOOLEAN"
+    ),
 }

@@ -49,6 +49,8 @@ def write_awkward_market(folder, seed=7):
         "load_requests": _load_requests(),
         "user_factors": _user_factors(rng),
         "saved_screens": _saved_screens(),
+        "page_requests": _page_requests(random.Random(seed)),
+        "corporate_actions": _corporate_actions(random.Random(seed)),
     }
     for rows in tables.values():
         rng.shuffle(rows)
@@ -187,6 +189,28 @@ def _user_factors(rng):
     return rows + rows[::11]
 
 
+def _page_requests(rng):
+    answers = [*range(70), *[None] * 20]
+    rows = [
+        (number, datetime(2024, 7, 1), rng.choice(COMING), rng.randrange(6), rng.choice(answers))
+        for number in range(300)
+    ]
+    return rows + rows[::7]
+
+
+def _corporate_actions(rng):
+    codes = [*REGULARS[:3], "AWAY", "DIRTY", "GONE", "LATE", "HALTED", "A000001", None]
+    actions = [*["split"] * 6, "dividend", "Split", "split ", None]
+    days = [*SESSIONS[::70], *HOLIDAYS, FIRST, None]
+    shares = [1, 2, 7, 11, 11, 12, 12, 0, -1, None]
+    withdrawn = [False, False, None, True]
+    rows = [
+        (seq, datetime(2024, 1, 1), *map(rng.choice, (codes, actions, days, shares, shares, withdrawn)))
+        for seq in range(400)
+    ]
+    return rows + rows[::9]
+
+
 def factor(name):
     return {"op": "factor", "name": name}
 

@@ -46,6 +46,7 @@ STATEMENTS = {
     ingest.ingest_stock_bars_lenient: ingest_sql.RESCUED_STOCK_BARS,
     ingest.ingest_index_bars: ingest_sql.NEWEST_INDEX_BARS,
     ingest.ingest_holidays: ingest_sql.LISTED_HOLIDAYS,
+    ingest.market_membership_history: ingest_sql.MARKET_PERIODS,
     loading.write_bars: loading_sql.IMPORTED_TABLES,
     loading.load_session: loading_sql.TABLES_AFTER_ONE_SESSION,
     loading.catch_up: loading_sql.TABLES_AFTER_CATCH_UP,
@@ -64,6 +65,8 @@ STATEMENTS = {
     quality.high_water_mark: quality_sql.SERIES_REACH,
     quality.stale_bars: quality_sql.STALE_BARS,
     quality.split_adjusted_bars: quality_sql.SPLIT_ADJUSTED_BARS,
+    quality.split_audit: quality_sql.SPLIT_VERDICTS,
+    quality.pages_to_refetch: quality_sql.UNANSWERED_PAGES,
     snapshots.price_factor: snapshots_sql.LATEST_FIELDS,
     snapshots.sma_factor: snapshots_sql.LATEST_AVERAGES,
     snapshots.extreme_factor: snapshots_sql.LATEST_EXTREMES,
