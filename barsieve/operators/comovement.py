@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from barsieve.functions.dates import date_literal
 from barsieve.functions.numeric import fractional_change, varies
 from barsieve.functions.series import shift
+from barsieve.limits import TASK_ROWS, limit
 from barsieve.operators.calendar import Sessions
+from barsieve.operators.components import component_roots
 from barsieve.sources.scratch import materialize
 
 # About this many symbols meet this many others in one matrix product.
@@ -178,26 +180,30 @@ def first_component(vectors: DataFrame, length: int) -> DataFrame:
 
 
 def linked_groups(returns: DataFrame, min_dates: int, min_correlation: float) -> DataFrame:
-    """``(code, group_code, group_size)`` from the ``(dt, code, gain)`` of a short top list.
+    """``(code, group_code, group_size)`` from the ``(dt, code, gain)`` of a top list.
 
     Two symbols are linked if their returns reach ``min_correlation`` over at least ``min_dates``
-    common dates, and a group is whatever chains of links join. One task holds the matrix of symbols
-    by dates, so the caller has to bound the number of symbols.
+    common dates, and a group is whatever chains of links join. The links are exact, so the work
+    grows with the square of the list's length. Each date is cut into as many tiles as that needs.
     """
-
-    def groups(rows: pd.DataFrame) -> pd.DataFrame:
-        table = rows.pivot(index="dt", columns="code", values="gain").sort_index(axis=1)
-        linked = table.corr(min_periods=min_dates).to_numpy() >= min_correlation
-        np.fill_diagonal(linked, True)
-        labels, lowest = None, np.arange(len(linked))
-        while not np.array_equal(labels, lowest):
-            labels, lowest = lowest, np.where(linked, lowest, len(linked)).min(axis=1)
-        codes = table.columns.to_numpy()
-        sizes = np.bincount(labels)[labels]
-        return pd.DataFrame({"code": codes, "group_code": codes[labels], "group_size": sizes})
-
-    schema = "code STRING, group_code STRING, group_size BIGINT"
-    return returns.select("dt", "code", "gain").groupBy().applyInPandas(groups, schema)
+    returns = materialize(returns.select("dt", "code", "gain"))
+    symbols, known = returns.select("code").distinct(), returns.dropna()
+    count = symbols.count()
+    tiles = min(count**2 // limit(returns.sparkSession, TASK_ROWS), count) + 1
+    one = known.toDF("dt", "one", "x").withColumn("tile", F.pmod(F.xxhash64("one"), F.lit(tiles)))
+    every_tile = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
+    other = known.toDF("dt", "other", "y").withColumn("tile", every_tile)
+
+    correlation = F.try_divide(F.covar_pop("x", "y"), F.sqrt(F.var_pop("x") * F.var_pop("y")))
+    comparable = (F.count("*") >= min_dates) & varies("x") & varies("y")
+    pairs = one.join(other, ["dt", "tile"]).where("one < other").groupBy("one", "other")
+    pairs = pairs.agg((comparable & (correlation >= min_correlation)).alias("linked"))
+    roots = component_roots(pairs.where("linked").drop("linked")).toDF("code", "root")
+
+    group_code = F.coalesce("root", "code").alias("group_code")
+    members = symbols.join(roots, "code", "left").select("code", group_code)
+    sizes = members.groupBy("group_code").agg(F.count("*").alias("group_size"))
+    return members.join(sizes, "group_code").select("code", "group_code", "group_size")
 
 
 def _correlation(a: Column, b: Column) -> Column:

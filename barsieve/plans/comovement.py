@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsieve.limits import broadcast_if_small
 from barsieve.operators.comovement import (
-    TILE_SYMBOLS,
     first_component,
     linked_groups,
     return_vectors,
@@ -16,6 +16,7 @@ from barsieve.operators.factors import with_returns
 from barsieve.operators.ranking import top_symbols
 from barsieve.plans.snapshots import rs_factor
 from barsieve.schemas import BENCHMARK
+from barsieve.sources.scratch import materialize
 from barsieve.sources.tables import read_stock_bars
 
 
@@ -45,9 +46,7 @@ def leader_groups(
     benchmark: str = BENCHMARK,
 ) -> DataFrame:
     """Group the ``k`` relative-strength leaders into families whose returns move together."""
-    if k > TILE_SYMBOLS:
-        raise ValueError(f"leaders are compared in one matrix, so k can be at most {TILE_SYMBOLS}")
-    leaders = top_symbols(rs_factor(spark, data_dir, benchmark=benchmark), "rs", k)
-    codes = [leader.code for leader in leaders.collect()]
-    bars = read_stock_bars(spark, data_dir).where(F.col("code").isin(codes))
+    ranked = top_symbols(rs_factor(spark, data_dir, benchmark=benchmark), "rs", k)
+    leaders = broadcast_if_small(materialize(ranked.select("code")), k)
+    bars = read_stock_bars(spark, data_dir).join(leaders, "code", "left_semi")
     return linked_groups(with_returns(bars, "gain"), min_dates, min_correlation)
