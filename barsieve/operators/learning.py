@@ -67,20 +67,14 @@ def least_squares(rows: DataFrame, group: str, features: Sequence[str], target:
 
 
 def fit_clusters(
-    rows: DataFrame,
-    features: Sequence[str],
-    along: str,
-    k: int,
-    *,
-    min_gain: float = 0.01,
-    max_steps: int = 30,
+    rows: DataFrame, features: Sequence[str], along: str, k: int, *, min_gain: float = 0.01
 ) -> Column:
     """Learn up to ``k`` clusters; give each row's number, from 0 by rising mean of ``along``.
 
     Lloyd's k-means, started from equally large bands of ``along``. No step makes the fit worse, so
     it ends at least as well as those bands, which a random start does not promise. A step is one
     aggregate over ``rows``, which should be materialized. Steps end when one removes less than
-    ``min_gain`` of the squared error.
+    ``min_gain`` of the squared error or, while a cluster is still empty, none of it.
     """
 
     def summarize(label: Column) -> list[Row]:
@@ -95,10 +89,11 @@ def fit_clusters(
     cuts = rows.approxQuantile(along, [band / k for band in range(1, k)], 1e-4)
     label = sum(((F.col(along) > cut).cast("int") for cut in cuts), F.lit(0))
     clusters, error = summarize(label), math.inf
-    for _ in range(max_steps):
+    while True:
         previous, error = error, sum(cluster.error for cluster in clusters)
         spares = _spare_centres(clusters)[: k - len(clusters)]
-        if not clusters or (not spares and error >= previous * (1 - min_gain)):
+        wanted_gain = 0 if spares else min_gain
+        if not (clusters and error < previous * (1 - wanted_gain)):
             break
         label = _nearest(features, [*(cluster.centre for cluster in clusters), *spares])
         clusters = summarize(label)

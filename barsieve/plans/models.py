@@ -40,11 +40,13 @@ def rise_classifier(
     train_until: date | str = "2024-02-29",
     horizon: int = 20,
     ridge: float = 0.02,
+    grid: float = 0.01,
 ) -> DataFrame:
     """Score the bars after ``train_until`` with the chance of a higher close ``horizon`` bars on.
 
     The model learns only from bars whose outcome was known by that day. The features overlap,
-    so a light ``ridge`` penalty keeps their weights steady when there are few symbols.
+    so a light ``ridge`` penalty keeps their weights steady when there are few symbols. Every such bar
+    counts, with its features rounded to a ``grid``; the scored bars are not rounded.
     """
     cutoff = date_literal(as_date(train_until))
     outcome = {
@@ -53,7 +55,7 @@ def rise_classifier(
     }
     features = materialize(_limited(_trend_features(read_stock_bars(spark, data_dir), outcome)))
     known = features.where(F.col("is_known") & F.col("rose").isNotNull())
-    probability = fit_probability(known, _FEATURES, "rose", ridge=ridge)
+    probability = fit_probability(known, _FEATURES, "rose", ridge=ridge, grid=grid)
     later = features.where(F.col("dt") > cutoff)
     return later.select(*BAR_KEY, "rose", probability.alias("probability"))
 
