@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsieve.functions import series
+from barsieve.functions.dates import date_literal
+from barsieve.limits import broadcast_if_small
 from barsieve.operators.factor_set import FactorSet, Supplied
 from barsieve.operators.factors import MovingAverage, indicator, with_returns
 from barsieve.operators.lead_in import first_changes, with_lead_in
 from barsieve.operators.per_symbol import apply_per_symbol
 from barsieve.operators.uptrend import UptrendScreen
 from barsieve.plans.updates import last_versions
-from barsieve.schemas import BAR_KEY
+from barsieve.schemas import BAR_KEY, FIGURES
 from barsieve.sources.files import names_in, touch
 from barsieve.sources.partitioned import PartitionedTable
 from barsieve.sources.scratch import materialize, scratch_scope
@@ -50,8 +52,9 @@ def factor_refresh(
 ) -> DataFrame:
     """Merge the fetched bars and bring ``store_dir/price_factors`` up to date with them.
 
-    The first run stores the factors of the stored bars. After that only a symbol's rows from its
-    earliest updated date on are computed again, since no factor looks ahead.
+    The first run stores the factors of the stored bars. After that only the bars that really change
+    are merged, and only a symbol's rows from its earliest such bar on are computed again, since no
+    factor looks ahead. A run that finds nothing new writes nothing.
     """
     store = BarStore(spark, store_dir, copy_of=data_dir)
     factors = settings.price_factors()
@@ -61,18 +64,39 @@ def factor_refresh(
         table.replace(factors.history(stored), sized_like=stored)
         touch(spark, f"{table.path}/{_BUILT}")
 
-    updates = read_bar_updates(spark, data_dir)
-    store.table("stock").upsert(last_versions(updates))
+    # Once the bars are merged nothing shows what changed, so each symbol's start is saved first.
+    unfinished = Publication(spark, f"{store.root}/price_factors_due")
     with scratch_scope():
-        bars_back = max(*settings.windows, settings.momentum_period + 1)
-        affected = with_lead_in(
-            store.bars("stock"), first_changes(updates), bars_back, 7 * settings.weeks
-        )
-        revised = factors.history(affected).where(F.col("dt") >= F.col("since"))
-        table.upsert(materialize(revised.select(*BAR_KEY, *factors.names)))
+        changed = _changed_bars(store.table("stock"), read_bar_updates(spark, data_dir))
+        due, earlier = changed.select("code", "dt"), unfinished.read()
+        starts = first_changes(due if earlier is None else due.union(earlier))
+        symbols, earliest = starts.agg(F.count("*"), F.min("since")).first()
+        if symbols:
+            unfinished.publish(starts)
+            store.table("stock").upsert(changed)
+            bars, on_touched_dates = store.bars("stock"), F.col("dt") >= date_literal(earliest)
+            bars_back = max(*settings.windows, settings.momentum_period + 1)
+            affected = with_lead_in(bars, starts, bars_back, 7 * settings.weeks)
+            is_revised = F.col("dt") >= F.col("since")
+            revised = factors.history(affected).where(is_revised).select(*table.schema.names)
+            kept = table.read().join(broadcast_if_small(starts, symbols), "code", "left")
+            kept = kept.where(on_touched_dates & ~is_revised.eqNullSafe(True)).drop("since")
+            table.replace(kept.unionByName(revised), sized_like=bars.where(on_touched_dates))
+            unfinished.publish(starts.limit(0))
     return table.read()
 
 
+def _changed_bars(stocks: PartitionedTable, updates: DataFrame) -> DataFrame:
+    """The last versions of the fetched bars that are new or differ from the stored ones."""
+
+    def whole(bars: DataFrame) -> DataFrame:
+        return bars.withColumn("figures", F.struct(*FIGURES))
+
+    stored = whole(stocks.read(stocks.partitions_of(updates)))
+    changed = whole(last_versions(updates)).join(stored, [*BAR_KEY, "figures"], "left_anti")
+    return materialize(changed.drop("figures"))
+
+
 def daily_return(spark: SparkSession, data_dir: str, *, lookback: int = 20) -> DataFrame:
     """Number each symbol's bars and give their changes, shifted closes and one-bar returns."""
     return with_returns(read_stock_bars(spark, data_dir), "daily_return").select(

@@ -31,10 +31,16 @@ class Pace:
         self, stream: DataFrame, store: BarStore, name: str, handle: Callable[[DataFrame], None]
     ) -> None:
         """Give each batch to ``handle``. Progress is kept in the store, beside what it wrote."""
+        self.run_numbered(stream, store, name, lambda batch, _: handle(batch))
 
-        def handle_batch(batch: DataFrame, _batch_id: int) -> None:
+    def run_numbered(
+        self, stream: DataFrame, store: BarStore, name: str, handle: Callable[[DataFrame, int], None]
+    ) -> None:
+        """Like ``run``, with each batch's number from 0. A batch that is run again keeps its own."""
+
+        def handle_batch(batch: DataFrame, number: int) -> None:
             with scratch_scope():
-                handle(batch)
+                handle(batch, number)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (

@@ -19,9 +19,9 @@ from barsieve.sources.store import BarStore
 from barsieve.sources.tables import read_stock_bars
 from barsieve.streaming.runner import Pace
 
-# The board has no date to be divided by, so it is divided by a hash of the code.
-_BOARD_SHARDS = 16
-_BOARD = "shard INT, code STRING, dt DATE, seq BIGINT, close DOUBLE, volume DOUBLE"
+# The board is compacted once in so many batches.
+_BOARD_SLOTS = 64
+_BOARD = "slot INT, code STRING, dt DATE, seq BIGINT, close DOUBLE, volume DOUBLE"
 _ALERTS = "dt DATE, code STRING, seq BIGINT, fetched_at TIMESTAMP_NTZ, high DOUBLE, high52 DOUBLE"
 _HEALTH = (
     "day DATE, window_start TIMESTAMP_NTZ, "
@@ -51,20 +51,30 @@ def stream_price_factor(
 
     A late correction of an older session never displaces a newer session. ``is_current`` says
     whether the symbol has a bar in the newest session of all, so that a screen would see it.
+
+    A batch writes only its own symbols, into a slot of its own, and reading takes the newest row of
+    all slots. Each time the slots have gone round, the whole board is written to the first, after
+    which the others can be used again.
     """
     store = BarStore(spark, store_dir)
     board = PartitionedTable(
-        spark, f"{store.root}/price_board", _BOARD, key=("shard", "code"), partition="shard"
+        spark, f"{store.root}/price_board", _BOARD, key=("slot", "code"), partition="slot"
     )
+    columns = board.schema.names[1:]
+
+    def newest(rows: DataFrame) -> DataFrame:
+        sessions = keep_last(rows.select(*columns), BAR_KEY, ["seq"])
+        return keep_last(sessions, ["code"], ["dt"])
 
-    def post(batch: DataFrame) -> None:
-        shard = F.pmod(F.hash("code"), F.lit(_BOARD_SHARDS))
-        sessions = keep_last(batch, BAR_KEY, ["seq"])
-        newest = keep_last(sessions, ["code"], ["dt"]).withColumn("shard", shard)
-        board.keep_newest(materialize(newest), ["dt", "seq"])
+    def post(batch: DataFrame, number: int) -> None:
+        slot, rows = number % _BOARD_SLOTS, batch.select(*columns)
+        if slot == 0:
+            rows = rows.unionByName(board.read().drop("slot"))
+        in_slot = {"slot": F.lit(slot)}
+        board.replace(newest(rows).withColumns(in_slot), sized_like=rows.withColumns(in_slot))
 
-    pace.run(pace.read(spark, data_dir, "bar_updates"), store, "price_board", post)
-    prices = board.read().drop("shard")
+    pace.run_numbered(pace.read(spark, data_dir, "bar_updates"), store, "price_board", post)
+    prices = newest(board.read())
     return prices.withColumn("is_current", F.col("dt") == prices.agg(F.max("dt")).scalar())
 
 
@@ -111,7 +121,8 @@ def stream_feed_health(
     """Keep exact half-hourly counts of the feed in ``store_dir/feed_health``.
 
     Distinct counts cannot be added up across batches. So a few columns of each update are appended
-    to a ledger, where a repeat does no harm, and the half hours that a batch touches are recounted.
+    to a ledger, where a repeat does no harm. The ledger is divided by half hour, and only those
+    that a batch touches are read and recounted.
     """
     store = BarStore(spark, store_dir)
     ledger = f"{store.root}/feed_ledger"
@@ -120,19 +131,21 @@ def stream_feed_health(
     )
 
     def recount(batch: DataFrame) -> None:
-        touched = materialize(batch.select(*health.key).distinct())
-        folders = [f"{ledger}/day={day}" for day in health.partitions_of(touched)]
-        if folders:
-            batch.write.mode("append").partitionBy("day").parquet(ledger)
+        # The calendar bounds the half hours, 48 to a day.
+        touched = [row.half_hour for row in batch.select("half_hour").distinct().collect()]
+        if touched:
+            by_half_hour = batch.hint("rebalance", "half_hour").write.partitionBy("half_hour")
+            by_half_hour.mode("append").parquet(ledger)
+            folders = [f"{ledger}/half_hour={half_hour}" for half_hour in touched]
             entries = spark.read.schema(batch.schema).option("basePath", ledger).parquet(*folders)
-            entries = entries.join(F.broadcast(touched), health.key, "left_semi")
             health.upsert(materialize(_count_feed(entries, health.key)))
 
-    day = F.col("fetched_at").cast("date")
+    day, start = F.col("fetched_at").cast("date"), half_hour_start(F.col("fetched_at"))
     entries = pace.read(spark, data_dir, "bar_updates").select(
         "seq",
         "code",
-        half_hour_start(F.col("fetched_at")).alias("window_start"),
+        start.alias("window_start"),
+        F.translate(start.cast("string"), " :", "T").alias("half_hour"),
         (F.col("dt") < day).alias("is_correction"),
         F.col("close").isNull().alias("lacks_close"),
         day.alias("day"),

@@ -165,4 +165,28 @@ def test_refresh_rewrites_only_dates_from_the_earliest_update_on(
     factors = settings.price_factors()
     afresh = factors.history(BarStore(spark, store_dir, copy_of=data_dir).bars("stock"))
     assert refreshed == rows_of(afresh, "dt", "code", *factors.names)
+    everything = set(Path(store_dir).rglob("*"))
     assert refresh() == refreshed
+    assert set(Path(store_dir).rglob("*")) == everything
+
+
+def test_a_refresh_that_stopped_after_merging_the_bars_is_finished(
+    spark, tmp_path, store_dir, monkeypatch
+):
+    data_dir = write_tables(
+        tmp_path / "data",
+        stock_bars=[bar(day, "A", 10) for day in days_from(june(3), 4)],
+        bar_updates=[update(1, june(4), "A", 20)],
+    )
+
+    def refresh():
+        settings = UptrendScreen(2, 3, 4)
+        return histories.factor_refresh(spark, data_dir, store_dir=store_dir, settings=settings)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(histories, "with_lead_in", stop)
+        refresh()
+    assert [row[1] for row in rows_of(refresh(), "dt", "sma2")] == [None, 15, 15, 10]

@@ -1,6 +1,7 @@
 """Streams end with the same tables however their input is cut, ordered and interrupted."""
 
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -56,15 +57,15 @@ def test_shuffled_batches_and_a_stop_change_nothing(
     def run():
         return job(spark, str(data_dir), store_dir=store_dir, pace=Pace(files_per_batch=1))
 
-    overwrite = PartitionedTable._overwrite
+    commit = PartitionedTable._commit
 
     def write_and_stop(table, *arguments):
-        overwrite(table, *arguments)
+        commit(table, *arguments)
         raise InterruptedError
 
     land_third(0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(PartitionedTable, "_overwrite", write_and_stop)
+        patch.setattr(PartitionedTable, "_commit", write_and_stop)
         run()
     land_third(1)
     land_third(2)
@@ -111,3 +112,35 @@ def test_a_correction_of_an_old_session_drops_the_last_pick(spark, tmp_path, sto
     assert picks() == picks() == [("A",)]
     land(data_dir, "bar_updates", [update(1, june(4), "A", 500)])
     assert picks() == []
+
+
+def test_small_batches_leave_the_board_alone_until_it_is_compacted(
+    spark, tmp_path, store_dir, monkeypatch
+):
+    monkeypatch.setattr(updates, "_BOARD_SLOTS", 2)
+    data_dir = write_tables(tmp_path / "data", bar_updates=[update(1, june(3), "A", 1)])
+
+    def after(*landed):
+        if landed:
+            land(data_dir, "bar_updates", landed)
+        board = updates.stream_price_factor(spark, data_dir, store_dir=store_dir)
+        whole_board = set(Path(store_dir, "price_board", "slot=0").iterdir())
+        return dict(rows_of(board, "code", "close")), whole_board
+
+    _, first_files = after()
+    assert after(update(2, june(3), "B", 2)) == ({"A": 1, "B": 2}, first_files)
+    assert after(update(3, june(4), "A", 3))[1] != first_files
+    assert after(update(4, june(3), "A", 4))[0] == {"A": 3, "B": 2}
+
+
+def test_a_batch_reads_only_its_own_half_hours_of_the_ledger(spark, tmp_path, store_dir):
+    def fetched(seq, hour):
+        return update(seq, june(3), "A", 1, fetched_at=datetime(2024, 6, 3, hour, 10))
+
+    data_dir = write_tables(tmp_path / "data", bar_updates=[fetched(1, 9), fetched(2, 10)])
+    updates.stream_feed_health(spark, data_dir, store_dir=store_dir)
+    [other_half_hour] = Path(store_dir).glob("feed_ledger/*T0900*/*.parquet")
+    other_half_hour.write_text("Corrupted for the test: reading this would fail.")
+    land(data_dir, "bar_updates", [fetched(3, 10)])
+    health = updates.stream_feed_health(spark, data_dir, store_dir=store_dir)
+    assert [row[1] for row in rows_of(health)] == [1, 2]
