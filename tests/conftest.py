@@ -42,7 +42,7 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def large_plans(spark):
     """Lower the size limits, so that small tables take the plans that are meant for large ones."""
-    settings = {limits.TASK_ROWS: 8, limits.SMALL_TABLE_ROWS: 0}
+    settings = {limits.TASK_ROWS: 8, limits.SMALL_TABLE_ROWS: 0, limits.BROADCAST_ROWS: 20}
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
