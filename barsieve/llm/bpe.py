@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -189,14 +189,14 @@ class BpeCodec:
         """The rows with ``token_ids`` in place of ``text``."""
         definition, vocabulary = self._definition, self._vocabulary
 
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder = None
-            for chunk in text_chunks(batches, _CHUNK_BYTES):
-                encoder = encoder or Encoder(definition.value, vocabulary.value)
-                tokens = encoder.encode_all(chunk["text"])
-                yield chunk.drop_columns("text").append_column("token_ids", tokens)
+        @F.arrow_udf("array<int>")
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = Encoder(definition.value, vocabulary.value)
+            for texts in batches:
+                for chunk in text_chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES):
+                    yield encoder.encode_all(chunk["text"])
 
-        return rows.mapInArrow(encode, f"{rows.drop('text').schema.toDDL()}, token_ids array<int>")
+        return rows.withColumn("token_ids", encode("text")).drop("text")
 
     def _joined(self, nodes: DataFrame) -> DataFrame:
         """The parent of each two neighbouring nodes."""
@@ -204,9 +204,8 @@ class BpeCodec:
 
         @F.arrow_udf("array<int>")
         def concatenate(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            encoder = None
+            encoder = Encoder(definition.value, vocabulary.value)
             for lefts, rights in batches:
-                encoder = encoder or Encoder(definition.value, vocabulary.value)
                 joined = map(encoder.concatenate, _id_arrays(lefts), _id_arrays(rights))
                 yield pa.array(joined, pa.list_(pa.int32()))
 
@@ -226,6 +225,29 @@ class BpeCodec:
 
         return decode(token_ids)
 
+    def checked(self, encoded: DataFrame, keep_ids: bool = True) -> DataFrame:
+        """Decode a result of ``encode``, and give ``n_tokens`` and two SHA-256 checksums.
+
+        ``ids_sha256`` covers the ids as little-endian 32-bit integers, and ``decoded_sha256`` the
+        decoded text. This is one function of the ids, so Spark runs it in the worker that encodes.
+        """
+        vocabulary = self._vocabulary
+        fields = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+
+        @F.arrow_udf(f"{fields}, token_ids array<int>" if keep_ids else fields)
+        def check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for lists in batches:
+                rows = list(_id_arrays(lists))
+                columns = {
+                    "n_tokens": pa.array(map(len, rows), pa.int64()),
+                    "ids_sha256": _sha256(ids.astype("<u4").tobytes() for ids in rows),
+                    "decoded_sha256": _sha256(vocabulary.value.decode(ids).encode() for ids in rows),
+                }
+                kept = {"token_ids": lists} if keep_ids else {}
+                yield pa.record_batch(columns | kept).to_struct_array()
+
+        return encoded.select("doc_id", check("token_ids").alias("all")).select("doc_id", "all.*")
+
 
 def _id_arrays(lists: pa.Array) -> Iterator[np.ndarray]:
     for ids in lists:
@@ -250,12 +272,5 @@ def _halved(texts: DataFrame, piece_chars: int) -> DataFrame:
     return measured.select("*", F.posexplode("all").alias("place", "text")).drop("all")
 
 
-def ids_sha256(token_ids: Column | str) -> Column:
-    """A checksum of each list of ids as little-endian unsigned 32-bit integers, in hexadecimal."""
-
-    @F.arrow_udf("string")
-    def checksum(lists: pa.Array) -> pa.Array:
-        digests = (hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in _id_arrays(lists))
-        return pa.array(digests, pa.string())
-
-    return checksum(token_ids)
+def _sha256(values: Iterable[bytes]) -> pa.Array:
+    return pa.array((hashlib.sha256(value).hexdigest() for value in values), pa.string())

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsieve.llm.bpe import BpeCodec, ids_sha256
+from barsieve.llm.bpe import BpeCodec
 from barsieve.llm.corpus import read_corpus_table, whole_text
 from barsieve.llm.decontamination import benchmark_overlaps
 from barsieve.llm.lm_scoring import score_texts, train_language_model
@@ -103,23 +103,12 @@ def language_model_scores(spark: SparkSession, data_dir: str, *, order: int = 3)
     )
 
 
-def tokenized(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Each row's ``token_ids``, with checksums of them and of the text that they decode to."""
-    codec = BpeCodec(docs.sparkSession, tokenizer_file or default_tokenizer_file())
-    return codec.encode(docs).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
-        "token_ids",
-    )
-
-
 def token_round_trip(
     spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Encode and decode each document."""
-    return tokenized(read_corpus_table(spark, data_dir), tokenizer_file).drop("token_ids")
+    codec = BpeCodec(spark, tokenizer_file or default_tokenizer_file())
+    return codec.checked(codec.encode(read_corpus_table(spark, data_dir)), keep_ids=False)
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,8 @@ def text_chunks(
         cuts = run_starts(offsets_of(sizes)[:-1] // chunk_bytes)
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
+    # Workers outlive their tasks, and Arrow would hold on to its peak.
+    pa.default_memory_pool().release_unused()
 
 
 class Words:
