@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsieve.llm.bpe import BpeCodec
 from barsieve.llm.corpus import read_corpus_table
 from barsieve.llm.decontamination import drop_contaminated
-from barsieve.llm.jobs import read_trusted_ids, tokenized
+from barsieve.llm.jobs import default_tokenizer_file, read_trusted_ids
 from barsieve.llm.quality import QualityClassifier
 from barsieve.llm.secret_scan import labelled_samples, redact_secrets, train_secret_model
 from barsieve.llm.simhash import drop_near_duplicates
@@ -42,7 +43,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ids, with checksums of them and their decoding. Null has no tokens."""
-    return tokenized(docs)
+    codec = BpeCodec(spark, default_tokenizer_file())
+    return codec.checked(codec.encode(docs))
 
 
 STAGES = [
