@@ -125,33 +125,37 @@ class Grouping:
     def send(self, records: Records) -> pa.Table:
         """In a task: the blocks to return for these records."""
         hashes, records = self.combine(records)
-        return pack(shard_of(hashes, self.shards) // self._spans()[0], records)
+        return pack(shard_of(hashes, self._routes()[0]), records)
 
     def apply(
         self, blocks: DataFrame, work: Callable[[int, np.ndarray], pa.Table], schema: str
     ) -> DataFrame:
         """Run ``work(shard, records)`` on each shard that has records."""
         blocks = blocks.select("route", "block").where(F.col("route").isNotNull())
-        for span in self._spans()[:-1]:
-            lanes = blocks.withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(span)))
-            blocks = lanes.groupBy("route", "lane").applyInArrow(self._relay(span), BLOCKS)
+        for routes, next_routes in pairwise(self._routes()):
+            # A task that is run again may pack other blocks, but its records keep their lane.
+            lane = F.spark_partition_id() % (self.shards // routes + 1)
+            groups = blocks.withColumn("lane", lane).groupBy("route", "lane")
+            blocks = groups.applyInArrow(self._relay(routes, next_routes), BLOCKS)
 
         def finish(key, table):
             return work(key[0].as_py(), unpack(table))
 
         return blocks.groupBy("route").applyInArrow(finish, schema)
 
-    def _spans(self) -> list[int]:
-        """How many shards one route stands for, hop by hop."""
-        spans = [1]
-        while spans[0] * _FAN_OUT < self.shards:
-            spans.insert(0, spans[0] * _FAN_OUT)
-        return spans
+    def _routes(self) -> list[int]:
+        """Into how many ranges each hop cuts the hashes."""
+        routes = [min(_FAN_OUT, self.shards)]
+        while routes[-1] < self.shards:
+            routes.append(min(routes[-1] * _FAN_OUT, self.shards))
+        return routes
 
-    def _relay(self, span: int) -> Callable:
+    def _relay(self, routes: int, next_routes: int) -> Callable:
         def relay(key, table):
             hashes, records = self.combine(unpack(table))
-            shards = key[0].as_py() * span + shard_of(hashes, self.shards) % span
-            return pack(shards // (span // _FAN_OUT), records)
+            # Records whose hash ``combine`` has changed stay within this route's range.
+            first, last = ((key[0].as_py() + end) * next_routes // routes for end in (0, 1))
+            within = (shard_of(hashes, next_routes) - first) % (last - first + 1)
+            return pack(first + within, records)
 
         return relay

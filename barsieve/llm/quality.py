@@ -19,6 +19,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -163,7 +164,7 @@ def _perplexities(docs: DataFrame, key: Column, model: TrustedModel) -> DataFram
     texts = keyed.select("key.*", "doc_id", F.col("lang").cast("string"), "text")
     summary = broadcast_object(spark, _summarize(model.weights))
 
-    # Each shard is copied to as many lanes as the corpus needs, and a chunk of texts uses one lane.
+    # Each shard is copied to as many lanes as the corpus needs, and each task of texts uses one.
     # So a group of the join is bounded on both sides, however often some n-gram occurs.
     task_rows = limit(spark, TASK_ROWS)
     shards = model.weights.count() // task_rows + 1
@@ -183,7 +184,7 @@ def _perplexities(docs: DataFrame, key: Column, model: TrustedModel) -> DataFram
                 places = np.flatnonzero(open_question & counts)
                 asked.append(np.vstack([keys.take(owners[places], axis=1), grams[places]]))
             asked, spread = np.hstack(asked), hash_columns(keys).view(np.int64)
-            first_route = int(spread.sum()) % lanes * shards
+            first_route = TaskContext.get().partitionId() % lanes * shards
             own = {name: chunk[name] for name in ("doc", "tag")} | {"score": scores}
             own |= {"doc_id": chunk["doc_id"], "lang": chunk["lang"], "n_tokens": tokens.counts}
             own["route"] = first_route + spread % shards

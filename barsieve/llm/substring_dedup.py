@@ -124,7 +124,8 @@ def _first_windows(texts: DataFrame, length: int, grouping: Grouping) -> DataFra
             records[_HASH] = reduce(chain, sliding(hashes, length))[starts]
             yield from grouping.send(records).to_batches()
 
-    return texts.mapInArrow(windows, BLOCKS)
+    # A window's route depends on its chunk, so a task that is run again has to cut the same ones.
+    return texts.sortWithinPartitions("doc", "tag").mapInArrow(windows, BLOCKS)
 
 
 def _repeats(docs: DataFrame, key: Column, window_words: int, first_words: int) -> DataFrame:
