@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -51,13 +52,18 @@ _MODULES = (
     inspection,
 )
 
-# A job is a public function of these modules whose first parameters are ``spark, data_dir``.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith(("_", "read_"))
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of these modules whose first parameters are ``spark, data_dir``."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith(("_", "read_"))
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_of(*_MODULES)

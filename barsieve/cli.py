@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, is_dataclass, replace
 from datetime import date
 from typing import Any
@@ -22,9 +22,9 @@ _REQUIRED_DATES = ("day", "as_of", "train_until")
 _DEFAULTS_TO_TODAY = "until"
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, then show the start of its result or write all of it to ``--out``."""
-    parser = _build_parser()
+    parser = _build_parser(jobs)
     args = parser.parse_args(argv)
     try:
         options = _chosen_options(args)
@@ -40,10 +40,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.show(args.show, truncate=False)
 
 
-def _build_parser() -> argparse.ArgumentParser:
+def _build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barsieve", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name.replace("_", "-"), help=summary, description=text)

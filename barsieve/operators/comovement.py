@@ -1,7 +1,7 @@
 """Which symbols move together: similar pairs, the common movement and families of leaders.
 
-The matrix products run in NumPy inside tasks. Task functions are closures that use only NumPy,
-pandas and Arrow, so executors do not need this package installed.
+The matrix products run in NumPy inside tasks. Task functions are closures that use only NumPy and
+Arrow, so executors do not need this package installed.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -73,7 +73,7 @@ def with_holding_value(bars: DataFrame) -> DataFrame:
 
 
 def holding_return(bars: int) -> Column:
-    """What holding for the next ``bars`` bars earns, over ``with_holding_value``; null if unknown."""
+    """Return of ``holding_value`` over the next ``bars`` bars; null where that is not known."""
     return fractional_change(shift("holding_value", -bars), F.col("holding_value"))
 
 
@@ -84,6 +84,6 @@ def standing_splits(actions: DataFrame) -> DataFrame:
     """
     key = ["code", "effective_dt"]
     notices = actions.where(F.col("action") == "split").dropna(subset=key)
-    newest = keep_last(notices.select(*key, "seq", "old_shares", "new_shares", "withdrawn"), key, ["seq"])
+    newest = keep_last(notices.drop("action", "announced_at"), key, ["seq"])
     stands = "withdrawn IS NOT TRUE AND old_shares > 0 AND new_shares > 0"
     return newest.where(stands).drop("seq", "withdrawn")

@@ -45,8 +45,8 @@ def rise_classifier(
     """Score the bars after ``train_until`` with the chance of a higher close ``horizon`` bars on.
 
     The model learns only from bars whose outcome was known by that day. The features overlap,
-    so a light ``ridge`` penalty keeps their weights steady when there are few symbols. Every such bar
-    counts, with its features rounded to a ``grid``; the scored bars are not rounded.
+    so a light ``ridge`` penalty keeps their weights steady when there are few symbols. Every such
+    bar counts, with its features rounded to a ``grid``; the scored bars are not rounded.
     """
     cutoff = date_literal(as_date(train_until))
     outcome = {

@@ -114,8 +114,8 @@ def registered_factor_screen(
     """Run the saved rules and the caller's own over factors that the caller registers.
 
     Each factor is ``(name, kind, settings)``, and only these names exist. The kinds are ``field``,
-    ``average``, ``extreme``, ``momentum`` and ``relative_strength``. The caller's ``rules`` have the
-    saved form and are numbered from 0. Each match comes with its ``origin`` and the ``shown``
+    ``average``, ``extreme``, ``momentum`` and ``relative_strength``. The caller's ``rules`` have
+    the saved form and are numbered from 0. Each match comes with its ``origin`` and the ``shown``
     factors. Rules that are not well-formed are reported in ``store_dir/invalid_rules`` and skipped.
     """
     known = _register(FactorSet({}), factors, spark, data_dir)

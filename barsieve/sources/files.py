@@ -48,9 +48,10 @@ class MovedFolder:
         self._spark, self._path, self._names = spark, path, names_in(spark, path)
 
     def remove_if_unchanged(self) -> bool:
-        """Remove the folder if it holds just the files that it came with, and say whether it did."""
+        """Remove the folder if it holds just the files that it came with; say whether it did."""
         file_system, location = _resolve(self._spark, self._path)
-        return names_in(self._spark, self._path) == self._names and file_system.delete(location, True)
+        unchanged = names_in(self._spark, self._path) == self._names
+        return unchanged and file_system.delete(location, True)
 
 
 class OwnFolder:

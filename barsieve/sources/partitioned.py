@@ -97,7 +97,7 @@ class PartitionedTable:
         """Merge a batch so that each key holds its last row by ``order``, whenever that arrived."""
 
         def winners(rivals: DataFrame, incoming: DataFrame) -> DataFrame:
-            sides = (each.withColumn("_side", F.lit(n)) for n, each in enumerate((rivals, incoming)))
+            sides = rivals.withColumn("_side", F.lit(0)), incoming.withColumn("_side", F.lit(1))
             return keep_last(DataFrame.unionByName(*sides), self.key, [*order, "_side"])
 
         self._merge(batch, winners)
@@ -110,7 +110,7 @@ class PartitionedTable:
 
         self._merge(batch, winners)
 
-    def _merge(self, batch: DataFrame, winners: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def _merge(self, batch: DataFrame, winners: Callable[..., DataFrame]) -> None:
         """Only the stored rows that share a key with the batch compete; the others pass through."""
         touched = self.partitions_of(batch)
         if not touched:

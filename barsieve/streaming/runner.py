@@ -34,9 +34,13 @@ class Pace:
         self.run_numbered(stream, store, name, lambda batch, _: handle(batch))
 
     def run_numbered(
-        self, stream: DataFrame, store: BarStore, name: str, handle: Callable[[DataFrame, int], None]
+        self,
+        stream: DataFrame,
+        store: BarStore,
+        name: str,
+        handle: Callable[[DataFrame, int], None],
     ) -> None:
-        """Like ``run``, with each batch's number from 0. A batch that is run again keeps its own."""
+        """Like ``run``, with each batch's number from 0. A repeated batch keeps its number."""
 
         def handle_batch(batch: DataFrame, number: int) -> None:
             with scratch_scope():

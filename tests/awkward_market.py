@@ -204,10 +204,8 @@ def _corporate_actions(rng):
     days = [*SESSIONS[::70], *HOLIDAYS, FIRST, None]
     shares = [1, 2, 7, 11, 11, 12, 12, 0, -1, None]
     withdrawn = [False, False, None, True]
-    rows = [
-        (seq, datetime(2024, 1, 1), *map(rng.choice, (codes, actions, days, shares, shares, withdrawn)))
-        for seq in range(400)
-    ]
+    choices = codes, actions, days, shares, shares, withdrawn
+    rows = [(seq, datetime(2024, 1, 1), *map(rng.choice, choices)) for seq in range(400)]
     return rows + rows[::9]
 
 

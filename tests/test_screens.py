@@ -163,7 +163,8 @@ def test_registered_factors_replace_the_built_in_names(spark, data_dir):
         FROM history {BY_DATE} QUALIFY dt = (SELECT max(dt) FROM stocks)""",
     ).to_pylist()
     near_high = rule("gt", CLOSE, rule("mult", constant(0.875), factor("high13")))
-    liquid, rising = rule("gt", factor("volume"), constant(5000)), rule("gt", CLOSE, factor("sma20"))
+    liquid = rule("gt", factor("volume"), constant(5000))
+    rising = rule("gt", CLOSE, factor("sma20"))
     texts = {("caller", 0): json.dumps(rule("and", liquid, rising, near_high))}
     for saved in run_sql(data_dir, "FROM saved_screens").to_pylist():
         texts["saved", saved["screen_id"]] = saved["rule_json"]

@@ -153,7 +153,8 @@ def test_markets_come_from_the_newest_record_of_each_open_date(spark, tmp_path):
 def test_a_page_is_due_again_until_any_answer_was_sound(spark, tmp_path):
     # A deliberately corrupted body: a good object with text after it.
     trailing = json.dumps({"OutBlock_1": []}) + ",{}] <html>"
-    calls = [(1, 3, 1, 10), (2, 3, 1, 11), (3, 3, 2, None), (4, 3, 2, 11), (5, 3, 3, 99), (6, 8, 1, 11)]
+    calls = [(1, 3, 1, 10), (2, 3, 1, 11), (3, 3, 2, None), (4, 3, 2, 11)]
+    calls += [(5, 3, 3, 99), (6, 8, 1, 11)]
     data_dir = write_tables(
         tmp_path,
         stock_responses=[stock_response(10, june(3)), response(11, june(3), trailing)] * 2,
