@@ -105,7 +105,7 @@ def unpack(table: pa.Table) -> np.ndarray:
 
 
 def with_blocks(rows: pa.Table, *blocks: pa.Table) -> pa.Table:
-    """A task's ordinary rows and its blocks in one table, each with nulls in the other's columns."""
+    """Ordinary rows and blocks in one table, each with nulls in the other's columns."""
     none = pack(np.empty(0, np.int64), np.empty((1, 0), np.uint64))
     return pa.concat_tables([rows, none, *blocks], promote_options="default").combine_chunks()
 

@@ -29,7 +29,8 @@ from barsieve.llm.words import text_chunks
 from barsieve.sources.scratch import written
 
 # So many tokens at each end of a window have to agree. Cutting a text moves the boundaries of the
-# splitting rule by a few characters at most, and within a word BPE is settled by neighbouring pairs.
+# splitting rule by a few characters at most, and within a word, tokens are right if each two
+# neighbours are.
 _AGREEING_TOKENS = 8
 
 # Words repeat within a chunk and are encoded once for it, so chunks are as large as memory allows.
@@ -92,10 +93,11 @@ class Encoder:
         self.first_reach = 2 * _AGREEING_TOKENS + longest_added
 
     def encode(self, data: bytes) -> np.ndarray:
-        return np.array(self.tokenizer.encode(data.decode(), add_special_tokens=False).ids, np.int32)
+        encoding = self.tokenizer.encode(data.decode(), add_special_tokens=False)
+        return np.array(encoding.ids, np.int32)
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
-        """The tokens of each text. No token crosses the space before a word, so words are reused."""
+        """Each text's tokens. None crosses the space before a word, so words are reused."""
         offsets, data = _buffers(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BE_SPACE[data[1:]]
@@ -241,7 +243,7 @@ class BpeCodec:
                 columns = {
                     "n_tokens": pa.array(map(len, rows), pa.int64()),
                     "ids_sha256": _sha256(ids.astype("<u4").tobytes() for ids in rows),
-                    "decoded_sha256": _sha256(vocabulary.value.decode(ids).encode() for ids in rows),
+                    "decoded_sha256": _sha256(map(str.encode, map(vocabulary.value.decode, rows))),
                 }
                 kept = {"token_ids": lists} if keep_ids else {}
                 yield pa.record_batch(columns | kept).to_struct_array()

@@ -4,7 +4,7 @@ Of the k-gram hashes in each window of words, the least is the window's fingerpr
 windows mostly share it, so a text has few. The choice depends on the window's words alone, so a
 window that a document shares with a benchmark item has the same fingerprint in both, and joining
 the fingerprints misses none. Each hit is then extended to the windows around it, word for word.
-See Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting" (2003).
+See Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting" (2003).
 """
 
 from __future__ import annotations
@@ -40,7 +40,9 @@ def winnow(hashes: np.ndarray, window_words: int, gram_words: int) -> np.ndarray
 class _ItemWindows:
     """The windows of one length in some benchmark items."""
 
-    def __init__(self, items: Words, owners: np.ndarray, starts: np.ndarray, length: int, gram: int):
+    def __init__(
+        self, items: Words, owners: np.ndarray, starts: np.ndarray, length: int, gram: int
+    ):
         self.items, self.length, self.gram = items, length, gram
         self.fingerprints = np.unique(winnow(items.hashes(), length, gram)[starts])
         keys = items.passage_hashes(starts, starts + length)
@@ -48,7 +50,7 @@ class _ItemWindows:
         self.keys, self.owners, self.starts = keys[order], owners[order], starts[order]
 
     def occurrences(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, list[int]]]:
-        """The text, the first word and the items of each of these windows that occurs in ``words``."""
+        """The text, the first word and the items of each occurrence in ``words``."""
         texts, starts = words.windows(self.length)
         fingerprints = winnow(hashes, self.length, self.gram)[starts]
         selected = run_starts(fingerprints)
@@ -60,10 +62,11 @@ class _ItemWindows:
         # A stock phrase is the fingerprint of many items, so the windows to compare are looked up.
         keys = words.passage_hashes(starts, starts + self.length)
         lows, highs = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
-        for text, start, low, high in np.array([texts, starts, lows, highs]).T[lows < highs].tolist():
+        candidates = np.array([texts, starts, lows, highs]).T[lows < highs]
+        for text, start, low, high in candidates.tolist():
             window = words.passage(start, start + self.length)
             alike = zip(self.owners[low:high].tolist(), self.starts[low:high].tolist())
-            same = [item for item, at in alike if self.items.passage(at, at + self.length) == window]
+            same = [n for n, at in alike if self.items.passage(at, at + self.length) == window]
             if same:
                 yield text, start, same
 
@@ -117,7 +120,9 @@ def _scanned(rows: DataFrame, index: Broadcast) -> DataFrame:
     return rows.mapInArrow(scan, f"{rows.drop('text').schema.toDDL()}, {found}")
 
 
-def _overlaps(rows: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
+def _overlaps(
+    rows: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int
+) -> DataFrame:
     """The rows with ``n_words``, ``spans`` and ``item_ids`` in place of ``text``."""
     require_count("window_words", window_words)
     require_count("gram_words", gram_words)
@@ -150,7 +155,7 @@ def _overlaps(rows: DataFrame, benchmark: DataFrame, window_words: int, gram_wor
 def benchmark_overlaps(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 5
 ) -> DataFrame:
-    """``doc_id``, ``n_words``, ``spans`` of shared words and the sorted ``item_ids``, for every row.
+    """``doc_id``, ``n_words``, ``spans`` of shared words and sorted ``item_ids`` for every row.
 
     ``benchmark`` has ``item_id`` and ``text``. Every run of ``window_words`` words that a document
     shares with an item is found; a shorter item has to occur whole. ``gram_words`` changes only the

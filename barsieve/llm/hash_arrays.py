@@ -1,8 +1,8 @@
 """Read-only tables from 64-bit hashes to a few integers, kept as sorted arrays and memory-mapped.
 
-A table is a folder with one Arrow file per shard. Entries are sorted by bucket and then by
-32 bits of their hash, which are all that is stored of it. Equal values are stored once. An entry
-takes about six bytes, and about one absent hash in 500 million is mistaken for a present one.
+A table is a folder with one Arrow file per shard. Entries are sorted by bucket, a few to each, and
+then by 32 bits of their hash, which are all that is stored of it. Equal values are stored once. An
+entry takes about six bytes, and about one absent hash in 500 million is taken for a present one.
 
 The workers of a machine share the mapped pages, and the system drops them when memory is short.
 """
@@ -68,7 +68,7 @@ def write_shard(folder: str, shard: int, hashes: np.ndarray, values: np.ndarray)
 
 
 def make_mappable(spark: SparkSession, folder: str) -> None:
-    """A mounted folder is mapped in place. Spark fetches any other to each executor, new ones too."""
+    """A mounted folder is mapped in place. Spark fetches any other to every executor."""
     if not _mounted_path(folder):
         spark.sparkContext.addFile(folder, recursive=True)
 

@@ -39,7 +39,7 @@ def read_trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _span_report(scanned: DataFrame, base_kinds: Sequence[str]) -> list[Column]:
-    """A count for each base kind, a checksum of those spans, and all spans as ``kind:start:end``."""
+    """A count per base kind, a checksum of those spans, and all spans as ``kind:start:end``."""
 
     def listed(spans: Column) -> Column:
         items = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -66,7 +66,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data of each document. The counts and the checksum cover the core kinds alone."""
+    """Each document's personal data. The counts and the checksum cover the core kinds alone."""
     scanned = scan_personal_data(read_corpus_table(spark, data_dir))
     top_score = F.array_max(scanned["spans"]["score"]).alias("top_score")
     return scanned.select("doc_id", *_span_report(scanned, CORE_KINDS), top_score)

@@ -177,7 +177,7 @@ def _level(reports: DataFrame, folder: str, fields: int, shards: int) -> Level:
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """For every row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``perplexity``.
+    """Every row's ``doc_id``, ``n_tokens``, ``n_known``, two scores and ``perplexity``.
 
     ``score`` is the model's log10 probability of the whole text with its end token. ``base_score``
     is the same under a unigram model with 0.1 added to each count, to compare with. ``n_known``

@@ -250,8 +250,8 @@ class QualityClassifier:
     def classify(self, docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
         """``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``threshold``, ``tier`` and ``keep``.
 
-        ``trusted_ids`` has a ``doc_id`` column. ``tier`` is ``head``, ``middle`` or ``tail``, by the
-        thirds of all perplexities in the language; ties go to the better tier.
+        ``trusted_ids`` has a ``doc_id`` column. ``tier`` is ``head``, ``middle`` or ``tail``, by
+        the thirds of all perplexities in the language; ties go to the better tier.
 
         Null and blank texts are rejected, and long ones are scored whole. A null language is one
         language. Null ids are judged but never trusted. Repeated rows give one row. Other columns
@@ -288,7 +288,7 @@ class QualityClassifier:
         """For each language, the last bins of its head and its middle, and the bin of its limit."""
         unseen = scored.join(F.broadcast(learnt), "doc_id", "left_anti")
         groups = {"all": scored, "unseen": unseen, "trusted": unseen.join(trusted, "doc_id")}
-        members = [rows.select("lang", "bin", F.lit(name).alias("of")) for name, rows in groups.items()]
+        members = (groups[name].select("lang", "bin", F.lit(name).alias("of")) for name in groups)
         counts = (F.count_if(F.col("of") == name).alias(name) for name in groups)
         histogram = reduce(DataFrame.union, members).groupBy("lang", "bin").agg(*counts)
 

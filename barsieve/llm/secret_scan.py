@@ -22,7 +22,9 @@ from barsieve.llm.corpus import sample_ids, sampled_texts, whole_text
 from barsieve.llm.expressions import constant_array, indexes, let, redacted, running
 
 # The fixed rules. An assignment counts only if its value, the second group, is long enough.
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 SHORTEST_ASSIGNED_VALUE = 12
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEX_STRING = r"[0-9a-f]{16,}"
@@ -42,10 +44,10 @@ _PROGRAM_WORDS = """
     abstract access account adapter address application array async auth backup base batch block
     buffer build button cache callback channel check class click client column command config
     connection context controller convert copy count create customer data database debug default
-    delete description display document download dynamic element empty engine environment error event
-    exception execute export factory field file filter find first flag format function get global
-    graph group handler hash header helper http image impl index info input instance internal item
-    job json key layout length level limit list load local lock manager map max memory message
+    delete description display document download dynamic element empty engine environment error
+    event exception execute export factory field file filter find first flag format function get
+    global graph group handler hash header helper http image impl index info input instance internal
+    item job json key layout length level limit list load local lock manager map max memory message
     method model module name network next node number object option order output package parser
     payment policy process project property provider proxy public query queue read request response
     result retry schema search security server service session set settings size source sql start

@@ -84,7 +84,7 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
 
 def rows_to_move(rows: DataFrame, shards: int, grown: int, key: str = "doc_id") -> DataFrame:
-    """The rows that fill the new shards when ``shards`` become ``grown``, with their new ``shard``."""
+    """The rows that move when ``shards`` become ``grown``, each with its new ``shard``."""
     require_count("grown", grown, shards)
     return rows.withColumn("shard", shard_of_key(key, grown)).where(F.col("shard") >= shards)
 

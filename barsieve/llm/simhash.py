@@ -112,7 +112,7 @@ def fingerprint_links(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 
 def _meetings(rows: DataFrame, groups: int, free_bits: int, reach: int) -> DataFrame:
-    """Shuffle the variants by cell, vary their ``free_bits`` lowest bits and pair the equal ones."""
+    """Shuffle the variants by cell, vary their lowest ``free_bits`` and pair the equal ones."""
     masks = [_flips(0, free_bits, n) for n in range(reach + 1)]
 
     def meet(table):

@@ -108,7 +108,8 @@ class _Level:
         starts, ends = places[apart[:-1]], places[apart[1:]] + self.length
         bounds = [starts.astype(np.int32), ends.astype(np.int32)]
         offsets = offsets_of(np.bincount(starts >> 32, minlength=documents)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(bounds, ["start", "end"]))
+        spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
+        return pa.ListArray.from_arrays(offsets, spans)
 
 
 def _first_windows(texts: DataFrame, length: int, grouping: Grouping) -> DataFrame:
