@@ -19,6 +19,8 @@ from barsieve.llm.secret_scan import labelled_samples, redact_secrets, train_sec
 from barsieve.llm.simhash import drop_near_duplicates
 from barsieve.sources.scratch import step_table
 
+SECRET_MARK = "[REDACTED]"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, null and blank texts included."""
@@ -36,9 +38,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a mark and measure ``n_chars`` anew. Rows with a null text do not change."""
-    cleaned = redact_secrets(docs, train_secret_model(labelled_samples(docs)))
-    return cleaned.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Replace secrets by a mark and update those rows' ``n_chars``. Null texts stay null."""
+    cleaned = redact_secrets(docs, train_secret_model(labelled_samples(docs)), SECRET_MARK)
+    new_length = F.when(F.col("text").contains(SECRET_MARK), F.length("text"))
+    return cleaned.withColumn("n_chars", F.coalesce(new_length, "n_chars"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
