@@ -33,8 +33,9 @@ from barsieve.sources.scratch import written
 # neighbours are.
 _AGREEING_TOKENS = 8
 
-# Words repeat within a chunk and are encoded once for it, so chunks are as large as memory allows.
-_CHUNK_BYTES = 16 << 20
+# A task encodes this much text at a time, and remembers the tokens of this many bytes of words.
+_CHUNK_BYTES = 3 << 20
+_REMEMBERED_BYTES = 6 << 20
 
 # The tokenizer needs a few hundred bytes of memory for each byte that it is given.
 _CALL_BYTES = 16 << 10
@@ -91,6 +92,8 @@ class Encoder:
         added = self.tokenizer.get_added_tokens_decoder().values()
         longest_added = max((len(token.content.encode()) for token in added), default=0)
         self.first_reach = 2 * _AGREEING_TOKENS + longest_added
+        self._known_words = pa.array([], pa.large_binary())
+        self._known_tokens = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, data: bytes) -> np.ndarray:
         encoding = self.tokenizer.encode(data.decode(), add_special_tokens=False)
@@ -100,14 +103,25 @@ class Encoder:
         """Each text's tokens. None crosses the space before a word, so words are reused."""
         offsets, data = _buffers(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BE_SPACE[data[1:]]
+        spaces = data[:-1] == ord(" ")
+        is_cut[:-2][spaces] = ~_MAY_BE_SPACE[data[1:][spaces]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = _cut(data, cuts).dictionary_encode()
-        tokens = self._encode_words(words.dictionary).take(words.indices)
+        tokens = self._tokens_of(words.dictionary).take(words.indices)
         bounds = tokens.offsets.take(np.searchsorted(cuts, offsets))
         return pa.ListArray.from_arrays(bounds, tokens.values)
 
+    def _tokens_of(self, words: pa.Array) -> pa.ListArray:
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known_words) + np.arange(len(new))
+        tokens = pa.concat_arrays([self._known_tokens, self._encode_words(words.take(new))])
+        if self._known_words.nbytes < _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, words.take(new)])
+            self._known_tokens = tokens
+        return tokens.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Words that start at such a space are encoded many to a call, and told apart by size."""
         offsets, data = _buffers(words)
