@@ -8,6 +8,7 @@ Detection in Large Web Collections" (2008).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -87,6 +88,20 @@ class SpotSigs:
         pieces = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+")
         return F.sort_array(F.array_distinct(let(F.array_remove(pieces, ""), of_words)))
 
+    def compare(self, rows: DataFrame, others: Sequence[str], at_least: float = 0.0) -> DataFrame:
+        """Add ``fingerprint`` of ``text``, and compare it with each of the ``others`` text columns.
+
+        Each gives ``NAME_fingerprint`` and its ``likeness``, ``near_NAME``. Columns that have those
+        names are replaced and the rest are kept. Rows stand alone, so nothing is shuffled.
+        """
+        rows = rows.withColumn("fingerprint", computed_once(self.fingerprint(F.col("text"))))
+        for name in others:
+            other = f"{name}_fingerprint"
+            rows = rows.withColumn(other, computed_once(self.fingerprint(F.col(name))))
+            near = likeness(F.col("fingerprint"), F.col(other), at_least)
+            rows = rows.withColumn(f"near_{name}", near)
+        return rows
+
     def classes(self, docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         """``doc_id``, ``n_signatures`` and ``class_id`` for every row.
 

@@ -57,6 +57,13 @@ def test_likeness_is_jaccard_unless_the_lengths_rule_it_out(spark):
     assert list(map(tuple, result)) == [(0.5, 0.5), (1.0, 1.0), (0.0, 0.0), (0.25, 0.0)]
 
 
+def test_texts_of_one_row_are_compared(spark):
+    docs = documents(spark, [(1, "the red fox and the old dog", "the red fox"), (None, None, None)])
+    compared = SpotSigs().compare(docs, ["lang"])
+    assert compared.columns == [*docs.columns, "lang_fingerprint", "near_lang"]
+    assert [row[-2:] for row in compared.collect()] == [(["the:red:fox"], 1 / 3), ([], 1.0)]
+
+
 def test_classes_match_comparing_all_pairs(spark, lowered):
     lowered(150)
     draw = random.Random(3)
