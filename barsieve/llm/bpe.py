@@ -185,11 +185,12 @@ class BpeCodec:
         """``doc_id`` and ``token_ids`` for every row.
 
         Only texts longer than ``piece_chars`` are cut and shuffled; the tokens do not depend on it.
-        Null and empty texts have no tokens. Ids may be null or repeated: each row gets its own
-        result. Other columns are ignored, and an empty table gives no rows.
+        Null and empty texts have no tokens, and bytes that are no UTF-8 become U+FFFD. Ids may be
+        null or repeated: each row gets its own result. Other columns are ignored, and an empty
+        table gives no rows.
         """
         require_count("piece_chars", piece_chars)
-        texts = docs.select("doc_id", whole_text().alias("text"))
+        texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
         is_long = F.length("text") > piece_chars
         pieces = _halved(texts.where(is_long), piece_chars)
         leaves = written(self._encoded(pieces.groupBy(*pieces.columns).count()))

@@ -188,13 +188,13 @@ def find_personal_data(text: str | None, least_score: float = 0.5) -> list[tuple
 
 
 def personal_data_spans(text: Column, least_score: float = 0.5) -> Column:
-    """``find_personal_data`` for a column of texts."""
+    """``find_personal_data`` for a column of texts. Bytes that are no UTF-8 count as U+FFFD."""
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def find(texts: pa.Array) -> pa.Array:
         return pa.array([find_personal_data(t.as_py(), least_score) for t in texts], _FINDINGS)
 
-    return find(text)
+    return find(F.make_valid_utf8(text))
 
 
 def scan_personal_data(docs: DataFrame, least_score: float = 0.5) -> DataFrame:

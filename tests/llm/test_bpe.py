@@ -70,6 +70,8 @@ def test_decoding_odd_ids_and_encoding_an_empty_table(spark, tokenizer):
     decoded = [row[0] for row in lists.select(codec.decode("ids")).collect()]
     assert decoded == [tokenizer.decode(broken, skip_special_tokens=False), "", "", ""]
     assert codec.encode(documents(spark, [])).collect() == []
+    corrupted = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF' AS STRING) AS text")
+    assert codec.encode(corrupted).first().token_ids == ids_of(tokenizer, "a\ufffd")
 
 
 def test_a_tokenizer_that_changes_its_input_is_refused(spark):
