@@ -169,8 +169,9 @@ def _report(shard: int, counts: np.ndarray) -> pa.Table:
 def _level(reports: DataFrame, folder: str, fields: int, shards: int) -> Level:
     """Add up the reports, of which there is one for each shard."""
     sums = (F.coalesce(F.sum(figure), F.lit(0)).alias(figure) for figure in _TALLIES)
-    tally, filled = reports.agg(F.struct(*sums), F.collect_list("shard")).first()
-    empty = frozenset(range(shards)).difference(filled)
+    tally, filled = reports.agg(F.struct(*sums), F.count("shard")).first()
+    silent = reports.sparkSession.range(shards).subtract(reports.select("shard").dropna())
+    empty = frozenset(row.id for row in (silent.collect() if filled < shards else ()))
     if filled:
         make_mappable(reports.sparkSession, folder)
     return Level(HashTable(folder, fields, shards, empty), tally)
