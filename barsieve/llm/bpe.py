@@ -200,7 +200,8 @@ class BpeCodec:
         for depth in reversed(range(deepest)):
             nodes = self._joined(nodes).unionByName(leaves.where(F.col("depth") == depth))
         copies = F.explode(F.array_repeat("doc_id", F.col("count").cast("int"))).alias("doc_id")
-        return self._encoded(texts.where(~is_long)).union(nodes.select(copies, "token_ids"))
+        roots = written(nodes) if deepest else nodes
+        return self._encoded(texts.where(~is_long)).union(roots.select(copies, "token_ids"))
 
     def _encoded(self, rows: DataFrame) -> DataFrame:
         """The rows with ``token_ids`` in place of ``text``."""
@@ -286,7 +287,8 @@ def _halved(texts: DataFrame, piece_chars: int) -> DataFrame:
     cut = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), halve("text").alias("all"))
     depth = F.bit_count(F.size("all") - 1).alias("depth")
     measured = cut.select("doc_id", "text_hash", depth, "all")
-    return measured.select("*", F.posexplode("all").alias("place", "text")).drop("all")
+    # For a plain explode, Spark would halve each text a second time to see that it has pieces.
+    return measured.select("*", F.posexplode_outer("all").alias("place", "text")).drop("all")
 
 
 def _sha256(values: Iterable[bytes]) -> pa.Array:

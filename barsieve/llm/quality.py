@@ -39,6 +39,9 @@ _WEIGHT_UNIT = 2.0**-24
 # The Bloom filter has 2^20 words of 64 bits. An n-gram sets two bits in one of them.
 _FILTER_BITS = 20
 
+# The model has few shards, so small chunks of text still give blocks that pack well.
+_CHUNK_BYTES = 2 << 20
+
 # Quantiles are read from a histogram of log10 perplexities with bins of this width.
 _BIN_WIDTH = 0.001
 
@@ -171,7 +174,7 @@ def _perplexities(docs: DataFrame, key: Column, model: TrustedModel) -> DataFram
     lanes = estimated_words(texts) // (64 * task_rows * shards) + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
             tokens = _tokens_to_score(chunk["text"], order)
             keys = np.array([chunk["doc"], chunk["tag"]]).view(np.uint64)
             owners = np.repeat(np.arange(len(chunk)), tokens.counts + order - 1)
