@@ -112,7 +112,9 @@ def sliding(values: np.ndarray, width: int) -> list[np.ndarray]:
 
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """Where consecutive pieces of these sizes start, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    offsets = np.zeros(len(sizes) + 1, np.int64)
+    offsets[1:] = sizes
+    return np.cumsum(offsets, out=offsets)
 
 
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -60,14 +60,15 @@ def pack(routes: np.ndarray, records: np.ndarray) -> pa.Table:
 def _in_route_order(routes: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A stable counting sort of the records, and where each route's records start."""
     bounds = offsets_of(np.bincount(routes))
-    ordered, free = np.empty(records.shape, np.uint64), bounds[:-1].copy()
+    ordered, free = np.zeros(records.shape, np.uint64), bounds[:-1].copy()
+    in_use = [(target, field) for target, field in zip(ordered, records) if field.max(initial=0)]
     for start in range(0, len(routes), _CACHED_RECORDS):
         piece = routes[start : start + _CACHED_RECORDS]
         order = start + np.argsort(piece.astype(np.min_scalar_type(len(free))), kind="stable")
         sizes = np.bincount(piece, minlength=len(free))
         places = np.repeat(free - offsets_of(sizes)[:-1], sizes) + np.arange(len(piece))
-        for target, field in zip(ordered, records):
-            target[places] = field[order]
+        for target, field in in_use:
+            target[places] = field.take(order)
         free += sizes
     return ordered, bounds
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from barsieve.llm.arrays import chain_columns, grouped, narrowed, offsets_of, sort_order
+from barsieve.llm.arrays import chain_columns, narrowed, offsets_of, run_starts, sort_order
 from barsieve.llm.blocks import shard_of
 
 _BUCKET_ENTRIES = 8
@@ -92,15 +93,32 @@ class MappedTable:
         self.folder = _mounted_path(table.folder) or SparkFiles.get(fetched)
         self.mapped: dict[int, list[np.ndarray]] = {}
 
-    def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        """The values of each hash, one line per field, and zeros for absent hashes."""
-        result = np.zeros((len(hashes), self.table.fields), np.int64)
-        for shard, members in grouped(shard_of(hashes, self.table.shards)):
-            if shard not in self.table.empty:
-                bounds, checks, kinds, values = self._arrays(shard)
-                found, places = _search(bounds, checks, hashes[members])
-                result[members[found]] = values.reshape(self.table.fields, -1).T[kinds[places]]
-        return result.T
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Some values, one line per field, and the place of each hash's among them.
+
+        Absent hashes get zeros. The hashes are sorted first, so that files are read front to back.
+        """
+        shards = shard_of(hashes, self.table.shards)
+        order = sort_order(shards.view(np.uint64), hashes * _SCATTER, exact=False)
+        rising = hashes.take(order)
+        distinct = run_starts(rising)
+        wanted = rising.take(distinct)
+        shards = shard_of(wanted, self.table.shards)
+        values, count = [np.zeros((self.table.fields, 1), np.int64)], 1
+        answers = np.zeros(len(wanted), np.int32)
+        for start, end in pairwise([*run_starts(shards).tolist(), len(shards)]):
+            if shards[start] not in self.table.empty:
+                bounds, checks, kinds, stored = self._arrays(int(shards[start]))
+                found, entries = _search(bounds, checks, wanted[start:end])
+                own, own_places = stored.reshape(self.table.fields, -1), kinds.take(entries)
+                if own.shape[1] > len(entries):
+                    own, own_places = own.take(own_places, axis=1), np.arange(len(entries))
+                answers[start:end] = (own_places.astype(np.int32) + count) * found
+                values.append(own.astype(np.int64))
+                count += own.shape[1]
+        places = np.empty(len(hashes), np.int32)
+        places[order] = answers.repeat(np.diff(distinct, append=len(hashes)))
+        return np.hstack(values), places
 
     def _arrays(self, shard: int) -> list[np.ndarray]:
         if shard not in self.mapped:
@@ -113,12 +131,12 @@ class MappedTable:
 
 
 def _search(bounds: np.ndarray, checks: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Binary search of every hash in its bucket: which are present, and where those are."""
+    """Binary search of every hash in its bucket: whether it is present, and if so where."""
     buckets, wanted = shard_of(hashes * _SCATTER, len(bounds) - 1), hashes.astype(np.uint32)
-    places, ends = bounds[buckets].astype(np.int64), bounds[buckets + 1].astype(np.int64)
-    for power in reversed(range(int((ends - places).max()).bit_length())):
-        probes = places + ((1 << power) - 1)
-        is_below = (probes < ends) & (checks.take(probes, mode="clip") < wanted)
-        places += is_below * (1 << power)
-    found = (places < ends) & (checks.take(places, mode="clip") == wanted)
-    return found, places[found]
+    firsts = bounds.take(buckets).astype(np.int64)
+    lasts = bounds[1:].take(buckets).astype(np.int64) - 1
+    places = np.minimum(firsts, lasts)
+    for power in reversed(range(int((lasts - places).max()).bit_length())):
+        probes = np.minimum(places + (1 << power), lasts)
+        places += (probes - places) * (checks.take(probes) <= wanted)
+    return (firsts <= lasts) & (checks.take(places) == wanted), places

@@ -23,6 +23,7 @@ from barsieve.llm.words import LOWER_CASE, Words
 
 # The codes of the tokens that are not words.
 START, END, UNKNOWN = range(3)
+_SPECIAL_HASHES = mix(SEED, np.array([START, END, UNKNOWN], np.uint64))
 
 # The discounts of counts 0, 1, 2 and more where the data is too thin to estimate them.
 _PLAIN_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -38,6 +39,12 @@ def discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
     return (0.0, *estimates) if min(estimates) > 0 else _PLAIN_DISCOUNTS
 
 
+def token_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the distinct ``Tokens`` that the texts have to predict, and their counts."""
+    ends = np.repeat(_SPECIAL_HASHES[END], len(texts))
+    return np.unique(np.append(Words(texts, LOWER_CASE).hashes(), ends), return_counts=True)
+
+
 class Tokens:
     """The tokens of some texts in one row: words end at ASCII white space, A to Z lower-cased.
 
@@ -48,14 +55,13 @@ class Tokens:
     def __init__(self, texts: pa.Array, order: int):
         words = Words(texts, LOWER_CASE)
         distinct, codes = words.dictionary()
-        special = mix(SEED, np.array([START, END, UNKNOWN], np.uint64))
-        self.distinct = np.concatenate([special, distinct])
+        self.distinct = np.concatenate([_SPECIAL_HASHES, distinct])
         self.counts = words.counts + 1
         bounds = offsets_of(words.counts + order)
         self.firsts = bounds[:-1]
         self.codes = np.full(bounds[-1], START, np.int32)
         shifts = np.repeat(self.firsts + order - 1 - words.firsts[:-1], words.counts)
-        self.codes[np.arange(len(codes)) + shifts] = codes + len(special)
+        self.codes[np.arange(len(codes)) + shifts] = codes + len(_SPECIAL_HASHES)
         self.codes[bounds[1:] - 1] = END
         self.predicted = self.codes != START
         self.order = order

@@ -21,11 +21,19 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from barsieve.arguments import require_count
-from barsieve.llm.arrays import SEED, chain, chain_columns, narrowed, run_starts, sort_order
+from barsieve.llm.arrays import (
+    SEED,
+    chain,
+    chain_columns,
+    narrowed,
+    offsets_of,
+    run_starts,
+    sort_order,
+)
 from barsieve.llm.blocks import BLOCKS, Grouping, Records, shards_for, with_blocks
 from barsieve.llm.corpus import estimated_words
 from barsieve.llm.hash_arrays import HashTable, MappedTable, make_mappable, write_shard
-from barsieve.llm.kneser_ney import START, Tokens, discounts
+from barsieve.llm.kneser_ney import START, Tokens, discounts, token_counts
 from barsieve.llm.words import text_chunks
 from barsieve.sources.scratch import new_folder, step_table, written
 
@@ -101,10 +109,7 @@ def _count_words(texts: DataFrame) -> Level:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            tokens = Tokens(chunk["text"], 1)
-            counts = np.bincount(tokens.codes, minlength=len(tokens.distinct)).astype(np.uint64)
-            records = np.array([tokens.distinct, counts])
-            yield from grouping.send(records[:, counts > 0]).to_batches()
+            yield from grouping.send(token_counts(chunk["text"])).to_batches()
 
     def finish(shard: int, records: np.ndarray) -> pa.Table:
         hashes, (_, counts) = _totals(1, records)
@@ -118,7 +123,7 @@ def _count_words(texts: DataFrame) -> Level:
 
 
 def _ids_and_counts(tokens: Tokens, vocabulary: MappedTable) -> tuple[np.ndarray, np.ndarray]:
-    ids, counts = vocabulary.look_up(chain(SEED, tokens.distinct))
+    ids, counts = np.take(*vocabulary.look_up(chain(SEED, tokens.distinct)), axis=1)
     ids[START] = _START_ID
     return ids.astype(np.uint64), counts
 
@@ -137,12 +142,12 @@ def _summed(length: int, records: Records) -> tuple[np.ndarray, np.ndarray]:
 def _added_up(length: int, records: Records, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     fields = [narrowed(field).take(order) for field in records]
     starts = run_starts(*fields[:length])
-    totals = np.zeros((len(fields), len(starts)), np.uint64)
+    totals, bounds = np.zeros((len(fields), len(starts)), np.uint64), np.append(starts, len(order))
     for number, field in enumerate(fields):
         if number < length:
             totals[number] = field.take(starts)
         elif field.any():
-            np.add.reduceat(field.astype(np.uint64), starts, out=totals[number])
+            totals[number] = np.diff(offsets_of(field).take(bounds))
     return chain_columns(totals[:length]), totals
 
 
@@ -217,18 +222,21 @@ def _probabilities(
     tokens: Tokens, ids: np.ndarray, model: LanguageModel, tables: list[MappedTable]
 ) -> np.ndarray:
     """The probability of each token after those before it, built up from the unigrams."""
-    probabilities = np.full(len(tokens.codes), 1 / (model.vocabulary.tally.entries + 1))
     root = model.levels[0].tally
-    context = np.array([[root.total], [root.n1], [root.n2], [root.entries - root.n1 - root.n2]])
+    contexts = np.array([[root.total], [root.n1], [root.n2], [root.entries - root.n1 - root.n2]])
+    probabilities, context_places = 1 / (model.vocabulary.tally.entries + 1), 0
     for level, table, hashes in zip(model.levels, tables, tokens.ngram_hashes(ids, chain)):
-        discount = level.discounts
-        freed = sum(size * number for size, number in zip(discount[1:], context[1:]))
-        # A token's context is the n-gram that ends one place earlier.
-        total, freed = np.roll(context[0], 1), np.roll(freed, 1)
         if table is tables[0]:
-            counts, *context = table.look_up(chain(SEED, ids)).take(tokens.codes, axis=1)
+            values, places = table.look_up(chain(SEED, ids))
+            places = places.take(tokens.codes)
         else:
-            counts, *context = table.look_up(hashes)
-        mass = counts - discount[np.minimum(counts, 3)] + freed * probabilities
-        np.divide(mass, total, out=probabilities, where=total > 0)
+            values, places = table.look_up(hashes)
+        discount, counts, totals = level.discounts, values[0], contexts[0]
+        kept = counts - discount[np.minimum(counts, 3)]
+        # An unseen context has nothing of its own, and frees everything.
+        freed = (discount[1:, None] * contexts[1:]).sum(axis=0) + (totals == 0)
+        mass = kept.take(places) + freed.take(context_places) * probabilities
+        probabilities = mass / np.maximum(totals, 1.0).take(context_places)
+        # A token's context is the n-gram that ends one place earlier.
+        contexts, context_places = values[1:], np.roll(places, 1)
     return probabilities

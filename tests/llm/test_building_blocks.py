@@ -80,7 +80,7 @@ def test_hash_arrays_give_stored_values_and_zeros_for_the_rest(tmp_path):
         hash_arrays.write_shard(f"file:{tmp_path}", shard, hashes[own], values[:, own])
     table = hash_arrays.HashTable(f"file://{tmp_path}", 2, 3, frozenset({1}))
     mapped = hash_arrays.MappedTable(table)
-    assert np.array_equal(mapped.look_up(hashes), values * present)
+    assert np.array_equal(np.take(*mapped.look_up(hashes), axis=1), values * present)
     assert not any(array.flags.owndata for array in mapped.mapped[0])
 
 
