@@ -45,7 +45,7 @@ _CHUNK_BYTES = 2 << 20
 # Quantiles are read from a histogram of log10 perplexities with bins of this width.
 _BIN_WIDTH = 0.001
 
-_PARTIAL_SCORES = "doc long, tag long, score long, doc_id long, lang string, n_tokens long"
+_PARTIAL_SCORES = "doc long, tag long, doc_id long, lang string, n_tokens long, score long"
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ class TrustedModel:
 
 
 def train_trusted_model(trusted: DataFrame, order: int = 3) -> TrustedModel:
-    """Count the n-grams of every ``text`` and turn the counts into weights."""
+    """Count the n-grams of a bounded sample of ``text`` rows and turn the counts into weights."""
     require_count("order", order)
     names = [f"w{place}" for place in range(order)]
 
@@ -174,25 +174,9 @@ def _perplexities(docs: DataFrame, key: Column, model: TrustedModel) -> DataFram
     lanes = estimated_words(texts) // (64 * task_rows * shards) + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lane = TaskContext.get().partitionId() % lanes
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            tokens = _tokens_to_score(chunk["text"], order)
-            keys = np.array([chunk["doc"], chunk["tag"]]).view(np.uint64)
-            owners = np.repeat(np.arange(len(chunk)), tokens.counts + order - 1)
-            scores, asked = np.zeros(len(chunk), np.int64), []
-            for length, grams in enumerate(tokens.ngram_hashes(tokens.distinct, mix), 1):
-                # The last start token ends the contexts of the first word.
-                counts = tokens.predicted | (np.roll(tokens.predicted, -1) & (length < order))
-                weights, open_question = summary.value.resolve(grams)
-                scores += np.add.reduceat(weights * counts, tokens.firsts)
-                places = np.flatnonzero(open_question & counts)
-                asked.append(np.vstack([keys.take(owners[places], axis=1), grams[places]]))
-            asked, spread = np.hstack(asked), hash_columns(keys).view(np.int64)
-            first_route = TaskContext.get().partitionId() % lanes * shards
-            own = {name: chunk[name] for name in ("doc", "tag")} | {"score": scores}
-            own |= {"doc_id": chunk["doc_id"], "lang": chunk["lang"], "n_tokens": tokens.counts}
-            own["route"] = first_route + spread % shards
-            blocks = pack(first_route + asked[2].view(np.int64) % shards, asked)
-            yield from with_blocks(pa.table(own), blocks).to_batches()
+            yield from _questions(chunk, summary.value, order, shards, lane).to_batches()
 
     routes = F.sequence(F.pmod("gram", F.lit(shards)), F.lit(lanes * shards - 1), F.lit(shards))
     table = model.weights.select(F.explode(routes).alias("route"), "gram", "weight")
@@ -202,11 +186,35 @@ def _perplexities(docs: DataFrame, key: Column, model: TrustedModel) -> DataFram
 
     copies = F.count("n_tokens")
     per_token = F.sum("score") / copies * _WEIGHT_UNIT / F.max("n_tokens") + model.unknown_score
-    return partial_scores.groupBy("doc", "tag").agg(
-        F.struct("doc", "tag").alias("key"),
+    return partial_scores.groupBy(F.struct("doc", "tag").alias("key")).agg(
         *(F.max(name).alias(name) for name in ("doc_id", "lang", "n_tokens")),
         F.pow(10, -per_token).alias("perplexity"),
-    ).drop("doc", "tag")
+    )
+
+
+def _questions(
+    chunk: pa.RecordBatch, summary: _ModelSummary, order: int, shards: int, lane: int
+) -> pa.Table:
+    """A row per document with the score that the summary settles, and blocks of what is open."""
+    tokens = _tokens_to_score(chunk["text"], order)
+    keys = np.array([chunk["doc"], chunk["tag"]]).view(np.uint64)
+    owners = np.repeat(np.arange(len(chunk)), tokens.counts + order - 1)
+    scores, parts = np.zeros(len(chunk), np.int64), []
+    for length, grams in enumerate(tokens.ngram_hashes(tokens.distinct, mix), 1):
+        # The last start token ends the contexts of the first word.
+        counted = tokens.predicted | (np.roll(tokens.predicted, -1) & (length < order))
+        weights, is_open = summary.resolve(grams)
+        scores += np.add.reduceat(weights * counted, tokens.firsts)
+        places = np.flatnonzero(is_open & counted)
+        parts.append(np.vstack([keys.take(owners[places], axis=1), grams[places]]))
+
+    def routes(hashes: np.ndarray) -> np.ndarray:
+        return lane * shards + hashes.view(np.int64) % shards
+
+    records = np.hstack(parts)
+    rows = {name: chunk[name] for name in ("doc", "tag", "doc_id", "lang")}
+    rows |= {"n_tokens": tokens.counts, "score": scores, "route": routes(hash_columns(keys))}
+    return with_blocks(pa.table(rows), pack(routes(records[2]), records))
 
 
 def _join_shard(questions: pa.Table, shard: pa.Table) -> pa.Table:
