@@ -90,6 +90,9 @@ def fingerprint_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     links, high = None, 64
     for low in (64 - bits for bits in _CELL_BITS):
         masks = [constant_array(_flips(low, high, n).tolist(), "long") for n in range(reach + 1)]
+        # Rows multiply here, which the size of their files does not tell Spark.
+        tasks = rows.count() * len(_flips(low, high, reach)) // task_variants + 1
+        rows = rows.repartition(tasks, "fingerprint")
         rows = rows.select("*", F.explode(F.array(*masks)[spare]).alias("mask"))
         variant = F.col("variant").bitwiseXOR(F.col("mask"))
         cell = F.shiftrightunsigned(variant, low)
