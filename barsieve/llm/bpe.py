@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from barsieve.arguments import require_count
 from barsieve.llm.arrays import offsets_of, run_starts
 from barsieve.llm.corpus import whole_text
-from barsieve.llm.shipping import broadcast_object
+from barsieve.llm.shipping import broadcast_object, use_small_batches
 from barsieve.llm.words import text_chunks
 from barsieve.sources.scratch import written
 
@@ -177,6 +177,7 @@ class BpeCodec:
     def __init__(self, spark: SparkSession, tokenizer_file: str):
         definition = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
         _require_plain_byte_level(definition)
+        use_small_batches(spark)
         whole = json.dumps(definition | {"truncation": None, "padding": None})
         self._definition = broadcast_object(spark, whole)
         self._vocabulary = broadcast_object(spark, Vocabulary(definition))

@@ -23,7 +23,7 @@ from barsieve.limits import BROADCAST_ROWS, limit
 from barsieve.llm.arrays import chain, find_sorted, run_starts, sliding
 from barsieve.llm.corpus import document_key, estimated_words, without
 from barsieve.llm.expressions import SPANS, merged_spans
-from barsieve.llm.shipping import broadcast_object
+from barsieve.llm.shipping import broadcast_object, map_texts
 from barsieve.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, Words, text_chunks
 from barsieve.sources.scratch import written
 
@@ -117,7 +117,7 @@ def _scanned(rows: DataFrame, index: Broadcast) -> DataFrame:
             yield pa.record_batch(kept | index.value.overlaps(chunk["text"]))
 
     found = f"n_words long, spans {SPANS}, item_ids array<string>"
-    return rows.mapInArrow(scan, f"{rows.drop('text').schema.toDDL()}, {found}")
+    return map_texts(rows, scan, f"{rows.drop('text').schema.toDDL()}, {found}")
 
 
 def _overlaps(

@@ -34,6 +34,7 @@ from barsieve.llm.blocks import BLOCKS, Grouping, Records, shards_for, with_bloc
 from barsieve.llm.corpus import estimated_words
 from barsieve.llm.hash_arrays import HashTable, MappedTable, make_mappable, write_shard
 from barsieve.llm.kneser_ney import START, Tokens, discounts, token_counts
+from barsieve.llm.shipping import map_texts
 from barsieve.llm.words import text_chunks
 from barsieve.sources.scratch import new_folder, step_table, written
 
@@ -86,7 +87,7 @@ def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
             ngrams = tokens.ngrams(_ids_and_counts(tokens, words)[0])
             yield from longest.send([*ngrams, np.ones(len(ngrams[0]), np.uint8)]).to_batches()
 
-    blocks, grouping, levels, spent = texts.mapInArrow(count_ngrams, BLOCKS), longest, [], None
+    blocks, grouping, levels, spent = map_texts(texts, count_ngrams, BLOCKS), longest, [], None
     for length in range(order, 0, -1):
         folder = new_folder(spark, f"{length}-grams")
         lower = Grouping(longest.shards, partial(_summed, length - 1))
@@ -118,7 +119,7 @@ def _count_words(texts: DataFrame) -> Level:
         write_shard(folder, shard, hashes, np.array([ids, counts]))
         return _report(shard, counts)
 
-    reports = written(grouping.apply(texts.mapInArrow(count, BLOCKS), finish, _REPORT))
+    reports = written(grouping.apply(map_texts(texts, count, BLOCKS), finish, _REPORT))
     return _level(reports, folder, 2, shards)
 
 
@@ -215,7 +216,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
-    return texts.mapInArrow(score, schema).withColumn("perplexity", perplexity)
+    return map_texts(texts, score, schema).withColumn("perplexity", perplexity)
 
 
 def _probabilities(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from barsieve.llm.expressions import redacted
+from barsieve.llm.shipping import use_small_batches
 
 # Confirmed spans of these kinds are always reported. The others also need a high enough score.
 CORE_KINDS = ("email", "ip", "card", "phone")
@@ -203,6 +204,7 @@ def scan_personal_data(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     Null and empty texts have no spans, and long ones are scanned whole. Each row stands alone, so
     ids may be null or repeated. Other columns are ignored, and an empty table gives no rows.
     """
+    use_small_batches(docs.sparkSession)
     return docs.select("doc_id", personal_data_spans(F.col("text"), least_score).alias("spans"))
 
 
@@ -210,6 +212,7 @@ def redact_personal_data(
     docs: DataFrame, least_score: float = 0.5, mark: str = "[REDACTED]"
 ) -> DataFrame:
     """The same rows and columns with each finding replaced by ``mark``. Null texts stay null."""
+    use_small_batches(docs.sparkSession)
     spans = personal_data_spans(F.col("text"), least_score)
     scanned = docs.select(F.struct("*").alias("row"), spans.alias("spans"))
     cleaned = redacted(F.col("row.text"), F.col("spans"), mark)

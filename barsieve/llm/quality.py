@@ -29,7 +29,7 @@ from barsieve.llm.arrays import find_sorted, hash_columns, mix, run_starts
 from barsieve.llm.blocks import BLOCKS, pack, unpack, with_blocks
 from barsieve.llm.corpus import document_key, estimated_words, sample_ids, sampled_texts, without
 from barsieve.llm.kneser_ney import UNKNOWN, Tokens, discounts
-from barsieve.llm.shipping import broadcast_object
+from barsieve.llm.shipping import broadcast_object, map_texts
 from barsieve.llm.words import text_chunks
 from barsieve.sources.scratch import step_table, written
 
@@ -67,7 +67,7 @@ def train_trusted_model(trusted: DataFrame, order: int = 3) -> TrustedModel:
             tokens = Tokens(chunk["text"], order)
             yield pa.record_batch(tokens.ngrams(tokens.distinct.view(np.int64)), names=names)
 
-    rows = trusted.select("text").mapInArrow(ngrams, ", ".join(f"{name} long" for name in names))
+    rows = map_texts(trusted.select("text"), ngrams, ", ".join(f"{name} long" for name in names))
     rows, counted = rows.withColumn("seen", F.lit(1)), []
     for dropped in range(order):
         figures = F.count("*").alias("count"), F.sum("seen").alias("seen")
@@ -180,7 +180,7 @@ def _perplexities(docs: DataFrame, key: Column, model: TrustedModel) -> DataFram
 
     routes = F.sequence(F.pmod("gram", F.lit(shards)), F.lit(lanes * shards - 1), F.lit(shards))
     table = model.weights.select(F.explode(routes).alias("route"), "gram", "weight")
-    questions = texts.mapInArrow(ask, f"{_PARTIAL_SCORES}, {BLOCKS}")
+    questions = map_texts(texts, ask, f"{_PARTIAL_SCORES}, {BLOCKS}")
     joined = questions.groupBy("route").cogroup(table.groupBy("route"))
     partial_scores = joined.applyInArrow(_join_shard, _PARTIAL_SCORES)
 

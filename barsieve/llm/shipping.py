@@ -1,12 +1,33 @@
-"""Broadcasts that work on executors which do not have this package."""
+"""How texts and objects reach the Python workers."""
 
 from __future__ import annotations
 
 import pickle
+from collections.abc import Callable
 from typing import Any
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from barsieve.llm.words import CHUNK_BYTES
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python a chunk at a time, unless the session has a size of its own.
+
+    The default of 64 MB is held several times over outside the heap, on both sides and by every
+    task. Spark reads the setting when a result is computed, so it has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
+
+
+def map_texts(texts: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` in small batches."""
+    use_small_batches(texts.sparkSession)
+    return texts.mapInArrow(function, schema)
 
 
 class _WithCode:

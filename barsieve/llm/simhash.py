@@ -26,11 +26,15 @@ from barsieve.limits import TASK_ROWS, broadcast_if_small, limit
 from barsieve.llm.arrays import chain, equal_runs, grouped, run_starts
 from barsieve.llm.corpus import document_key
 from barsieve.llm.expressions import constant_array
+from barsieve.llm.shipping import map_texts
 from barsieve.llm.words import LOWER_CASE, Words, text_chunks
 from barsieve.operators.components import component_roots
 from barsieve.operators.lookup import spread_join
 from barsieve.sources.scratch import written
 
+# Votes are counted in 64 passes over a chunk, so it should fit in the processor's cache.
+_CHUNK_BYTES = 1 << 19
+
 # How many leading bits name a cell, at first and after each split.
 _CELL_BITS = (12, 20, 28, 36, 44, 52, 64)
 
@@ -57,12 +61,12 @@ def _fingerprinted(rows: DataFrame, shingle_words: int) -> DataFrame:
     require_count("shingle_words", shingle_words)
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
             values = pa.array(simhashes(chunk["text"], shingle_words))
             yield chunk.drop_columns("text").append_column("fingerprint", values)
 
     schema = f"{rows.drop('text').schema.toDDL()}, fingerprint long"
-    return written(rows.mapInArrow(fingerprint, schema))
+    return written(map_texts(rows, fingerprint, schema))
 
 
 def _flips(low: int, high: int, most: int) -> np.ndarray:

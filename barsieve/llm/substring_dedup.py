@@ -25,6 +25,7 @@ from barsieve.llm.arrays import chain, equal_runs, offsets_of, run_starts, slidi
 from barsieve.llm.blocks import BLOCKS, Grouping, shards_for, with_blocks
 from barsieve.llm.corpus import document_key, estimated_words
 from barsieve.llm.expressions import SPANS
+from barsieve.llm.shipping import map_texts
 from barsieve.llm.words import Words, text_chunks
 from barsieve.sources.scratch import step_table, written
 
@@ -213,5 +214,5 @@ def remove_repeated_passages(
             chunk = chunk.set_column(1, "text", pa.array(kept, pa.binary()).view(pa.string()))
             yield chunk.append_column("n_words", pa.array(counts, pa.int64()))
 
-    result = marked.mapInArrow(cut, f"{marked.schema.toDDL()}, n_words long")
+    result = map_texts(marked, cut, f"{marked.schema.toDDL()}, n_words long")
     return result.select("doc_id", "text", "n_words", "removed", "longest_shared")
