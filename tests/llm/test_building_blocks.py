@@ -1,4 +1,5 @@
 import operator
+from collections import Counter
 from itertools import accumulate
 
 import numpy as np
@@ -8,9 +9,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barsieve.llm import blocks, hash_arrays
-from barsieve.llm.arrays import SEED, hash_columns, mix
+from barsieve.llm.arrays import SEED, equal_runs, hash_columns, mix, sort_order
 from barsieve.llm.expressions import SPANS, merged_spans, redacted, running
-from barsieve.llm.words import LOWER_CASE, Words, text_chunks
+from barsieve.llm.shipping import use_small_batches
+from barsieve.llm.words import CHUNK_BYTES, LOWER_CASE, Words, text_chunks
 from tests.llm.support import ascii_lower, words_of
 from tests.support import rows_of
 
@@ -40,6 +42,29 @@ def test_chunks_keep_every_row_and_never_cut_a_text():
     assert len(chunks) == 3
 
 
+def test_a_batch_size_that_the_session_chose_is_kept(spark):
+    setting, session = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
+    use_small_batches(session)
+    assert session.conf.get(setting) == str(CHUNK_BYTES)
+    session.conf.set(setting, "1m")
+    use_small_batches(session)
+    assert session.conf.get(setting) == "1m"
+
+
+# Values that are equal, that differ only in their last bits, and that are far apart.
+CLOSE_AND_FAR = st.sampled_from([0, 1, 2, 2**63, 2**64 - 2, 2**64 - 1]) | st.integers(0, 2**64 - 1)
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(CLOSE_AND_FAR, CLOSE_AND_FAR)))
+def test_sorting_packed_values_is_exact(rows):
+    first, second = np.array(rows, np.uint64).reshape(-1, 2).T
+    assert [rows[index] for index in sort_order(first, second)] == sorted(rows)
+    order, starts = equal_runs(first)
+    runs = [run.tolist() for run in np.split(first[order], starts)[1:]]
+    assert runs == [[value] * n for value, n in sorted(Counter(first.tolist()).items()) if n > 1]
+
+
 ROUTED = st.tuples(st.integers(0, 3), st.integers(0, 2**64 - 1), st.integers(0, 300), st.just(0))
 
 
