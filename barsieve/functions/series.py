@@ -66,8 +66,8 @@ def moving_average(field: str, bars: int) -> Column:
     ``block_sums``. Only its own bars enter, always in the same order: an outlier leaves no trace
     once it has left the window, and a flat price has a flat average.
     """
-    length = _block_length(bars)
-    in_blocks = bars - bars % length
-    parts = [shift(f"_sum{length}_{field}", back) for back in range(0, in_blocks, length)]
-    parts += [finite(shift(field, back)) for back in range(in_blocks, bars)]
+    length, order = _block_length(bars), in_date_order()
+    block, in_blocks = F.col(f"_sum{length}_{field}"), bars - bars % length
+    parts = [F.lag(block, back).over(order) for back in range(0, in_blocks, length)]
+    parts += [finite(F.lag(field, back).over(order)) for back in range(in_blocks, bars)]
     return reduce(add, parts) / bars

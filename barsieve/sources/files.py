@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """Hadoop's path class and settings. Fetching them costs more than most uses of them."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, settings = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(settings), location
 
 
 def same_place(spark: SparkSession, one: str, other: str) -> bool:
@@ -33,10 +43,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and its parents, unless it is there already."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a path that is free, creating that path's parents."""
-    (file_system, origin), (_, destination) = _resolve(spark, source), _resolve(spark, target)
-    file_system.mkdirs(destination.getParent())
+    """Rename a folder to a free path in a folder that exists."""
+    file_system, origin = _resolve(spark, source)
+    destination = _hadoop(spark.sparkContext)[0](target)
     if not file_system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
 
@@ -44,27 +60,35 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 class MovedFolder:
     """A part of an ``OwnFolder`` that now lies where other writers can replace it."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path, self._names = spark, path, names_in(spark, path)
+    def __init__(self, spark: SparkSession, path: str, write_ids: frozenset[str]):
+        self._spark, self._path, self._write_ids = spark, path, write_ids
 
     def remove_if_unchanged(self) -> bool:
-        """Remove the folder if it holds just the files that it came with; say whether it did."""
+        """Remove the folder if all its files are still those of its write; say whether it did."""
         file_system, location = _resolve(self._spark, self._path)
-        unchanged = names_in(self._spark, self._path) == self._names
+        unchanged = _write_ids(self._spark, self._path) == self._write_ids
         return unchanged and file_system.delete(location, True)
 
 
+def _write_ids(spark: SparkSession, folder: str) -> frozenset[str]:
+    """Spark puts one random id in the names of all files of a write. Other files count by name."""
+    names = names_in(spark, folder)
+    return frozenset(re.sub(r"part-\d+-([0-9a-f-]{36}).*", r"\1", name) for name in names)
+
+
 class OwnFolder:
     """A folder with a fresh random name. Only the object that named it can remove it."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self._spark = spark
         self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._write_ids: frozenset[str] = frozenset()
 
     def move_out(self, name: str, target: str) -> MovedFolder:
-        """Move one of its subfolders to a free path."""
+        """Move one of the subfolders, which a single write has filled, to a free path."""
         move(self._spark, f"{self.path}/{name}", target)
-        return MovedFolder(self._spark, target)
+        self._write_ids = self._write_ids or _write_ids(self._spark, target)
+        return MovedFolder(self._spark, target, self._write_ids)
 
     def remove(self, marker: str | None = None) -> None:
         """Remove the folder, its ``marker`` first so that a half-removed one never looks whole."""

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from barsieve.limits import BROADCAST_ROWS, TASK_ROWS, broadcast_if_small, limit
 from barsieve.operators.versions import keep_first, keep_last
 from barsieve.schemas import BAR_KEY
-from barsieve.sources.files import MovedFolder, OwnFolder, move, names_in, touch
+from barsieve.sources.files import MovedFolder, OwnFolder, make_folder, move, names_in, touch
 
 # Spark's readers skip names that start with an underscore.
 _STAGING = "_staged"
@@ -153,6 +153,7 @@ class PartitionedTable:
         for name in self._partition_names(folder):
             removed = name in self._own and self._own.pop(name).remove_if_unchanged()
             if name in present and not removed:
+                make_folder(self.spark, aside)
                 move(self.spark, f"{self.path}/{name}", f"{aside}/{name}")
             yield name
 
