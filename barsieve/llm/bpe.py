@@ -34,8 +34,8 @@ from barsieve.sources.scratch import written
 _AGREEING_TOKENS = 8
 
 # A task encodes this much text at a time, and remembers the tokens of this many bytes of words.
-_CHUNK_BYTES = 3 << 20
-_REMEMBERED_BYTES = 6 << 20
+_CHUNK_BYTES = 2 << 20
+_REMEMBERED_BYTES = 4 << 20
 
 # The tokenizer needs a few hundred bytes of memory for each byte that it is given.
 _CALL_BYTES = 16 << 10
