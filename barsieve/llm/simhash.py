@@ -174,6 +174,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     key = document_key(docs).alias("key")
     rows = _fingerprinted(docs.select(key, "text"), shingle_words)
     least = _with_least_of_component(rows, "key", radius)
-    keepers = written(least.select(F.col("least").alias("key")).distinct())
-    kept = docs.select(key, F.struct("*").alias("row")).join(keepers, "key", "left_semi")
-    return kept.dropDuplicates(["key"]).select("row.*")
+    keepers = written(least.select("least.*").distinct())
+    # Joined on plain columns, not on a struct, rows need no second shuffle to lose their repeats.
+    keyed = docs.select(key, F.struct("*").alias("row")).select("key.*", "row")
+    return keyed.join(keepers, keepers.columns).dropDuplicates(keepers.columns).select("row.*")

@@ -5,6 +5,7 @@ import xxhash
 
 from barsieve.llm.jobs import near_duplicate_report
 from barsieve.llm.simhash import drop_near_duplicates, fingerprint_links, simhash_components
+from barsieve.sources.scratch import materialize
 from tests.llm.support import (
     ascii_lower,
     documents,
@@ -69,6 +70,13 @@ def test_one_row_of_each_group_stays(spark):
     assert in_order(row[:2] for row in kept.collect()) == in_order([rows[1], *rows[4:]])
 
 
+def test_texts_are_shuffled_once(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    drop_near_duplicates(materialize(documents(session, [(1, "a"), (2, "b")]))).explain()
+    assert capsys.readouterr().out.count("Exchange") == len(["texts", "keys to keep"])
+
+
 def test_an_empty_table_has_no_components(spark):
     assert simhash_components(documents(spark, [])).collect() == []
 
