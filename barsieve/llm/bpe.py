@@ -37,8 +37,8 @@ _AGREEING_TOKENS = 8
 _CHUNK_BYTES = 2 << 20
 _REMEMBERED_BYTES = 4 << 20
 
-# The tokenizer needs a few hundred bytes of memory for each byte that it is given.
-_CALL_BYTES = 16 << 10
+# The tokenizer needs a few hundred bytes of memory for each byte, so short calls are the fastest.
+_CALL_BYTES = 512
 
 # The bytes that stand for themselves in a byte-level vocabulary. The others are numbered from 256.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -113,7 +113,10 @@ class Encoder:
         return pa.ListArray.from_arrays(bounds, tokens.values)
 
     def _tokens_of(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        # The hash table is built from the second argument, and the chunk has the fewer words.
+        in_chunk = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places, known = np.full(len(words), -1), np.flatnonzero(in_chunk >= 0)
+        places[in_chunk[known]] = known
         new = np.flatnonzero(places < 0)
         places[new] = len(self._known_words) + np.arange(len(new))
         tokens = pa.concat_arrays([self._known_tokens, self._encode_words(words.take(new))])
