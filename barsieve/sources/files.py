@@ -22,11 +22,15 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(settings), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark takes it, with its scheme and working folder filled in."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def same_place(spark: SparkSession, one: str, other: str) -> bool:
-    """Whether two paths are the same once their scheme and working folder are filled in."""
-    resolved = (_resolve(spark, path) for path in (one, other))
-    first, second = (system.makeQualified(location).toString() for system, location in resolved)
-    return first == second
+    """Whether two paths are the same once they are ``qualified``."""
+    return qualified(spark, one) == qualified(spark, other)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
