@@ -21,6 +21,8 @@ from pyspark.sql import SparkSession
 
 from barsieve.llm.arrays import chain_columns, narrowed, offsets_of, run_starts, sort_order
 from barsieve.llm.blocks import shard_of
+from barsieve.sources.files import qualified
+from barsieve.sources.scratch import new_folder
 
 _BUCKET_ENTRIES = 8
 
@@ -31,11 +33,15 @@ _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 _MOST_MAPPED = 8192
 
 
+def new_table_folder(spark: SparkSession, label: str) -> str:
+    """A new shared folder with its scheme, since tasks do not know Spark's default file system."""
+    return qualified(spark, new_folder(spark, label))
+
+
 def _mounted_path(folder: str) -> str | None:
     """The plain path of a folder on a mounted file system, or None if it is in a remote store."""
-    if folder.startswith("file:"):
-        return "/" + folder.removeprefix("file:").lstrip("/")
-    return folder if folder.startswith("/") else None
+    scheme, _, path = folder.partition(":")
+    return "/" + path.lstrip("/") if scheme == "file" else None
 
 
 def write_shard(folder: str, shard: int, hashes: np.ndarray, values: np.ndarray) -> None:

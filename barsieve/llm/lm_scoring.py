@@ -32,11 +32,17 @@ from barsieve.llm.arrays import (
 )
 from barsieve.llm.blocks import BLOCKS, Grouping, Records, shards_for, with_blocks
 from barsieve.llm.corpus import estimated_words
-from barsieve.llm.hash_arrays import HashTable, MappedTable, make_mappable, write_shard
+from barsieve.llm.hash_arrays import (
+    HashTable,
+    MappedTable,
+    make_mappable,
+    new_table_folder,
+    write_shard,
+)
 from barsieve.llm.kneser_ney import START, Tokens, discounts, token_counts
 from barsieve.llm.shipping import map_texts
 from barsieve.llm.words import text_chunks
-from barsieve.sources.scratch import new_folder, step_table, written
+from barsieve.sources.scratch import step_table, written
 
 # Unknown words have id 0.
 _START_ID, _FIRST_WORD_ID = 1, 2
@@ -89,7 +95,7 @@ def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
 
     blocks, grouping, levels, spent = map_texts(texts, count_ngrams, BLOCKS), longest, [], None
     for length in range(order, 0, -1):
-        folder = new_folder(spark, f"{length}-grams")
+        folder = new_table_folder(spark, f"{length}-grams")
         lower = Grouping(longest.shards, partial(_summed, length - 1))
         finish = partial(_finish_shard, folder, length, lower)
         stored = step_table(grouping.apply(blocks, finish, f"{_REPORT}, {BLOCKS}"))
@@ -104,7 +110,7 @@ def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
 
 def _count_words(texts: DataFrame) -> Level:
     """Frequent words get small ids, which makes the records of n-grams pack well."""
-    folder = new_folder(texts.sparkSession, "words")
+    folder = new_table_folder(texts.sparkSession, "words")
     shards = shards_for(texts.sparkSession, estimated_words(texts))
     grouping = Grouping(shards, partial(_summed, 1))
 
