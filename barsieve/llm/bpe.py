@@ -25,7 +25,7 @@ from barsieve.arguments import require_count
 from barsieve.llm.arrays import offsets_of, run_starts
 from barsieve.llm.corpus import whole_text
 from barsieve.llm.shipping import broadcast_object, use_small_batches
-from barsieve.llm.words import text_chunks
+from barsieve.llm.words import release_memory, text_chunks
 from barsieve.sources.scratch import written
 
 # So many tokens at each end of a window have to agree. Cutting a text moves the boundaries of the
@@ -89,6 +89,7 @@ class Encoder:
 
     def __init__(self, definition: str, vocabulary: Vocabulary):
         self.tokenizer, self.vocabulary = Tokenizer.from_str(definition), vocabulary
+        release_memory()
         added = self.tokenizer.get_added_tokens_decoder().values()
         longest_added = max((len(token.content.encode()) for token in added), default=0)
         self.first_reach = 2 * _AGREEING_TOKENS + longest_added
@@ -217,6 +218,9 @@ class BpeCodec:
             for texts in batches:
                 for chunk in text_chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES):
                     yield encoder.encode_all(chunk["text"])
+                    release_memory()
+            del encoder
+            release_memory()
 
         return rows.withColumn("token_ids", encode("text")).drop("text")
 

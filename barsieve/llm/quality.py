@@ -30,7 +30,7 @@ from barsieve.llm.blocks import BLOCKS, pack, unpack, with_blocks
 from barsieve.llm.corpus import document_key, estimated_words, sample_ids, sampled_texts, without
 from barsieve.llm.kneser_ney import UNKNOWN, Tokens, discounts
 from barsieve.llm.shipping import broadcast_object, map_texts
-from barsieve.llm.words import text_chunks
+from barsieve.llm.words import release_memory, text_chunks
 from barsieve.sources.scratch import step_table, written
 
 # Weights are whole multiples of this, so that their sums do not depend on the order of adding.
@@ -219,6 +219,7 @@ def _questions(
 
 def _join_shard(questions: pa.Table, shard: pa.Table) -> pa.Table:
     """Each document's sum of weights in one shard. The documents' own rows pass through."""
+    release_memory()
     shard = shard.sort_by("gram")
     grams, weights = shard["gram"].to_numpy(), shard["weight"].to_numpy()
     is_block = questions["block"].is_valid()

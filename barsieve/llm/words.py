@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -26,6 +28,13 @@ LOWER_CASE_WITHOUT_PUNCTUATION = bytes(
 _MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
+def release_memory() -> None:
+    """Hand freed memory back: workers outlive their tasks, and allocators keep their peaks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def text_chunks(
     batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -35,8 +44,7 @@ def text_chunks(
         cuts = run_starts(offsets_of(sizes)[:-1] // chunk_bytes)
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
-    # Workers outlive their tasks, and Arrow would hold on to its peak.
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 class Words:
