@@ -27,6 +27,9 @@ from barsieve.llm.shipping import broadcast_object, map_texts
 from barsieve.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, Words, text_chunks
 from barsieve.sources.scratch import written
 
+# Nothing is shuffled here, so larger chunks would only take more memory.
+_CHUNK_BYTES = 1 << 20
+
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
@@ -112,7 +115,7 @@ def _chained(windows: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _scanned(rows: DataFrame, index: Broadcast) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
             kept = {name: chunk[name] for name in chunk.schema.names if name != "text"}
             yield pa.record_batch(kept | index.value.overlaps(chunk["text"]))
 

@@ -63,7 +63,7 @@ def train_trusted_model(trusted: DataFrame, order: int = 3) -> TrustedModel:
     names = [f"w{place}" for place in range(order)]
 
     def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
             tokens = Tokens(chunk["text"], order)
             yield pa.record_batch(tokens.ngrams(tokens.distinct.view(np.int64)), names=names)
 
@@ -223,10 +223,9 @@ def _join_shard(questions: pa.Table, shard: pa.Table) -> pa.Table:
     shard = shard.sort_by("gram")
     grams, weights = shard["gram"].to_numpy(), shard["weight"].to_numpy()
     is_block = questions["block"].is_valid()
-    blocks = questions.filter(is_block)
-    answers = [questions.filter(pc.invert(is_block)).drop_columns(["route", "block"])]
-    for row in range(len(blocks)):
-        docs, tags, asked = unpack(blocks.slice(row, 1)).view(np.int64)
+    answers = [questions.drop_columns(["route", "block"]).filter(pc.invert(is_block))]
+    for row in np.flatnonzero(is_block.to_numpy()).tolist():
+        docs, tags, asked = unpack(questions.slice(row, 1)).view(np.int64)
         found, places = find_sorted(grams, asked)
         docs, tags = docs[found], tags[found]
         starts = run_starts(docs, tags)
