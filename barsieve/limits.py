@@ -11,13 +11,21 @@ from pyspark.sql import functions as F
 # The most rows of one group that a single task is asked to sort.
 TASK_ROWS = "spark.barsieve.taskRows"
 
+# The rows that a task is dealt on average when a whole table is shuffled.
+SHUFFLE_ROWS = "spark.barsieve.shuffleRows"
+
 # The most rows, or array items, that are broadcast after they have been counted.
 BROADCAST_ROWS = "spark.barsieve.broadcastRows"
 
 # Up to this many rows, starting another pass over a table costs more than the pass can save.
 SMALL_TABLE_ROWS = "spark.barsieve.smallTableRows"
 
-_DEFAULTS = {TASK_ROWS: 250_000, BROADCAST_ROWS: 1_000_000, SMALL_TABLE_ROWS: 2_000_000}
+_DEFAULTS = {
+    TASK_ROWS: 250_000,
+    SHUFFLE_ROWS: 250_000,
+    BROADCAST_ROWS: 1_000_000,
+    SMALL_TABLE_ROWS: 2_000_000,
+}
 
 
 def limit(spark: SparkSession, setting: str) -> int:

@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from barsieve.functions.numeric import finite
 from barsieve.functions.series import in_date_order
+from barsieve.operators.spreading import spread
 
 
-def with_values_in_force(bars: DataFrame, values: DataFrame, names: Mapping[str, str]) -> DataFrame:
+def with_values_in_force(
+    bars: DataFrame, values: DataFrame, names: Mapping[str, str], rows: int | None = None
+) -> DataFrame:
     """Add to every bar one column per entry of ``names``, which maps columns to factor names.
 
     Values are mixed in among the bars and carried forward, so no bar meets more than one of them.
+    The bars are counted unless their number of ``rows`` is given.
     """
     timeline = bars.withColumn("_is_bar", F.lit(True)).unionByName(
         _newest_per_day(values, names), allowMissingColumns=True
@@ -28,7 +32,8 @@ def with_values_in_force(bars: DataFrame, values: DataFrame, names: Mapping[str,
     # The default frame ends after all rows of the current date, so a value counts on its own day.
     carried = {name: F.last(name, ignorenulls=True).over(in_date_order()) for name in names}
     return (
-        timeline.withColumns(carried)
+        spread(timeline, bars.count() if rows is None else rows, "code")
+        .withColumns(carried)
         .where("_is_bar")
         .select(*bars.columns, *(finite(F.col(name)).alias(name) for name in names))
     )

@@ -20,6 +20,8 @@ def with_rolling_extremes(
     into blocks as long as the window (van Herk, 1992). Every window is then the head of the bar's
     own block plus the tail of the block before, and both are running extremes, so the work per
     bar does not depend on ``days``. With ``include_own`` off a bar sees only the earlier ones.
+
+    ``spread`` the bars by code first, so that the three sorts share one shuffle and stay small.
     """
     in_block = Window.partitionBy("code", "_block")
     head = in_block.orderBy("dt").rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
@@ -57,8 +59,7 @@ def with_rolling_extremes(
         "_all_low": on_last_block_end(F.coalesce(F.least("_head_low", "low"), no_value)),
     }
     return (
-        bars.repartition("code")
-        .withColumn("_block", F.floor(F.unix_date("dt") / days))
+        bars.withColumn("_block", F.floor(F.unix_date("dt") / days))
         .withColumns(heads)
         .withColumns(tails)
         .withColumns(lookbacks)

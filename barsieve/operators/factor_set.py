@@ -16,6 +16,7 @@ from barsieve.limits import broadcast_if_small, is_small
 from barsieve.operators.as_of import values_in_force_on, with_values_in_force
 from barsieve.operators.calendar import Sessions
 from barsieve.operators.factors import Factor, Latest
+from barsieve.operators.spreading import spread
 from barsieve.schemas import BAR_KEY
 from barsieve.sources.scratch import materialize
 
@@ -64,11 +65,17 @@ class FactorSet:
         """The factors of both sets; where they share a name, that of ``other``."""
         return FactorSet({**self._factors, **other._factors})
 
-    def history(self, bars: DataFrame) -> DataFrame:
-        """Every bar with one more column per factor. Built-in factors share one shuffle by code."""
+    def history(self, bars: DataFrame, rows: int | None = None) -> DataFrame:
+        """Every bar with one more column per factor. Built-in factors share one shuffle by code.
+
+        The bars are counted to size that shuffle. Where they are costly to compute, or have been
+        counted already, pass their number of ``rows`` or an upper bound.
+        """
+        rows = bars.count() if rows is None else rows
         kept = [column for column in bars.columns if column not in self._factors]
         for values, names in self._supplied():
-            bars = with_values_in_force(bars, values, names)
+            bars = with_values_in_force(bars, values, names, rows)
+        bars = spread(bars, rows, "code")
         computed = self._of_kind(Factor)
         for name in sorted(computed, key=lambda name: not computed[name].reorders_bars):
             bars = computed[name].prepare(bars, name)

@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsieve.limits import broadcast_if_small, is_small
+from barsieve.limits import is_small
 from barsieve.operators.calendar import Sessions
+from barsieve.operators.spreading import spread_join
 from barsieve.sources.scratch import materialize
 
 
@@ -38,18 +39,15 @@ def with_lead_in(
     # Finding the short symbols takes a pass, which pays only if most bars can then be left out.
     left_out = sum(n * len(sessions.before(cutoff(since))) for since, n in symbols_by_start.items())
     if 2 * left_out <= symbols * len(sessions) or is_small(bars, sessions.table_rows):
-        return bars.join(broadcast_if_small(starts, symbols), "code")
+        return spread_join(bars, starts, symbols, "code")
 
     cutoffs = {"since": list(symbols_by_start), "cutoff": list(map(cutoff, symbols_by_start))}
     starts = starts.join(F.broadcast(bars.sparkSession.createDataFrame(pa.table(cutoffs))), "since")
     is_recent = F.col("dt") >= F.col("cutoff")
-    recent = (
-        bars.where(F.col("dt") >= min(cutoffs["cutoff"]))
-        .join(broadcast_if_small(starts, symbols), "code")
-        .where(is_recent)
-    )
+    in_reach = bars.where(F.col("dt") >= min(cutoffs["cutoff"]))
+    recent = spread_join(in_reach, starts, symbols, "code").where(is_recent)
     lead_in = F.count_if(F.col("dt") < F.col("since"))
     counted = recent.groupBy(*starts.columns).agg(lead_in.alias("lead_in"))
     short = materialize(counted.where(F.col("lead_in") < bars_back).drop("lead_in"))
-    older = bars.join(broadcast_if_small(short, short.count()), "code").where(~is_recent)
+    older = spread_join(bars, short, short.count(), "code").where(~is_recent)
     return recent.unionByName(older).drop("cutoff")

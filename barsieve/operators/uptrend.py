@@ -197,13 +197,14 @@ def _contenders(
         raise ValueError("variants have to share their benchmark and momentum period")
     widest = max(variants, key=lambda variant: variant.top_k)
     columns = [*BAR_KEY, *factors.names, "rs", "place"]
-    if is_small(bars, bars.count()):
-        history = (factors | widest.factors(index_bars).only("rs")).history(bars)
+    rows = bars.count()
+    if is_small(bars, rows):
+        history = (factors | widest.factors(index_bars).only("rs")).history(bars, rows)
         return top_per_group(history, "rs", widest.top_k).select(*columns)
 
     fewest_bars = min(max(variant.windows) for variant in variants)
     might_pass = (bar_number() >= fewest_bars) & widest.price_rules()["r3"]
-    first_look = widest.factors(index_bars).only("sma_momentum", "rs").history(bars)
+    first_look = widest.factors(index_bars).only("sma_momentum", "rs").history(bars, rows)
     leaders = top_per_group(first_look.withColumn("might_pass", might_pass), "rs", widest.top_k)
     leaders = materialize(leaders.where("might_pass").select(*BAR_KEY, "rs", "place"))
     leaders = broadcast_if_small(leaders, leaders.count())

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from barsieve.functions import series
 from barsieve.functions.dates import date_literal
-from barsieve.limits import broadcast_if_small
 from barsieve.operators.factor_set import FactorSet, Supplied
 from barsieve.operators.factors import MovingAverage, indicator, with_returns
 from barsieve.operators.lead_in import first_changes, with_lead_in
 from barsieve.operators.per_symbol import apply_per_symbol
+from barsieve.operators.spreading import spread, spread_join
 from barsieve.operators.uptrend import UptrendScreen
 from barsieve.plans.updates import last_versions
 from barsieve.schemas import BAR_KEY, FIGURES
@@ -80,7 +80,7 @@ def factor_refresh(
             affected = with_lead_in(bars, starts, bars_back, 7 * settings.weeks)
             is_revised = F.col("dt") >= F.col("since")
             revised = factors.history(affected).where(is_revised).select(*table.schema.names)
-            kept = table.read().join(broadcast_if_small(starts, symbols), "code", "left")
+            kept = spread_join(table.read(), starts, symbols, "code", "left")
             kept = kept.where(on_touched_dates & ~is_revised.eqNullSafe(True)).drop("since")
             table.replace(kept.unionByName(revised), sized_like=bars.where(on_touched_dates))
             unfinished.publish(starts.limit(0))
@@ -89,12 +89,17 @@ def factor_refresh(
 
 def _changed_bars(stocks: PartitionedTable, updates: DataFrame) -> DataFrame:
     """The last versions of the fetched bars that are new or differ from the stored ones."""
+    stored = stocks.read(stocks.partitions_of(updates))
+    fetched = materialize(last_versions(updates))
+    rows = stored.count() + fetched.count()
 
-    def whole(bars: DataFrame) -> DataFrame:
-        return bars.withColumn("figures", F.struct(*FIGURES))
+    def whole(bars: DataFrame, side: str) -> DataFrame:
+        return spread(bars, rows, *BAR_KEY).withColumn("figures", F.struct(*FIGURES)).alias(side)
 
-    stored = whole(stocks.read(stocks.partitions_of(updates)))
-    changed = whole(last_versions(updates)).join(stored, [*BAR_KEY, "figures"], "left_anti")
+    same = [F.col(f"new.{name}") == F.col(f"old.{name}") for name in BAR_KEY]
+    # An equality would make the figures a join key, by which both sides would be shuffled again.
+    same.append(F.col("new.figures").between(F.col("old.figures"), F.col("old.figures")))
+    changed = whole(fetched, "new").join(whole(stored, "old"), same, "left_anti")
     return materialize(changed.drop("figures"))
 
 
@@ -160,11 +165,12 @@ def weekly_bars(
     def dates_with(field: str) -> Column:
         return F.when(F.col(field).isNotNull(), F.col("day"))
 
+    bars = read_stock_bars(spark, data_dir)
+    rows = bars.count()
     # Partitioning by code serves both the roll-up and the averages with one shuffle.
     weeks = (
-        read_stock_bars(spark, data_dir)
+        spread(bars, rows, "code")
         .withColumnRenamed("dt", "day")
-        .repartition("code")
         .groupBy(F.date_sub("day", F.weekday("day")).alias("dt"), "code")
         .agg(
             F.count("*").alias("bars"),
@@ -177,7 +183,7 @@ def weekly_bars(
         )
     )
     averages = FactorSet({f"sma{window}w": MovingAverage(window) for window in windows})
-    return averages.history(weeks).withColumnRenamed("dt", "week_start")
+    return averages.history(weeks, rows).withColumnRenamed("dt", "week_start")
 
 
 def _factor_table(store: BarStore, name: str, factors: FactorSet) -> PartitionedTable:

@@ -10,6 +10,7 @@ from barsieve.functions.series import bar_number, shift, so_far
 from barsieve.operators.extremes import with_rolling_extremes
 from barsieve.operators.factor_set import FactorSet
 from barsieve.operators.factors import MovingAverage
+from barsieve.operators.spreading import spread
 from barsieve.operators.uptrend import UptrendScreen
 from barsieve.schemas import BAR_KEY
 from barsieve.sources.tables import read_stock_bars
@@ -19,6 +20,7 @@ def new_highs_lows(spark: SparkSession, data_dir: str, *, weeks: int = 52) -> Da
     """List every bar whose high or low went strictly beyond all earlier ones of the last weeks."""
     require_count("weeks", weeks)
     bars = read_stock_bars(spark, data_dir)
+    bars = spread(bars, bars.count(), "code")
     bars = with_rolling_extremes(bars, 7 * weeks, "prior_high", "prior_low", include_own=False)
 
     def breakout(side: str, is_beyond: Column) -> Column:

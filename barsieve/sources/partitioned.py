@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from barsieve.limits import BROADCAST_ROWS, TASK_ROWS, broadcast_if_small, limit
+from barsieve.operators.spreading import spread, tasks_for
 from barsieve.operators.versions import keep_first, keep_last
 from barsieve.schemas import BAR_KEY
 from barsieve.sources.files import MovedFolder, OwnFolder, make_folder, move, names_in, touch
@@ -117,18 +118,22 @@ class PartitionedTable:
             return
         size = sum(touched.values())
         batch, stored = self._conform(batch), self.read(touched)
+        is_broadcast = size <= limit(self.spark, BROADCAST_ROWS)
+        if not is_broadcast:
+            rows = size + stored.count()
+            batch, stored = (spread(side, rows, *self.key) for side in (batch, stored))
         keys = broadcast_if_small(batch.select(*self.key), size)
         kept = self._conform(stored.join(keys, self.key, "left_anti"))
         changed = self._conform(winners(stored.join(keys, self.key, "left_semi"), batch))
-        if size <= limit(self.spark, BROADCAST_ROWS):
+        if is_broadcast:
             self._commit(kept.union(self._spread(changed, touched)))
         else:
             self._commit(kept.union(changed).hint("rebalance", self.partition))
 
     def _spread(self, rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
         if max(sizes.values()) <= limit(self.spark, TASK_ROWS):
-            # Small partitions cost by the file, not by the byte, so all cores share them.
-            tasks = min(len(sizes), self.spark.sparkContext.defaultParallelism)
+            # Small partitions cost by the file, so each stays whole; a writer sorts only a few.
+            tasks = min(len(sizes), tasks_for(self.spark, sum(sizes.values())))
             return rows.repartition(tasks, self.partition)
         # Adaptive execution splits a large partition over as many writers as it needs.
         return rows.hint("rebalance", self.partition)
