@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barsieve import limits
 from barsieve.operators.spreading import spread
-from barsieve.plans import histories, histories_sql
+from barsieve.plans import estimates, histories, histories_sql
 from barsieve.sources.tables import read_table
 from tests.support import assert_same_rows, bar, days_from, june, run_sql, update, write_tables
 
@@ -85,3 +85,10 @@ def test_a_refresh_spreads_its_windows_and_joins(run_in_waves, tmp_path, tasks,
 @pytest.mark.parametrize("job", [histories.weekly_bars, histories.user_factor_history])
 def test_bars_that_are_spread_already_are_not_shuffled_again(run_in_waves, tasks, job):
     assert shuffles(run_in_waves(job)[1], "code") == [tasks]
+
+
+def test_factor_quantiles_spread_their_windows(spark, run_in_waves, awkward_dir, tasks):
+    expected = estimates.approx_factor_quantiles(spark, awkward_dir).toArrow()
+    rows, plans = run_in_waves(estimates.approx_factor_quantiles)
+    assert shuffles(plans, "code") == [tasks]
+    assert_same_rows(rows, expected)
