@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barsieve import limits
 from barsieve.operators.spreading import spread
-from barsieve.plans import estimates, histories, histories_sql, signals, signals_sql
+from barsieve.plans import estimates, histories, histories_sql, models, signals, signals_sql
 from barsieve.sources.tables import read_table
 from tests.support import assert_same_rows, bar, days_from, june, run_sql, update, write_tables
 
@@ -98,3 +98,10 @@ def test_new_highs_and_lows_spread_their_windows(run_in_waves, awkward_dir, task
     rows, plans = run_in_waves(signals.new_highs_lows)
     assert shuffles(plans, "code") == [tasks]
     assert_same_rows(rows, run_sql(awkward_dir, signals_sql.NEW_HIGHS_AND_LOWS))
+
+
+def test_the_classifier_spreads_its_windows(spark, run_in_waves, awkward_dir, tasks):
+    expected = models.rise_classifier(spark, awkward_dir).toArrow()
+    rows, plans = run_in_waves(models.rise_classifier)
+    assert shuffles(plans, "code") == [tasks]
+    assert_same_rows(rows, expected)
