@@ -105,3 +105,12 @@ def test_the_classifier_spreads_its_windows(spark, run_in_waves, awkward_dir, ta
     rows, plans = run_in_waves(models.rise_classifier)
     assert shuffles(plans, "code") == [tasks]
     assert_same_rows(rows, expected)
+
+
+def test_the_clusters_spread_their_windows(spark, run_in_waves, awkward_dir, tasks):
+    expected = models.trend_stage_clusters(spark, awkward_dir).toArrow()
+    rows, plans = run_in_waves(models.trend_stage_clusters)
+    assert shuffles(plans, "code") == [tasks]
+    # The stages start from approximate quartiles, which depend on how the rows are divided.
+    assert_same_rows(rows.drop_columns("stage"), expected.drop_columns("stage"))
+    assert set(rows["stage"].to_pylist()) == {0, 1, 2, 3}
