@@ -114,3 +114,10 @@ def test_the_clusters_spread_their_windows(spark, run_in_waves, awkward_dir, tas
     # The stages start from approximate quartiles, which depend on how the rows are divided.
     assert_same_rows(rows.drop_columns("stage"), expected.drop_columns("stage"))
     assert set(rows["stage"].to_pylist()) == {0, 1, 2, 3}
+
+
+def test_the_regression_spreads_its_windows(spark, run_in_waves, awkward_dir, tasks):
+    expected = models.factor_return_regression(spark, awkward_dir).toArrow()
+    rows, plans = run_in_waves(models.factor_return_regression)
+    assert shuffles(plans, "code") == [tasks]
+    assert_same_rows(rows, expected)
