@@ -121,3 +121,9 @@ def test_the_regression_spreads_its_windows(spark, run_in_waves, awkward_dir, ta
     rows, plans = run_in_waves(models.factor_return_regression)
     assert shuffles(plans, "code") == [tasks]
     assert_same_rows(rows, expected)
+
+
+def test_the_factor_history_spreads_its_windows_and_its_write(run_in_waves, awkward_dir, tasks):
+    rows, plans = run_in_waves(histories.factor_history)
+    assert shuffles(plans, "code") == shuffles(plans, "dt") == [tasks]
+    assert_same_rows(rows, run_sql(awkward_dir, histories_sql.FACTOR_HISTORY))
