@@ -7,6 +7,8 @@ down to one per core. A task that sorts its rows then needs more memory the larg
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,3 +41,18 @@ def spread_join(
         return table.join(F.broadcast(other), key, how)
     rows = table.count() + other_rows
     return spread(table, rows, key).join(spread(other, rows, key), key, how)
+
+
+def spread_groups(
+    frame: DataFrame, group: str, sizes: Mapping[Any, int], identity: str
+) -> DataFrame:
+    """Bring each group's rows together, in several pieces where they are too many for a task.
+
+    ``sizes`` gives the rows of each value of ``group``; the ``identity`` column tells them apart.
+    """
+    most, rows = limit(frame.sparkSession, SHUFFLE_ROWS), sum(sizes.values())
+    large = [value for value, size in sizes.items() if size > most]
+    if not large:
+        return spread(frame, rows, group)
+    piece = F.pmod(F.xxhash64(identity), F.lit(math.ceil(max(sizes.values()) / most)))
+    return spread(frame, rows, group, F.when(F.col(group).isin(large), piece))

@@ -16,6 +16,7 @@ from barsieve.operators.factor_set import FactorSet
 from barsieve.operators.factors import Momentum, RelativeStrength
 from barsieve.operators.ranking import quantile_number, rating, top_per_group, with_standing
 from barsieve.operators.splits import holding_return, with_holding_value
+from barsieve.operators.spreading import spread_groups
 from barsieve.operators.uptrend import UptrendScreen, all_of, picks_of_variants, settings_array
 from barsieve.schemas import BAR_KEY
 from barsieve.sources.scratch import materialize
@@ -65,13 +66,17 @@ def rule_breadth(
     """Count for every date how many symbols pass each rule alone, and how many pass all."""
     factors = settings.factors(read_index_bars(spark, data_dir))
     rules = settings.price_rules()
-    history = factors.history(read_stock_bars(spark, data_dir))
+    bars = read_stock_bars(spark, data_dir)
+    sizes = dict(bars.groupBy("dt").count().collect())
+    history = factors.history(bars, sum(sizes.values()))
     verdicts = materialize(history.withColumns(rules).select(*BAR_KEY, "rs", *rules))
     by_price = verdicts.groupBy("dt").agg(
         F.count("*").alias("bars"), *(F.count_if(name).alias(name) for name in rules)
     )
+    # Verdicts pack so tightly that a task would sort many millions if it ranked those it reads.
+    entrants = verdicts.select(*BAR_KEY, "rs", all_of(map(F.col, rules)).alias("rest"))
     by_strength = (
-        top_per_group(verdicts.withColumn("rest", all_of(map(F.col, rules))), "rs", settings.top_k)
+        top_per_group(spread_groups(entrants, "dt", sizes, "code"), "rs", settings.top_k)
         .groupBy("dt")
         .agg(F.count("*").alias("r8"), F.count_if("rest").alias("picks"))
     )

@@ -7,8 +7,17 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barsieve import limits
-from barsieve.operators.spreading import spread
-from barsieve.plans import estimates, histories, histories_sql, models, signals, signals_sql
+from barsieve.operators.spreading import spread, spread_groups
+from barsieve.plans import (
+    backtests,
+    backtests_sql,
+    estimates,
+    histories,
+    histories_sql,
+    models,
+    signals,
+    signals_sql,
+)
 from barsieve.sources.tables import read_table
 from tests.support import assert_same_rows, bar, days_from, june, run_sql, update, write_tables
 
@@ -127,3 +136,19 @@ def test_the_factor_history_spreads_its_windows_and_its_write(run_in_waves, awkw
     rows, plans = run_in_waves(histories.factor_history)
     assert shuffles(plans, "code") == shuffles(plans, "dt") == [tasks]
     assert_same_rows(rows, run_sql(awkward_dir, histories_sql.FACTOR_HISTORY))
+
+
+def test_rule_breadth_spreads_its_windows_and_its_ranking(run_in_waves, awkward_dir, tasks):
+    rows, plans = run_in_waves(backtests.rule_breadth)
+    assert shuffles(plans, "code") == [tasks]
+    assert tasks in shuffles(plans, "dt")
+    assert_same_rows(rows, run_sql(awkward_dir, backtests_sql.RULE_BREADTH))
+
+
+def test_only_large_groups_are_cut_into_pieces(spark, tasks):
+    spark.conf.set(limits.SHUFFLE_ROWS, 100)
+    rows = spark.range(5050).withColumn("is_large", F.col("id") >= 50)
+    dealt = spread_groups(rows, "is_large", {False: 50, True: 5000}, "id")
+    assert largest_task(dealt) < 800
+    places = dealt.withColumn("task", F.spark_partition_id()).where("NOT is_large")
+    assert places.select("task").distinct().count() == 1
