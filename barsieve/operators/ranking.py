@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barsieve.functions.numeric import not_nan
 from barsieve.limits import TASK_ROWS, broadcast_if_small, limit
 from barsieve.operators.slicing import with_slices
+from barsieve.operators.spreading import spread
 from barsieve.sources.scratch import materialize
 
 _HEATS = 256
@@ -53,18 +54,18 @@ def with_standing(
     ``count`` column gives an upper bound for each group.
     """
     sizes = rows.groupBy(*group).count() if sizes is None else sizes
-    largest = sizes.agg(F.max("count")).first()[0] or 0
+    largest, total = (size or 0 for size in sizes.agg(F.max("count"), F.sum("count")).first())
     rows = rows.where(F.col(value).isNotNull())
     if largest > limit(rows.sparkSession, TASK_ROWS):
-        return _standing_by_slice(materialize(rows), value, group)
+        return _standing_by_slice(materialize(rows), total, value, group)
     order = Window.partitionBy(*group).orderBy(value)
     everyone = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.withColumns(
+    return spread(rows, total, *group).withColumns(
         {"lower": F.rank().over(order).cast("long") - 1, "peers": F.count("*").over(everyone)}
     )
 
 
-def _standing_by_slice(rows: DataFrame, value: str, group: Sequence[str]) -> DataFrame:
+def _standing_by_slice(rows: DataFrame, total: int, value: str, group: Sequence[str]) -> DataFrame:
     sliced = with_slices(rows, group, value, "code")
     slice_key = [*group, "_slice"]
     in_group = Window.partitionBy(*group)
@@ -78,10 +79,11 @@ def _standing_by_slice(rows: DataFrame, value: str, group: Sequence[str]) -> Dat
         )
     )
     # Odd slices hold one value. All their rows rank first in it, so they can be spread by code.
-    spread = F.when(F.col("_slice") % 2 == 1, F.col("code"))
-    rank_in_slice = F.rank().over(Window.partitionBy(*slice_key, spread).orderBy(value))
+    lane = F.when(F.col("_slice") % 2 == 1, F.col("code"))
+    rank_in_slice = F.rank().over(Window.partitionBy(*slice_key, "_lane").orderBy(value))
     return (
-        sliced.withColumn("_rank", rank_in_slice)
+        spread(sliced.withColumn("_lane", lane), total, *slice_key, "_lane")
+        .withColumn("_rank", rank_in_slice)
         .join(broadcast_if_small(offsets, offsets.count()), slice_key)
         .select(*rows.columns, (F.col("_offset") + F.col("_rank") - 1).alias("lower"), "peers")
     )

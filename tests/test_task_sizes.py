@@ -152,3 +152,14 @@ def test_only_large_groups_are_cut_into_pieces(spark, tasks):
     assert largest_task(dealt) < 800
     places = dealt.withColumn("task", F.spark_partition_id()).where("NOT is_large")
     assert places.select("task").distinct().count() == 1
+
+
+@pytest.mark.parametrize(
+    ("either_plan", "keys"),
+    [("small_plans", "dt"), ("large_plans", "dt, _slice, _lane")],
+    indirect=["either_plan"],
+)
+def test_the_rated_screen_spreads_its_ranking(run_in_waves, awkward_dir, tasks, either_plan, keys):
+    rows, plans = run_in_waves(backtests.rated_trend_screen)
+    assert shuffles(plans, "code") == shuffles(plans, keys) == [tasks]
+    assert_same_rows(rows, run_sql(awkward_dir, backtests_sql.RATED_PICKS_BY_DATE))
