@@ -14,6 +14,8 @@ from barsieve.plans import (
     estimates,
     histories,
     histories_sql,
+    inspection,
+    inspection_sql,
     models,
     signals,
     signals_sql,
@@ -163,3 +165,9 @@ def test_the_rated_screen_spreads_its_ranking(run_in_waves, awkward_dir, tasks,
     rows, plans = run_in_waves(backtests.rated_trend_screen)
     assert shuffles(plans, "code") == shuffles(plans, keys) == [tasks]
     assert_same_rows(rows, run_sql(awkward_dir, backtests_sql.RATED_PICKS_BY_DATE))
+
+
+def test_rolling_highs_spread_their_windows(run_in_waves, awkward_dir, tasks):
+    rows, plans = run_in_waves(inspection.high_history)
+    assert shuffles(plans, "code") == [tasks]
+    assert_same_rows(rows, run_sql(awkward_dir, inspection_sql.HIGH_HISTORY))
