@@ -177,3 +177,9 @@ def test_rolling_lows_spread_their_windows(run_in_waves, awkward_dir, tasks):
     rows, plans = run_in_waves(inspection.low_history)
     assert shuffles(plans, "code") == [tasks]
     assert_same_rows(rows, run_sql(awkward_dir, inspection_sql.LOW_HISTORY))
+
+
+def test_uptrend_spells_spread_their_windows(run_in_waves, awkward_dir, tasks):
+    rows, plans = run_in_waves(signals.uptrend_spells)
+    assert shuffles(plans, "code") == [tasks]
+    assert_same_rows(rows, run_sql(awkward_dir, signals_sql.UPTREND_SPELLS))
