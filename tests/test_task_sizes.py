@@ -16,6 +16,8 @@ from barsieve.plans import (
     histories_sql,
     inspection,
     inspection_sql,
+    loading,
+    loading_sql,
     models,
     signals,
     signals_sql,
@@ -183,3 +185,9 @@ def test_uptrend_spells_spread_their_windows(run_in_waves, awkward_dir, tasks):
     rows, plans = run_in_waves(signals.uptrend_spells)
     assert shuffles(plans, "code") == [tasks]
     assert_same_rows(rows, run_sql(awkward_dir, signals_sql.UPTREND_SPELLS))
+
+
+def test_an_import_spreads_its_write(run_in_waves, awkward_dir, tasks):
+    rows, plans = run_in_waves(loading.write_bars)
+    assert max(shuffles(plans, "dt")) == tasks
+    assert_same_rows(rows, run_sql(awkward_dir, loading_sql.IMPORTED_TABLES))
