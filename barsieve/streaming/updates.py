@@ -9,6 +9,7 @@ from barsieve.functions.dates import date_literal, half_hour_start
 from barsieve.operators.calendar import Sessions
 from barsieve.operators.factors import Extreme
 from barsieve.operators.lookup import look_up
+from barsieve.operators.spreading import spread, spread_groups, tasks_for
 from barsieve.operators.versions import keep_first, keep_last
 from barsieve.plans.updates import last_versions
 from barsieve.schemas import BAR_KEY
@@ -132,10 +133,10 @@ def stream_feed_health(
 
     def recount(batch: DataFrame) -> None:
         # The calendar bounds the half hours, 48 to a day.
-        touched = [row.half_hour for row in batch.select("half_hour").distinct().collect()]
+        touched = dict(batch.groupBy("half_hour").count().collect())
         if touched:
-            by_half_hour = batch.hint("rebalance", "half_hour").write.partitionBy("half_hour")
-            by_half_hour.mode("append").parquet(ledger)
+            by_half_hour = spread_groups(batch, "half_hour", touched, "seq")
+            by_half_hour.write.partitionBy("half_hour").mode("append").parquet(ledger)
             folders = [f"{ledger}/half_hour={half_hour}" for half_hour in touched]
             entries = spark.read.schema(batch.schema).option("basePath", ledger).parquet(*folders)
             health.upsert(materialize(_count_feed(entries, health.key)))
@@ -155,13 +156,20 @@ def stream_feed_health(
 
 
 def _count_feed(entries: DataFrame, window: list[str]) -> DataFrame:
-    return (
-        entries.distinct()
-        .groupBy(*window)
-        .agg(
-            F.count("*").alias("updates"),
-            F.count_distinct("code").alias("codes"),
-            F.count_if("is_correction").alias("corrections"),
-            F.count_if("lacks_close").alias("null_closes"),
-        )
+    """Count by piece, then by symbol, then by window. Pieces divide a symbol that floods."""
+    counts = {
+        "updates": F.count("*"),
+        "corrections": F.count_if("is_correction"),
+        "null_closes": F.count_if("lacks_close"),
+    }
+    sums = [F.sum(name).alias(name) for name in counts]
+    rows, symbol = entries.count(), [*window, "code"]
+    piece = F.pmod(F.xxhash64("seq"), F.lit(tasks_for(entries.sparkSession, rows)))
+    by_piece = (
+        spread(entries.drop("half_hour").withColumn("piece", piece), rows, *symbol, "piece")
+        .distinct()
+        .groupBy(*symbol, "piece")
+        .agg(*(count.alias(name) for name, count in counts.items()))
     )
+    by_symbol = spread(by_piece, rows, *symbol).groupBy(*symbol).agg(*sums)
+    return by_symbol.groupBy(*window).agg(F.count("code").alias("codes"), *sums)

@@ -23,6 +23,7 @@ from barsieve.plans import (
     signals_sql,
 )
 from barsieve.sources.tables import read_table
+from barsieve.streaming import updates, updates_sql
 from tests.support import assert_same_rows, bar, days_from, june, run_sql, update, write_tables
 
 # The tables are this many times what all cores together take at once.
@@ -191,3 +192,14 @@ def test_an_import_spreads_its_write(run_in_waves, awkward_dir, tasks):
     rows, plans = run_in_waves(loading.write_bars)
     assert max(shuffles(plans, "dt")) == tasks
     assert_same_rows(rows, run_sql(awkward_dir, loading_sql.IMPORTED_TABLES))
+
+
+def test_feed_health_divides_a_flooded_half_hour(run_in_waves, tmp_path, tasks):
+    flood = [update(seq, june(3), "A", seq % 3 or None) for seq in range(50 * tasks)]
+    others = [update(-1, june(3), "B", 1), update(-2, june(3), None, 1)]
+    data_dir = write_tables(tmp_path / "data", bar_updates=[*flood, *flood[::7], *others])
+    rows, plans = run_in_waves(updates.stream_feed_health, "bar_updates", data_dir)
+    assert shuffles(plans, "half_hour, CASE .* END") == [tasks]
+    assert shuffles(plans, "day, window_start, code, piece") == [tasks]
+    assert shuffles(plans, "day, window_start, code") == [tasks]
+    assert_same_rows(rows, run_sql(data_dir, updates_sql.FEED_HEALTH))
