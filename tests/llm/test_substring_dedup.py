@@ -1,8 +1,13 @@
+import random
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from barsieve.llm import blocks
 from barsieve.llm.jobs import repeated_passage_report
 from barsieve.llm.substring_dedup import remove_repeated_passages
+from barsieve.sources.scratch import materialize
 from tests.llm.support import documents, in_order, prose, sha256, stored, with_odd_rows, words_of
 
 
@@ -29,6 +34,21 @@ def plain_removal(rows, length=13):
     return result
 
 
+def plain_longest_shared(rows, length):
+    longest = [0] * len(rows)
+    while shared := {window for window, ids in holders(rows, length).items() if len(ids) > 1}:
+        for index, (doc_id, text) in enumerate(rows):
+            if doc_id is not None and not shared.isdisjoint(windows(words_of(text), length)):
+                longest[index] = length
+        length *= 2
+    return longest
+
+
+def read_apart(spark, rows, tasks):
+    """The rows in several partitions, so that copies first meet in a shuffle."""
+    return spark.sparkContext.parallelize(rows, tasks).toDF("doc_id long, text string")
+
+
 def assert_removes_as_defined(spark, rows, length, **options):
     result = remove_repeated_passages(documents(spark, rows), length, **options).collect()
     actual = [(row.doc_id, row.n_words, words_of(row.text)) for row in result]
@@ -61,6 +81,40 @@ def test_dense_overlaps_over_many_shards_and_hops(spark, lowered, monkeypatch):
     assert_removes_as_defined(spark, rows, 5, first_words=2)
 
 
+@pytest.mark.parametrize("fan_out", [3, 1024])
+def test_quotes_match_whether_or_not_they_flood_a_task(spark, lowered, monkeypatch, fan_out):
+    lowered(200)
+    monkeypatch.setattr(blocks, "_FAN_OUT", fan_out)
+    draw = random.Random(0)
+    sources = [prose(n, 400).split() for n in range(8)] + [["again", "and"] * 200]
+
+    def quote():
+        start = draw.randrange(300)
+        return " ".join(draw.choice(sources)[start : start + draw.choice([12, 13, 26, 60, 200])])
+
+    rows = with_odd_rows([((n * 37) % 41 - 20, f"{quote()} {quote()}") for n in range(30)])
+    rows += [(100 + n, " ".join(sources[0][100 + n % 3 : 140])) for n in range(60)]
+    result = remove_repeated_passages(read_apart(spark, rows, 4)).collect()
+    actual = [(row.doc_id, row.n_words, words_of(row.text), row.longest_shared) for row in result]
+    expected = zip(plain_removal(rows), plain_longest_shared(rows, 13))
+    assert in_order(actual) == in_order((*removal, longest) for removal, longest in expected)
+
+
+def test_later_levels_of_a_copy_shuffle_less_than_its_first(spark, monkeypatch):
+    shuffled, apply = [], blocks.Grouping.apply
+
+    def measure_and_apply(grouping, sent, *work):
+        sent = materialize(sent)
+        shuffled.append(sent.agg(F.sum(F.octet_length("block"))).first()[0])
+        return apply(grouping, sent, *work)
+
+    monkeypatch.setattr(blocks.Grouping, "apply", measure_and_apply)
+    text = " ".join(f"word{n}" for n in range(800))
+    result = remove_repeated_passages(read_apart(spark, [(1, text), (2, f"see {text}")], 2))
+    assert dict(result.select("text", "longest_shared").collect()) == {text: 416, "see ": 416}
+    assert sum(shuffled[2:]) < sum(shuffled[:2])
+
+
 def test_tables_without_a_window(spark):
     assert_removes_as_defined(spark, [], 13)
     assert_removes_as_defined(spark, [(1, "too short"), (2, "too short")], 13)
