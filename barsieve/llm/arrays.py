@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # The seed of Spark's xxhash64 function, and the five primes of XXH64.
 SEED = 42
@@ -14,6 +15,7 @@ _P2 = np.uint64(0xC2B2AE3D27D4EB4F)
 _P3 = np.uint64(0x165667B19E3779F9)
 _P4 = np.uint64(0x85EBCA77C2B2AE63)
 _P5 = np.uint64(0x27D4EB2F165667C5)
+_FIRST_LANES = [(SEED + lane) % 2**64 for lane in (int(_P1) + int(_P2), int(_P2), 0, -int(_P1))]
 
 
 def mix(seeds: np.ndarray | int, values: np.ndarray) -> np.ndarray:
@@ -21,12 +23,59 @@ def mix(seeds: np.ndarray | int, values: np.ndarray) -> np.ndarray:
     lane = values * _P2
     state = (lane << 31 | lane >> 33) * _P1 ^ (seeds + (_P5 + 8))
     state = (state << 27 | state >> 37) * _P1 + _P4
+    return _finished(state)
+
+
+def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
+    return values << bits | values >> (64 - bits)
+
+
+def _round(state: np.ndarray | int, values: np.ndarray) -> np.ndarray:
+    return _rotated(state + values * _P2, 31) * _P1
+
+
+def _finished(state: np.ndarray) -> np.ndarray:
     for shift, prime in ((33, _P2), (29, _P3)):
         state ^= state >> shift
         state *= prime
     return state ^ state >> 32
 
 
+def hash_slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """XXH64 of each ``data[start:end]``. All take each step together, which suits short slices."""
+    sizes = ends - starts
+    unread = ends - sizes % 32
+
+    def numbers(width: int, places: np.ndarray) -> np.ndarray:
+        everywhere = sliding_window_view(np.frombuffer(data, np.uint8), width).view(f"<u{width}")
+        return everywhere[:, 0][places].astype(np.uint64, copy=False)
+
+    def pieces(width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        while len(at := np.flatnonzero(ends - unread >= width)):
+            yield at, numbers(width, unread[at])
+            unread[at] += width
+
+    # Whole stripes of 32 bytes are summed up in four lanes, and the rest follows piece by piece.
+    state = np.full(len(sizes), SEED + _P5)
+    for stripes in range(1, sizes.max(initial=0) // 32 + 1):
+        at = np.flatnonzero(sizes // 32 == stripes)
+        lanes, firsts = list(_FIRST_LANES), starts[at]
+        for step in range(4 * stripes):
+            lanes[step % 4] = _round(lanes[step % 4], numbers(8, firsts + 8 * step))
+        merged = sum(map(_rotated, lanes, (1, 7, 12, 18)))
+        for lane in lanes:
+            merged = (merged ^ _round(0, lane)) * _P1 + _P4
+        state[at] = merged
+    state += sizes.astype(np.uint64)
+    for at, piece in pieces(8):
+        state[at] = _rotated(state[at] ^ _round(0, piece), 27) * _P1 + _P4
+    for at, piece in pieces(4):
+        state[at] = _rotated(state[at] ^ piece * _P1, 23) * _P2 + _P3
+    for at, piece in pieces(1):
+        state[at] = _rotated(state[at] ^ piece * _P5, 11) * _P1
+    return _finished(state)
+
+
 def hash_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
     """One hash per row, the same that Spark's ``xxhash64`` gives for columns of longs."""
     return reduce(mix, columns, SEED)

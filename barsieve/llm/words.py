@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from barsieve.llm.arrays import SEED, mix, offsets_of, run_starts
+from barsieve.llm.arrays import SEED, hash_slices, mix, offsets_of, run_starts
 
 # A task works on about this much text at a time, or on one longer text.
 CHUNK_BYTES = 6 << 20
@@ -27,6 +27,12 @@ LOWER_CASE_WITHOUT_PUNCTUATION = bytes(
 # The masks that keep the first 0 to 8 bytes of a little-endian value.
 _MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
 
+# For a passage of fewer bytes, a call into the hash library costs more than hashing it in NumPy.
+_SHORT_BYTES = 128
+
+# So many passages are hashed at a time, which keeps their arrays in the processor's cache.
+_HASHED_TOGETHER = 1 << 13
+
 
 def release_memory() -> None:
     """Hand freed memory back: workers outlive their tasks, and allocators keep their peaks."""
@@ -98,5 +104,12 @@ class Words:
     def passage_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """XXH64 of each ``passage``."""
         data, digest = self.data, xxhash.xxh64_intdigest
-        bounds = zip(memoryview(self.offsets[starts]), memoryview(self.offsets[ends] - 1))
-        return np.fromiter((digest(data[a:b], SEED) for a, b in bounds), np.uint64, len(starts))
+        hashes = np.empty(len(starts), np.uint64)
+        for done in range(0, len(starts), _HASHED_TOGETHER):
+            part = slice(done, done + _HASHED_TOGETHER)
+            first, last = self.offsets[starts[part]], self.offsets[ends[part]] - 1
+            short = last - first < _SHORT_BYTES
+            hashes[part][short] = hash_slices(data, first[short], last[short])
+            bounds = zip(first[~short].tolist(), last[~short].tolist())
+            hashes[part][~short] = [digest(data[a:b], SEED) for a, b in bounds]
+        return hashes

@@ -4,6 +4,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -35,6 +36,14 @@ def test_words_are_split_at_ascii_white_space_only(texts):
     assert len(set(zip(flat, words.hashes().tolist()))) == len(set(flat))
 
 
+def test_passages_of_any_length_hash_as_in_the_library():
+    texts = [None, "", *(f"{'é' * (n // 2)}{'x' * (n % 2)} {n}" for n in range(200))]
+    for words in Words(pa.array(texts)), Words(pa.array(["a"])), Words(pa.array([" "])):
+        starts, ends = np.triu_indices(len(words.offsets), 1)
+        expected = [xxhash.xxh64_intdigest(words.passage(*at), SEED) for at in zip(starts, ends)]
+        assert words.passage_hashes(starts, ends).tolist() == expected
+
+
 def test_chunks_keep_every_row_and_never_cut_a_text():
     texts = ["a" * size for size in (3, 0, 50, 4, 4, 4, 4)] + [None]
     chunks = list(text_chunks([pa.record_batch({"text": texts})], 10))

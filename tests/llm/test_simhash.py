@@ -1,10 +1,17 @@
 import random
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 import xxhash
 
 from barsieve.llm.jobs import near_duplicate_report
-from barsieve.llm.simhash import drop_near_duplicates, fingerprint_links, simhash_components
+from barsieve.llm.simhash import (
+    drop_near_duplicates,
+    fingerprint_links,
+    simhash_components,
+    simhashes,
+)
 from barsieve.sources.scratch import materialize
 from tests.llm.support import (
     ascii_lower,
@@ -35,6 +42,15 @@ def plain_components(rows):
     return [(*item, component) for item, component in zip(items, least)]
 
 
+def test_only_long_shingles_cost_a_call_each():
+    rows = with_odd_rows([(1, prose(1, 20_000)), (2, "ÜBERLÄNGE " * 9), (3, "x" * 5000)])
+    texts = [text for _, text in rows]
+    with mock.patch("xxhash.xxh64_intdigest", wraps=xxhash.xxh64_intdigest) as digest:
+        fingerprints = simhashes(pa.array(texts), 4).tolist()
+    assert [value % 2**64 for value in fingerprints] == list(map(plain_simhash, texts))
+    assert digest.call_count == 1
+
+
 def test_components_match_comparing_all_pairs(spark):
     long_text = prose(0, 20_000)
     rows = [(n, f"{long_text} {prose(n, 20 * n)}") for n in range(1, 6)]
