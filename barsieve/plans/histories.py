@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,38 +61,53 @@ def factor_refresh(
     store = BarStore(spark, store_dir, copy_of=data_dir)
     factors = settings.price_factors()
     table = _factor_table(store, "price_factors", factors)
+    # The stored bars are counted by date at most once, and that count sizes every later step.
+    sizes: dict[str, int] = {}
     if _BUILT not in names_in(spark, table.path):
         stored = store.bars("stock")
-        table.replace(factors.history(stored), sized_like=stored)
+        sizes = table.partitions_of(stored)
+        table.replace(factors.history(stored, sum(sizes.values())), sizes=sizes)
         touch(spark, f"{table.path}/{_BUILT}")
 
     # Once the bars are merged nothing shows what changed, so each symbol's start is saved first.
     unfinished = Publication(spark, f"{store.root}/price_factors_due")
     with scratch_scope():
-        changed = _changed_bars(store.table("stock"), read_bar_updates(spark, data_dir))
+        changed = _changed_bars(store.table("stock"), read_bar_updates(spark, data_dir), sizes)
         due, earlier = changed.select("code", "dt"), unfinished.read()
         starts = first_changes(due if earlier is None else due.union(earlier))
         symbols, earliest = starts.agg(F.count("*"), F.min("since")).first()
         if symbols:
             unfinished.publish(starts)
+            sizes = sizes or table.partitions_of(store.bars("stock"))
+            # An upper bound, since a changed bar may replace a stored one.
+            merged = Counter(sizes) + Counter(table.partitions_of(changed))
             store.table("stock").upsert(changed)
             bars, on_touched_dates = store.bars("stock"), F.col("dt") >= date_literal(earliest)
             bars_back = max(*settings.windows, settings.momentum_period + 1)
             affected = with_lead_in(bars, starts, bars_back, 7 * settings.weeks)
             is_revised = F.col("dt") >= F.col("since")
-            revised = factors.history(affected).where(is_revised).select(*table.schema.names)
+            rows = min(merged.total(), symbols * len(merged))
+            revised = factors.history(affected, rows).where(is_revised).select(*table.schema.names)
             kept = spread_join(table.read(), starts, symbols, "code", "left")
             kept = kept.where(on_touched_dates & ~is_revised.eqNullSafe(True)).drop("since")
-            table.replace(kept.unionByName(revised), sized_like=bars.where(on_touched_dates))
+            touched = {day: size for day, size in merged.items() if day and day >= str(earliest)}
+            table.replace(kept.unionByName(revised), sizes=touched)
             unfinished.publish(starts.limit(0))
     return table.read()
 
 
-def _changed_bars(stocks: PartitionedTable, updates: DataFrame) -> DataFrame:
-    """The last versions of the fetched bars that are new or differ from the stored ones."""
-    stored = stocks.read(stocks.partitions_of(updates))
+def _changed_bars(
+    stocks: PartitionedTable, updates: DataFrame, sizes: Mapping[str, int]
+) -> DataFrame:
+    """The last versions of the fetched bars that are new or differ from the stored ones.
+
+    ``sizes`` has the number of stored bars by date, or is empty if they have not been counted.
+    """
     fetched = materialize(last_versions(updates))
-    rows = stored.count() + fetched.count()
+    dates = stocks.partitions_of(fetched)
+    stored = stocks.read(dates)
+    stored_rows = sum(sizes.get(day, 0) for day in dates) if sizes else stored.count()
+    rows = stored_rows + sum(dates.values())
 
     def whole(bars: DataFrame, side: str) -> DataFrame:
         return spread(bars, rows, *BAR_KEY).withColumn("figures", F.struct(*FIGURES)).alias(side)

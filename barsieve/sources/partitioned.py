@@ -73,13 +73,21 @@ class PartitionedTable:
         counts = rows.groupBy(self.partition).count()
         return dict(counts.select(F.col(self.partition).cast("string"), "count").collect())
 
-    def replace(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        sized_like: DataFrame | None = None,
+        *,
+        sizes: Mapping[str, int] | None = None,
+    ) -> None:
         """Replace the partitions that ``rows`` has and keep the others.
 
         The rows may be read from this table. They are counted to spread the write over tasks,
-        unless a cheaper frame that they are ``sized_like`` is given.
+        unless a cheaper frame that they are ``sized_like`` is given, or their partitions' ``sizes``
+        are known. Upper bounds will do for those.
         """
-        sizes = self.partitions_of(rows if sized_like is None else sized_like)
+        if sizes is None:
+            sizes = self.partitions_of(rows if sized_like is None else sized_like)
         if sizes:
             self._commit(self._spread(self._conform(rows), sizes))
 

@@ -1,11 +1,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from barsieve import BarStore, UptrendScreen, read_stock_bars
-from barsieve.plans import calendar, histories, ingest, loading
+from barsieve.plans import calendar, histories, histories_sql, ingest, loading
+from barsieve.sources import tables as input_tables
 from barsieve.sources.partitioned import PartitionedTable
 from tests.support import (
+    assert_same_rows,
     bar,
     days_from,
     holiday_response,
@@ -15,6 +18,7 @@ from tests.support import (
     land,
     response,
     rows_of,
+    run_sql,
     stock_record,
     stock_response,
     update,
@@ -170,6 +174,26 @@ def test_refresh_rewrites_only_dates_from_the_earliest_update_on(
     assert set(Path(store_dir).rglob("*")) == everything
 
 
+def test_a_refresh_does_not_read_its_inputs_again_to_count_them(spark, tmp_path, monkeypatch):
+    bars = [bar(june(3), "A", 10), bar(june(4), "A", None), bar(june(4), "B", 7)]
+    log = [update(1, june(4), "A", 20), *[update(2, june(5), "C", None)] * 2]
+    data_dir = write_tables(tmp_path / "data", stock_bars=bars, bar_updates=log)
+    rows_read = {name: spark.sparkContext.accumulator(0) for name in ("stock_bars", "bar_updates")}
+    read_table = input_tables.read_table
+
+    def read_and_count(spark, data_dir, name):
+        counter = rows_read[name]
+        counted = F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()
+        return read_table(spark, data_dir, name).where(counted())
+
+    monkeypatch.setattr(input_tables, "read_table", read_and_count)
+    refreshed = histories.factor_refresh(spark, data_dir).toArrow()
+    assert_same_rows(refreshed, run_sql(data_dir, histories_sql.REFRESHED_FACTORS))
+    assert rows_read["bar_updates"].value == len(log)
+    passes = ["count", "build", "compare", "merge", "find the lead-in", "recompute"]
+    assert rows_read["stock_bars"].value <= len(passes) * len(bars)
+
+
 def test_a_refresh_that_stopped_after_merging_the_bars_is_finished(
     spark, tmp_path, store_dir, monkeypatch
 ):
